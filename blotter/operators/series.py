@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import evaluated_once, sql_columns
@@ -17,11 +17,16 @@ from blotter.functions.statistics import array_median, median_slope
 from blotter.operators.columns import drop_missing, filter_periods
 
 
-def fold_years(rows: DataFrame, keys: Sequence[str], value: str, years: range) -> DataFrame:
-    """One row per series, whose array ``totals`` holds each year's greatest value, or null."""
+def fold_years(
+    rows: DataFrame, keys: Sequence[str], value: str, years: range, also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per series, whose array ``totals`` holds each year's greatest value, or null.
+
+    ``also`` holds any further aggregates to take over the rows of those years.
+    """
     slots = ", ".join(f"max({value}) FILTER (WHERE year = {year})" for year in years)
     in_calendar = filter_periods(rows, years[0], years[-1])
-    folded = in_calendar.groupBy(*keys).agg(F.expr(f"array({slots}) AS totals"))
+    folded = in_calendar.groupBy(*keys).agg(F.expr(f"array({slots}) AS totals"), *also)
     return folded.where("array_max(totals) IS NOT NULL")
 
 

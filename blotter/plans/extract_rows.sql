@@ -15,7 +15,7 @@ WITH stacked AS (
            * EXCLUDE (states_uts, year, total_cognizable_ipc_crimes, remarks)
     FROM district_crimes_2014
 ), trimmed AS (
-    SELECT * EXCLUDE (district),
+    SELECT * RENAME (district AS raw_district),
            nullif(regexp_replace(raw_state, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS state,
            nullif(regexp_replace(district, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS district,
            regexp_replace(raw_year, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS year_text,

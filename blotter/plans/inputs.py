@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import entity_period_totals, entity_totals
@@ -66,14 +68,21 @@ def load_offence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_keyed_rows(spark, data_dir).where(f"state_key IS NOT NULL AND NOT {IS_SUBTOTAL}")
 
 
+def load_folded_districts(
+    spark: SparkSession, data_dir: str, also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per district with the array of its figures, and any further aggregates of its rows."""
+    rows = load_keyed_rows(spark, data_dir).withColumn("usable", F.expr(USABLE_TOTAL))
+    return fold_years(rows, DISTRICT, "usable", REPORTING_YEARS, also)
+
+
 def load_district_series(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
     """One figure per district and reporting year: the greatest non-negative total filed.
 
     This takes one shuffle, of one row per district. With ``reused``, those rows are stored at once,
     for a job that reads the series more than once.
     """
-    rows = load_keyed_rows(spark, data_dir).withColumn("usable", F.expr(USABLE_TOTAL))
-    folded = fold_years(rows, DISTRICT, "usable", REPORTING_YEARS)
+    folded = load_folded_districts(spark, data_dir)
     return unfold_years(materialize(folded) if reused else folded, DISTRICT, REPORTING_YEARS)
 
 
