@@ -6,7 +6,9 @@ facts are read once. Sums are combined before the shuffle, which makes a hot ent
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,12 +18,13 @@ def entity_period_totals(
     period: str = "year",
     measure: str = "total_ipc_crimes",
     total: str = "total_crimes",
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """The panel. Null keys form groups of their own.
+    """The panel, with any further aggregates in ``also``. Null keys form groups of their own.
 
     Every fact is added, so subtotal rows and repeated rows among the facts are counted twice.
     """
-    return facts.groupBy(entity, period).agg(F.sum(measure).alias(total))
+    return facts.groupBy(entity, period).agg(F.sum(measure).alias(total), *also)
 
 
 def entity_totals(

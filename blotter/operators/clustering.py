@@ -38,8 +38,6 @@ def fit_clusters(
     MLlib may return fewer or empty clusters. The fit is then repeated from a wider choice of
     starting points. ``df`` is read several times, so materialize it if it is costly.
     """
-    if df.isEmpty():
-        raise ModelFitError("there are no rows to cluster")
     scaling = _fit_scaling(df, columns)
     points = scaling.transform(df)
     for attempt in range(MAX_ATTEMPTS):
@@ -51,6 +49,8 @@ def fit_clusters(
             initSteps=2 + attempt * k,
             maxIter=MAX_ITERATIONS,
             tol=CENTRE_TOLERANCE,
+            # The block solver fails when there are fewer distinct rows than clusters.
+            solver="row",
         ).fit(points)
         found = sum(size > 0 for size in model.summary.clusterSizes)
         if found == k or found == df.select(*columns).distinct().count():
@@ -79,5 +79,7 @@ def _assembler(columns: Sequence[str]) -> VectorAssembler:
 
 
 def _fit_scaling(df: DataFrame, columns: Sequence[str]) -> PipelineModel:
+    if df.isEmpty():
+        raise ModelFitError("there are no rows to learn a scaling from")
     scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withMean=True)
     return Pipeline(stages=[_assembler(columns), scaler]).fit(df)

@@ -13,15 +13,16 @@ logger = logging.getLogger(__name__)
 
 
 @contextmanager
-def logged_counts(df: DataFrame, subject: str, **conditions: str) -> Iterator[DataFrame]:
-    """Lend out ``df`` for an action, then log its rows and how many met each SQL condition.
+def logged_counts(
+    df: DataFrame, subject: str, rows: str = "count(*)", **others: str
+) -> Iterator[DataFrame]:
+    """Lend out ``df`` to be written, then log its ``rows`` and the other SQL aggregates given.
 
-    The block must run an action on the frame that it is given.
+    The block must write or materialize that very frame. Below a further shuffle, Spark drops the
+    counts when there are no rows.
     """
-    counts = {"rows": "true", **conditions}
+    counts = [F.expr(count).alias(name) for name, count in {"rows": rows, **others}.items()]
     observation = Observation()
-    yield df.observe(
-        observation, *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items())
-    )
-    observed = ", ".join(f"{name}={count}" for name, count in observation.get.items())
+    yield df.observe(observation, *counts)
+    observed = ", ".join(f"{name}={count or 0}" for name, count in observation.get.items())
     logger.info("%s: %s", subject, observed)

@@ -23,7 +23,7 @@ def prepare_facts_from_files(
     layouts = _layouts(spark, data_dir)
 
     refused = layouts.where("refusal IS NOT NULL").select("file_id", "file_name", "refusal")
-    reasons = {reason: f"refusal = '{reason}'" for reason in ("header_clash", "no_total_column")}
+    reasons = {name: f"count_if(refusal = '{name}')" for name in ("header_clash", "no_total_column")}
     with logged_counts(refused, "refused files", **reasons) as counted:
         parquet_sink(counted, join_path(output_dir, "refused_files"))
 

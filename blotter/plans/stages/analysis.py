@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import entity_period_totals, entity_totals
 from blotter.operators.columns import filter_periods, union_extracts
@@ -51,9 +52,10 @@ DEFAULTS = AnalysisSettings()
 
 def analyze(facts: DataFrame, output_dir: str, settings: AnalysisSettings = DEFAULTS) -> Analysis:
     """Overwrite the three analysis tables. The facts are read once; the models read the panel."""
-    with logged_counts(facts, "loaded facts") as loaded:
-        totals = materialize(entity_period_totals(loaded))
-    panel = store_panel(totals, output_dir)
+    totals = entity_period_totals(facts, also=[F.expr("count(*) AS facts")])
+    with logged_counts(totals, "loaded facts", rows="sum(facts)") as counted:
+        totals = materialize(counted)
+    panel = store_panel(totals.drop("facts"), output_dir)
     return Analysis(
         panel,
         store_clusters(panel, output_dir, settings),

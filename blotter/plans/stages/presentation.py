@@ -19,6 +19,12 @@ from blotter.sources.files import store, text_sink
 from blotter.sources.storage import join_path, output_folder
 
 
+def present(panel: DataFrame, lookup: DataFrame, output_dir: str) -> None:
+    """Overwrite the markers and the report of a stored panel."""
+    store_markers(panel, lookup, output_dir)
+    store_report(panel, output_dir)
+
+
 def store_markers(panel: DataFrame, lookup: DataFrame, output_dir: str) -> DataFrame:
     """Store the marker table of a stored panel."""
     return store(marker_table(panel, lookup), join_path(output_dir, MARKERS))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import StageInputError
 from blotter.operators.columns import conform_extract, union_extracts
-from blotter.operators.report import ReportLabels
 from blotter.plans.inputs import load_coordinates, read_extracts
 from blotter.plans.stages.analysis import DEFAULTS, AnalysisSettings, analyze
 from blotter.plans.stages.outputs import (
@@ -23,7 +22,7 @@ from blotter.plans.stages.outputs import (
     read_output,
 )
 from blotter.plans.stages.preparation import prepare
-from blotter.plans.stages.presentation import store_markers, store_report
+from blotter.plans.stages.presentation import present
 from blotter.sources.files import csv_scan, is_finished
 from blotter.sources.storage import Folder, join_path, output_folder
 from blotter.sources.tables import COLUMN_TYPES
@@ -146,9 +145,7 @@ class StageRunner:
         analyze(self._read(FACTS), self._folder.path, self._settings)
 
     def _present(self) -> None:
-        panel, years = self._read(PANEL), self._settings.train
-        store_markers(panel, self._inputs.coordinates(self._spark), self._folder.path)
-        store_report(panel, self._folder.path, ReportLabels(span=f"{years[0]}-{years[-1]}"))
+        present(self._read(PANEL), self._inputs.coordinates(self._spark), self._folder.path)
 
     def _read(self, name: str) -> DataFrame:
         return read_output(self._spark, self._folder.path, name)

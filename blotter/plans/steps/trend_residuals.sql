@@ -1,4 +1,4 @@
 -- needs: training_rows, trend_coefficients
-SELECT *, (SELECT intercept + slope * year FROM trend_coefficients) AS prediction,
-       total_crimes - prediction AS residual
-FROM training_rows
+SELECT *, total_crimes - prediction AS residual
+FROM (SELECT *, (SELECT intercept + slope * year FROM trend_coefficients) AS prediction
+      FROM training_rows)

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from blotter.sources.storage import Folder, output_folder
 
-# Headed CSV with inner quotes doubled, as in RFC 4180.
-CSV_DIALECT = {"header": True, "escape": '"'}
+# Headed CSV with inner quotes doubled, as in RFC 4180. No other character escapes anything.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark puts this file into a folder once all its parts are written. Some clusters turn that off,
 # so the sinks ask for it.

@@ -43,13 +43,11 @@ class VersionedTable:
         path: str,
         schema: str,
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_parts: int = MAX_PARTS,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._compact = compact
-        self._max_parts = max_parts
         published = self._folder.names(VERSIONS_FOLDER)
         self.version = self._load(published[-1]) if published else Version()
 
@@ -73,7 +71,7 @@ class VersionedTable:
     def append(self, rows: DataFrame) -> None:
         """Publish the table with ``rows`` added. Apart from compaction, only they are written."""
         parts = self.version.parts
-        if len(parts) >= self._max_parts:
+        if len(parts) >= MAX_PARTS:
             parts = [self._write(self._compact(self.read()))]
         self._publish([*parts, self._write(rows)], self.version.notes)
 
