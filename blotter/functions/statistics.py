@@ -1,15 +1,16 @@
-"""Robust statistics over short arrays, such as the yearly figures of one district."""
+"""Statistics over short arrays with gaps, such as the yearly figures of one district."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import ColumnOrName, as_column
+from blotter.functions.expressions import column_function
 
 
-def array_median(values: ColumnOrName) -> Column:
-    """The exact median of an array without nulls; the mean of the middle two for an even size."""
+@column_function
+def array_median(values: Column) -> Column:
+    """The exact median of the non-null elements; the mean of the middle two for an even number."""
 
     def middle(ordered: Column) -> Column:
         size = F.size(ordered)
@@ -17,18 +18,16 @@ def array_median(values: ColumnOrName) -> Column:
         return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
 
     # Passing the sorted array to a lambda sorts it once, however often ``middle`` mentions it.
-    return F.transform(F.array(F.sort_array(as_column(values))), middle)[0]
+    return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
 
 
-def median_slope(points: ColumnOrName, x: str, y: str) -> Column:
-    """The Theil-Sen slope: the median of the slopes between any two of the points.
+@column_function
+def median_slope(values: Column) -> Column:
+    """The Theil-Sen slope of evenly spaced values: the median slope between any two non-null ones."""
+    size = F.size(values)
 
-    ``points`` is a short array of structs with fields ``x`` and ``y``, no two sharing an ``x``.
-    """
-    points = as_column(points)
+    def slopes_across(gap: Column) -> Column:
+        starts, ends = F.slice(values, 1, size - gap), F.slice(values, gap + 1, size)
+        return F.zip_with(starts, ends, lambda start, end: (end - start) / gap)
 
-    def slopes_from(start: Column, index: Column) -> Column:
-        later = F.slice(points, index + 2, F.size(points))
-        return F.transform(later, lambda end: (end[y] - start[y]) / (end[x] - start[x]))
-
-    return array_median(F.flatten(F.transform(points, slopes_from)))
+    return array_median(F.flatten(F.transform(F.sequence(F.lit(1), size), slopes_across)))

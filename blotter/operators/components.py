@@ -8,6 +8,8 @@ Brand and Todor, "In-database connected component analysis", 2020).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +33,14 @@ def _contract(links: DataFrame) -> DataFrame | None:
     # Each step is written as a table, so that the next is planned from measured sizes.
     folder = output_folder(links.sparkSession)
     merges = []
-    while True:
-        step = len(merges)
+    for step in count():
         remaining = links.where("node <> other").selectExpr(
             "least(node, other) AS node", "greatest(node, other) AS other"
         )
         links = store(remaining.distinct(), join_path(folder, f"links-{step}"))
         if links.isEmpty():
             break
-        leaders = store(_choose_leaders(links, step), join_path(folder, f"leaders-{step}"))
+        leaders = _choose_leaders(links, step)
         links = _relabel(_relabel(links, "node", leaders), "other", leaders)
         merges.append(leaders)
 

@@ -6,16 +6,17 @@ lags or years, and are solved exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.errors import ModelFitError
 from blotter.functions.expressions import sql_columns
+from blotter.operators.columns import drop_missing
+from blotter.operators.series import YearlySeries
 from blotter.sources.local import local_rows
 
 # Lags whose correlation matrix has an eigenvalue below this are taken to be collinear.
@@ -29,32 +30,26 @@ class LagModel:
     intercept: float
     weights: tuple[float, ...]
 
-    def predict(self, series: DataFrame, keys: Sequence[str], year: int) -> DataFrame:
-        """The ``last_total`` and the prediction of each series that has all the years needed."""
-        lags = len(self.weights)
-        weight = F.get(F.lit(list(self.weights)), year - 1 - F.col("year"))
-        return (
-            series.where(f"year >= {year - lags} AND year < {year}")
-            .groupBy(*keys)
-            .agg(
-                F.count("*").alias("years"),
-                F.max_by("total_crimes", "year").alias("last_total"),
-                (self.intercept + F.sum(weight * F.log1p("total_crimes"))).alias("predicted_level"),
-            )
-            .where(f"years = {lags}")
-            .selectExpr(*keys, "last_total", "predicted_level", "expm1(predicted_level) prediction")
+    def predict_next(self, series: YearlySeries) -> DataFrame:
+        """Predict the year after the calendar for each series that has all the years needed."""
+        terms = (
+            weight * F.expr(f"log1p(element_at(totals, -{lag}))")
+            for lag, weight in enumerate(self.weights, start=1)
+        )
+        predicted = series.folded.withColumn("predicted_level", sum(terms, self.intercept))
+        return drop_missing(predicted, "predicted_level").selectExpr(
+            *series.keys,
+            "element_at(totals, -1) AS last_total",
+            "predicted_level",
+            "expm1(predicted_level) AS prediction",
         )
 
 
-def fit_lag_model(series: DataFrame, keys: Sequence[str], lags: int = 3) -> LagModel:
-    """Fit on every year whose series also has the ``lags`` calendar years before it."""
-    by_year = Window.partitionBy(*keys).orderBy("year")
-    level = F.log1p("total_crimes")
+def fit_lag_model(series: YearlySeries, lags: int = 3) -> LagModel:
+    """Fit on every year whose series also has the ``lags`` years before it."""
     names = [f"lag_{lag}" for lag in range(lags + 1)]
-    examples = series.select(
-        *(F.lag(level, lag).over(by_year).alias(name) for lag, name in enumerate(names)),
-        (F.col("year") - F.lag("year", lags).over(by_year)).alias("span"),
-    ).where(f"span = {lags}")
+    levels = (f"log1p(get(totals, slot - {lag})) AS {name}" for lag, name in enumerate(names))
+    examples = series.slots().selectExpr(*levels).dropna()
 
     pairs = combinations_with_replacement(names, 2)
     moments = examples.selectExpr(
@@ -76,31 +71,14 @@ def fit_lag_model(series: DataFrame, keys: Sequence[str], lags: int = 3) -> LagM
     return LagModel(float(moments.means[0] - weights @ moments.means[1:]), tuple(weights.tolist()))
 
 
-def year_effects(series: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
+def year_effects(series: YearlySeries) -> DataFrame:
     """Explain the level as an effect per series plus an ``effect`` per year, and give the latter.
 
     The earliest year has effect 0. A year that no chain of series connects to it has none. Centring
-    each series on its own mean removes its effect, which leaves one equation per year. ``years`` is
-    the calendar, of at most 64 years, that the rows lie in.
+    each series on its own mean removes its effect, which leaves one equation per year.
     """
-    whole_series = Window.partitionBy(*keys)
-    level = F.log1p("total_crimes")
-    centred = series.select(
-        F.expr(f"year - {years[0]} AS slot"),
-        F.bit_or(F.expr(f"shiftleft(1L, year - {years[0]})")).over(whole_series).alias("pattern"),
-        (level - F.avg(level).over(whole_series)).alias("excess"),
-    )
-    sums = sql_columns("sum(rows) AS rows", "sum(excess) AS excess")
-    terms = (
-        centred.groupBy("slot", "pattern")
-        .agg(*sql_columns("count(*) AS rows", "sum(excess) AS excess"))
-        .selectExpr("*", f"explode(sequence(0, {len(years) - 1})) AS other")
-        .where("bit_get(pattern, other) = 1")
-        .groupBy("slot", "other")
-        .agg(*sums, F.expr("sum(rows / bit_count(pattern)) AS overlap"))
-        .collect()
-    )
-
+    years = series.years
+    terms = _year_terms(series).collect()
     rows, excess = np.zeros(len(years), dtype=np.int64), np.zeros(len(years))
     overlap = np.zeros((len(years), len(years)))
     for term in terms:
@@ -115,7 +93,35 @@ def year_effects(series: DataFrame, keys: Sequence[str], years: range) -> DataFr
         equations = (np.diag(rows) - overlap)[np.ix_(linked, linked)]
         effects = {base: 0.0, **dict(zip(linked, np.linalg.solve(equations, excess[linked])))}
     solved = [(years[slot], rows[slot], effects.get(slot)) for slot in reported]
-    return local_rows(series.sparkSession, solved, "year int, rows bigint, effect double")
+    return local_rows(series.folded.sparkSession, solved, "year int, rows bigint, effect double")
+
+
+def _year_terms(series: YearlySeries) -> DataFrame:
+    """For each two slots, sums over the series that have both.
+
+    Series are first grouped by their *pattern*, a bit for each of up to 64 years that they have.
+    """
+    slots = range(len(series.years))
+    pattern = " | ".join(f"shiftleft(bigint(totals[{slot}] IS NOT NULL), {slot})" for slot in slots)
+    level_sum = " + ".join(f"zeroifnull(log1p(totals[{slot}]))" for slot in slots)
+    per_pattern = sql_columns(
+        "count(*) AS rows", "sum(log1p(total_crimes) - level_sum / bit_count(pattern)) AS excess"
+    )
+    per_pair = sql_columns(
+        "sum(rows) AS rows", "sum(excess) AS excess", "sum(rows / bit_count(pattern)) AS overlap"
+    )
+    return (
+        series.with_column("pattern", F.expr(pattern))
+        .with_column("level_sum", F.expr(level_sum))
+        .slots()
+        .where("total_crimes IS NOT NULL")
+        .groupBy("slot", "pattern")
+        .agg(*per_pattern)
+        .selectExpr("*", f"explode(sequence(0, {slots[-1]})) AS other")
+        .where("bit_get(pattern, other) = 1")
+        .groupBy("slot", "other")
+        .agg(*per_pair)
+    )
 
 
 def _reachable(adjacent: np.ndarray, start: int) -> list[int]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.statistics import array_median
 from blotter.operators.facts import DISTRICT
 from blotter.operators.ordering import scan_in_order
+from blotter.operators.series import YearlySeries
 from blotter.sources.storage import materialize
 
 # The most years from the last report under the old name to the first under the new one.
@@ -40,13 +41,13 @@ SKIPPED_YEAR = -1.5
 SINGLE_REPORT = -1.5
 
 
-def link_renames(districts: DataFrame, years: range) -> DataFrame:
+def link_renames(districts: YearlySeries) -> DataFrame:
     """One row per rename: ``district_key`` goes on as ``successor_key``, and now ``current_key``.
 
-    ``districts`` are folded series with an array ``offences`` of case counts. A link is made if its
+    ``districts`` each have an array ``offences`` of case counts. A link is made if its
     ``log_odds`` are positive and neither of its districts has another candidate that is as good.
     """
-    scored = _weigh(_neighbours(_handovers(districts, years))).where("log_odds > 0")
+    scored = _weigh(_neighbours(_handovers(districts))).where("log_odds > 0")
     # A district has at most two neighbours in each order and year, so these windows stay small.
     contenders = [
         F.count("*").over(Window.partitionBy("state_key", side).orderBy(F.desc("log_odds")))
@@ -67,24 +68,21 @@ def under_current_names(series: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _handovers(districts: DataFrame, years: range) -> DataFrame:
+def _handovers(districts: YearlySeries) -> DataFrame:
     """A row for the year in which a district starts, and for each in which a successor could."""
-    slots = f"sequence(0, {len(years) - 1})"
-    spans = districts.selectExpr(
-        *DISTRICT,
-        "offences",
-        "array_compact(totals) AS reports",
-        f"{years[0]} + array_min(filter({slots}, i -> totals[i] IS NOT NULL)) AS first_year",
-        f"{years[0]} + array_max(filter({slots}, i -> totals[i] IS NOT NULL)) AS last_year",
-    )
-    chances = ", ".join(f"last_year + {gap}" for gap in range(1, MAX_GAP + 1))
-    edge = F.expr(f"slice(if(ends, reverse(reports), reports), 1, {EDGE_YEARS})")
+    first, last = districts.years[0], districts.years[-1]
+    reported = f"filter(sequence({first}, {last}), year -> totals[year - {first}] IS NOT NULL)"
+    chances = ", ".join(f"array_max(years) + {gap}" for gap in range(1, MAX_GAP + 1))
+    edge = F.expr(f"slice(array_compact(if(ends, reverse(totals), totals)), 1, {EDGE_YEARS})")
     return (
-        spans.selectExpr("*", f"explode(array(first_year, {chances})) AS year")
-        .where(f"year > {years[0]} AND year <= {years[-1]}")
-        .selectExpr("*", "year > last_year AS ends")
+        districts.folded.where(f"totals[0] IS NULL OR totals[{last - first}] IS NULL")
+        .selectExpr("*", f"{reported} AS years")
+        .selectExpr("*", f"explode(array(array_min(years), {chances})) AS year")
+        .where(f"year > {first} AND year <= {last}")
+        .selectExpr(
+            "*", "array_max(years) AS last_year", "year > last_year AS ends", "size(years) AS reports"
+        )
         .withColumn("level", array_median(edge))
-        .selectExpr("* EXCEPT (reports, first_year)", "size(reports) AS reports")
     )
 
 
@@ -128,8 +126,8 @@ def _neighbours(handovers: DataFrame) -> DataFrame:
 
 def _weigh(pairs: DataFrame) -> DataFrame:
     """The ``log_odds`` of a rename. Among many rivals, a chance resemblance is likelier."""
-    cases = "aggregate({}.offences, 0D, (cases, n) -> cases + greatest(n, 0))"
-    root_gap = "sqrt(greatest(a, 0) / old_cases) - sqrt(greatest(b, 0) / new_cases)"
+    cases = "aggregate({}.offences, 0D, (cases, n) -> cases + n)"
+    root_gap = "sqrt(a / old_cases) - sqrt(b / new_cases)"
     mix_distance = (
         f"aggregate(zip_with(old.offences, new.offences, (a, b) -> pow({root_gap}, 2)),"
         " 0D, (distance, part) -> distance + part)"

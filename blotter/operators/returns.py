@@ -53,14 +53,15 @@ def apply_returns(stored: DataFrame, returns: DataFrame) -> DataFrame:
 
     ``stored`` has the columns of ``dated_returns`` and ``in_extract``; figures that no return has
     touched have neither ``filed_at`` nor ``return_id``, and so lose to any return. A withdrawn
-    figure keeps a row with a null total, so that an older return cannot revive it later.
+    figure keeps a row with a null total, so that an older return cannot revive it later. Only the
+    figures that the returns name are regrouped.
     """
-    versions = stored.unionByName(returns.withColumn("in_extract", F.lit(False)))
-    merged = versions.groupBy(*FIGURE).agg(
-        F.expr(f"{_LATEST} AS latest"),
-        F.expr("bool_or(in_extract) AS in_extract"),
-    )
-    return merged.select(*FIGURE, "latest.*", "in_extract")
+    arriving = latest_returns(returns).withColumn("in_extract", F.lit(False))
+    affected = stored.join(arriving, list(FIGURE), "left_semi")
+    contest = sql_columns(f"{_LATEST} AS latest", "bool_or(in_extract) AS in_extract")
+    merged = affected.unionByName(arriving).groupBy(*FIGURE).agg(*contest)
+    untouched = stored.join(arriving, list(FIGURE), "left_anti")
+    return untouched.unionByName(merged.select(*FIGURE, "latest.*", "in_extract"))
 
 
 def version_history(returns: DataFrame) -> DataFrame:

@@ -1,116 +1,150 @@
-"""Analyses of many short yearly series, one per combination of ``keys``.
+"""Many short yearly series, such as one per district, and analyses of each on its own.
 
-A series has at most one ``total_crimes`` per ``year``, so every window and array here is as small as
-the calendar. Series come in two layouts: one row per year, or *folded* into one row per series. Rows
-unfolded from an aggregate stay partitioned by their keys, so no operator here shuffles them again.
+A series is held *folded*: one row, whose array ``totals`` has a slot for each year of a calendar.
+Shuffles then move one row per series instead of one per year, and whatever concerns a single series
+needs no shuffle at all. No array or window here is longer than the calendar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import evaluated_once, sql_columns
 from blotter.functions.statistics import array_median, median_slope
-from blotter.operators.columns import drop_missing, filter_periods
-
-
-def fold_years(
-    rows: DataFrame, keys: Sequence[str], value: str, years: range, also: Sequence[Column] = ()
-) -> DataFrame:
-    """One row per series, whose array ``totals`` holds each year's greatest value, or null.
-
-    ``also`` holds any further aggregates to take over the rows of those years.
-    """
-    slots = ", ".join(f"max({value}) FILTER (WHERE year = {year})" for year in years)
-    in_calendar = filter_periods(rows, years[0], years[-1])
-    folded = in_calendar.groupBy(*keys).agg(F.expr(f"array({slots}) AS totals"), *also)
-    return folded.where("array_max(totals) IS NOT NULL")
-
-
-def unfold_years(folded: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
-    """One row for each year that a folded series has a total for."""
-    slots = folded.selectExpr(*keys, "posexplode(totals) AS (slot, total_crimes)")
-    series = slots.selectExpr(*keys, f"{years[0]} + slot AS year", "total_crimes")
-    return drop_missing(series, "total_crimes")
-
-
-def yearly_change(series: DataFrame, keys: Sequence[str], mean_years: int = 3) -> DataFrame:
-    """Add the ``change`` and ``growth`` since the calendar year before, and a ``moving_mean``."""
-    by_year = Window.partitionBy(*keys).orderBy("year")
-    follows_on = F.lag("year").over(by_year) == F.col("year") - 1
-    windowed = {
-        "previous": F.when(follows_on, F.lag("total_crimes").over(by_year)),
-        "moving_mean": F.avg("total_crimes").over(by_year.rangeBetween(1 - mean_years, 0)),
-    }
-    return series.withColumns(windowed).selectExpr(
-        *series.columns,
-        "total_crimes - previous AS change",
-        "try_divide(total_crimes - previous, previous) AS growth",
-        "moving_mean",
+from blotter.operators.columns import drop_missing
+from blotter.sources.storage import materialize
+
+
+def per_year(aggregate: str, years: range) -> Column:
+    """An array with one slot per year, holding the SQL aggregate of that year's rows."""
+    slots = ", ".join(f"{aggregate} FILTER (WHERE year = {year})" for year in years)
+    return F.expr(f"array({slots})")
+
+
+@dataclass(frozen=True)
+class YearlySeries:
+    """One series per combination of ``keys``. A year without a total has a null slot."""
+
+    folded: DataFrame
+    keys: Sequence[str]
+    years: range
+
+    @classmethod
+    def fold(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        years: range,
+        aggregate: str = "sum(total_crimes)",
+        also: Sequence[Column] = (),
+    ) -> YearlySeries:
+        """Reduce rows with a ``year`` to series. ``also`` adds aggregates over all years."""
+        totals = per_year(aggregate, years).alias("totals")
+        return cls(rows.groupBy(*keys).agg(totals, *also), keys, years)
+
+    def slots(self) -> DataFrame:
+        """Each folded row once per ``slot`` and ``year``, with that ``total_crimes`` or null."""
+        slots = self.folded.selectExpr("*", "posexplode(totals) AS (slot, total_crimes)")
+        return slots.selectExpr("*", f"{self.years[0]} + slot AS year")
+
+    def rows(self) -> DataFrame:
+        """The keys, ``year`` and ``total_crimes`` of every year that has a total."""
+        return drop_missing(self.slots(), "total_crimes").select(*self.keys, "year", "total_crimes")
+
+    def totals(self, keys: Sequence[str] | None = None) -> DataFrame:
+        """The ``total_crimes`` over all years, per series or per coarser ``keys``."""
+        total = F.expr("sum(total_crimes) AS total_crimes")
+        return self.rows().groupBy(*(keys or self.keys)).agg(total)
+
+    def summed_by(self, keys: Sequence[str]) -> YearlySeries:
+        """The series that share the coarser ``keys`` added up, year by year."""
+        slots = ", ".join(f"sum(totals[{slot}])" for slot in range(len(self.years)))
+        summed = self.folded.groupBy(*keys).agg(F.expr(f"array({slots}) AS totals"))
+        return YearlySeries(summed, keys, self.years)
+
+    def materialized(self) -> YearlySeries:
+        """The same series computed once, for a job that reads them several times."""
+        return replace(self, folded=materialize(self.folded))
+
+    def with_column(self, name: str, value: Column) -> YearlySeries:
+        """The same series, each with one more value. It is computed once, not once per year."""
+        return replace(self, folded=self.folded.withColumn(name, evaluated_once(value)))
+
+    def with_min_years(self, years: int) -> YearlySeries:
+        """The series that have a total in at least that many years, counted in ``reports``."""
+        counted = self.with_column("reports", F.expr("size(array_compact(totals))"))
+        return replace(self, folded=counted.folded.where(f"reports >= {years:d}"))
+
+
+def yearly_change(series: YearlySeries, mean_years: int = 3) -> DataFrame:
+    """Each total with its ``change`` and ``growth`` since the year before, and a ``moving_mean``."""
+    recent = [f"get(totals, slot - {lag})" for lag in range(mean_years)]
+    recent_sum = " + ".join(f"zeroifnull({total})" for total in recent)
+    recent_count = " + ".join(f"int({total} IS NOT NULL)" for total in recent)
+    return drop_missing(series.slots(), "total_crimes").selectExpr(
+        *series.keys,
+        "year",
+        "total_crimes",
+        "total_crimes - get(totals, slot - 1) AS change",
+        "try_divide(change, get(totals, slot - 1)) AS growth",
+        f"({recent_sum}) / ({recent_count}) AS moving_mean",
     )
 
 
-def fill_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the skipped years, ``filled`` from the straight line between the reported ones."""
-    following = F.lead(F.struct("year", "total_crimes")).over(
-        Window.partitionBy(*keys).orderBy("year")
-    )
-    stretches = series.withColumn("next", following).selectExpr(
-        "*", "explode(sequence(0, nvl(next.year - year, 1) - 1)) AS step"
-    )
+def fill_gaps(series: YearlySeries) -> DataFrame:
+    """The totals and the skipped years, ``filled`` from the straight line between their neighbours."""
+    by_year = Window.partitionBy(*series.keys).orderBy("year")
     estimate = "total_crimes + (next.total_crimes - total_crimes) * step / (next.year - year)"
-    return stretches.selectExpr(
-        *keys,
-        "year + step AS year",
-        f"if(step = 0, total_crimes, {estimate}) AS total_crimes",
-        "step > 0 AS filled",
+    return (
+        series.rows()
+        .withColumn("next", F.lead(F.struct("year", "total_crimes")).over(by_year))
+        .selectExpr("*", "explode(sequence(0, coalesce(next.year - year, 1) - 1)) AS step")
+        .selectExpr(
+            *series.keys,
+            "year + step AS year",
+            f"if(step = 0, total_crimes, {estimate}) AS total_crimes",
+            "step > 0 AS filled",
+        )
     )
 
 
-def outlier_years(
-    series: DataFrame, keys: Sequence[str], min_years: int = 5, max_deviations: float = 5
-) -> DataFrame:
-    """The years that lie more than ``max_deviations`` median deviations from the series' median."""
-    deviations = F.expr("transform(points.total_crimes, total -> abs(total - median_total))")
+def outlier_years(series: YearlySeries, min_years: int = 5, deviations: float = 5) -> DataFrame:
+    """The totals that lie more than so many median ``deviations`` from their series' median."""
+    distances = F.expr("transform(totals, total -> abs(total - median_total))")
     return (
-        _points(series, keys, min_years)
-        .withColumn("median_total", evaluated_once(array_median(F.col("points.total_crimes"))))
-        .withColumn("median_deviation", evaluated_once(array_median(deviations)))
+        series.with_min_years(min_years)
+        .with_column("median_total", array_median("totals"))
+        .with_column("median_deviation", array_median(distances))
+        .slots()
         .where("median_deviation > 0")
-        .selectExpr(*keys, "inline(points)", "median_total", "median_deviation")
-        .where(f"abs(total_crimes - median_total) > {max_deviations} * median_deviation")
+        .where(f"abs(total_crimes - median_total) > {deviations} * median_deviation")
+        .select(*series.keys, "year", "total_crimes", "median_total", "median_deviation")
     )
 
 
-def robust_trends(series: DataFrame, keys: Sequence[str], target_year: int) -> DataFrame:
+def robust_trends(series: YearlySeries, target_year: int) -> DataFrame:
     """The Theil-Sen ``slope`` of each series of two or more years, and its line's ``forecast``."""
-    projections = f"transform(points, p -> p.total_crimes + slope * ({target_year:d} - p.year))"
-    return (
-        _points(series, keys, min_years=2)
-        .withColumn("slope", median_slope("points", "year", "total_crimes"))
-        .select(
-            *keys,
-            F.size("points").alias("training_years"),
-            "slope",
-            array_median(F.expr(projections)).alias("forecast"),
-        )
+    target_slot = target_year - series.years[0]
+    projections = F.expr(f"transform(totals, (total, i) -> total + slope * ({target_slot} - i))")
+    sloped = series.with_min_years(2).with_column("slope", median_slope("totals"))
+    return sloped.folded.select(
+        *series.keys,
+        F.col("reports").alias("training_years"),
+        "slope",
+        array_median(projections).alias("forecast"),
     )
 
 
-def unbroken_runs(series: DataFrame, keys: Sequence[str], min_years: int) -> DataFrame:
-    """The longest stretches of consecutive years in each series that last at least ``min_years``."""
+def unbroken_runs(rows: DataFrame, keys: Sequence[str], min_years: int) -> DataFrame:
+    """Among some of the rows of series, the stretches of at least ``min_years`` years in a row."""
     # Within a run, the year and the row number rise together.
     run = F.col("year") - F.row_number().over(Window.partitionBy(*keys).orderBy("year"))
     extent = sql_columns(
         "min(year) AS first_year", "max(year) AS last_year", "sum(total_crimes) AS total_crimes"
     )
-    runs = series.withColumn("run", run).groupBy(*keys, "run").agg(*extent)
+    runs = rows.withColumn("run", run).groupBy(*keys, "run").agg(*extent)
     return runs.where(f"last_year - first_year + 1 >= {min_years:d}").drop("run")
-
-
-def _points(series: DataFrame, keys: Sequence[str], min_years: int) -> DataFrame:
-    points = F.expr("collect_list(struct(year, total_crimes)) AS points")
-    return series.groupBy(*keys).agg(points).where(f"size(points) >= {min_years:d}")

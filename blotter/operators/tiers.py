@@ -75,8 +75,8 @@ class TierModel:
 
 def assign_nearest(df: DataFrame, centres: Sequence[float], value: str) -> DataFrame:
     """Add the nearest ``centre`` and its number, ``cluster``. Ties go to the lowest number."""
-    labelled = df.withColumn("cluster", F.expr(_nearest(quoted(value), centres)))
-    return labelled.withColumn("centre", F.expr(f"get({_sql_array(centres)}, cluster)"))
+    choices = df.withColumn("_centres", F.expr(_sql_array(centres)))
+    return _with_nearest(choices, quoted(value), len(centres)).drop("_centres")
 
 
 def fit_tiers(df: DataFrame, k: int = 5, total: str = "total_crimes") -> TierModel:
@@ -143,20 +143,18 @@ def quantile_seeded_centres(
 
 def _lloyd_pass(points: DataFrame, fits: Mapping[int, Sequence[float]]) -> dict[int, list[Row]]:
     """For each set of centres, a summary of the points nearest each centre that has any."""
-    choices = ", ".join(
-        f"struct({k} AS k, {_nearest('value', centres)} AS cluster,"
-        f" {_least_distance('value', centres)} AS distance)"
-        for k, centres in fits.items()
-    )
+    choices = ", ".join(f"struct({k}, {_sql_array(centres)})" for k, centres in fits.items())
     summary = sql_columns(
         "sum(rows) AS rows",
         # Rounding must not carry a mean past the values, least of all when they are equal.
         "greatest(min(value), least(max(value), sum(rows * value) / sum(rows))) AS mean",
         "min(value) AS least",
         "max(value) AS greatest",
-        "sum(rows * distance * distance) AS cost",
+        "sum(rows * (value - centre) * (value - centre)) AS cost",
     )
-    assigned = points.selectExpr("value", "rows", f"inline(array({choices}))")
+    # The centres travel as data, so every pass runs the same compiled code.
+    offered = points.selectExpr("value", "rows", f"inline(array({choices})) AS (k, _centres)")
+    assigned = _with_nearest(offered, "value", max(fits))
     tiers = sorted(assigned.groupBy("k", "cluster").agg(*summary).collect())
     return {k: [tier for tier in tiers if tier.k == k] for k in fits}
 
@@ -199,16 +197,14 @@ def _best_splits(bins: Sequence[Row], most: int) -> list[list[float]]:
     return splits
 
 
-def _nearest(value: str, centres: Sequence[float]) -> str:
-    if len(centres) < 2:
-        return f"nvl2({value}, 0, NULL)"
-    choices = " ".join(f"WHEN abs({value} - {_sql(c)}) THEN {i}" for i, c in enumerate(centres))
-    return f"CASE {_least_distance(value, centres)} {choices} END"
-
-
-def _least_distance(value: str, centres: Sequence[float]) -> str:
-    distances = ", ".join(f"abs({value} - {_sql(centre)})" for centre in centres)
-    return f"least({distances})" if len(centres) > 1 else distances
+def _with_nearest(df: DataFrame, value: str, most: int) -> DataFrame:
+    """Add the ``cluster`` and ``centre`` that are nearest among the ``most`` or fewer ``_centres``."""
+    distances = ", ".join(f"abs({value} - get(_centres, {i}))" for i in range(max(most, 1)))
+    return df.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
+        "* EXCEPT (_distances)",
+        "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
+        "get(_centres, cluster) AS centre",
+    )
 
 
 def _sql(number: float) -> str:

@@ -9,6 +9,7 @@ from blotter.functions.expressions import sql_columns
 from blotter.functions.parsing import parse_integer
 from blotter.functions.text import canonical_key
 from blotter.operators.columns import filter_periods
+from blotter.operators.series import per_year
 from blotter.plans.inputs import load_offence_rows
 from blotter.sources.files import store
 from blotter.sources.storage import join_path, output_folder
@@ -46,7 +47,6 @@ def firearm_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     A total over changing states moves with the gaps. The steady states show the true trend.
     """
     rows = filter_periods(_distinct_rows(spark, data_dir), FIREARM_YEARS[0], FIREARM_YEARS[-1])
-    slots = ", ".join(f"sum(victims) FILTER (WHERE year = {year})" for year in FIREARM_YEARS)
     summary = sql_columns(
         "count(*) AS states",
         "sum(victims) AS victims",
@@ -56,8 +56,8 @@ def firearm_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         rows.where("state_key IS NOT NULL")
         .groupBy("state_key")
-        .agg(F.expr(f"array({slots}) AS yearly"))
-        .selectExpr("yearly", "forall(yearly, victims -> victims IS NOT NULL) AS steady")
+        .agg(per_year("sum(victims)", FIREARM_YEARS).alias("yearly"))
+        .selectExpr("yearly", "size(array_compact(yearly)) = size(yearly) AS steady")
         .selectExpr("steady", "posexplode(yearly) AS (slot, victims)")
         .where("victims IS NOT NULL")
         .groupBy(F.expr(f"{FIREARM_YEARS[0]} + slot AS year"))

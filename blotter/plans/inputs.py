@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import entity_period_totals, entity_totals
-from blotter.operators.columns import drop_missing
+from blotter.operators.columns import drop_missing, filter_periods
 from blotter.operators.facts import (
     DISTRICT,
     FACT_TYPES,
@@ -19,8 +19,7 @@ from blotter.operators.facts import (
     with_clean_names,
     with_keys,
 )
-from blotter.operators.series import fold_years, unfold_years
-from blotter.sources.storage import materialize
+from blotter.operators.series import YearlySeries
 from blotter.sources.tables import DISTRICT_EXTRACTS, OFFENCES, read_table
 
 REPORTING_YEARS = range(2001, 2015)
@@ -53,9 +52,10 @@ def load_spelling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_missing(totals, "total_crimes")
 
 
-def load_keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every extract row with its keys and offence counts. A junk total is null."""
-    return with_keys(typed_rows(read_extracts(spark, data_dir), types=OFFENCE_TYPES))
+def load_keyed_rows(spark: SparkSession, data_dir: str, years: range | None = None) -> DataFrame:
+    """The extract rows, of all years or some, with keys and offence counts. Junk totals are null."""
+    rows = typed_rows(read_extracts(spark, data_dir), types=OFFENCE_TYPES)
+    return with_keys(filter_periods(rows, years[0], years[-1]) if years else rows)
 
 
 def load_keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,44 +63,26 @@ def load_keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_missing(load_keyed_rows(spark, data_dir), "total_ipc_crimes")
 
 
-def load_offence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_offence_rows(spark: SparkSession, data_dir: str, years: range | None = None) -> DataFrame:
     """The keyed rows whose offence counts add up to those of a state: no subtotals."""
-    return load_keyed_rows(spark, data_dir).where(f"state_key IS NOT NULL AND NOT {IS_SUBTOTAL}")
+    rows = load_keyed_rows(spark, data_dir, years)
+    return rows.where(f"state_key IS NOT NULL AND NOT {IS_SUBTOTAL}")
 
 
-def load_folded_districts(
-    spark: SparkSession, data_dir: str, also: Sequence[Column] = ()
-) -> DataFrame:
-    """One row per district with the array of its figures, and any further aggregates of its rows."""
-    rows = load_keyed_rows(spark, data_dir).withColumn("usable", F.expr(USABLE_TOTAL))
-    return fold_years(rows, DISTRICT, "usable", REPORTING_YEARS, also)
+def load_districts(spark: SparkSession, data_dir: str, also: Sequence[Column] = ()) -> YearlySeries:
+    """Each district's figures: per reporting year, the greatest non-negative total filed.
 
-
-def load_district_series(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    """One figure per district and reporting year: the greatest non-negative total filed.
-
-    This takes one shuffle, of one row per district. With ``reused``, those rows are stored at once,
-    for a job that reads the series more than once.
+    ``also`` adds aggregates of the district's keyed rows. Subtotals and rows without a key form
+    series too, but without any figure: filtering them out first would compute every key twice.
     """
-    folded = load_folded_districts(spark, data_dir)
-    return unfold_years(materialize(folded) if reused else folded, DISTRICT, REPORTING_YEARS)
-
-
-def load_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of each district's figures."""
-    series = load_district_series(spark, data_dir)
-    return series.groupBy(*DISTRICT).agg(F.expr("sum(total_crimes) AS total_crimes"))
-
-
-def load_state_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of the district figures per state key and year, free of double counting."""
-    series = load_district_series(spark, data_dir)
-    return entity_period_totals(series, entity="state_key", measure="total_crimes")
+    rows = load_keyed_rows(spark, data_dir, REPORTING_YEARS)
+    usable = rows.withColumn("usable", F.expr(USABLE_TOTAL))
+    return YearlySeries.fold(usable, DISTRICT, REPORTING_YEARS, "max(usable)", also)
 
 
-def load_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of the district figures per state key."""
-    return entity_totals(load_district_series(spark, data_dir), entity="state_key")
+def load_states(spark: SparkSession, data_dir: str) -> YearlySeries:
+    """The district figures summed per state key and year, free of double counting."""
+    return load_districts(spark, data_dir).summed_by(["state_key"])
 
 
 def load_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

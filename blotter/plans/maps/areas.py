@@ -13,7 +13,7 @@ from blotter.operators.markers import attach_coordinates
 from blotter.operators.ordering import top_share_thresholds
 from blotter.operators.proximity import label_regions, sums_within
 from blotter.operators.scaling import minmax_intensity
-from blotter.plans.inputs import load_coordinates, load_state_totals
+from blotter.plans.inputs import load_coordinates, load_districts
 from blotter.sources.storage import materialize
 
 NEIGHBOUR_KM = 30.0
@@ -73,4 +73,4 @@ def hotspot_regions(
 def _located_states(spark: SparkSession, data_dir: str) -> DataFrame:
     on_globe = "lat >= -90 AND lat <= 90 AND lon >= -180 AND lon <= 180"
     lookup = load_coordinates(spark, data_dir).where(on_globe)
-    return attach_coordinates(load_state_totals(spark, data_dir), lookup)
+    return attach_coordinates(load_districts(spark, data_dir).totals(["state_key"]), lookup)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from blotter.operators.markers import attach_coordinates, place_markers
 from blotter.operators.tiers import assign_nearest, fit_tiers
 from blotter.operators.trend import ridge_value, trend_moments
-from blotter.plans.inputs import FORECAST_YEARS, load_coordinates, load_state_series
+from blotter.plans.inputs import FORECAST_YEARS, load_coordinates, load_states
 from blotter.sources.storage import materialize
 
 
 def yearly_hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A marker for each state and year, scaled among all states of that year."""
-    series = materialize(load_state_series(spark, data_dir))
+    series = load_states(spark, data_dir).materialized().rows()
     markers = place_markers(series, load_coordinates(spark, data_dir), per_period="year")
     return markers.select(
         "state_key", "year", "lat", "lon", "total_crimes", "intensity", "radius", "lightness"
@@ -26,7 +26,7 @@ def state_outlook_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     year = FORECAST_YEARS[-1]
     outlook = f"forecast_{year}"
     total = F.expr("sum(total_crimes) AS total_crimes")
-    trends = trend_moments(load_state_series(spark, data_dir), ["state_key"], also=[total])
+    trends = trend_moments(load_states(spark, data_dir).rows(), ["state_key"], also=[total])
     states = materialize(trends.select("state_key", "total_crimes", ridge_value(year).alias(outlook)))
     tiers = assign_nearest(states, fit_tiers(states).centres, "total_crimes")
     placed = attach_coordinates(tiers, load_coordinates(spark, data_dir), keep_unmatched=True)

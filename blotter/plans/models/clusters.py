@@ -15,7 +15,7 @@ from blotter.operators.tiers import (
     fit_tiers,
     quantile_seeded_centres,
 )
-from blotter.plans.inputs import load_district_series, load_district_totals, load_keyed_rows
+from blotter.plans.inputs import load_districts, load_keyed_rows
 from blotter.sources.local import local_rows
 from blotter.sources.storage import join_path, materialize, output_folder
 from blotter.sources.tables import OFFENCES
@@ -26,7 +26,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, most: int = 10) ->
 
     The number at which the cost stops falling steeply is the one to use.
     """
-    totals = materialize(load_district_totals(spark, data_dir).select("total_crimes"))
+    totals = materialize(load_districts(spark, data_dir).totals().select("total_crimes"))
     fits = [
         (k, sum(model.sizes), model.scaled_centres, model.sizes, model.scaled_cost)
         for k, model in fit_tier_counts(totals, range(2, most + 1)).items()
@@ -38,7 +38,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, most: int = 10) ->
 
 def repeatable_district_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five tiers of districts by a fixed recipe: twenty K-means passes from exact quantiles."""
-    totals = materialize(load_district_totals(spark, data_dir))
+    totals = materialize(load_districts(spark, data_dir).totals())
     tiers = assign_nearest(totals, quantile_seeded_centres(totals), "total_crimes")
     return tiers.withColumnRenamed("cluster", "tier")
 
@@ -50,7 +50,7 @@ def score_saved_tiers(
 
     Later figures never move the tiers, so their labels can be compared over time.
     """
-    series = load_district_series(spark, data_dir, reused=True)
+    series = load_districts(spark, data_dir).materialized().rows()
     model = fit_tiers(series.where(f"year <= {last_training_year:d}"))
     if not model.centres:
         raise ModelFitError(f"there are no figures up to {last_training_year} to learn tiers from")

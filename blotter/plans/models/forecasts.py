@@ -5,21 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.facts import DISTRICT
 from blotter.operators.regression import fit_lag_model, year_effects
 from blotter.operators.series import robust_trends
 from blotter.operators.trend import ridge_value, trend_moments
-from blotter.plans.inputs import (
-    FORECAST_YEARS,
-    REPORTING_YEARS,
-    load_district_series,
-    load_state_series,
-)
+from blotter.plans.inputs import FORECAST_YEARS, REPORTING_YEARS, load_districts, load_states
 
 
 def state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's crimes in 2015 to 2020, from a ridge line through its own years."""
-    trends = trend_moments(load_state_series(spark, data_dir), ["state_key"])
+    trends = trend_moments(load_states(spark, data_dir).rows(), ["state_key"])
     horizon = F.expr(f"explode(sequence({FORECAST_YEARS[0]}, {FORECAST_YEARS[-1]}))")
     return trends.withColumn("year", horizon).select(
         "state_key",
@@ -32,7 +26,7 @@ def state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_robust_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's median slope and forecast for 2015, which a few bad years cannot bend."""
     year = FORECAST_YEARS[0]
-    trends = robust_trends(load_district_series(spark, data_dir), DISTRICT, year)
+    trends = robust_trends(load_districts(spark, data_dir), year)
     return trends.withColumnRenamed("forecast", f"forecast_{year}")
 
 
@@ -41,8 +35,8 @@ def district_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is an error if the data do not single out one best model.
     """
-    series = load_district_series(spark, data_dir, reused=True)
-    predictions = fit_lag_model(series, DISTRICT).predict(series, DISTRICT, FORECAST_YEARS[0])
+    series = load_districts(spark, data_dir).materialized()
+    predictions = fit_lag_model(series).predict_next(series)
     return predictions.withColumnRenamed("last_total", f"total_{REPORTING_YEARS[-1]}")
 
 
@@ -51,5 +45,5 @@ def adjusted_yearly_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Districts that start, end or skip years therefore do not distort it.
     """
-    effects = year_effects(load_district_series(spark, data_dir), DISTRICT, REPORTING_YEARS)
+    effects = year_effects(load_districts(spark, data_dir))
     return effects.selectExpr("year", "rows AS districts", "exp(effect) AS crime_index")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.expressions import sql_columns
 from blotter.operators.facts import DISTRICT
 from blotter.operators.trend import ridge_slope, ridge_value, trend_moments
-from blotter.plans.inputs import REPORTING_YEARS, load_district_series, load_state_series
-from blotter.sources.storage import materialize
+from blotter.plans.inputs import REPORTING_YEARS, load_districts, load_states
 
 PENALTIES = (0, 0.3, 3, 30, 300, 3000)
 
@@ -21,7 +20,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, first_test_year: int =
 
     All three learn from the earlier years only, and are tested on the same rows.
     """
-    series = materialize(load_state_series(spark, data_dir))
+    series = load_states(spark, data_dir).materialized().rows()
     training = series.where(f"year < {first_test_year:d}")
     pooled = F.struct("mean_period", "mean_total", ridge_slope().alias("slope"))
     last_value = F.expr("max_by(total_crimes, year) AS last_value")
@@ -57,7 +56,7 @@ def tune_trend_penalty(
     """
     test_years = f"sequence(greatest(year, {first_test_year:d}), {REPORTING_YEARS[-1]})"
     folds = (
-        load_district_series(spark, data_dir)
+        load_districts(spark, data_dir).rows()
         .selectExpr("*", f"explode({test_years}) AS test_year")
         .selectExpr("*", "if(year < test_year, total_crimes, NULL) AS known")
     )

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.facts import DISTRICT
 from blotter.operators.renames import link_renames, under_current_names
-from blotter.operators.series import unfold_years
-from blotter.plans.inputs import REPORTING_YEARS, load_folded_districts
-from blotter.sources.storage import materialize
+from blotter.operators.series import YearlySeries
+from blotter.plans.inputs import load_districts
 from blotter.sources.tables import OFFENCES
 
 
@@ -20,16 +18,15 @@ def link_renamed_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     the ``log_odds`` of the link. ``current_key`` is the latest name after all further renames. Where
     the evidence is weak or fits two districts equally, no link is made.
     """
-    return link_renames(_districts(spark, data_dir), REPORTING_YEARS)
+    return link_renames(_districts(spark, data_dir))
 
 
 def continuous_district_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district series with the years before a rename filed under the district's latest name."""
-    districts = materialize(_districts(spark, data_dir))
-    series = unfold_years(districts, DISTRICT, REPORTING_YEARS)
-    return under_current_names(series, link_renames(districts, REPORTING_YEARS))
+    districts = _districts(spark, data_dir).materialized()
+    return under_current_names(districts.rows(), link_renames(districts))
 
 
-def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    sums = ", ".join(f"zeroifnull(sum({offence}))" for offence in OFFENCES)
-    return load_folded_districts(spark, data_dir, also=[F.expr(f"array({sums}) AS offences")])
+def _districts(spark: SparkSession, data_dir: str) -> YearlySeries:
+    sums = ", ".join(f"greatest(sum({offence}), 0)" for offence in OFFENCES)
+    return load_districts(spark, data_dir, also=[F.expr(f"array({sums}) AS offences")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.expressions import sql_columns
-from blotter.operators.columns import filter_periods, union_extracts
+from blotter.operators.columns import union_extracts
 from blotter.operators.facts import IS_GRAND_TOTAL
 from blotter.plans.inputs import load_offence_rows
 from blotter.plans.places.layouts import LAYOUTS, PlaceLayout, load_place_cases
@@ -66,7 +66,7 @@ def place_district_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's property crime as counted by place, against the count of its districts."""
     sums = sql_columns(*(f"sum({offence}) AS {offence}" for offence in PROPERTY_OFFENCES))
     by_district = (
-        filter_periods(load_offence_rows(spark, data_dir), LAYOUTS[0].year, LAYOUTS[-1].year)
+        load_offence_rows(spark, data_dir, range(LAYOUTS[0].year, LAYOUTS[-1].year + 1))
         .groupBy("state_key", "year")
         .agg(*sums)
         .unpivot(["state_key", "year"], list(PROPERTY_OFFENCES), "offence", "district_cases")

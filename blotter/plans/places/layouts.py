@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import sql_columns
+from blotter.functions.expressions import sql_strings
 from blotter.functions.text import canonical_key
 from blotter.operators.columns import normalize_columns, union_extracts
 from blotter.operators.facts import IS_GRAND_TOTAL, TABLE_ALIASES
@@ -43,11 +45,11 @@ class PlaceLayout:
         """The name of a measure column."""
         return f"{place}_{offence}{self.suffixes[measure]}"
 
-    def columns(self, with_totals: bool = True) -> list[str]:
-        """The names of all measure columns, with or without those that sum the places."""
+    def columns(self) -> list[str]:
+        """The names of all measure columns, those that sum the places included."""
         return [
             self.column(place, offence, measure)
-            for place in ([*self.places, ALL_PLACES] if with_totals else self.places)
+            for place in (*self.places, ALL_PLACES)
             for offence in PROPERTY_OFFENCES
             for measure in self.suffixes
         ]
@@ -71,19 +73,27 @@ class PlaceLayout:
 
     def long_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """One row per state, place and offence. States are summed while they are still wide."""
-        sums = [f"sum({self.number(name)}) AS {name}" for name in self.columns(with_totals=False)]
-        states = self.distinct_rows(spark, data_dir).where(f"NOT {IS_GRAND_TOTAL}")
-        cells = ", ".join(
-            self._cell(place, offence) for place in self.places for offence in PROPERTY_OFFENCES
-        )
-        wide = states.groupBy("state_key").agg(*sql_columns(*sums))
-        return wide.selectExpr("state_key", f"{self.year} AS year", f"inline(array({cells}))")
+        cells = list(product(self.places, PROPERTY_OFFENCES))
+        places = f"array({sql_strings(STANDARD_PLACES.get(place, place) for place, _ in cells)})"
+        offences = f"array({sql_strings(offence for _, offence in cells)})"
+
+        def sums(measure: str) -> Column:
+            if measure not in self.suffixes:
+                return F.expr("CAST(array() AS array<double>)")
+            numbers = (self.number(self.column(*cell, measure)) for cell in cells)
+            return F.expr(f"array({', '.join(f'sum({number})' for number in numbers)})")
 
-    def _cell(self, place: str, offence: str) -> str:
-        value = self.column(place, offence, "value") if "value" in self.suffixes else "double(NULL)"
         return (
-            f"struct('{STANDARD_PLACES.get(place, place)}' AS place, '{offence}' AS offence,"
-            f" {self.column(place, offence, 'cases')} AS cases, {value} AS stolen_value)"
+            self.distinct_rows(spark, data_dir)
+            .where(f"NOT {IS_GRAND_TOTAL}")
+            .groupBy("state_key")
+            .agg(sums("cases").alias("cases"), sums("value").alias("stolen"))
+            .selectExpr(
+                "state_key",
+                f"{self.year} AS year",
+                f"inline(arrays_zip({places}, {offences}, cases, stolen))"
+                " AS (place, offence, cases, stolen_value)",
+            )
         )
 
 

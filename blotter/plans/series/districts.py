@@ -9,7 +9,7 @@ from blotter.operators.facts import DISTRICT
 from blotter.operators.ordering import concentration, top_share_thresholds
 from blotter.operators.scaling import comparable_scales
 from blotter.operators.series import fill_gaps, outlier_years, unbroken_runs, yearly_change
-from blotter.plans.inputs import load_district_series
+from blotter.plans.inputs import load_districts
 from blotter.sources.files import store
 from blotter.sources.storage import join_path, output_folder
 
@@ -21,17 +21,17 @@ def district_series(spark: SparkSession, data_dir: str, output_dir: str | None =
     a state or district are left out.
     """
     path = join_path(output_folder(spark, output_dir), "district_series")
-    return store(load_district_series(spark, data_dir), path)
+    return store(load_districts(spark, data_dir).rows(), path)
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each figure's change since the calendar year before, and its three-year moving mean."""
-    return yearly_change(load_district_series(spark, data_dir), DISTRICT)
+    return yearly_change(load_districts(spark, data_dir))
 
 
 def fill_district_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's series with the years that it skipped interpolated and flagged."""
-    return fill_gaps(load_district_series(spark, data_dir), DISTRICT)
+    return fill_gaps(load_districts(spark, data_dir))
 
 
 def district_outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +39,17 @@ def district_outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A district needs five years, and some variation, for its usual level to mean anything.
     """
-    return outlier_years(load_district_series(spark, data_dir), DISTRICT)
+    return outlier_years(load_districts(spark, data_dir))
 
 
 def scale_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each figure as a standard score and as a 0-to-1 intensity among all districts of its year."""
-    return comparable_scales(load_district_series(spark, data_dir), per_period="year")
+    return comparable_scales(load_districts(spark, data_dir).rows(), per_period="year")
 
 
 def crime_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the Gini coefficient of the districts and how few of them have half of all crime."""
-    years = concentration(load_district_series(spark, data_dir), ["year"], "total_crimes")
+    years = concentration(load_districts(spark, data_dir).rows(), ["year"], "total_crimes")
     return years.toDF("year", "districts", "total_crimes", "gini", "districts_for_half")
 
 
@@ -57,7 +57,7 @@ def persistent_hotspot_districts(
     spark: SparkSession, data_dir: str, min_years: int = 3
 ) -> DataFrame:
     """The runs of consecutive years that a district spent in the worst tenth of all districts."""
-    series = load_district_series(spark, data_dir, reused=True)
+    series = load_districts(spark, data_dir).materialized().rows()
     thresholds = top_share_thresholds(series, ["year"], "total_crimes", one_in=10)
     # There is one threshold per reporting year.
     hot = series.join(F.broadcast(thresholds), "year").where("total_crimes >= threshold")

@@ -7,38 +7,32 @@ from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
 from blotter.operators.aggregates import entity_totals
-from blotter.operators.columns import filter_periods, union_extracts
-from blotter.operators.facts import DISTRICT, FIGURE, USABLE_TOTAL
+from blotter.operators.columns import union_extracts
+from blotter.operators.facts import DISTRICT, FIGURE
 from blotter.operators.ordering import scan_in_order
 from blotter.operators.ranking import top_per_group
-from blotter.plans.inputs import (
-    REPORTING_YEARS,
-    load_district_series,
-    load_district_totals,
-    load_keyed_rows,
-    load_offence_rows,
-    load_state_series,
-)
+from blotter.operators.series import per_year
+from blotter.plans.inputs import REPORTING_YEARS, load_districts, load_offence_rows, load_states
 from blotter.sources.tables import OFFENCES
 
 
 def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """State-year totals of the district figures, beside the plain sum of everything filed."""
-    rows = filter_periods(load_keyed_rows(spark, data_dir), REPORTING_YEARS[0], REPORTING_YEARS[-1])
-    per_district = sql_columns(f"max({USABLE_TOTAL}) AS figure", "sum(total_ipc_crimes) AS filed")
-    per_state = sql_columns(
-        "count(figure) AS districts",
-        "sum(figure) AS total_crimes",
-        "sum(filed) AS uncorrected_total",
+    filed = per_year("sum(total_ipc_crimes)", REPORTING_YEARS).alias("filed")
+    years = ", ".join(
+        f"struct({year} AS year, count(totals[{slot}]) AS districts,"
+        f" sum(totals[{slot}]) AS total_crimes, sum(filed[{slot}]) AS uncorrected_total)"
+        for slot, year in enumerate(REPORTING_YEARS)
     )
-    districts = rows.groupBy(*FIGURE).agg(*per_district)
-    return districts.groupBy("state_key", "year").agg(*per_state).where("districts > 0")
+    districts = load_districts(spark, data_dir, also=[filed]).folded
+    states = districts.groupBy("state_key").agg(F.expr(f"array({years}) AS years"))
+    return states.selectExpr("state_key", "inline(years)").where("districts > 0")
 
 
 def yearly_state_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's rank within each year, and the places it rose since the year before."""
     ranked = scan_in_order(
-        load_state_series(spark, data_dir), ["year"], ["-total_crimes", "state_key"], {"states": "1"}
+        load_states(spark, data_dir).rows(), ["year"], ["-total_crimes", "state_key"], {"states": "1"}
     ).selectExpr("state_key", "year", "total_crimes", "running_states AS rank")
     year_before = Window.partitionBy("state_key").orderBy("year").rangeBetween(-1, -1)
     return ranked.withColumn("places_risen", F.max("rank").over(year_before) - F.col("rank"))
@@ -46,7 +40,7 @@ def yearly_state_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_districts_per_state(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The districts with the most crimes in each state, with their share of the whole state."""
-    districts = load_district_totals(spark, data_dir)
+    districts = load_districts(spark, data_dir).totals()
     states = entity_totals(districts, "state_key").toDF("state_key", "state_total")
     leaders = top_per_group(districts, "state_key", "district_key", n)
     return leaders.join(states, "state_key").selectExpr(
@@ -60,32 +54,39 @@ def top_districts_per_state(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crimes, figures and districts at every reporting level, from the district to the whole."""
-    series = load_district_series(spark, data_dir)
+    series = load_districts(spark, data_dir).rows()
     sums = sql_columns("sum(total_crimes) AS total_crimes", "count(*) AS figures")
-    again = [F.sum(name).alias(name) for name in ("total_crimes", "figures", "districts")]
-
-    # A district has one figure a year and lies in one state, so both kinds of count add up and no
-    # level needs a distinct count.
     districts = series.groupBy(*DISTRICT).agg(*sums).selectExpr("*", "1L AS districts")
-    state_years = series.groupBy("state_key", "year").agg(*sums).selectExpr("*", "figures districts")
-    states_and_all = districts.rollup("state_key").agg(*again).where("figures > 0")
-    years = state_years.groupBy("year").agg(*again)
-    return union_extracts([districts, state_years, states_and_all, years]).selectExpr(
-        """CASE WHEN district_key IS NOT NULL THEN 'district'
-                WHEN state_key IS NOT NULL THEN nvl2(year, 'state_year', 'state')
-                ELSE nvl2(year, 'year', 'all') END AS level""",
-        *FIGURE,
-        "total_crimes",
-        "figures",
-        "districts",
+
+    # A district has one figure in a year, and one first figure overall. Counting those gives the
+    # districts of every level by plain sums, without a distinct count.
+    first_year = F.min("year").over(Window.partitionBy(*DISTRICT))
+    state_years = (
+        series.withColumn("first_year", first_year)
+        .groupBy("state_key", "year")
+        .agg(*sums, F.expr("count_if(year = first_year) AS firsts"))
     )
+    coarser = (
+        state_years.cube("state_key", "year")
+        .agg(*(F.sum(name).alias(name) for name in ("total_crimes", "figures", "firsts")))
+        .where("figures > 0")
+        .selectExpr("*", "nvl2(year, figures, firsts) AS districts")
+    )
+    level = """CASE WHEN district_key IS NOT NULL THEN 'district'
+                    WHEN state_key IS NOT NULL THEN nvl2(year, 'state_year', 'state')
+                    ELSE nvl2(year, 'year', 'all') END AS level"""
+    levels = union_extracts([districts, coarser])
+    return levels.selectExpr(level, *FIGURE, "total_crimes", "figures", "districts")
 
 
 def state_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table for print, with a row per state and a column per year. Null means no report."""
-    cells = [f"sum(total_crimes) FILTER (WHERE year = {y}) AS y{y}" for y in REPORTING_YEARS]
-    columns = sql_columns(*cells, "sum(total_crimes) AS total_crimes")
-    return load_district_series(spark, data_dir).groupBy("state_key").agg(*columns)
+    states = load_states(spark, data_dir).folded
+    return states.where("array_max(totals) IS NOT NULL").selectExpr(
+        "state_key",
+        *(f"totals[{slot}] AS y{year}" for slot, year in enumerate(REPORTING_YEARS)),
+        f"{' + '.join(f'zeroifnull(y{year})' for year in REPORTING_YEARS)} AS total_crimes",
+    )
 
 
 def offence_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

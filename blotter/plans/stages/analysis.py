@@ -21,6 +21,7 @@ from blotter.operators.trend import (
     forecast,
     period_range,
 )
+from blotter.plans.concurrency import side_by_side
 from blotter.plans.inputs import FORECAST_YEARS, REPORTING_YEARS, load_panel, read_extracts
 from blotter.plans.stages.outputs import CLUSTERS, FACTS, FORECAST, PANEL, read_output
 from blotter.plans.stages.preparation import prepare
@@ -54,13 +55,14 @@ def analyze(facts: DataFrame, output_dir: str, settings: AnalysisSettings = DEFA
     """Overwrite the three analysis tables. The facts are read once; the models read the panel."""
     totals = entity_period_totals(facts, also=[F.expr("count(*) AS facts")])
     with logged_counts(totals, "loaded facts", rows="sum(facts)") as counted:
-        totals = materialize(counted)
-    panel = store_panel(totals.drop("facts"), output_dir)
-    return Analysis(
-        panel,
-        store_clusters(panel, output_dir, settings),
-        store_forecast(panel, output_dir, settings),
+        panel = materialize(counted).drop("facts")
+    tables = side_by_side(
+        facts.sparkSession,
+        lambda: store_panel(panel, output_dir),
+        lambda: store_clusters(panel, output_dir, settings),
+        lambda: store_forecast(panel, output_dir, settings),
     )
+    return Analysis(*tables)
 
 
 def store_panel(panel: DataFrame, output_dir: str) -> DataFrame:

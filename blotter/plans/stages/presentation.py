@@ -12,6 +12,7 @@ from blotter.operators.markers import marker_table
 from blotter.operators.ordering import scan_in_order
 from blotter.operators.ranking import preview_rows, rank_entities
 from blotter.operators.report import ReportLabels, report_lines, with_headings
+from blotter.plans.concurrency import side_by_side
 from blotter.plans.inputs import load_coordinates, load_panel, load_spelling_totals, read_extracts
 from blotter.plans.stages.analysis import state_year_panel
 from blotter.plans.stages.outputs import MARKERS, REPORT, REPORT_FILE
@@ -21,8 +22,11 @@ from blotter.sources.storage import join_path, output_folder
 
 def present(panel: DataFrame, lookup: DataFrame, output_dir: str) -> None:
     """Overwrite the markers and the report of a stored panel."""
-    store_markers(panel, lookup, output_dir)
-    store_report(panel, output_dir)
+    side_by_side(
+        panel.sparkSession,
+        lambda: store_markers(panel, lookup, output_dir),
+        lambda: store_report(panel, output_dir),
+    )
 
 
 def store_markers(panel: DataFrame, lookup: DataFrame, output_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.columns import drop_missing
 from blotter.operators.facts import FIGURE
 from blotter.operators.returns import apply_returns, dated_returns, version_history
-from blotter.plans.inputs import load_district_series
+from blotter.plans.inputs import load_districts
 from blotter.sources.files import store
 from blotter.sources.storage import join_path, output_folder
 from blotter.sources.tables import read_table
@@ -55,7 +55,7 @@ def merge_returns(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     series = CorrectedSeries(spark, join_path(output_folder(spark, output_dir), "corrected_series"))
     if not series.exists():
-        series.start_from(load_district_series(spark, data_dir))
+        series.start_from(load_districts(spark, data_dir).rows())
     series.apply(read_table(spark, data_dir, "district_returns"))
     return series.read()
 

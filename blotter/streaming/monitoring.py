@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.returns import large_revisions
-from blotter.plans.inputs import load_district_series
+from blotter.plans.inputs import load_districts
 from blotter.sources.storage import join_path, output_folder
 from blotter.sources.versioned import VersionedTable
 from blotter.streaming.feed import catch_up, stream_table
@@ -72,7 +72,7 @@ def stream_revision_alerts(
     work_dir = join_path(output_folder(spark, output_dir), "revision_alerts")
     published = VersionedTable(spark, join_path(work_dir, "published"), SERIES_SCHEMA)
     if not published.has_version(0):
-        published.replace(load_district_series(spark, data_dir))
+        published.replace(load_districts(spark, data_dir).rows())
     figures = published.read()
     alerts = VersionedTable(spark, join_path(work_dir, "alerts"), ALERT_SCHEMA)
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.expressions import sql_columns
-from blotter.operators.facts import FIGURE
 from blotter.operators.markers import place_markers
 from blotter.operators.returns import dated_returns, latest_returns, superseding_returns
 from blotter.plans.inputs import load_coordinates

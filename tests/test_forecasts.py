@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from blotter.errors import ModelFitError
 from blotter.operators.clustering import assemble_features
 from blotter.operators.regression import fit_lag_model, year_effects
+from blotter.operators.series import YearlySeries
 from blotter.operators.trend import fit_trend
 from blotter.plans.models.forecasts import adjusted_yearly_index, district_lag_forecast
 from blotter.plans.models.validation import tune_trend_penalty
@@ -23,6 +24,10 @@ def series(spark, **totals):
     return local_rows(spark, rows, SERIES)
 
 
+def folded(rows):
+    return YearlySeries.fold(rows, ["name"], range(2001, 2015))
+
+
 def district_levels(data_dir):
     figures = rows_of(defined(data_dir, "district_series"))
     points = grouped((row[:2], (row[2], math.log1p(row[3]))) for row in figures)
@@ -85,7 +90,7 @@ def test_lag_forecast_matches_least_squares(spark, odd_dir):
 )
 def test_an_undetermined_lag_model_is_an_error(spark, totals):
     with pytest.raises(ModelFitError):
-        fit_lag_model(series(spark, a=dict(enumerate(totals, start=2001))), ["name"])
+        fit_lag_model(folded(series(spark, a=dict(enumerate(totals, start=2001)))))
 
 
 def test_yearly_index_matches_least_squares_with_all_effects(spark, odd_dir):
@@ -107,4 +112,4 @@ def test_a_year_without_a_chain_to_the_first_has_no_effect(spark):
         (2007, 1, None),
         (2008, 1, None),
     ]
-    assert_same_rows(year_effects(rows, ["name"], range(2001, 2015)), expected)
+    assert_same_rows(year_effects(folded(rows)), expected)

@@ -130,14 +130,13 @@ def test_marker_attributes(evaluate):
     assert labels == ["GOA<br>Total Crimes: 12345678"]
 
 
-def test_array_median(evaluate):
-    arrays = [[3.0], [4.0, 1.0], [9.0, 1.0, 2.0], [1.0, 1.0, 8.0, 2.0]]
-    expected = [statistics.median(values) for values in arrays]
-    assert evaluate(array_median, [*arrays, []], "array<double>") == [*expected, None]
+def test_array_median_skips_nulls(evaluate):
+    arrays = [[3.0], [4.0, None, 1.0], [9.0, 1.0, 2.0], [1.0, 1.0, 8.0, 2.0], [None], []]
+    assert evaluate(array_median, arrays, "array<double>") == [3, 2.5, 2, 1.5, None, None]
 
 
 def test_median_slope(evaluate):
-    points = [(1, 2.0), (4, 8.0), (2, 4.0), (3, 90.0), (7, 13.0)]
-    slopes = [(b[1] - a[1]) / (b[0] - a[0]) for a, b in combinations(points, 2)]
-    kind = "array<struct<x: int, y: double>>"
-    assert evaluate(lambda p: median_slope(p, "x", "y"), [points], kind) == [statistics.median(slopes)]
+    values = [2.0, 4.0, 90.0, 8.0, None, None, 13.0]
+    points = [(x, y) for x, y in enumerate(values) if y is not None]
+    slope = statistics.median((b[1] - a[1]) / (b[0] - a[0]) for a, b in combinations(points, 2))
+    assert evaluate(median_slope, [values, [1.0]], "array<double>") == [slope, None]

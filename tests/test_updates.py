@@ -2,7 +2,7 @@
 
 import pytest
 
-from blotter.plans.inputs import load_district_series
+from blotter.plans.inputs import load_districts
 from blotter.plans.updates.corrections import CorrectedSeries, merge_returns, return_history
 from blotter.plans.updates.panel import IncrementalPanel, add_extracts_to_panel
 from blotter.sources.tables import DISTRICT_EXTRACTS, read_table
@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, defined
 
 def test_returns_may_be_applied_out_of_order_and_again(spark, odd_dir, tmp_path):
     series = CorrectedSeries(spark, str(tmp_path))
-    series.start_from(load_district_series(spark, odd_dir))
+    series.start_from(load_districts(spark, odd_dir).rows())
     feed = read_table(spark, odd_dir, "district_returns")
     for part in ("filed_at >= '2015-03-29'", "filed_at < '2015-03-29'", "filed_at < '2015-06-01'"):
         series.apply(feed.where(part))
