@@ -13,8 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.files import store
-from blotter.sources.storage import join_path, output_folder
+from blotter.sources.files import scratch_table
 
 
 def label_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -30,14 +29,12 @@ def label_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame
 
 def _contract(links: DataFrame) -> DataFrame | None:
     """The final ``leader`` of every linked ``node``, or None if nothing is linked."""
-    # Each step is written as a table, so that the next is planned from measured sizes.
-    folder = output_folder(links.sparkSession)
     merges = []
     for step in count():
         remaining = links.where("node <> other").selectExpr(
             "least(node, other) AS node", "greatest(node, other) AS other"
         )
-        links = store(remaining.distinct(), join_path(folder, f"links-{step}"))
+        links = scratch_table(remaining.distinct())
         if links.isEmpty():
             break
         leaders = _choose_leaders(links, step)

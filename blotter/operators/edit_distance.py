@@ -1,94 +1,159 @@
-"""An exact similarity join on Levenshtein distance.
+"""Exact similarity joins for names within two edits (Levenshtein, on code points) of each other.
 
-Cut a name into one segment more than the edits allowed, and every close name holds one of those
-segments unchanged, near the same position (Li, Deng, Wang and Feng, "Pass-Join", 2011). So names are
-compared only within *blocks* that share a segment. Where many names share one, as all those starting
-with ``NORTH`` do, the block is not compared in full: the shared segment is taken out and the rest is
-cut again, until one side of each block is small. No close pair is lost at any depth.
+Cut a name into three segments, and every close name holds one of them unchanged, near the same
+position (Li, Deng, Wang and Feng, "Pass-Join", 2011). So names are compared only within *blocks*
+that share a segment, which is cheap for names of any length.
+
+A block that many names share, as all those starting with ``NORTH`` do, is *crowded* and is not
+compared. Its names meet instead on their *variants*, what is left after deleting up to two characters
+(Bocek, Hunt and Stiller, "FastSS", 2007). That takes more rows per name, but brings together only
+names that are nearly equal. No close pair is lost either way.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.storage import materialize
+from blotter.functions.expressions import sql_columns
+from blotter.operators.partitioning import spread
+from blotter.sources.files import scratch_table
 
-# A block is compared in full if one of its sides has at most this many names.
+MAX_EDITS = 2
+
+# A block is crowded if it has more than this many names on both sides.
 BLOCK_SIDE = 64
 
 
-def close_names(
-    names: DataFrame, targets: DataFrame, max_edits: int = 2, block_side: int = BLOCK_SIDE
-) -> DataFrame:
-    """Every ``(name, target, distance)`` with a distance of at most ``max_edits`` code points.
+def close_names(names: DataFrame, targets: DataFrame, block_side: int = BLOCK_SIDE) -> DataFrame:
+    """Every close ``name`` and ``target``, with their ``distance``.
 
-    Both inputs have one column of distinct, non-null text. They are read more than once.
+    Both inputs have one column of distinct, non-null text, and are read more than once.
     """
-    sides = [
-        frame.toDF("text").selectExpr("text", f"{flag} AS is_target", "0L AS block", "text AS rest")
-        for frame, flag in ((names, "false"), (targets, "true"))
-    ]
-    entries = _cut(sides[0].unionByName(sides[1]), max_edits)
-    settled = []
-    while not (crowded := materialize(_crowded_blocks(entries, max_edits, block_side))).isEmpty():
-        settled.append(entries.join(crowded, "block", "left_anti"))
-        entries = _cut(materialize(entries.join(crowded, "block", "left_semi").distinct()), max_edits)
-    blocks = reduce(DataFrame.unionByName, settled, entries)
-
-    probes = blocks.where("NOT is_target").selectExpr("block", "text AS name")
-    indexed = blocks.where("is_target").selectExpr("block", "text AS target")
-    return (
-        probes.join(indexed, "block")
-        .selectExpr("name", "target", f"levenshtein(name, target, {max_edits:d}) AS distance")
-        .where("distance >= 0")
-        .distinct()
-    )
+    pairs, crowd = _candidates_by_segment(names, targets, block_side)
+    if crowd is not None:
+        variants = _shared_variants(crowd, "bool_or(is_target) AND bool_or(NOT is_target)")
+        pairs = pairs.unionByName(_pairs_sharing(variants, "variant"))
+    return _close(pairs).distinct()
 
 
-def _crowded_blocks(entries: DataFrame, max_edits: int, block_side: int) -> DataFrame:
-    """The blocks that are large on both sides and have enough text left to be cut again."""
-    crowded = (
-        f"least(count_if(is_target), count_if(NOT is_target)) > {block_side:d}"
-        f" AND max(if(is_target, length(rest), 0)) > {max_edits:d} AS crowded"
-    )
-    return entries.groupBy("block").agg(F.expr(crowded)).where("crowded").select("block")
+def close_name_links(names: DataFrame, block_side: int = BLOCK_SIDE) -> DataFrame:
+    """Links between close names that connect just what all close pairs would connect.
+
+    Their number is linear in the names, even where thousands are all close to each other. ``names``
+    has one column of distinct, non-null text, and is read more than once.
+    """
+    pairs, crowd = _candidates_by_segment(names, names, block_side)
+    links = _close(pairs.where("name < target")).drop("distance")
+    if crowd is None:
+        return links
+    several_texts = "min(xxhash64(text)) < max(xxhash64(text))"
+    variants = _shared_variants(crowd.select("text").distinct(), several_texts)
+    return links.union(_links_by_variant(variants))
+
+
+def _close(pairs: DataFrame) -> DataFrame:
+    distance = f"levenshtein(name, target, {MAX_EDITS}) AS distance"
+    return pairs.selectExpr("name", "target", distance).where("distance >= 0")
+
 
+def _pairs_sharing(entries: DataFrame, key: str) -> DataFrame:
+    names = entries.where("NOT is_target").selectExpr(key, "text AS name")
+    targets = entries.where("is_target").selectExpr(key, "text AS target")
+    return names.join(targets, key).drop(key)
 
-def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Put each entry in the sub-blocks of its segments, with that segment taken out of ``rest``."""
-    parts = max_edits + 1
-    own = [(part, 0, 0) for part in range(parts)]
+
+def _candidates_by_segment(
+    names: DataFrame, targets: DataFrame, block_side: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs in blocks that are not crowded, and the texts in those that are, if any."""
+    parts = range(MAX_EDITS + 1)
     # A name tries every length that a target could have, and every shift of the segment. Some
     # unchanged segment has at most `part` edits before it and at most the remainder after it.
     tried = [
         (part, before, before + after)
-        for part in range(parts)
+        for part in parts
         for before in range(-part, part + 1)
-        for after in range(part - max_edits, max_edits - part + 1)
+        for after in range(part - MAX_EDITS, MAX_EDITS - part + 1)
     ]
+    own = [(part, 0, 0) for part in parts]
+    entries = _blocks(names, tried, is_target=False).union(_blocks(targets, own, is_target=True))
+
+    smaller_side = F.expr("least(count_if(is_target), count_if(NOT is_target)) AS side")
+    sides = entries.groupBy("block").agg(smaller_side)
+    crowded = scratch_table(sides.where(f"side > {block_side:d}").select("block"))
+    if crowded.isEmpty():
+        return _pairs_sharing(entries, "block"), None
+    crowd = entries.join(crowded, "block", "left_semi").select("text", "is_target").distinct()
+    return _pairs_sharing(entries.join(crowded, "block", "left_anti"), "block"), crowd
 
-    def as_array(cuts: list[tuple[int, int, int]]) -> str:
-        return f"array({', '.join(f'struct{cut}' for cut in cuts)})"
 
+def _blocks(texts: DataFrame, cuts: list[tuple[int, int, int]], is_target: bool) -> DataFrame:
+    """The ``block`` of each cut: segment ``part`` of a text ``surplus`` shorter, moved by ``shift``."""
+    choices = ", ".join(f"struct{cut}" for cut in cuts)
     return (
-        entries.selectExpr(
-            "*",
-            "length(rest) AS size",
-            f"inline(if(is_target, {as_array(own)}, {as_array(tried)})) AS (part, shift, surplus)",
-        )
+        texts.toDF("text")
+        .selectExpr("text", f"inline(array({choices})) AS (part, shift, surplus)")
         .selectExpr(
             "*",
-            f"int((size - surplus) * part DIV {parts}) + shift AS start",
-            f"int((size - surplus) * (part + 1) DIV {parts}) + shift AS stop",
+            "length(text) - surplus AS size",
+            f"int(size * part DIV {MAX_EDITS + 1}) + shift AS start",
+            f"int(size * (part + 1) DIV {MAX_EDITS + 1}) + shift AS stop",
         )
-        .where("surplus <= size AND start >= 0 AND stop <= size")
+        .where("size >= 0 AND start >= 0 AND stop <= length(text)")
         .selectExpr(
             "text",
-            "is_target",
-            "xxhash64(block, size - surplus, part, substr(rest, start + 1, stop - start)) AS block",
-            "left(rest, start) || substr(rest, stop + 1) AS rest",
+            f"{is_target} AS is_target",
+            "xxhash64(size, part, substr(text, start + 1, stop - start)) AS block",
         )
     )
+
+
+def _shared_variants(texts: DataFrame, shared: str) -> DataFrame:
+    """The ``variant`` rows of each ``text`` for which the SQL aggregate ``shared`` holds.
+
+    ``first_gap`` and ``second_gap`` tell before which character of the variant one was deleted,
+    counting from 1, or are 0. Nearly all variants are unique, so only hashes are shuffled to find
+    the others.
+    """
+
+    def without(text: str, gap: str) -> str:
+        return f"left({text}, {gap} - 1) || substr({text}, {gap} + 1)"
+
+    variants = (
+        spread(texts, "text")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS second_gap")
+        .selectExpr("*", f"{without('text', 'second_gap')} AS shorter")
+        .selectExpr("*", "explode(sequence(0, greatest(second_gap - 1, 0))) AS first_gap")
+        .selectExpr(
+            *texts.columns,
+            f"{without('shorter', 'first_gap')} AS variant",
+            "xxhash64(variant) AS hash",
+            "first_gap",
+            "second_gap - least(first_gap, 1) AS second_gap",
+        )
+    )
+    hashes = variants.groupBy("hash").agg(F.expr(f"{shared} AS shared")).where("shared")
+    return scratch_table(variants.join(scratch_table(hashes.select("hash")), "hash", "left_semi"))
+
+
+def _links_by_variant(variants: DataFrame) -> DataFrame:
+    """Link each text to one representative of every set of texts that are all close to it.
+
+    Two texts with a common variant are as many edits apart as they have different gaps, since a gap
+    that both have is one substitution.
+    """
+    gaps = ["variant", "first_gap", "second_gap"]
+    one_gap, two_gaps = variants.where("first_gap = 0"), variants.where("first_gap > 0")
+    hubs = one_gap.groupBy("variant").agg(
+        *sql_columns("min(text) AS hub", "collect_set(second_gap) AS hub_gaps")
+    )
+    same_gaps = two_gaps.groupBy(*gaps).agg(F.expr("min(text) AS hub"))
+    covered = "arrays_overlap(hub_gaps, array(0, first_gap, second_gap))"
+    return (
+        one_gap.join(hubs, "variant")
+        .select("text", "hub")
+        .union(two_gaps.join(hubs, "variant").where(covered).select("text", "hub"))
+        .union(two_gaps.join(same_gaps, gaps).select("text", "hub"))
+        .where("text <> hub")
+    )

@@ -1,15 +1,17 @@
 """Exact sums and regions over all points within a distance of each other on the globe.
 
 Points are placed in three dimensions, where straight-line distance orders pairs just as distance
-along the sphere does, and neither longitude 180 nor the poles are special. Each point visits the
-grid cells around it. A crowded cell is never compared point by point: if it lies wholly within reach
-its sums count at once, and if it straddles the edge of the circle it is split into eight.
+along the sphere does, and neither longitude 180 nor the poles are special. Points that coincide are
+merged into one *spot*, and each spot visits the grid cells around it.
+
+A crowded cell is never compared spot by spot. If it lies wholly within reach its sums count at
+once, and if it straddles the edge of the circle it is split into eight smaller cells.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 
@@ -18,12 +20,14 @@ from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
 from blotter.operators.components import label_components
+from blotter.operators.partitioning import spread
+from blotter.sources.files import scratch_table
 from blotter.sources.storage import materialize
 
 EARTH_RADIUS_KM = 6371.0
 
-# A cell is compared point by point if it has at most this many distinct positions, or if it is so
-# small that rounding no longer tells them apart.
+# A cell is crowded if it has more than this many spots, unless it is so small that rounding no
+# longer tells them apart.
 CELL_SPOTS = 96
 SMALLEST_CELL = 1e-12
 
@@ -31,6 +35,14 @@ _AXES = ("x", "y", "z")
 _CELL = ["cell_x", "cell_y", "cell_z"]
 _SPOT = ["lat", "lon"]
 
+# SQL for squared distances from a visitor: to a host, and to the box around a cell's hosts.
+_TO_HOST = " + ".join(f"pow({a} - at_{a}, 2)" for a in _AXES)
+_TO_NEAR_SIDE = " + ".join(f"pow(greatest(low_{a} - {a}, {a} - high_{a}, 0), 2)" for a in _AXES)
+_TO_FAR_SIDE = " + ".join(f"pow(greatest({a} - low_{a}, high_{a} - {a}), 2)" for a in _AXES)
+
+# SQL for a spot's patch: a cube whose diagonal is just shorter than the radius.
+_PATCH = "concat_ws(' ', floor(x * 1.75D), floor(y * 1.75D), floor(z * 1.75D))"
+
 
 def sums_within(
     points: DataFrame, amounts: Sequence[str], radius_km: float, cell_spots: int = CELL_SPOTS
@@ -41,7 +53,7 @@ def sums_within(
     """
     sums = [F.sum(amount).alias(amount) for amount in amounts]
     spots = materialize(_in_space(points.groupBy(*_SPOT).agg(*sums), radius_km))
-    reached = _within_reach(spots, amounts, [], cell_spots)
+    reached = _within_reach(spots, cell_spots, amounts=amounts)
     around = reached.groupBy(*_SPOT).agg(*(F.sum(a).alias(f"nearby_{a}") for a in amounts))
     others = {f"nearby_{a}": F.col(f"nearby_{a}") - F.col(a) for a in amounts}
     return points.join(around, _SPOT).withColumns(others)
@@ -50,15 +62,22 @@ def sums_within(
 def label_regions(points: DataFrame, radius_km: float, cell_spots: int = CELL_SPOTS) -> DataFrame:
     """Add ``component``, shared by rows that a chain of steps of at most ``radius_km`` connects.
 
+    All spots of a patch are linked, so the graph has a node per patch and few links per node.
     ``points`` has valid ``lat`` and ``lon`` in degrees, and is read twice.
     """
-    # A patch is a cube whose diagonal is shorter than the radius. Its points are all linked, so the
-    # graph needs only one node for it, and each node has a bounded number of links.
-    patch = F.expr(f"concat_ws(' ', {_per_axis('floor({0} * 1.75D)', ', ')})")
-    placed = _in_space(points, radius_km).withColumn("patch", patch)
+    link = ["own_patch", "patch"]
+
+    def with_link(visits: DataFrame) -> DataFrame:
+        return visits.withColumn("own_patch", F.expr(_PATCH))
+
+    def not_yet_linked(straddling: DataFrame, enclosed: DataFrame) -> DataFrame:
+        known = with_link(enclosed).select(*link).distinct()
+        return with_link(straddling).join(known, link, "left_anti")
+
+    placed = _in_space(points, radius_km).withColumn("patch", F.expr(_PATCH))
     spots = materialize(placed.select(*_SPOT, *_AXES, "patch").distinct())
-    links = _within_reach(spots, [], ["patch"], cell_spots).select(patch, "patch")
-    return label_components(placed, "patch", links).drop(*_AXES, "patch")
+    reached = _within_reach(spots, cell_spots, labels=["patch"], still_open=not_yet_linked)
+    return label_components(placed, "patch", with_link(reached).select(*link)).drop(*_AXES, "patch")
 
 
 def _in_space(points: DataFrame, radius_km: float) -> DataFrame:
@@ -74,53 +93,64 @@ def _in_space(points: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _within_reach(
-    spots: DataFrame, amounts: Sequence[str], labels: Sequence[str], cell_spots: int
+    spots: DataFrame,
+    cell_spots: int,
+    amounts: Sequence[str] = (),
+    labels: Sequence[str] = (),
+    still_open: Callable[[DataFrame, DataFrame], DataFrame] = lambda straddling, _: straddling,
 ) -> DataFrame:
-    """Each spot's position beside the ``labels`` and ``amounts`` of what lies within distance 1.
+    """Each visiting spot beside the ``labels`` and ``amounts`` of the hosts within distance 1.
 
-    A row stands for one spot, or for all spots of a cell that share their labels. Every spot within
-    reach, the visiting one included, is covered exactly once.
+    A row stands for one host, or for all hosts of a cell that share their labels. Every spot within
+    reach, the visitor included, is covered exactly once. ``still_open`` may spare the visits to
+    straddling cells that the enclosed ones have made needless.
     """
-    columns = [*_SPOT, *_AXES, *labels, *amounts]
-    nearest = _per_axis("pow(greatest(low_{0} - {0}, {0} - high_{0}, 0), 2)", " + ")
-    farthest = _per_axis("pow(greatest({0} - low_{0}, high_{0} - {0}), 2)", " + ")
-    distance = _per_axis("pow({0} - at_{0}, 2)", " + ")
-    extent = [f"{f}(at_{a}) AS {end}_{a}" for a in _AXES for f, end in (("min", "low"), ("max", "high"))]
-    summary = sql_columns("count(*) AS spots", *extent, *(f"sum({a}) AS {a}" for a in amounts))
     box = [*_CELL, *labels]
-
     side = 2.0
-    visits = _visit_eight(spots, "floor(({0} - 1) / 2)", [])
+    visits = _visit_eight(spots, lambda axis: f"floor(({axis} - 1) / 2)")
     hosts = spots.selectExpr(*(f"{axis} AS at_{axis}" for axis in _AXES), *labels, *amounts)
+    meeting = _CELL
     found = []
     while True:
-        hosts = hosts.withColumns({f"cell_{a}": F.expr(f"floor(at_{a} / {side!r}D)") for a in _AXES})
-        shared = [column for column in box if column in visits.columns]
-        crowded = materialize(hosts.groupBy(*box).agg(*summary).where(f"spots > {cell_spots:d}"))
+        hosts = hosts.withColumns({f"cell_{a}": F.floor(F.col(f"at_{a}") / side) for a in _AXES})
+        crowded = materialize(_boxes(hosts, box, amounts).where(f"spots > {cell_spots:d}"))
         last_level = side < SMALLEST_CELL or crowded.isEmpty()
         sparse = hosts if last_level else hosts.join(crowded, box, "left_anti")
-        found.append(visits.join(sparse, shared).where(f"{distance} <= 1").select(*columns))
+        found.append(visits.join(sparse, meeting).where(f"{_TO_HOST} <= 1"))
         if last_level:
             break
 
-        touched = materialize(visits.join(crowded, shared).where(f"{nearest} <= 1"))
-        found.append(touched.where(f"{farthest} <= 1").select(*columns))
-        straddling = touched.where(f"{farthest} > 1")
+        touched = visits.join(crowded, meeting).where(f"{_TO_NEAR_SIDE} <= 1")
+        enclosed = touched.where(f"{_TO_FAR_SIDE} <= 1")
+        found.append(enclosed)
+        straddling = still_open(touched.where(f"{_TO_FAR_SIDE} > 1"), enclosed)
+        straddling = scratch_table(spread(straddling.select(*_SPOT, *_AXES, *box), *_SPOT))
         if straddling.isEmpty():
             break
-        visits = _visit_eight(straddling, "cell_{0} * 2", labels)
-        hosts = materialize(hosts.join(crowded, box, "left_semi"))
-        side /= 2
-    return reduce(DataFrame.unionByName, found)
 
+        visits = _visit_eight(straddling, lambda axis: f"cell_{axis} * 2", labels)
+        hosts = scratch_table(hosts.join(crowded, box, "left_semi"))
+        side, meeting = side / 2, box
+    columns = [*_SPOT, *_AXES, *labels, *amounts]
+    return reduce(DataFrame.union, (rows.select(*columns) for rows in found))
+
+
+def _boxes(hosts: DataFrame, box: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """The number, the bounds and the sums of the hosts in each box."""
+    summary = sql_columns(
+        "count(*) AS spots",
+        *(f"min(at_{axis}) AS low_{axis}" for axis in _AXES),
+        *(f"max(at_{axis}) AS high_{axis}" for axis in _AXES),
+        *(f"sum({amount}) AS {amount}" for amount in amounts),
+    )
+    return hosts.groupBy(*box).agg(*summary)
 
-def _visit_eight(spots: DataFrame, corner: str, labels: Sequence[str]) -> DataFrame:
-    """One row per spot and cell of the 2 x 2 x 2 block that starts at ``corner`` on each axis."""
+
+def _visit_eight(
+    spots: DataFrame, corner: Callable[[str], str], labels: Sequence[str] = ()
+) -> DataFrame:
+    """A row per spot and cell of the 2 x 2 x 2 block that starts at the SQL ``corner(axis)``."""
     steps = ", ".join(f"struct{step}" for step in product((0, 1), repeat=3))
     stepped = spots.selectExpr("*", f"inline(array({steps})) AS (step_x, step_y, step_z)")
-    cells = [f"{corner.format(axis)} + step_{axis} AS cell_{axis}" for axis in _AXES]
+    cells = [f"{corner(axis)} + step_{axis} AS cell_{axis}" for axis in _AXES]
     return stepped.selectExpr(*_SPOT, *_AXES, *labels, *cells)
-
-
-def _per_axis(template: str, separator: str) -> str:
-    return separator.join(template.format(axis) for axis in _AXES)

@@ -9,7 +9,7 @@ from blotter.functions.expressions import sql_columns
 from blotter.functions.text import canonical_key, clean_text, short_form
 from blotter.operators.columns import drop_missing, normalize_columns, union_extracts
 from blotter.operators.components import label_components
-from blotter.operators.edit_distance import close_names
+from blotter.operators.edit_distance import close_name_links, close_names
 from blotter.operators.facts import IS_GRAND_TOTAL, TABLE_ALIASES, typed_rows
 from blotter.plans.inputs import load_coordinates, read_extracts
 from blotter.sources.storage import materialize
@@ -37,8 +37,8 @@ def unmapped_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.withColumn("share", F.try_divide("total_crimes", all_crimes))
 
 
-def suggest_lookup_keys(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """For each state without coordinates, the closest lookup key and how many are close enough.
+def suggest_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each state without coordinates, the closest lookup key and how many are within two edits.
 
     Keys are compared in their short form, so spaces and ``&`` against ``AND`` cost no edits.
     """
@@ -50,7 +50,7 @@ def suggest_lookup_keys(spark: SparkSession, data_dir: str, max_edits: int = 2)
             *sql_columns("min(state_key) AS first_key", "count(*) AS keys")
         )
     )
-    matches = close_names(missed.select("name").distinct(), entries.select("target"), max_edits)
+    matches = close_names(missed.select("name").distinct(), entries.select("target"))
     choice = sql_columns("min(struct(distance, first_key)) AS best", "sum(keys) AS candidates")
     nearest = matches.join(entries, "target").groupBy("name").agg(*choice)
     return missed.join(nearest, "name", "left").selectExpr(
@@ -61,8 +61,8 @@ def suggest_lookup_keys(spark: SparkSession, data_dir: str, max_edits: int = 2)
     )
 
 
-def group_state_spellings(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Group the state keys of all tables that a chain of small edits connects.
+def group_state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the state keys of all tables that steps of at most two edits connect.
 
     Each group is named after its most frequent key.
     """
@@ -76,8 +76,7 @@ def group_state_spellings(spark: SparkSession, data_dir: str, max_edits: int = 2
         .where(f"NOT {IS_GRAND_TOTAL}")
         .withColumn("name", short_form("state_key"))
     )
-    forms = keys.select("name").distinct()
-    links = close_names(forms, forms, max_edits).where("name < target").select("name", "target")
+    links = close_name_links(keys.select("name").distinct())
     members = materialize(label_components(keys, "name", links))
     naming = sql_columns(
         "min(struct(-source_rows, state_key)).state_key AS group_key", "count(*) AS group_size"

@@ -76,6 +76,15 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return parquet_scan(df.sparkSession, path, df.schema)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """``df`` as a new table in the shared folder.
+
+    A checkpoint keeps Spark's estimate of the size. A table has a measured one, so use this for an
+    intermediate result whose size should decide whether a join broadcasts it.
+    """
+    return store(df, output_folder(df.sparkSession))
+
+
 def text_sink(lines: DataFrame, path: str) -> None:
     """Overwrite one text file with a short report given as ``(section, position, line)`` rows."""
     draft = Folder(lines.sparkSession, output_folder(lines.sparkSession))

@@ -10,7 +10,7 @@ import pytest
 
 from blotter.functions.text import PADDING
 from blotter.operators.components import label_components
-from blotter.operators.edit_distance import close_names
+from blotter.operators.edit_distance import close_name_links, close_names
 from blotter.plans.names.states import TABLES_WITH_STATES, group_state_spellings, suggest_lookup_keys
 from blotter.sources.local import local_rows
 from tests.support import assert_same_rows, connected_groups, defined, grouped, rows_of
@@ -37,19 +37,51 @@ def first_column(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").column(0).to_pylist()
 
 
-def crowded_names():
-    draw = random.Random(5)
-    short = {"".join(chars) for size in range(5) for chars in product("AB", repeat=size)}
-    tails = {"".join(draw.choices("ABÉ\N{GOTHIC LETTER AHSA}", k=draw.randint(2, 6))) for _ in range(60)}
-    return sorted(short | {f"NORTHERN TERRITORY {t}" for t in tails} | {f"{t} ISLES" for t in tails})
+def texts(spark, values):
+    return local_rows(spark, [(value,) for value in values], "text string")
 
 
-@pytest.mark.parametrize(("max_edits", "block_side"), [(2, 1000), (2, 8), (1, 8), (3, 1000), (0, 8)])
-def test_close_names_miss_no_pair(spark, max_edits, block_side):
-    names, targets = crowded_names()[1:], crowded_names()[:-9]
-    frames = [local_rows(spark, [(text,) for text in side], "text string") for side in (names, targets)]
-    expected = [(a, b, edits(a, b)) for a, b in product(names, targets) if edits(a, b) <= max_edits]
-    assert_same_rows(close_names(*frames, max_edits, block_side), expected)
+def awkward_names():
+    """Very short names, families that share most of their text, and pairs a few edits apart."""
+    draw = random.Random(5)
+    letters = "ABÉ\N{GOTHIC LETTER AHSA}"
+    names = {"".join(chars) for size in range(5) for chars in product("AB", repeat=size)}
+    for _ in range(40):
+        tail = "".join(draw.choices(letters, k=draw.randint(2, 9)))
+        names |= {f"NORTHERN TERRITORY {tail}", f"{tail} ISLES"}
+    for _ in range(120):
+        name = "".join(draw.choices("CDEFGHIJKLMNOPQRSTUVWXYZ", k=draw.randint(7, 12)))
+        names.add(name)
+        for _ in range(draw.randint(2, 3)):
+            at = draw.randrange(len(name) + 1)
+            new, removed = draw.choice([("", 1), ("A", 1), ("B", 0)])
+            name = name[:at] + new + name[at + removed :]
+        names.add(name)
+    return sorted(names)
+
+
+BLOCK_SIDES = pytest.mark.parametrize("block_side", [1000, 8, 0], ids=["none", "some", "all crowded"])
+
+
+@BLOCK_SIDES
+def test_close_names_miss_no_pair(spark, block_side):
+    names, targets = awkward_names()[1:], awkward_names()[:-9]
+    expected = [(a, b, edits(a, b)) for a, b in product(names, targets) if edits(a, b) <= 2]
+    assert_same_rows(close_names(texts(spark, names), texts(spark, targets), block_side), expected)
+
+
+@BLOCK_SIDES
+def test_links_connect_what_all_close_pairs_connect(spark, block_side):
+    names = awkward_names()
+    links = set(map(frozenset, rows_of(close_name_links(texts(spark, names), block_side))))
+    expected = connected_groups(names, lambda a, b: edits(a, b) <= 2)
+    assert connected_groups(names, lambda a, b: {a, b} in links) == expected
+
+
+def test_names_that_are_all_close_need_few_links(spark):
+    marks = [chr(0x4E00 + n) for n in range(40)]
+    names = [f"WARD {a}{b}" for a, b in product(marks, repeat=2)]
+    assert close_name_links(texts(spark, names), block_side=8).distinct().count() < 10 * len(names)
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark, spread_out):
