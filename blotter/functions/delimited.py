@@ -10,38 +10,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import column_function
-from blotter.functions.text import clean_text
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINE_END = r"\r?\n"
 
+# What may come before the header: a byte-order mark and blank lines.
+PREAMBLE_PATTERN = r"\A\x{FEFF}?+(?:[\x00-\x20]*\n)?+"
+HEADER_PATTERN = PREAMBLE_PATTERN + r"(?=[\x00-\x20]*+[^\x00-\x20])([^\n]*?)(?:\r?\n|\z)"
+
 # One field and the comma after it. The possessive quantifiers keep long fields off the stack.
 FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 @column_function
-def numbered_lines(content: Column) -> Column:
-    """The lines of a file that are not blank, as ``(line_number, line)`` structs.
+def header_line(content: Column) -> Column:
+    """The first line of a file that is not blank, without a byte-order mark; null if none is."""
+    return F.nullif(F.regexp_extract(content, HEADER_PATTERN, 1), F.lit(""))
+
 
-    Numbers count from 1 and include the blank lines. A leading byte-order mark is dropped.
-    """
-    marked = content.startswith(BYTE_ORDER_MARK)
-    text = F.when(marked, F.substr(content, F.lit(2))).otherwise(content)
-    lines = F.transform(
-        F.split(text, LINE_END),
-        lambda line, index: F.struct((index + 1).alias("line_number"), line.alias("line")),
-    )
-    return F.filter(lines, lambda entry: clean_text(entry["line"]).isNotNull())
+@column_function
+def lines_before_header(content: Column) -> Column:
+    """The number of blank lines that a file starts with."""
+    return F.regexp_count(F.regexp_extract(content, PREAMBLE_PATTERN, 0), F.lit("\n"))
 
 
 @column_function
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line, unquoted but not trimmed."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
-    unquoted = F.transform(raw_fields, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    """The fields of one CSV line as they are written, quotes included."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+@column_function
+def unquoted(field: Column) -> Column:
+    """The text of a field: without its enclosing quotes, and with doubled quotes made single."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -7,46 +7,25 @@ from pyspark.sql import functions as F
 
 from blotter.functions.expressions import column_function
 
-# The control characters and the space: what a CSV writer strips from both ends of a field.
-PADDING = "".join(chr(code) for code in range(0x21))
-
-# The code points with the Unicode property White_Space.
-WHITE_SPACE_RANGES = (
-    (0x0009, 0x000D),
-    (0x0020, 0x0020),
-    (0x0085, 0x0085),
-    (0x00A0, 0x00A0),
-    (0x1680, 0x1680),
-    (0x2000, 0x200A),
-    (0x2028, 0x2029),
-    (0x202F, 0x202F),
-    (0x205F, 0x205F),
-    (0x3000, 0x3000),
-)
-WHITE_SPACE = "".join(
-    chr(code) for first, last in WHITE_SPACE_RANGES for code in range(first, last + 1)
-)
-
-
-@column_function
-def trimmed(text: Column) -> Column:
-    """The text without spaces and control characters at either end."""
-    return F.btrim(text, F.lit(PADDING))
+# Character classes: the control characters and the space, and all Unicode white space.
+PADDING = r"\x00-\x20"
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
 @column_function
 def clean_text(text: Column) -> Column:
-    """The trimmed text, or null if nothing is left. Case and no-break spaces stay."""
-    return _unless_bare(text, trimmed(text))
+    """The text without padding, or null if nothing is left. Case and no-break spaces stay."""
+    return F.when(_is_bare(text), text).otherwise(_strip(text, PADDING))
 
 
 @column_function
 def canonical_key(name: Column) -> Column:
-    """The key on which names meet: trimmed, stripped of Unicode white space and upper-cased.
+    """The key on which names meet: without padding or surrounding white space, and upper-cased.
 
     Accents and inner spaces stay. A name of which nothing is left has a null key.
     """
-    return F.upper(_unless_bare(name, F.btrim(trimmed(name), F.lit(WHITE_SPACE))))
+    stripped = _strip(_strip(name, PADDING), WHITE_SPACE)
+    return F.upper(F.when(_is_bare(name), name).otherwise(stripped))
 
 
 @column_function
@@ -55,12 +34,13 @@ def short_form(key: Column) -> Column:
     return F.replace(F.replace(key, F.lit("&"), F.lit("AND")), F.lit(" "))
 
 
-def _unless_bare(text: Column, stripped: Column) -> Column:
-    """``stripped``, or null if it is empty; skipped for text with visible ASCII at both ends.
+def _strip(text: Column, characters: str) -> Column:
+    """From the first to the last character that is not in the class; null if there is none."""
+    core = F.lit(f"(?s)[^{characters}](?:.*[^{characters}])?")
+    return F.get(F.regexp_extract_all(text, core, 0), 0)
 
-    Stripping a set of characters walks the whole string. Looking at two bytes is several times
-    cheaper and settles almost every row.
-    """
+
+def _is_bare(text: Column) -> Column:
+    """Whether both ends are visible ASCII. This spares almost every row the regular expression."""
     last_byte = F.substring(text.cast("binary"), -1, 1)
-    bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(bare, text).otherwise(F.nullif(stripped, F.lit("")))
+    return text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))

@@ -48,10 +48,11 @@ def _contract(links: DataFrame) -> DataFrame | None:
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    bid = "struct(xxhash64({0}, {1}) AS hash, {1} AS node)"
-    winner = f"least({bid.format(step, 'node')}, {bid.format(step, 'other')}) AS winner"
-    ends = links.selectExpr("explode(array(node, other)) AS endpoint", winner)
-    return ends.groupBy("endpoint").agg(F.expr("min(winner).node")).toDF("node", "leader")
+    own, other = (f"struct(xxhash64({step}, {end}) AS hash, {end} AS node)" for end in links.columns)
+    bids = links.selectExpr(f"inline(array({own}, {other}))", f"least({own}, {other}) AS bid")
+    # Grouped by the hash as well, the leaders are shuffled anew for each join. Only then can
+    # adaptive execution split the links of a hot node.
+    return bids.groupBy("node", "hash").agg(F.expr("min(bid).node AS leader")).drop("hash")
 
 
 def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -1,23 +1,34 @@
 """Delivered CSV files, each held whole in a ``content`` cell and read by its own header.
 
-A file is split where it is read, so no text is shuffled however many layouts there are. Columns
-other than ``content`` are passed on to every row that comes from the file.
+Files are split into lines where they are read, however many layouts there are. Only the lines of
+a large file are shuffled, so that it does not keep one task busy on its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.delimited import csv_fields, numbered_lines
+from blotter.functions.delimited import (
+    LINE_END,
+    csv_fields,
+    header_line,
+    lines_before_header,
+    unquoted,
+)
 from blotter.functions.expressions import evaluated_once, sql_columns, sql_strings
 from blotter.functions.parsing import TYPE_LADDER, narrowest_type, parse_number
 from blotter.functions.text import clean_text
 from blotter.operators.facts import FACT_TYPES, HEADER_ALIASES, merge_extracts
+from blotter.operators.partitioning import spread
+
+LARGE_FILE_BYTES = 4 * 2**20
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the file's ``lines`` and by what its header says.
+    """Add what each file's header says.
 
     ``headers`` are as written and ``names`` standardised. ``kept`` and ``missing`` divide the fact
     columns, ``clash`` tells whether one of those is given twice, and ``refusal`` is the reason why
@@ -25,60 +36,64 @@ def header_layouts(files: DataFrame) -> DataFrame:
     """
     aliases = f"map({sql_strings(text for pair in HEADER_ALIASES.items() for text in pair)})"
     wanted = f"array({sql_strings(FACT_TYPES)})"
+    headers = F.coalesce(F.transform(csv_fields("header_line"), unquoted), F.array())
     return (
-        files.withColumn("lines", evaluated_once(numbered_lines("content")))
-        .selectExpr("* EXCEPT (content)", "get(lines, 0).line AS first_line")
-        .withColumn("headers", evaluated_once(F.coalesce(csv_fields("first_line"), F.array())))
+        files.withColumn("header_line", header_line("content"))
+        .withColumn("headers", evaluated_once(headers))
         .selectExpr(
-            "* EXCEPT (first_line)",
+            "*",
             f"transform(headers, h -> coalesce(try_element_at({aliases}, h), h)) AS names",
             f"array_intersect({wanted}, names) AS kept",
             f"array_except({wanted}, names) AS missing",
             f"size(filter(names, name -> array_contains({wanted}, name))) > size(kept) AS clash",
-            "CASE WHEN clash THEN 'header_clash'"
-            " WHEN array_contains(missing, 'total_ipc_crimes') THEN 'no_total_column' END AS refusal",
+            """CASE WHEN clash THEN 'header_clash'
+                    WHEN array_contains(missing, 'total_ipc_crimes') THEN 'no_total_column'
+               END AS refusal""",
         )
     )
 
 
-def file_facts(layouts: DataFrame, carried: dict[str, str]) -> DataFrame:
+def file_facts(layouts: DataFrame, carried: Mapping[str, str]) -> DataFrame:
     """The facts in files given as ``header_layouts``, after the ``carried`` columns and types."""
     return merge_extracts([_fact_cells(layouts)], aliases={}, types={**carried, **FACT_TYPES})
 
 
 def rejected_lines(layouts: DataFrame) -> DataFrame:
     """Each data line that gives no fact, with its ``line_number`` and the first ``reason`` why."""
-    reason = (
-        F.when(F.isnotnull("refusal"), F.col("refusal"))
-        .when(clean_text("total_ipc_crimes").isNull(), "missing_total")
-        .otherwise("bad_total")
-    )
+    flaw = F.when(clean_text("total_ipc_crimes").isNull(), "missing_total").otherwise("bad_total")
     rejected = _fact_cells(layouts).where(parse_number("total_ipc_crimes").isNull())
-    return rejected.select("file_id", "line_number", reason.alias("reason"), "line")
+    reason = F.coalesce("refusal", flaw).alias("reason")
+    return rejected.select("file_id", "line_number", reason, "line")
 
 
 def column_types(layouts: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type of its cells, with and without ``NULL`` tokens."""
     # The header line takes part without cells, so that a file without data still has its columns.
     cells = (
-        layouts.selectExpr("file_id", "headers", "posexplode(lines.line) AS (index, line)")
-        .withColumn("fields", F.when(F.col("index") > 0, csv_fields("line")))
-        .selectExpr("file_id", "fields", "posexplode_outer(headers) AS (slot, header)")
-        .where("slot IS NOT NULL")
-        .selectExpr("file_id", "slot + 1 AS position", "header", "get(fields, slot) AS cell")
+        _lines(layouts)
+        .selectExpr("*", "posexplode(headers) AS (slot, header)")
+        .selectExpr("*", "slot + 1 AS position", "if(is_data, get(fields, slot), NULL) AS cell")
+        .withColumn("cell", unquoted("cell"))
         .withColumn("cell", clean_text("cell"))
         .withColumn("rung", narrowest_type("cell"))
     )
-
-    def type_name(rung: str) -> str:
-        return f"coalesce(get(array({sql_strings(TYPE_LADDER)}), {rung}), 'string')"
-
-    summary = sql_columns(
-        f"{type_name('max(rung)')} AS inferred_type",
-        type_name("max(rung) FILTER (WHERE cell <> 'NULL')") + " AS type_ignoring_null",
-        "count(*) - count(rung) - 1 AS missing_cells",
+    widest = sql_columns(
+        "max(rung) AS widest",
+        "max(rung) FILTER (WHERE cell <> 'NULL') AS widest_but_null",
+        "count_if(is_data AND cell IS NULL) AS missing_cells",
+    )
+    ladder = f"array({sql_strings(TYPE_LADDER)})"
+    column = ["file_id", "position", "header"]
+    return (
+        cells.groupBy(*column)
+        .agg(*widest)
+        .selectExpr(
+            *column,
+            f"coalesce(get({ladder}, widest), 'string') AS inferred_type",
+            f"coalesce(get({ladder}, widest_but_null), 'string') AS type_ignoring_null",
+            "missing_cells",
+        )
     )
-    return cells.groupBy("file_id", "position", "header").agg(*summary)
 
 
 def _fact_cells(layouts: DataFrame) -> DataFrame:
@@ -88,8 +103,24 @@ def _fact_cells(layouts: DataFrame) -> DataFrame:
         for name in FACT_TYPES
     }
     return (
-        layouts.withColumns(slots)
-        .selectExpr("* EXCEPT (lines)", "inline(slice(lines, 2, size(lines)))")
-        .withColumn("fields", evaluated_once(csv_fields("line")))
+        _lines(layouts.withColumns(slots))
+        .where("is_data")
         .withColumns({name: F.expr(f"get(fields, {name}_slot)") for name in FACT_TYPES})
+        .withColumns({name: unquoted(name) for name in FACT_TYPES})
+    )
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """One row per header or data line, with its ``line_number``, ``fields`` and ``is_data``."""
+    measured = files.withColumns(
+        {"size": F.octet_length("content"), "header_index": lines_before_header("content")}
+    )
+    split = measured.select("*", F.posexplode(F.split("content", LINE_END)).alias("index", "line"))
+    large = F.col("size") > LARGE_FILE_BYTES
+    return (
+        split.where(~large)
+        .union(spread(split.where(large), "file_id", "index"))
+        .where(F.expr("index >= header_index") & clean_text("line").isNotNull())
+        .selectExpr("*", "index + 1 AS line_number", "index > header_index AS is_data")
+        .withColumn("fields", evaluated_once(csv_fields("line")))
     )

@@ -15,6 +15,10 @@ from blotter.operators.aggregates import entity_totals
 from blotter.operators.columns import drop_missing
 from blotter.operators.scaling import minmax_intensity
 
+# The style that all markers share.
+FILL_OPACITY = 0.7
+OUTLINE_PIXELS = 2
+
 
 def attach_coordinates(
     df: DataFrame, lookup: DataFrame, key: str = "state_key", keep_unmatched: bool = False
@@ -54,3 +58,17 @@ def marker_table(panel: DataFrame, lookup: DataFrame) -> DataFrame:
         intensity_color("intensity").alias("color"),
         marker_label("state_key", "total_crimes").alias("label"),
     )
+
+
+def geojson_features(markers: DataFrame) -> DataFrame:
+    """Each row of a ``marker_table`` as a GeoJSON point, in the text column ``feature``.
+
+    The style properties have the names that web maps give the options of a circle marker.
+    """
+    geometry = "struct('Point' AS type, array(lon, lat) AS coordinates)"
+    properties = (
+        "struct(state, total_crimes, label AS popup, radius, color, color AS fillColor,"
+        f" {FILL_OPACITY} AS fillOpacity, {OUTLINE_PIXELS} AS weight)"
+    )
+    feature = f"struct('Feature' AS type, {geometry} AS geometry, {properties} AS properties)"
+    return markers.selectExpr(f"to_json({feature}) AS feature")

@@ -1,7 +1,9 @@
-"""Control over parallelism, for the few steps where Spark's choice by size is wrong."""
+"""Control over parallelism, for the few steps where Spark's own choice would leave tasks uneven."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,23 @@ from pyspark.sql import functions as F
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal the rows to all shuffle partitions by a hash of the columns.
 
-    Spark sizes tasks by their input. Use this before a step that makes many rows out of each.
+    Spark sizes tasks by their input. Use this around a step that makes many rows out of each.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, F.xxhash64(*columns))
+    return df.repartition(_shuffle_partitions(df), F.xxhash64(*columns))
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a ``summary`` with one row per key to ``rows``, of which one key may hold any share.
+
+    Adaptive execution does not split a hot key if the other side is an aggregate on that key. So
+    the rows are salted, and each summary row is copied only to the salts that its key has. ``rows``
+    is read twice and must come out the same, so materialize it.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), _shuffle_partitions(rows))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
 from blotter.operators.components import label_components
-from blotter.operators.partitioning import spread
+from blotter.operators.partitioning import salted_join, spread
 from blotter.sources.files import scratch_table
 from blotter.sources.storage import materialize
 
@@ -49,21 +49,21 @@ def sums_within(
 ) -> DataFrame:
     """For each row, ``nearby_<amount>``: the sum over the *other* rows within ``radius_km``.
 
-    ``points`` has valid ``lat`` and ``lon`` in degrees, and is read twice.
+    ``points`` has valid ``lat`` and ``lon`` in degrees, and should be materialized.
     """
     sums = [F.sum(amount).alias(amount) for amount in amounts]
     spots = materialize(_in_space(points.groupBy(*_SPOT).agg(*sums), radius_km))
     reached = _within_reach(spots, cell_spots, amounts=amounts)
     around = reached.groupBy(*_SPOT).agg(*(F.sum(a).alias(f"nearby_{a}") for a in amounts))
     others = {f"nearby_{a}": F.col(f"nearby_{a}") - F.col(a) for a in amounts}
-    return points.join(around, _SPOT).withColumns(others)
+    return salted_join(points, around, _SPOT).withColumns(others)
 
 
 def label_regions(points: DataFrame, radius_km: float, cell_spots: int = CELL_SPOTS) -> DataFrame:
     """Add ``component``, shared by rows that a chain of steps of at most ``radius_km`` connects.
 
     All spots of a patch are linked, so the graph has a node per patch and few links per node.
-    ``points`` has valid ``lat`` and ``lon`` in degrees, and is read twice.
+    ``points`` has valid ``lat`` and ``lon`` in degrees, and should be materialized.
     """
     link = ["own_patch", "patch"]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blotter.functions.expressions import sql_columns
 from blotter.operators.markers import attach_coordinates
 from blotter.operators.ordering import top_share_thresholds
+from blotter.operators.partitioning import salted_join
 from blotter.operators.proximity import label_regions, sums_within
 from blotter.operators.scaling import minmax_intensity
 from blotter.plans.inputs import load_coordinates, load_districts
@@ -66,8 +67,8 @@ def hotspot_regions(
         "count(*) AS region_states",
         "sum(total_crimes) AS region_total",
     )
-    regions = members.join(members.groupBy("component").agg(*summary), "component")
-    return regions.select("state_key", "total_crimes", "region_key", "region_states", "region_total")
+    named = salted_join(members, members.groupBy("component").agg(*summary), ["component"])
+    return named.select("state_key", "total_crimes", "region_key", "region_states", "region_total")
 
 
 def _located_states(spark: SparkSession, data_dir: str) -> DataFrame:

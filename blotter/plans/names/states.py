@@ -11,6 +11,7 @@ from blotter.operators.columns import drop_missing, normalize_columns, union_ext
 from blotter.operators.components import label_components
 from blotter.operators.edit_distance import close_name_links, close_names
 from blotter.operators.facts import IS_GRAND_TOTAL, TABLE_ALIASES, typed_rows
+from blotter.operators.partitioning import salted_join
 from blotter.plans.inputs import load_coordinates, read_extracts
 from blotter.sources.storage import materialize
 from blotter.sources.tables import DISTRICT_EXTRACTS, read_table
@@ -81,7 +82,7 @@ def group_state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     naming = sql_columns(
         "min(struct(-source_rows, state_key)).state_key AS group_key", "count(*) AS group_size"
     )
-    named = members.join(members.groupBy("component").agg(*naming), "component")
+    named = salted_join(members, members.groupBy("component").agg(*naming), ["component"])
     return named.select("state_key", "source_rows", "group_key", "group_size")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
-from blotter.operators.columns import filter_periods
 from blotter.operators.facts import IS_DISTRICT, IS_SUBTOTAL
 from blotter.operators.trend import period_range
 from blotter.plans.inputs import REPORTING_YEARS, load_keyed_rows
@@ -14,15 +13,18 @@ from blotter.plans.inputs import REPORTING_YEARS, load_keyed_rows
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 # The rank error of a quantile is at most 1 / accuracy.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_LOG_REGISTERS = 14
 
+# A year's sketches are merged in this many bundles, so that no task merges all of them.
+DISTINCT_BUNDLES = 64
+
 # A state is reported from this share of all rows. With this many counters, a count is off by under
-# 0.1% of all rows, so no state with 1% is missed and none with 0.5% slips in.
+# 0.2% of all rows, so no state with 1% is missed and none with 0.5% slips in.
 HEAVY_SHARE = 0.0075
-HEAVY_COUNTERS = 5000
+HEAVY_COUNTERS = 1500
 
 
 def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of districts that reported, for every span of reporting years.
 
-    The facts give one sketch per year, and a span is the union of its years' sketches.
+    The facts are sketched per year, and a span is the union of its years' sketches.
     """
     first, last = REPORTING_YEARS[0], REPORTING_YEARS[-1]
     district = (
@@ -54,9 +56,11 @@ def approx_distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
         " THEN xxhash64(state_key, district_key) END"
     )
     sketches = (
-        filter_periods(load_keyed_rows(spark, data_dir), first, last)
-        .groupBy("year")
-        .agg(F.expr(f"hll_sketch_agg({district}, {DISTINCT_LOG_REGISTERS}) AS sketch"))
+        load_keyed_rows(spark, data_dir, REPORTING_YEARS)
+        .selectExpr("year", f"{district} AS district")
+        .withColumn("bundle", F.spark_partition_id() % DISTINCT_BUNDLES)
+        .groupBy("year", "bundle")
+        .agg(F.expr(f"hll_sketch_agg(district, {DISTINCT_LOG_REGISTERS}) AS sketch"))
     )
     return (
         sketches.unionByName(period_range(spark, first, last), allowMissingColumns=True)
@@ -69,13 +73,12 @@ def approx_distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few states that file about 1% or more of all facts, with their estimated rows."""
-    places = round(1 / HEAVY_SHARE)
+    heaviest = f"approx_top_k(state_key, {int(1 / HEAVY_SHARE)}, {HEAVY_COUNTERS})"
     return (
         load_keyed_rows(spark, data_dir)
         .selectExpr("nvl2(total_ipc_crimes, state_key, NULL) AS state_key")
         .selectExpr(
-            f"approx_top_k(state_key, {places}, {HEAVY_COUNTERS})"
-            " FILTER (WHERE state_key IS NOT NULL) AS heaviest",
+            f"{heaviest} FILTER (WHERE state_key IS NOT NULL) AS heaviest",
             "count(state_key) AS all_rows",
         )
         .selectExpr("inline(heaviest) AS (state_key, estimated_rows)", "all_rows")

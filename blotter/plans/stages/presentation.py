@@ -8,7 +8,7 @@ from blotter.functions.expressions import sql_columns
 from blotter.operators.aggregates import period_totals
 from blotter.operators.columns import drop_missing
 from blotter.operators.facts import typed_rows
-from blotter.operators.markers import marker_table
+from blotter.operators.markers import geojson_features, marker_table
 from blotter.operators.ordering import scan_in_order
 from blotter.operators.ranking import preview_rows, rank_entities
 from blotter.operators.report import ReportLabels, report_lines, with_headings
@@ -54,6 +54,15 @@ def hotspot_markers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store_markers(panel, load_coordinates(spark, data_dir), output_dir)
 
 
+def hotspot_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the hotspot markers as GeoJSON, one styled feature per line, for a map to draw."""
+    output_dir = output_folder(spark, output_dir)
+    path = join_path(output_dir, "markers_geojson")
+    features = geojson_features(hotspot_markers(spark, data_dir, output_dir))
+    features.write.mode("overwrite").text(path)
+    return spark.read.text(path).toDF("feature")
+
+
 def summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the text report of overall statistics, the ten highest states and the yearly totals.
 

@@ -32,7 +32,7 @@ class Version:
 
 
 class VersionedTable:
-    """A table for one writer at a time. Earlier versions stay readable and are never removed.
+    """A table for one writer at a time. The rows of earlier versions are never removed.
 
     ``compact`` turns all appended rows into those still needed, such as the latest row per key.
     """
@@ -55,10 +55,9 @@ class VersionedTable:
         """Whether this version, or a later one, is published. A stream uses its batch numbers."""
         return self.version.number >= number
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
-        version = self.version if number is None else self._load(_file_name(number))
-        return self._read(version.parts)
+    def read(self) -> DataFrame:
+        """The rows of the current version. Later changes do not affect the frame."""
+        return self._read(self.version.parts)
 
     def last_written(self) -> DataFrame:
         """Only the rows that the current version wrote."""
@@ -86,13 +85,9 @@ class VersionedTable:
 
     def _publish(self, parts: list[str], notes: dict) -> None:
         version = Version(self.version.number + 1, parts, notes)
-        name = join_path(VERSIONS_FOLDER, _file_name(version.number))
+        name = join_path(VERSIONS_FOLDER, f"{version.number:010d}.json")
         self._folder.publish_text(name, json.dumps(asdict(version)))
         self.version = version
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._folder.read_text(join_path(VERSIONS_FOLDER, name))))
-
-
-def _file_name(number: int) -> str:
-    return f"{number:010d}.json"

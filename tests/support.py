@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from blotter.plans.definitions import definition
 from blotter.sources.tables import COLUMN_TYPES
 
+PADDING = "".join(map(chr, range(0x21)))
 NBSP = "\N{NO-BREAK SPACE}"
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 

@@ -4,13 +4,14 @@ import csv
 import io
 import math
 import random
+import re
 import statistics
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions.delimited import csv_fields, numbered_lines
+from blotter.functions.delimited import csv_fields, header_line, lines_before_header, unquoted
 from blotter.functions.formatting import (
     format_thousands,
     intensity_color,
@@ -25,9 +26,9 @@ from blotter.functions.parsing import (
     parse_number,
 )
 from blotter.functions.statistics import array_median, median_slope
-from blotter.functions.text import PADDING, canonical_key, clean_text, short_form
+from blotter.functions.text import canonical_key, clean_text, short_form
 from blotter.sources.local import local_rows
-from tests.support import BOM, NBSP, settings
+from tests.support import BOM, NBSP, PADDING, settings
 
 
 @pytest.fixture
@@ -108,13 +109,18 @@ def test_csv_fields_undo_a_csv_writer(evaluate, quoting):
     records.append(['x"' * 50_000, ""])
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
-    assert evaluate(csv_fields, text.getvalue().splitlines()) == records
-
-
-def test_lines_keep_their_numbers_when_blank_ones_are_skipped(evaluate):
-    lines, nothing = evaluate(numbered_lines, [f"{BOM}\r\n a \r\n\t\nb\rc\n{BOM}", BOM])
-    assert [tuple(line) for line in lines] == [(2, " a "), (4, "b\rc"), (5, BOM)]
-    assert nothing == []
+    lines = text.getvalue().splitlines()
+    assert evaluate(lambda line: F.transform(csv_fields(line), unquoted), lines) == records
+
+
+def test_the_header_is_the_first_line_that_is_not_blank(evaluate):
+    pieces = ["a", " ", "\r", "\n", BOM]
+    contents = ["".join(chars) for size in range(7) for chars in product(pieces, repeat=size)]
+    found = zip(contents, evaluate(lines_before_header, contents), evaluate(header_line, contents))
+    for content, index, header in found:
+        lines = enumerate(re.split(r"\r?\n", content.removeprefix(BOM)))
+        filled = (numbered for numbered in lines if numbered[1].strip(PADDING))
+        assert (index, header) == next(filled, (index, None))
 
 
 def test_numbers_are_truncated_toward_zero(evaluate):

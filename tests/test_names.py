@@ -8,12 +8,11 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.functions.text import PADDING
 from blotter.operators.components import label_components
 from blotter.operators.edit_distance import close_name_links, close_names
 from blotter.plans.names.states import TABLES_WITH_STATES, group_state_spellings, suggest_lookup_keys
 from blotter.sources.local import local_rows
-from tests.support import assert_same_rows, connected_groups, defined, grouped, rows_of
+from tests.support import PADDING, assert_same_rows, connected_groups, defined, grouped, rows_of
 
 
 @cache

@@ -1,5 +1,6 @@
 """The yearly run from CSV extracts to the report, on figures small enough to check by hand."""
 
+import json
 import logging
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from blotter.operators.markers import marker_table
 from blotter.plans.stages import runner as runner_module
 from blotter.plans.stages.analysis import AnalysisSettings, analyze_facts, state_year_panel
 from blotter.plans.stages.outputs import read_output
+from blotter.plans.stages.presentation import hotspot_geojson
 from blotter.plans.stages.runner import STAGES, StageInputs, StageRunner, run_all_stages
 from blotter.sources.local import local_rows
 from tests.stops import Stop
@@ -175,6 +177,16 @@ def test_analysis_stacks_its_three_tables(spark, odd_dir):
     assert set(tiers) == set(range(5))
 
 
+def test_geojson_holds_every_marker(spark, odd_dir):
+    features = [json.loads(line) for (line,) in rows_of(hotspot_geojson(spark, odd_dir))]
+    shown = [
+        (*feature["geometry"]["coordinates"], *map(feature["properties"].get, ("popup", "radius")))
+        for feature in features
+    ]
+    markers = defined(odd_dir, "hotspot_markers").select(["lon", "lat", "label", "radius"])
+    assert_same_rows(shown, markers)
+
+
 def test_the_panel_is_written_in_order(spark, odd_dir, tmp_path, spread_out):
     state_year_panel(spark, odd_dir, str(tmp_path))
     parts = sorted((tmp_path / "panel").glob("part-*"))
