@@ -74,15 +74,14 @@ def _handovers(districts: YearlySeries) -> DataFrame:
     reported = f"filter(sequence({first}, {last}), year -> totals[year - {first}] IS NOT NULL)"
     chances = ", ".join(f"array_max(years) + {gap}" for gap in range(1, MAX_GAP + 1))
     edge = F.expr(f"slice(array_compact(if(ends, reverse(totals), totals)), 1, {EDGE_YEARS})")
-    return (
+    return materialize(
         districts.folded.where(f"totals[0] IS NULL OR totals[{last - first}] IS NULL")
         .selectExpr("*", f"{reported} AS years")
         .selectExpr("*", f"explode(array(array_min(years), {chances})) AS year")
         .where(f"year > {first} AND year <= {last}")
-        .selectExpr(
-            "*", "array_max(years) AS last_year", "year > last_year AS ends", "size(years) AS reports"
-        )
-        .withColumn("level", array_median(edge))
+        .selectExpr("*", "array_max(years) AS last_year", "year > last_year AS ends")
+        .withColumns({"reports": F.size("years"), "level": array_median(edge)})
+        .drop("totals", "years")
     )
 
 

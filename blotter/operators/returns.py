@@ -6,6 +6,8 @@ ties going to the greater ``return_id``. A return that is delivered again repeat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def dated_returns(feed: DataFrame) -> DataFrame:
     returns = with_keys(feed).selectExpr(
         *FIGURE, "filed_at", "return_id", "total_ipc_crimes AS total_crimes"
     )
-    return returns.where(" AND ".join(f"{name} IS NOT NULL" for name in (*FIGURE, "filed_at")))
+    return returns.where(_has_all([*FIGURE, "filed_at"]))
 
 
 def latest_returns(returns: DataFrame) -> DataFrame:
@@ -56,6 +58,8 @@ def apply_returns(stored: DataFrame, returns: DataFrame) -> DataFrame:
     figure keeps a row with a null total, so that an older return cannot revive it later. Only the
     figures that the returns name are regrouped.
     """
+    # Spark adds this filter for only one of the two joins. With it on both, they share a shuffle.
+    stored = stored.where(_has_all(FIGURE))
     arriving = latest_returns(returns).withColumn("in_extract", F.lit(False))
     affected = stored.join(arriving, list(FIGURE), "left_semi")
     contest = sql_columns(f"{_LATEST} AS latest", "bool_or(in_extract) AS in_extract")
@@ -102,3 +106,7 @@ def large_revisions(feed: DataFrame, published: DataFrame, factor: float = 2) ->
             "returned_total / published_total AS ratio",
         )
     )
+
+
+def _has_all(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)

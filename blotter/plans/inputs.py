@@ -58,11 +58,6 @@ def load_keyed_rows(spark: SparkSession, data_dir: str, years: range | None = No
     return with_keys(filter_periods(rows, years[0], years[-1]) if years else rows)
 
 
-def load_keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed rows that have a numeric total."""
-    return drop_missing(load_keyed_rows(spark, data_dir), "total_ipc_crimes")
-
-
 def load_offence_rows(spark: SparkSession, data_dir: str, years: range | None = None) -> DataFrame:
     """The keyed rows whose offence counts add up to those of a state: no subtotals."""
     rows = load_keyed_rows(spark, data_dir, years)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
 from blotter.operators.columns import union_extracts
 from blotter.operators.facts import IS_GRAND_TOTAL
 from blotter.plans.inputs import load_offence_rows
-from blotter.plans.places.layouts import LAYOUTS, PlaceLayout, load_place_cases
+from blotter.plans.places.layouts import LAYOUTS, PlaceLayout, per_place_and_offence
 from blotter.plans.quality.extracts import TOLERANCE
 from blotter.sources.tables import ALL_PLACES, PROPERTY_OFFENCES
 
@@ -20,61 +23,63 @@ def place_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A check that involves a null or non-finite cell is skipped.
     """
-
-    def check(layout: PlaceLayout, offence: str, measure: str) -> str:
-        stated, *parts = (
-            layout.number(layout.column(place, offence, measure))
-            for place in (ALL_PLACES, *layout.places)
-        )
-        return (
-            f"struct('{offence}' AS offence, '{measure}' AS measure,"
-            f" double({stated}) AS stated, double({' + '.join(parts)}) AS summed)"
-        )
-
-    def checks(layout: PlaceLayout) -> DataFrame:
-        each = [check(layout, o, measure) for o in PROPERTY_OFFENCES for measure in layout.suffixes]
-        rows = layout.read(spark, data_dir)
-        return rows.selectExpr(f"{layout.year} AS year", "state", f"inline(array({', '.join(each)}))")
-
-    return union_extracts(map(checks, LAYOUTS)).where(f"abs(stated - summed) >= {TOLERANCE}")
+    checks = union_extracts(_row_sums(layout.read(spark, data_dir), layout) for layout in LAYOUTS)
+    return checks.where(f"abs(stated - summed) >= {TOLERANCE}")
 
 
 def place_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every measure column, whether the states add up to the nationwide row."""
-
-    def column_sums(layout: PlaceLayout) -> DataFrame:
-        sums = ", ".join(f"'{n}', double(sum({layout.number(n)}))" for n in layout.columns())
-        side = f"""CASE WHEN state_key = '{NATIONWIDE}' THEN 'stated'
-                        WHEN {IS_GRAND_TOTAL} THEN 'neither' ELSE 'summed' END AS side"""
-        # A row of nulls keeps every column in the result when the table is empty.
-        rows = union_extracts([layout.distinct_rows(spark, data_dir), spark.range(0, 1, 1, 1)])
-        sides = rows.groupBy(*sql_columns(side)).agg(*sql_columns(f"map({sums}) AS sums"))
-        return sides.selectExpr(
-            f"{layout.year} AS year", "side", "explode(sums) AS (column_name, amount)"
-        )
-
-    sides = [f"max(amount) FILTER (WHERE side = '{side}') AS {side}" for side in ("stated", "summed")]
-    return (
-        union_extracts(map(column_sums, LAYOUTS))
-        .groupBy("year", "column_name")
-        .agg(*sql_columns(*sides))
-        .selectExpr("*", f"abs(stated - summed) < {TOLERANCE} AS agrees")
+    sums = (_column_sums(layout.distinct_rows(spark, data_dir), layout) for layout in LAYOUTS)
+    sides = sql_columns(
+        "max(amount) FILTER (WHERE side = 'nationwide') AS stated",
+        "max(amount) FILTER (WHERE side = 'states') AS summed",
     )
+    columns = union_extracts(sums).groupBy("year", "column_name").agg(*sides)
+    return columns.selectExpr("*", f"abs(stated - summed) < {TOLERANCE} AS agrees")
 
 
 def place_district_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's property crime as counted by place, against the count of its districts."""
-    sums = sql_columns(*(f"sum({offence}) AS {offence}" for offence in PROPERTY_OFFENCES))
+    by_place = union_extracts(
+        layout.per_state(
+            spark,
+            data_dir,
+            year=F.lit(layout.year),
+            place_cases=layout.sums("cases", [layout.places]),
+        )
+        for layout in LAYOUTS
+    )
+    sums = ", ".join(f"sum({offence})" for offence in PROPERTY_OFFENCES)
     by_district = (
         load_offence_rows(spark, data_dir, range(LAYOUTS[0].year, LAYOUTS[-1].year + 1))
         .groupBy("state_key", "year")
-        .agg(*sums)
-        .unpivot(["state_key", "year"], list(PROPERTY_OFFENCES), "offence", "district_cases")
+        .agg(F.expr(f"array({sums}) AS district_cases"))
     )
-    sides = sql_columns("sum(cases) AS place_cases", "sum(district_cases) AS district_cases")
-    return (
-        union_extracts([load_place_cases(spark, data_dir), by_district])
-        .groupBy("state_key", "year", "offence")
-        .agg(*sides)
-        .selectExpr("*", "place_cases - district_cases AS difference")
+    both = by_place.join(by_district, ["state_key", "year"], "full")
+    return per_place_and_offence(both, [ALL_PLACES], "place_cases", "district_cases").selectExpr(
+        "* EXCEPT (place)", "place_cases - district_cases AS difference"
     )
+
+
+def _row_sums(rows: DataFrame, layout: PlaceLayout) -> DataFrame:
+    """For each row, offence and measure, the ``stated`` total and the ``summed`` places."""
+    checks = []
+    for offence, measure in product(PROPERTY_OFFENCES, layout.suffixes):
+        columns = (layout.column(place, offence, measure) for place in (ALL_PLACES, *layout.places))
+        stated, *parts = map(layout.number, columns)
+        checks.append(
+            f"struct('{offence}' AS offence, '{measure}' AS measure,"
+            f" double({stated}) AS stated, double({' + '.join(parts)}) AS summed)"
+        )
+    return rows.selectExpr(f"{layout.year} AS year", "state", f"inline(array({', '.join(checks)}))")
+
+
+def _column_sums(rows: DataFrame, layout: PlaceLayout) -> DataFrame:
+    """The ``amount`` in each column, for the ``side`` of the states and that of each subtotal."""
+    side = f"""CASE WHEN state_key = '{NATIONWIDE}' THEN 'nationwide'
+                    WHEN {IS_GRAND_TOTAL} THEN 'regions' ELSE 'states' END AS side"""
+    sums = ", ".join(f"'{name}', double(sum({layout.number(name)}))" for name in layout.columns())
+    # A row of nulls keeps every column in the result when the table is empty.
+    padded = union_extracts([rows, rows.sparkSession.range(1, numPartitions=1)])
+    sides = padded.groupBy(F.expr(side)).agg(F.expr(f"map({sums}) AS sums"))
+    return sides.selectExpr(f"{layout.year} AS year", "side", "explode(sums) (column_name, amount)")

@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
+from blotter.operators.columns import union_extracts
 from blotter.operators.ordering import exact_medians
-from blotter.plans.places.layouts import LAYOUT_2014, LAYOUTS, load_place_cases
+from blotter.plans.places.layouts import (
+    LAYOUT_2013,
+    LAYOUT_2014,
+    LAYOUTS,
+    STANDARD_PLACES,
+    PlaceLayout,
+    per_place_and_offence,
+)
 from blotter.sources.files import store
 from blotter.sources.storage import join_path, materialize, output_folder
 
-# The places that 2014 lists on their own, and where 2013 counts them.
-NEW_PLACES = {"atm": "other_places", "religious_places": "other_places"}
+MEASURE_NAMES = {"cases": "cases", "value": "stolen_value"}
+
+# The place under which 2013 counts each place of 2014.
+PLACES_AS_IN_2013 = {**STANDARD_PLACES, "atm": "other_places", "religious_places": "other_places"}
 
 
 def harmonize_place_tables(
@@ -21,28 +32,31 @@ def harmonize_place_tables(
 
     Subtotal rows, total columns and repeated rows are left out. Only 2014 has stolen values.
     """
-    path = join_path(output_folder(spark, output_dir), "place_cases")
-    return store(load_place_cases(spark, data_dir), path)
+    rows = union_extracts(_long_rows(spark, data_dir, layout) for layout in LAYOUTS)
+    return store(rows, join_path(output_folder(spark, output_dir), "place_cases"))
 
 
 def place_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases in 2013 and 2014 by state, place and offence, on the places that both years know."""
-    yearly = [f"sum(cases) FILTER (WHERE year = {t.year}) AS cases_{t.year}" for t in LAYOUTS]
-    return (
-        load_place_cases(spark, data_dir)
-        .replace(NEW_PLACES, subset="place")
-        .groupBy("state_key", "place", "offence")
-        .agg(*sql_columns(*yearly))
-        .selectExpr(
-            "*", "cases_2014 - cases_2013 AS change", "try_divide(change, cases_2013) AS growth"
-        )
+
+    def cases(layout: PlaceLayout) -> DataFrame:
+        groups = [
+            [own for own in layout.places if PLACES_AS_IN_2013.get(own, own) == place]
+            for place in LAYOUT_2013.places
+        ]
+        sums = {f"cases_{layout.year}": layout.sums("cases", groups)}
+        return layout.per_state(spark, data_dir, **sums)
+
+    states = cases(LAYOUT_2013).join(cases(LAYOUT_2014), "state_key", "full")
+    return per_place_and_offence(states, LAYOUT_2013.places, "cases_2013", "cases_2014").selectExpr(
+        "*", "cases_2014 - cases_2013 AS change", "try_divide(change, cases_2013) AS growth"
     )
 
 
 def stolen_value_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value stolen per case for each place and offence: overall and in the median state."""
     kind = ["place", "offence"]
-    rows = LAYOUT_2014.long_rows(spark, data_dir).where("cases > 0 AND stolen_value IS NOT NULL")
+    rows = _long_rows(spark, data_dir, LAYOUT_2014).where("cases > 0 AND stolen_value IS NOT NULL")
     rows = materialize(rows.selectExpr("*", "stolen_value / cases AS per_case"))
     summary = sql_columns(
         "count(*) AS states",
@@ -60,3 +74,11 @@ def stolen_value_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
         "median AS median_value_per_case",
         "top_state",
     )
+
+
+def _long_rows(spark: SparkSession, data_dir: str, layout: PlaceLayout) -> DataFrame:
+    each_place = [[place] for place in layout.places]
+    sums = {MEASURE_NAMES[measure]: layout.sums(measure, each_place) for measure in layout.suffixes}
+    states = layout.per_state(spark, data_dir, year=F.lit(layout.year), **sums)
+    places = [STANDARD_PLACES.get(place, place) for place in layout.places]
+    return per_place_and_offence(states, places, *sums)

@@ -1,8 +1,12 @@
-"""How each year's wide table is laid out, and the long table that both turn into."""
+"""How each year's wide table is laid out.
+
+Jobs sum and join the rows while they are still wide, with each measure as an array, and turn them
+into one row per place and offence only at the end. Shuffles thus move one row per state.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_strings
 from blotter.functions.text import canonical_key
-from blotter.operators.columns import normalize_columns, union_extracts
+from blotter.operators.columns import normalize_columns
 from blotter.operators.facts import IS_GRAND_TOTAL, TABLE_ALIASES
 from blotter.sources.tables import (
     ALL_PLACES,
@@ -34,7 +38,7 @@ STANDARD_PLACES = {
 
 @dataclass(frozen=True)
 class PlaceLayout:
-    """One year's table, which has a column for each place, offence and measure."""
+    """One year's table. It has a column for each place, offence and measure in ``suffixes``."""
 
     table: str
     year: int
@@ -47,12 +51,8 @@ class PlaceLayout:
 
     def columns(self) -> list[str]:
         """The names of all measure columns, those that sum the places included."""
-        return [
-            self.column(place, offence, measure)
-            for place in (*self.places, ALL_PLACES)
-            for offence in PROPERTY_OFFENCES
-            for measure in self.suffixes
-        ]
+        cells = product((*self.places, ALL_PLACES), PROPERTY_OFFENCES, self.suffixes)
+        return [self.column(*cell) for cell in cells]
 
     def number(self, column: str) -> str:
         """SQL for a cell that is safe to add up: values become doubles, and null unless finite."""
@@ -62,6 +62,17 @@ class PlaceLayout:
             "double": f"if(abs({column}) < double('inf'), {column}, NULL)",
         }[COLUMN_TYPES[self.table][column]]
 
+    def sums(self, measure: str, place_groups: Iterable[Sequence[str]]) -> Column:
+        """An aggregate array with the sum for each group of places and offence; null of nothing."""
+
+        def total(places: Sequence[str], offence: str) -> str:
+            sums = [f"sum({self.number(self.column(place, offence, measure))})" for place in places]
+            added = " + ".join(f"zeroifnull({part})" for part in sums)
+            return sums[0] if len(sums) == 1 else f"nvl2(coalesce({', '.join(sums)}), {added}, NULL)"
+
+        totals = (total(*cell) for cell in product(place_groups, PROPERTY_OFFENCES))
+        return F.expr(f"array({', '.join(totals)})")
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as filed, with the name in ``state``."""
         return normalize_columns(read_table(spark, data_dir, self.table), TABLE_ALIASES)
@@ -71,30 +82,10 @@ class PlaceLayout:
         keyed = self.read(spark, data_dir).withColumn("state_key", canonical_key("state"))
         return keyed.drop("state", "year").distinct()
 
-    def long_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """One row per state, place and offence. States are summed while they are still wide."""
-        cells = list(product(self.places, PROPERTY_OFFENCES))
-        places = f"array({sql_strings(STANDARD_PLACES.get(place, place) for place, _ in cells)})"
-        offences = f"array({sql_strings(offence for _, offence in cells)})"
-
-        def sums(measure: str) -> Column:
-            if measure not in self.suffixes:
-                return F.expr("CAST(array() AS array<double>)")
-            numbers = (self.number(self.column(*cell, measure)) for cell in cells)
-            return F.expr(f"array({', '.join(f'sum({number})' for number in numbers)})")
-
-        return (
-            self.distinct_rows(spark, data_dir)
-            .where(f"NOT {IS_GRAND_TOTAL}")
-            .groupBy("state_key")
-            .agg(sums("cases").alias("cases"), sums("value").alias("stolen"))
-            .selectExpr(
-                "state_key",
-                f"{self.year} AS year",
-                f"inline(arrays_zip({places}, {offences}, cases, stolen))"
-                " AS (place, offence, cases, stolen_value)",
-            )
-        )
+    def per_state(self, spark: SparkSession, data_dir: str, **sums: Column) -> DataFrame:
+        """The named aggregates of each state's distinct rows, without subtotals and null keys."""
+        states = self.distinct_rows(spark, data_dir).where(f"NOT {IS_GRAND_TOTAL}")
+        return states.groupBy("state_key").agg(*(sums[name].alias(name) for name in sums))
 
 
 LAYOUT_2013 = PlaceLayout("place_crimes_2013", 2013, PLACES_2013, {"cases": ""})
@@ -104,6 +95,16 @@ LAYOUT_2014 = PlaceLayout(
 LAYOUTS = (LAYOUT_2013, LAYOUT_2014)
 
 
-def load_place_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long rows of both years."""
-    return union_extracts(layout.long_rows(spark, data_dir) for layout in LAYOUTS)
+def per_place_and_offence(wide: DataFrame, places: Iterable[str], *arrays: str) -> DataFrame:
+    """Unfold arrays of ``sums`` over these ``places``. An array that is null gives null cells."""
+    place_names, offences = zip(*product(places, PROPERTY_OFFENCES))
+    zipped = ", ".join(
+        [
+            f"array({sql_strings(place_names)})",
+            f"array({sql_strings(offences)})",
+            *(f"coalesce({array}, array())" for array in arrays),
+        ]
+    )
+    others = [name for name in wide.columns if name not in arrays]
+    names = ", ".join(["place", "offence", *arrays])
+    return wide.selectExpr(*others, f"inline(arrays_zip({zipped})) AS ({names})")

@@ -13,10 +13,10 @@ from blotter.operators.facts import (
     FIGURE,
     IS_DISTRICT,
     IS_SUBTOTAL,
-    merge_extracts,
+    typed_rows,
     with_clean_names,
 )
-from blotter.plans.inputs import OFFENCE_TYPES, load_keyed_facts, load_keyed_rows
+from blotter.plans.inputs import OFFENCE_TYPES, load_keyed_rows
 from blotter.sources.tables import DISTRICT_EXTRACTS, OFFENCES, read_table
 
 # Two totals that differ by less than this agree.
@@ -48,15 +48,16 @@ def fact_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_district_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district-years filed more than once: whether the copies agree, and the ``excess`` they add."""
-    facts = load_keyed_facts(spark, data_dir).where(f"{IS_DISTRICT} AND year IS NOT NULL")
+    counted = f"CASE WHEN {IS_DISTRICT} AND year IS NOT NULL THEN total_ipc_crimes END AS total"
     summary = sql_columns(
-        "count(*) AS fact_rows",
-        "count(DISTINCT total_ipc_crimes) AS distinct_totals",
-        "min(total_ipc_crimes) AS min_total",
-        "max(total_ipc_crimes) AS max_total",
-        "sum(total_ipc_crimes) - max(total_ipc_crimes) AS excess",
+        "count(total) AS fact_rows",
+        "count(DISTINCT total) AS distinct_totals",
+        "min(total) AS min_total",
+        "max(total) AS max_total",
+        "sum(total) - max(total) AS excess",
     )
-    return facts.groupBy(*FIGURE).agg(*summary).where("fact_rows > 1")
+    totals = load_keyed_rows(spark, data_dir).selectExpr(*FIGURE, counted)
+    return totals.groupBy(*FIGURE).agg(*summary).where("fact_rows > 1")
 
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def offence_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
         for name in DISTRICT_EXTRACTS
     )
-    facts = merge_extracts(extracts, types={"source_table": "string", **OFFENCE_TYPES})
-    return facts.selectExpr(
+    rows = typed_rows(extracts, types={"source_table": "string", **OFFENCE_TYPES})
+    return with_clean_names(rows).selectExpr(
         "source_table",
         "state",
         "district",

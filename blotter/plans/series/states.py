@@ -54,17 +54,19 @@ def top_districts_per_state(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crimes, figures and districts at every reporting level, from the district to the whole."""
-    series = load_districts(spark, data_dir).rows()
-    sums = sql_columns("sum(total_crimes) AS total_crimes", "count(*) AS figures")
-    districts = series.groupBy(*DISTRICT).agg(*sums).selectExpr("*", "1L AS districts")
+    series = load_districts(spark, data_dir)
+    sums = sql_columns("sum(total_crimes) AS total_crimes", "count(total_crimes) AS figures")
+    districts = series.rows().groupBy(*DISTRICT).agg(*sums).selectExpr("*", "1L AS districts")
 
     # A district has one figure in a year, and one first figure overall. Counting those gives the
     # districts of every level by plain sums, without a distinct count.
-    first_year = F.min("year").over(Window.partitionBy(*DISTRICT))
+    first_slot = F.expr("array_position(transform(totals, total -> total IS NULL), false) - 1")
     state_years = (
-        series.withColumn("first_year", first_year)
+        series.with_column("first_slot", first_slot)
+        .slots()
+        .where("total_crimes IS NOT NULL")
         .groupBy("state_key", "year")
-        .agg(*sums, F.expr("count_if(year = first_year) AS firsts"))
+        .agg(*sums, F.expr("count_if(slot = first_slot) AS firsts"))
     )
     coarser = (
         state_years.cube("state_key", "year")
