@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from blotter.catalog import all_jobs
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("blotter").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(args.master), args)
-    except BlotterError as error:
+    except (BlotterError, AnalysisException) as error:
         print(f"blotter: {error}", file=sys.stderr)
         return 1
     return 0
@@ -76,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder to store the result in")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
 
-    stages = commands.add_parser("stages", help="prepare, analyse and present; resumes after a stop")
+    stages = commands.add_parser("stages", help="prepare, analyse and present")
     stages.set_defaults(action=_run_stages)
     stages.add_argument("--output", required=True, help="folder for all outputs")
     stages.add_argument("--data", help="folder of the input tables")

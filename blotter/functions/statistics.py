@@ -23,7 +23,7 @@ def array_median(values: Column) -> Column:
 
 @column_function
 def median_slope(values: Column) -> Column:
-    """The Theil-Sen slope of evenly spaced values: the median slope between any two non-null ones."""
+    """The Theil-Sen slope of evenly spaced values: the median slope between any two of them."""
     size = F.size(values)
 
     def slopes_across(gap: Column) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.errors import ModelFitError
+from blotter.operators.partitioning import spread
+from blotter.sources.storage import materialize
 
 MAX_ITERATIONS = 200
 CENTRE_TOLERANCE = 1e-3
@@ -30,13 +32,18 @@ def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _fit_scaling(df, columns).transform(df)
 
 
+def repeatable_layout(df: DataFrame, columns: Sequence[str] = ("total_crimes",)) -> DataFrame:
+    """Materialize ``df`` in a fixed order, on which MLlib's seeded start depends."""
+    return materialize(spread(df, *columns).sortWithinPartitions(*columns))
+
+
 def fit_clusters(
     df: DataFrame, columns: Sequence[str] = ("total_crimes",), k: int = 5, seed: int = 42
 ) -> PipelineModel:
     """Learn ``k`` non-empty clusters, or one per distinct row if there are fewer.
 
     MLlib may return fewer or empty clusters. The fit is then repeated from a wider choice of
-    starting points. ``df`` is read several times, so materialize it if it is costly.
+    starting points. ``df`` is read several times, so pass it through ``repeatable_layout``.
     """
     scaling = _fit_scaling(df, columns)
     points = scaling.transform(df)

@@ -5,9 +5,9 @@ position (Li, Deng, Wang and Feng, "Pass-Join", 2011). So names are compared onl
 that share a segment, which is cheap for names of any length.
 
 A block that many names share, as all those starting with ``NORTH`` do, is *crowded* and is not
-compared. Its names meet instead on their *variants*, what is left after deleting up to two characters
-(Bocek, Hunt and Stiller, "FastSS", 2007). That takes more rows per name, but brings together only
-names that are nearly equal. No close pair is lost either way.
+compared. Its names meet instead on their *variants*, what is left after deleting up to two
+characters (Bocek, Hunt and Stiller, "FastSS", 2007). That takes more rows per name, but brings
+together only names that are nearly equal. No close pair is lost either way.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def _candidates_by_segment(
 
 
 def _blocks(texts: DataFrame, cuts: list[tuple[int, int, int]], is_target: bool) -> DataFrame:
-    """The ``block`` of each cut: segment ``part`` of a text ``surplus`` shorter, moved by ``shift``."""
+    """A ``block`` per cut: segment ``part`` of a text ``surplus`` shorter, moved by ``shift``."""
     choices = ", ".join(f"struct{cut}" for cut in cuts)
     return (
         texts.toDF("text")

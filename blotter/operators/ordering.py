@@ -36,12 +36,13 @@ def scan_in_order(
     """
     sort_keys = sql_columns(*order)
     amounts = {name: F.sum(F.expr(amount)) for name, amount in (sums or {}).items()}
-    piece = [*group, "_slice"]
 
     # The bounds of the slices come from a sample. Storing the slices gives both uses below, and any
     # task that is run again, the same ones.
-    sliced = df.repartitionByRange(*group, *sort_keys).withColumn("_slice", F.spark_partition_id())
-    rows = materialize(sliced)
+    sliced = df.repartitionByRange(*group, *sort_keys)
+    rows = materialize(sliced.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"))
+    group = group or ["_whole"]
+    piece = [*group, "_slice"]
 
     across = Window.partitionBy(*group).orderBy("_slice")
     within = Window.partitionBy(*piece).orderBy(*sort_keys)

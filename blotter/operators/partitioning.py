@@ -1,4 +1,4 @@
-"""Control over parallelism, for the few steps where Spark's own choice would leave tasks uneven."""
+"""Even tasks for the few steps where Spark's own partitioning would not give them."""
 
 from __future__ import annotations
 

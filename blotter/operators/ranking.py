@@ -1,4 +1,4 @@
-"""Sorted views and top-k lists. To number *all* rows of a table, see ``ordering``."""
+"""Sorted views and top-k lists. To number *all* rows of a large table, see ``ordering``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.expressions import ColumnOrName
+
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending, nulls first and text by code point."""
@@ -30,9 +32,9 @@ def top_entities(
 def rank_entities(
     totals: DataFrame, n: int = 10, entity: str = "state", total: str = "total_crimes"
 ) -> DataFrame:
-    """The ``n`` largest totals with their ``rank``, from 1. The window sees only those rows."""
-    rank = F.row_number().over(Window.orderBy(*_largest_first(entity, total)))
-    return top_entities(totals, n, entity, total).select(rank.alias("rank"), "*")
+    """The ``n`` largest totals with their ``rank``, from 1."""
+    order = [F.isnull(total), F.negative(total), entity]
+    return number_few_rows(top_entities(totals, n, entity, total), order, "rank")
 
 
 def top_per_group(
@@ -50,8 +52,14 @@ def preview_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = No
     """Any ``n`` rows or, with ``order_by``, the first ``n`` with their ``position``, from 1."""
     if not order_by:
         return df.limit(n)
-    position = F.row_number().over(Window.orderBy(*order_by))
-    return sort_by_keys(df, order_by).limit(n).select(position.alias("position"), "*")
+    return number_few_rows(sort_by_keys(df, order_by).limit(n), order_by, "position")
+
+
+def number_few_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number the rows of a table known to be short from 1, in ascending ``order``."""
+    entry = F.struct(F.struct(*order).alias("place"), F.struct("*").alias("row"))
+    numbered = df.select(F.posexplode(F.sort_array(F.collect_list(entry))))
+    return numbered.select((F.col("pos") + 1).alias(name), "col.row.*")
 
 
 def _largest_first(entity: str, total: str) -> list[Column]:

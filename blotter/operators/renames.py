@@ -1,8 +1,8 @@
 """Record linkage between districts that stop reporting and districts that start.
 
-A renamed district carries on in the same state, a year or two later, at much the same level and with
-the same mix of offences, and often under a related name. Each of those is weighed as the log of how
-much likelier it is for a rename than for a coincidence (Fellegi and Sunter, 1969).
+A renamed district carries on in the same state, a year or two later, at much the same level and
+with the same mix of offences, and often under a related name. Each of those is weighed as the log
+of how much likelier it is for a rename than for a coincidence (Fellegi and Sunter, 1969).
 
 A state may have any number of handovers in a year, so they are not compared all with all. They are
 sorted in several ways, and an ending is weighed against the starts that come to lie beside it
@@ -86,7 +86,7 @@ def _handovers(districts: YearlySeries) -> DataFrame:
 
 
 def _neighbours(handovers: DataFrame) -> DataFrame:
-    """The ``old`` and ``new`` districts that are adjacent by name, by level, or by kind and level."""
+    """The ``old`` and ``new`` districts adjacent by name, by level, or by kind and level."""
     main_offences = "slice(sort_array(transform(offences, (n, i) -> struct(-n, i))).i, 1, 2)"
     orderings = {
         "name": ("district_key", "0D"),
@@ -174,7 +174,7 @@ def _follow_chains(links: DataFrame) -> DataFrame:
     """Add the last name in each chain of renames. Every step doubles the distance covered."""
     links = materialize(links.withColumn("current_key", F.col("successor_key")))
     while True:
-        onward = links.selectExpr("state_key", "district_key AS current_key", "current_key AS later")
+        onward = links.select(*DISTRICT, "current_key").toDF("state_key", "current_key", "later")
         if links.join(onward, ["state_key", "current_key"]).isEmpty():
             return links
         joined = links.join(onward, ["state_key", "current_key"], "left")

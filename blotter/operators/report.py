@@ -1,16 +1,16 @@
-"""The summary report as ``(section, position, line)`` rows. Its length depends only on the years."""
+"""The summary report as ``(section, position, line)`` rows. It grows only with the years."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.formatting import format_thousands
 from blotter.operators.aggregates import entity_totals, period_totals, summary_stats
 from blotter.operators.columns import drop_missing, union_extracts
-from blotter.operators.ranking import rank_entities
+from blotter.operators.ranking import number_few_rows, rank_entities
 from blotter.sources.local import local_rows
 
 RULE = "=" * 70
@@ -32,7 +32,10 @@ class ReportLabels:
     trend_heading: str = "YEARLY TRENDS:"
 
 
-def report_lines(panel: DataFrame, labels: ReportLabels = ReportLabels(), n: int = 10) -> DataFrame:
+LABELS = ReportLabels()
+
+
+def report_lines(panel: DataFrame, labels: ReportLabels = LABELS, n: int = 10) -> DataFrame:
     """The data lines: overall statistics (section 1), the top ``n`` states (2), the years (3).
 
     Rows with a null state or year count in the statistics but get no line of their own.
@@ -55,17 +58,16 @@ def report_lines(panel: DataFrame, labels: ReportLabels = ReportLabels(), n: int
         "concat(rank, '. ', state) AS label",
         "total_crimes AS amount",
     )
-    trend = (
-        period_totals(drop_missing(panel, "year"))
-        .withColumn("position", F.row_number().over(Window.orderBy("year")))
-        .selectExpr("3 AS section", "position", "'Year ' || year AS label", "total_crimes AS amount")
+    years = number_few_rows(period_totals(drop_missing(panel, "year")), ["year"], "position")
+    trend = years.selectExpr(
+        "3 AS section", "position", "concat('Year ', year) AS label", "total_crimes AS amount"
     )
     entries = drop_missing(union_extracts([overall, ranking, trend]), "amount")
     line = F.format_string("  %s: %s", "label", format_thousands("amount"))
     return entries.select("section", "position", line.alias("line"))
 
 
-def with_headings(lines: DataFrame, labels: ReportLabels = ReportLabels(), n: int = 10) -> DataFrame:
+def with_headings(lines: DataFrame, labels: ReportLabels = LABELS, n: int = 10) -> DataFrame:
     """Frame the data lines with the title, section headings and rules, at positions below 1."""
     headings = {
         0: [labels.title, RULE, "", labels.period],

@@ -88,12 +88,12 @@ def version_history(returns: DataFrame) -> DataFrame:
 
 def large_revisions(feed: DataFrame, published: DataFrame, factor: float = 2) -> DataFrame:
     """The distinct returns that multiply or divide a positive figure by ``factor`` or more."""
-    returned = with_keys(feed).selectExpr("return_id", *FIGURE, "total_ipc_crimes AS returned_total")
-    positive = published.selectExpr(*FIGURE, "total_crimes AS published_total").where(
-        "published_total > 0"
-    )
+    returned = with_keys(feed).select("return_id", *FIGURE, "total_ipc_crimes").distinct()
+    names = {"total_crimes": "published_total", "total_ipc_crimes": "returned_total"}
     return (
-        positive.join(returned.distinct(), list(FIGURE))
+        published.where("total_crimes > 0")
+        .join(returned, list(FIGURE))
+        .withColumnsRenamed(names)
         .where(
             f"returned_total >= {factor} * published_total"
             f" OR returned_total <= published_total / {factor}"

@@ -81,7 +81,7 @@ class YearlySeries:
 
 
 def yearly_change(series: YearlySeries, mean_years: int = 3) -> DataFrame:
-    """Each total with its ``change`` and ``growth`` since the year before, and a ``moving_mean``."""
+    """Each total with its ``change`` and ``growth`` on the year before, and a ``moving_mean``."""
     recent = [f"get(totals, slot - {lag})" for lag in range(mean_years)]
     recent_sum = " + ".join(f"zeroifnull({total})" for total in recent)
     recent_count = " + ".join(f"int({total} IS NOT NULL)" for total in recent)
@@ -96,7 +96,7 @@ def yearly_change(series: YearlySeries, mean_years: int = 3) -> DataFrame:
 
 
 def fill_gaps(series: YearlySeries) -> DataFrame:
-    """The totals and the skipped years, ``filled`` from the straight line between their neighbours."""
+    """The totals and the skipped years, ``filled`` from the line between their neighbours."""
     by_year = Window.partitionBy(*series.keys).orderBy("year")
     estimate = "total_crimes + (next.total_crimes - total_crimes) * step / (next.year - year)"
     return (

@@ -1,9 +1,10 @@
 """K-means on one number, which sorts states or districts into tiers of crime.
 
 Totals have a long tail, on which randomly started K-means needs dozens of passes, differs from run
-to run and may lose clusters. On a line the clusters are intervals, so the best split of a fixed-size
-histogram is a start that is nearly optimal. Lloyd passes over all rows then confirm or finish it,
-which usually takes one. The input is read several times, so materialize it if it is costly.
+to run and may lose clusters. On a line the clusters are intervals, so the best split of a
+fixed-size histogram is a start that is nearly optimal. Lloyd passes over all rows then confirm or
+finish it, which usually takes one. The input is read several times, so materialize it if it is
+costly.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ MODEL_SCHEMA = (
 class TierModel:
     """The scaling and the centres of a fit, with each tier's training rows and the training cost.
 
-    ``centres`` ascend and, like ``cost``, are in the units of the data. A model of no rows has none.
+    ``centres`` ascend and, like ``cost``, are in the units of the data. A model of no rows has
+    none.
     """
 
     mean: float = 0.0
@@ -186,7 +188,7 @@ def _best_splits(bins: Sequence[Row], most: int) -> list[list[float]]:
     squares = (sums[None, :] - sums[:, None]) ** 2
     explained = np.where(width > 0, squares / np.maximum(width, 1), -np.inf)
 
-    # best[b] is the most that the intervals so far explain of the first b bins, by cutting at cuts[b].
+    # best[b] is the most that the intervals so far explain of the first b bins; cuts[b] says how.
     best, cuts = explained[0], [[0, end] for end in range(len(rows))]
     splits = []
     for _ in range(min(most, len(bins))):
@@ -198,7 +200,7 @@ def _best_splits(bins: Sequence[Row], most: int) -> list[list[float]]:
 
 
 def _with_nearest(df: DataFrame, value: str, most: int) -> DataFrame:
-    """Add the ``cluster`` and ``centre`` that are nearest among the ``most`` or fewer ``_centres``."""
+    """Add the nearest ``cluster`` and ``centre`` among the ``most`` or fewer ``_centres``."""
     distances = ", ".join(f"abs({value} - get(_centres, {i}))" for i in range(max(most, 1)))
     return df.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
         "* EXCEPT (_distances)",

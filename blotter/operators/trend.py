@@ -112,8 +112,9 @@ def forecast(line: TrendLine, periods: DataFrame, period: str = "year") -> DataF
 def append_forecast(panel: DataFrame, predictions: DataFrame) -> DataFrame:
     """The panel as rows of kind ``actual``, and a pooled forecast as rows of kind ``forecast``."""
     observed = {"actual_crimes": "total_crimes", "predicted_crimes": "total_crimes"}
+    predicted = {"predicted_crimes": "prediction"}
     kinds = {
         "actual": project_columns(panel, {"state": "state", "year": "year", **observed}),
-        "forecast": project_columns(predictions, {"year": "year", "predicted_crimes": "prediction"}),
+        "forecast": project_columns(predictions, {"year": "year", **predicted}),
     }
     return union_extracts(rows.selectExpr(f"'{kind}' AS kind", "*") for kind, rows in kinds.items())

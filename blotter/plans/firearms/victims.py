@@ -71,7 +71,8 @@ def firearm_share_of_murders(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _distinct_rows(spark, data_dir).dropna(subset=key)
     victims = rows.groupBy(*key).agg(F.expr("sum(victims) AS victims"))
     murders = load_offence_rows(spark, data_dir).groupBy(*key).agg(F.expr("sum(murder) AS murders"))
-    return victims.join(murders, key, "left").selectExpr("*", "try_divide(victims, murders) share")
+    both = victims.join(murders, key, "left")
+    return both.withColumn("share", F.try_divide("victims", "murders"))
 
 
 def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def load_spelling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_keyed_rows(spark: SparkSession, data_dir: str, years: range | None = None) -> DataFrame:
-    """The extract rows, of all years or some, with keys and offence counts. Junk totals are null."""
+    """The extract rows of all years, or some, with keys and offences. Junk totals are null."""
     rows = typed_rows(read_extracts(spark, data_dir), types=OFFENCE_TYPES)
     return with_keys(filter_periods(rows, years[0], years[-1]) if years else rows)
 

@@ -1,6 +1,7 @@
 -- Each line of each file that is not blank, with its unquoted fields.
 WITH split AS (
-    SELECT file_id, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+    SELECT file_id,
+           regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
     FROM extract_files
 ), numbered AS (
     SELECT file_id, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_number,

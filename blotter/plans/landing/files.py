@@ -16,14 +16,14 @@ def prepare_facts_from_files(
 ) -> DataFrame:
     """Store the typed facts of every delivered file as CSV, reading each by its own header.
 
-    A file with clashing headers or without a total gives no facts. Such files are counted in the log
-    and listed in the table ``refused_files``, and the job goes on.
+    A file with clashing headers or without a total gives no facts. Such files are counted in the
+    log and listed in the table ``refused_files``, and the job goes on.
     """
     output_dir = output_folder(spark, output_dir)
     layouts = _layouts(spark, data_dir)
 
     refused = layouts.where("refusal IS NOT NULL").select("file_id", "file_name", "refusal")
-    reasons = {name: f"count_if(refusal = '{name}')" for name in ("header_clash", "no_total_column")}
+    reasons = {why: f"count_if(refusal = '{why}')" for why in ("header_clash", "no_total_column")}
     with logged_counts(refused, "refused files", **reasons) as counted:
         parquet_sink(counted, join_path(output_dir, "refused_files"))
 

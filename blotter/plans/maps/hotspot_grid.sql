@@ -1,6 +1,7 @@
 -- needs: located_states
 WITH cells AS (
-    SELECT CAST(floor(2 * lat) AS INTEGER) AS cell_row, CAST(floor(2 * lon) AS INTEGER) AS cell_column,
+    SELECT CAST(floor(2 * lat) AS INTEGER) AS cell_row,
+           CAST(floor(2 * lon) AS INTEGER) AS cell_column,
            count(*) AS states, sum(total_crimes) AS total_crimes,
            first(state_key ORDER BY total_crimes DESC, state_key) AS top_state
     FROM located_states GROUP BY cell_row, cell_column

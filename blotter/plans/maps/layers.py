@@ -27,7 +27,8 @@ def state_outlook_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     outlook = f"forecast_{year}"
     total = F.expr("sum(total_crimes) AS total_crimes")
     trends = trend_moments(load_states(spark, data_dir).rows(), ["state_key"], also=[total])
-    states = materialize(trends.select("state_key", "total_crimes", ridge_value(year).alias(outlook)))
+    predicted = ridge_value(year).alias(outlook)
+    states = materialize(trends.select("state_key", "total_crimes", predicted))
     tiers = assign_nearest(states, fit_tiers(states).centres, "total_crimes")
     placed = attach_coordinates(tiers, load_coordinates(spark, data_dir), keep_unmatched=True)
     return placed.select("state_key", "lat", "lon", "total_crimes", outlook, "cluster", "centre")

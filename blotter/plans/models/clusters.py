@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import ModelFitError
 from blotter.functions.expressions import sql_columns
-from blotter.operators.clustering import assign_clusters, fit_clusters
+from blotter.operators.clustering import assign_clusters, fit_clusters, repeatable_layout
 from blotter.operators.facts import DISTRICT, IS_DISTRICT
 from blotter.operators.tiers import (
     TierModel,
@@ -44,7 +44,10 @@ def repeatable_district_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_saved_tiers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_training_year: int = 2012
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = 2012,
 ) -> DataFrame:
     """Learn five tiers from the figures up to 2012, save the model, and label all years with it.
 
@@ -62,15 +65,16 @@ def score_saved_tiers(
 def cluster_offence_mix(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five types of district by the shares of the ten offences, numbered from the most common."""
     sums = sql_columns(*(f"zeroifnull(sum({offence})) AS {offence}" for offence in OFFENCES))
-    mixes = materialize(
+    districts = (
         load_keyed_rows(spark, data_dir)
         .where(IS_DISTRICT)
         .groupBy(*DISTRICT)
         .agg(*sums)
         .selectExpr("*", f"{' + '.join(OFFENCES)} AS cases")
         .where("cases > 0")
-        .selectExpr(*DISTRICT, "cases", *(f"{offence} / cases AS {offence}" for offence in OFFENCES))
     )
+    shares = (f"{offence} / cases AS {offence}" for offence in OFFENCES)
+    mixes = repeatable_layout(districts.selectExpr(*DISTRICT, "cases", *shares), OFFENCES)
     if mixes.isEmpty():
         return mixes.selectExpr(*DISTRICT, "cases", "int(NULL) AS cluster")
     typed = assign_clusters(fit_clusters(mixes, OFFENCES, k), mixes, largest_first=True)

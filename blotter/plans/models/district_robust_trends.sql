@@ -1,7 +1,8 @@
 -- needs: district_series
 WITH slopes AS (
     SELECT state_key, district_key,
-           median((later.total_crimes - earlier.total_crimes) / (later.year - earlier.year)) AS slope
+           median((later.total_crimes - earlier.total_crimes) / (later.year - earlier.year))
+               AS slope
     FROM district_series AS earlier JOIN district_series AS later USING (state_key, district_key)
     WHERE earlier.year < later.year GROUP BY state_key, district_key
 )

@@ -3,7 +3,8 @@ WITH lines AS (
     SELECT state_key, avg(year) AS mean_year, avg(total_crimes) AS mean_total,
            arg_max(total_crimes, year) AS latest,
            CASE WHEN count(DISTINCT year) = 1 OR count(DISTINCT total_crimes) = 1 THEN 0
-                ELSE regr_slope(total_crimes, year) / (1 + 0.3 / stddev_pop(total_crimes)) END AS slope
+                ELSE regr_slope(total_crimes, year) / (1 + 0.3 / stddev_pop(total_crimes))
+           END AS slope
     FROM state_series WHERE year <= 2012 GROUP BY ROLLUP (state_key)
 ), tests AS (
     SELECT year, total_crimes, latest AS last_value,

@@ -11,6 +11,7 @@ WITH tests AS (
     GROUP BY state_key, district_key, test.year, test.total_crimes
 )
 SELECT penalty, count(*) AS test_rows,
-       sqrt(avg(pow(surprise - if(flat, 0, slope / (1 + penalty / deviation)) * distance, 2))) AS rmse,
+       sqrt(avg(pow(surprise - if(flat, 0, slope / (1 + penalty / deviation)) * distance, 2)))
+           AS rmse,
        row_number() OVER (ORDER BY rmse, penalty) = 1 AS best
 FROM tests GROUP BY penalty

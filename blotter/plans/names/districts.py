@@ -14,9 +14,9 @@ from blotter.sources.tables import OFFENCES
 def link_renamed_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each district that stops reporting to the new name that it most likely continues under.
 
-    One row per rename, with the ``last_year`` of the old name, the ``first_year`` of the new one and
-    the ``log_odds`` of the link. ``current_key`` is the latest name after all further renames. Where
-    the evidence is weak or fits two districts equally, no link is made.
+    One row per rename, with the ``last_year`` of the old name, the ``first_year`` of the new one
+    and the ``log_odds`` of the link. ``current_key`` is the latest name after all further renames.
+    Where the evidence is weak or fits two districts equally, no link is made.
     """
     return link_renames(_districts(spark, data_dir))
 

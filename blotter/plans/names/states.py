@@ -44,8 +44,8 @@ def suggest_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys are compared in their short form, so spaces and ``&`` against ``AND`` cost no edits.
     """
     lookup = load_coordinates(spark, data_dir)
-    missed = _without_coordinates(_spellings(spark, data_dir), lookup).select("state_key").distinct()
-    missed = materialize(missed.withColumn("name", short_form("state_key")))
+    missed = _without_coordinates(_spellings(spark, data_dir), lookup).select("state_key")
+    missed = materialize(missed.distinct().withColumn("name", short_form("state_key")))
     entries = materialize(
         lookup.groupBy(short_form("state_key").alias("target")).agg(
             *sql_columns("min(state_key) AS first_key", "count(*) AS keys")

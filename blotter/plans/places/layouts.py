@@ -67,8 +67,10 @@ class PlaceLayout:
 
         def total(places: Sequence[str], offence: str) -> str:
             sums = [f"sum({self.number(self.column(place, offence, measure))})" for place in places]
+            if len(sums) == 1:
+                return sums[0]
             added = " + ".join(f"zeroifnull({part})" for part in sums)
-            return sums[0] if len(sums) == 1 else f"nvl2(coalesce({', '.join(sums)}), {added}, NULL)"
+            return f"nvl2(coalesce({', '.join(sums)}), {added}, NULL)"
 
         totals = (total(*cell) for cell in product(place_groups, PROPERTY_OFFENCES))
         return F.expr(f"array({', '.join(totals)})")

@@ -12,8 +12,9 @@ WITH numbered AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, state))))
 ), whole_rows AS (
     SELECT year, row_id, state,
-           nullif(upper(regexp_replace(regexp_replace(state, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
-                                       '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), '') AS state_key,
+           nullif(upper(regexp_replace(
+               regexp_replace(state, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+               '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), '') AS state_key,
            list({'column_name': column_name, 'cell': cell} ORDER BY column_name) AS cells
     FROM numbered GROUP BY year, row_id, state
 ), marked AS (

@@ -47,7 +47,7 @@ def fact_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_district_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district-years filed more than once: whether the copies agree, and the ``excess`` they add."""
+    """The district-years filed more than once: whether the copies agree, and how much they add."""
     counted = f"CASE WHEN {IS_DISTRICT} AND year IS NOT NULL THEN total_ipc_crimes END AS total"
     summary = sql_columns(
         "count(total) AS fact_rows",

@@ -17,8 +17,8 @@ from blotter.sources.storage import join_path, output_folder
 def district_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one figure per district and year from 2001 to 2014: the greatest total filed.
 
-    Names that differ only in case or padding are merged. Subtotals, negative totals and rows without
-    a state or district are left out.
+    Names that differ only in case or padding are merged. Subtotals, negative totals and rows
+    without a state or district are left out.
     """
     path = join_path(output_folder(spark, output_dir), "district_series")
     return store(load_districts(spark, data_dir).rows(), path)
@@ -48,7 +48,7 @@ def scale_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the Gini coefficient of the districts and how few of them have half of all crime."""
+    """Per year, the districts' Gini coefficient and how few of them have half of all crime."""
     years = concentration(load_districts(spark, data_dir).rows(), ["year"], "total_crimes")
     return years.toDF("year", "districts", "total_crimes", "gini", "districts_for_half")
 

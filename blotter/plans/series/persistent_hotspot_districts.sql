@@ -4,7 +4,8 @@ WITH hot AS (
     QUALIFY (rank() OVER (PARTITION BY year ORDER BY total_crimes DESC) - 1) * 10
             < count(*) OVER (PARTITION BY year)
 ), runs AS (
-    SELECT *, year - rank() OVER (PARTITION BY state_key, district_key ORDER BY year) AS run FROM hot
+    SELECT *, year - rank() OVER (PARTITION BY state_key, district_key ORDER BY year) AS run
+    FROM hot
 )
 SELECT state_key, district_key, min(year) AS first_year, max(year) AS last_year,
        sum(total_crimes) AS total_crimes

@@ -31,9 +31,9 @@ def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_state_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's rank within each year, and the places it rose since the year before."""
-    ranked = scan_in_order(
-        load_states(spark, data_dir).rows(), ["year"], ["-total_crimes", "state_key"], {"states": "1"}
-    ).selectExpr("state_key", "year", "total_crimes", "running_states AS rank")
+    series = load_states(spark, data_dir).rows()
+    ordered = scan_in_order(series, ["year"], ["-total_crimes", "state_key"], {"states": "1"})
+    ranked = ordered.selectExpr("state_key", "year", "total_crimes", "running_states AS rank")
     year_before = Window.partitionBy("state_key").orderBy("year").rangeBetween(-1, -1)
     return ranked.withColumn("places_risen", F.max("rank").over(year_before) - F.col("rank"))
 

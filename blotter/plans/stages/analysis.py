@@ -106,11 +106,12 @@ def analyze_facts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output_dir = output_folder(spark, output_dir)
     prepare(read_extracts(spark, data_dir), output_dir)
     tables = analyze(read_output(spark, output_dir, FACTS), output_dir)
+    amount = "total_crimes AS amount"
     return union_extracts(
         [
-            tables.panel.selectExpr("'panel' result", "state", "year", "total_crimes amount"),
-            tables.clusters.selectExpr("'cluster' result", "state", "total_crimes amount", "cluster"),
-            tables.forecast.selectExpr("'forecast' result", "year", "prediction amount"),
+            tables.panel.selectExpr("'panel' AS result", "state", "year", amount),
+            tables.clusters.selectExpr("'cluster' AS result", "state", amount, "cluster"),
+            tables.forecast.selectExpr("'forecast' AS result", "year", "prediction AS amount"),
         ]
     )
 

@@ -33,7 +33,7 @@ def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Open a stored output with its schema. The facts are CSV and all others Parquet."""
     path = join_path(output_dir, name)
     if not is_finished(spark, path):
-        raise StageInputError(f"{path} is missing or unfinished: run the stage that writes it first")
+        raise StageInputError(f"{path} is missing or unfinished: run the stage that writes it")
     if name == FACTS:
         return csv_scan(spark, path, SCHEMAS[name], line_breaks=True)
     return parquet_scan(spark, path, SCHEMAS[name])

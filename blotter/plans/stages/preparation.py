@@ -23,8 +23,9 @@ def prepare(extracts: Iterable[DataFrame], output_dir: str) -> None:
 def prepare_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the district extracts into one typed fact table, stored as CSV.
 
-    A row is kept if its total is a finite decimal. Names are trimmed, and null if empty; a year that
-    is not an integer is null. Subtotals, repeats and stray years stay, for later checks to find.
+    A row is kept if its total is a finite decimal. Names are trimmed, and null if empty; a year
+    that is not an integer is null. Subtotals, repeats and stray years stay, for later checks to
+    find.
     """
     output_dir = output_folder(spark, output_dir)
     prepare(read_extracts(spark, data_dir), output_dir)

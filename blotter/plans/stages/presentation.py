@@ -11,7 +11,7 @@ from blotter.operators.facts import typed_rows
 from blotter.operators.markers import geojson_features, marker_table
 from blotter.operators.ordering import scan_in_order
 from blotter.operators.ranking import preview_rows, rank_entities
-from blotter.operators.report import ReportLabels, report_lines, with_headings
+from blotter.operators.report import LABELS, ReportLabels, report_lines, with_headings
 from blotter.plans.concurrency import side_by_side
 from blotter.plans.inputs import load_coordinates, load_panel, load_spelling_totals, read_extracts
 from blotter.plans.stages.analysis import state_year_panel
@@ -34,9 +34,7 @@ def store_markers(panel: DataFrame, lookup: DataFrame, output_dir: str) -> DataF
     return store(marker_table(panel, lookup), join_path(output_dir, MARKERS))
 
 
-def store_report(
-    panel: DataFrame, output_dir: str, labels: ReportLabels = ReportLabels()
-) -> DataFrame:
+def store_report(panel: DataFrame, output_dir: str, labels: ReportLabels = LABELS) -> DataFrame:
     """Store the data lines of the report on a stored panel, and write the text file from them."""
     lines = store(report_lines(panel, labels), join_path(output_dir, REPORT))
     text_sink(with_headings(lines, labels), join_path(output_dir, REPORT_FILE))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.errors import StageInputError
+from blotter.functions.text import canonical_key
 from blotter.operators.columns import conform_extract, union_extracts
 from blotter.plans.inputs import load_coordinates, read_extracts
 from blotter.plans.stages.analysis import DEFAULTS, AnalysisSettings, analyze
@@ -52,8 +56,8 @@ AMOUNTS = {
 class StageInputs:
     """Where the raw data lies: in the tables of ``data_dir``, unless CSV files are named instead.
 
-    Each of ``extract_csvs`` is a file, or a folder of files with one header. ``coordinates_csv`` has
-    the headers ``state_key``, ``lat`` and ``lon``.
+    Each of ``extract_csvs`` is a file, or a folder of files with one header. ``coordinates_csv``
+    has the headers ``state_key``, ``lat`` and ``lon``.
     """
 
     data_dir: str | None = None
@@ -68,10 +72,16 @@ class StageInputs:
 
     def coordinates(self, spark: SparkSession) -> DataFrame:
         """The map lookup."""
-        if self.coordinates_csv:
-            cells = csv_scan(spark, self.coordinates_csv, infer_types=False)
-            return conform_extract(cells, {}, COLUMN_TYPES["state_coords"])
-        return load_coordinates(spark, self._tables("coordinates"))
+        if not self.coordinates_csv:
+            return load_coordinates(spark, self._tables("coordinates"))
+        cells = csv_scan(spark, self.coordinates_csv, infer_types=False)
+        typed = conform_extract(cells, {}, COLUMN_TYPES["state_coords"])
+        lookup = typed.withColumn("state_key", canonical_key("state_key"))
+        flawed = F.expr("count(*) > 1 OR count(state_key, lat, lon) = 0 AS flawed")
+        if entry := lookup.groupBy("state_key").agg(flawed).where("flawed").first():
+            problem = f"the entry {entry.state_key!r} is repeated or incomplete"
+            raise StageInputError(f"{self.coordinates_csv}: {problem}")
+        return lookup
 
     def _tables(self, needed: str) -> str:
         if not self.data_dir:
@@ -131,21 +141,22 @@ class StageRunner:
         for earlier in STAGES[:index]:
             if earlier in progress and progress[earlier] is None:
                 raise StageInputError(f"stage {stage} needs stage {earlier}, which is unfinished")
+        work = self._with_inputs(stage)
 
         # From here on the outputs of this and the later stages no longer belong together.
-        self._record({**progress, **dict.fromkeys(STAGES[index:])})
+        progress |= dict.fromkeys(STAGES[index:])
+        self._record(progress)
         logger.info("running stage %s in %s", stage, self._folder.path)
-        {"prepare": self._prepare, "analyze": self._analyze, "present": self._present}[stage]()
-        self._record({**progress, **dict.fromkeys(STAGES[index:]), stage: self._arguments(stage)})
+        work(self._folder.path)
+        self._record(progress | {stage: self._arguments(stage)})
 
-    def _prepare(self) -> None:
-        prepare(self._inputs.extracts(self._spark), self._folder.path)
-
-    def _analyze(self) -> None:
-        analyze(self._read(FACTS), self._folder.path, self._settings)
-
-    def _present(self) -> None:
-        present(self._read(PANEL), self._inputs.coordinates(self._spark), self._folder.path)
+    def _with_inputs(self, stage: str) -> Callable[[str], object]:
+        """The stage as a function of the output folder. A missing input fails here already."""
+        if stage == "prepare":
+            return partial(prepare, self._inputs.extracts(self._spark))
+        if stage == "analyze":
+            return partial(analyze, self._read(FACTS), settings=self._settings)
+        return partial(present, self._read(PANEL), self._inputs.coordinates(self._spark))
 
     def _read(self, name: str) -> DataFrame:
         return read_output(self._spark, self._folder.path, name)
@@ -167,9 +178,7 @@ class StageRunner:
         self._folder.write_text(PROGRESS_FILE, json.dumps(progress, indent=2))
 
 
-def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare, analyse and present in one go, then account for each of the six outputs.
 
     Started again on the same ``output_dir`` after a stop, it goes on from the last finished stage.

@@ -11,7 +11,9 @@ from blotter.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
 from blotter.sources.storage import join_path, output_folder
 
 
-def export_panel_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_panel_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the panel as headed CSV."""
     panel = load_panel(spark, data_dir)
     path = join_path(output_folder(spark, output_dir), "panel_csv")

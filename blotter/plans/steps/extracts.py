@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.text import canonical_key
 from blotter.operators.aggregates import row_count
-from blotter.operators.columns import cast_columns, drop_missing, normalize_columns, select_available
+from blotter.operators.columns import (
+    cast_columns,
+    drop_missing,
+    normalize_columns,
+    select_available,
+)
 from blotter.operators.facts import ALIASES, FACT_TYPES, typed_rows
 from blotter.plans.inputs import load_facts, load_spelling_totals, read_extracts
 from blotter.sources.files import parquet_scan

@@ -9,6 +9,7 @@ from blotter.operators.clustering import (
     assemble_features,
     assign_clusters,
     fit_clusters,
+    repeatable_layout,
     standardize,
 )
 from blotter.operators.columns import filter_periods, project_columns
@@ -61,7 +62,7 @@ def scaled_state_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres, as standard scores, and the sizes of the clusters that MLlib finds."""
-    kmeans = fit_clusters(materialize(totals_by_state(spark, data_dir))).stages[-1]
+    kmeans = fit_clusters(repeatable_layout(totals_by_state(spark, data_dir))).stages[-1]
     found = sorted(zip((c[0] for c in kmeans.clusterCenters()), kmeans.summary.clusterSizes))
     rows = [(cluster, centre, states) for cluster, (centre, states) in enumerate(found)]
     return local_rows(spark, rows, "cluster int, centre double, states bigint")
@@ -69,5 +70,5 @@ def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster that MLlib puts each state in, numbered from the lowest centre."""
-    totals = materialize(totals_by_state(spark, data_dir))
+    totals = repeatable_layout(totals_by_state(spark, data_dir))
     return assign_clusters(fit_clusters(totals), totals).select("state", "total_crimes", "cluster")

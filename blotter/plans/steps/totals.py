@@ -76,7 +76,7 @@ def preview_facts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of panel rows in every reporting or forecast year, and in any other that occurs."""
+    """The number of panel rows in each reporting year, forecast year or stray year."""
     calendar = period_range(spark, REPORTING_YEARS[0], FORECAST_YEARS[-1])
     years = union_extracts([load_panel(spark, data_dir), calendar])
     return years.groupBy("year").agg(F.count("total_crimes").alias("panel_rows"))

@@ -15,7 +15,7 @@ from blotter.sources.versioned import VersionedTable
 
 
 class CorrectedSeries:
-    """The stored district series, to which returns can be applied in any order and any number of times."""
+    """The stored district series. Returns can be applied to it in any order, and repeatedly."""
 
     SCHEMA = (
         "state_key string, district_key string, year int, filed_at timestamp_ntz,"

@@ -6,5 +6,6 @@ SELECT state_key, district_key, year,
             ELSE 'updated' END AS origin,
        return_id
 FROM district_series AS series
-FULL JOIN (FROM return_history WHERE valid_to IS NULL) AS latest USING (state_key, district_key, year)
+FULL JOIN (FROM return_history WHERE valid_to IS NULL) AS latest
+     USING (state_key, district_key, year)
 WHERE return_id IS NULL OR latest.total_crimes IS NOT NULL

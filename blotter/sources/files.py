@@ -31,9 +31,10 @@ def csv_scan(
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of files that all have the same header.
 
-    Without a ``schema`` the types are inferred, which costs a pass over the data, or all columns are
-    text if ``infer_types`` is off. ``null_value`` is a token, such as ``NULL``, to read as missing.
-    ``line_breaks`` reads the output of ``csv_sink``, whose quoted fields may hold line breaks.
+    Without a ``schema`` the types are inferred, which costs a pass over the data, or all columns
+    are text if ``infer_types`` is off. ``null_value`` is a token, such as ``NULL``, to read as
+    missing. ``line_breaks`` reads the output of ``csv_sink``, whose quoted fields may hold line
+    breaks.
 
     Spark lines up the columns of several files by position, so a file with another header is an
     error here. Read differently headed files one by one and merge them by name.

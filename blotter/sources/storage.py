@@ -112,5 +112,9 @@ class Folder:
             self._configuration,
         )
 
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has itself created in this run."""
+        self._files.delete(self._entry(name), True)
+
     def _entry(self, *names: str):
         return self._hadoop_path(join_path(self.path, *names))

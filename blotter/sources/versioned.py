@@ -1,8 +1,8 @@
 """A Parquet table that changes in whole, numbered steps.
 
 Overwriting a folder in place leaves half a table if the job stops, and cannot read the rows that it
-replaces. Here each change writes a new subfolder and then publishes a small file that lists the
-subfolders of the new version. Until that file appears, readers see the previous version.
+replaces. Here each change writes a new subfolder, a *part*, and then publishes a small file that
+lists the parts of the new version. Until that file appears, readers see the previous version.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ from blotter.sources.storage import Folder, join_path
 
 VERSIONS_FOLDER = "_versions"
 
-# An append compacts the table once it is spread over this many subfolders.
+# An append compacts the table once it has this many parts.
 MAX_PARTS = 32
 
+# A replaced part stays for this many further versions, so that its readers can finish.
+GRACE_VERSIONS = 20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -32,9 +35,10 @@ class Version:
 
 
 class VersionedTable:
-    """A table for one writer at a time. The rows of earlier versions are never removed.
+    """A table for one writer at a time.
 
-    ``compact`` turns all appended rows into those still needed, such as the latest row per key.
+    ``compact`` turns all appended rows into those still needed, such as the latest row per key. An
+    instance removes the replaced parts that it wrote itself, and never those of an earlier run.
     """
 
     def __init__(
@@ -48,6 +52,7 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._compact = compact
+        self._last_use_of_own_parts: dict[str, int] = {}
         published = self._folder.names(VERSIONS_FOLDER)
         self.version = self._load(published[-1]) if published else Version()
 
@@ -56,7 +61,7 @@ class VersionedTable:
         return self.version.number >= number
 
     def read(self) -> DataFrame:
-        """The rows of the current version. Later changes do not affect the frame."""
+        """The rows of the current version."""
         return self._read(self.version.parts)
 
     def last_written(self) -> DataFrame:
@@ -76,11 +81,15 @@ class VersionedTable:
 
     def _read(self, parts: list[str]) -> DataFrame:
         paths = [join_path(self._folder.path, part) for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        # The limit tells Catalyst that there are no rows, so it drops the joins with them.
+        return rows if parts else rows.limit(0)
 
     def _write(self, rows: DataFrame) -> str:
-        part = f"rows-{self.version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(join_path(self._folder.path, part))
+        number = self.version.number + 1
+        part = f"rows-{number:010d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(join_path(self._folder.path, part), mode="errorifexists")
+        self._last_use_of_own_parts[part] = number
         return part
 
     def _publish(self, parts: list[str], notes: dict) -> None:
@@ -88,6 +97,15 @@ class VersionedTable:
         name = join_path(VERSIONS_FOLDER, f"{version.number:010d}.json")
         self._folder.publish_text(name, json.dumps(asdict(version)))
         self.version = version
+        self._remove_own_expired_parts()
+
+    def _remove_own_expired_parts(self) -> None:
+        for part, last_use in list(self._last_use_of_own_parts.items()):
+            if part in self.version.parts:
+                self._last_use_of_own_parts[part] = self.version.number
+            elif self.version.number - last_use > GRACE_VERSIONS:
+                self._folder.remove(part)
+                del self._last_use_of_own_parts[part]
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._folder.read_text(join_path(VERSIONS_FOLDER, name))))

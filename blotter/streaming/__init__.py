@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each job takes ``(spark, data_dir, output_dir)``, works through what has arrived and returns its
-table. Run again on the same ``output_dir``, it resumes from its checkpoint: after a stop, or to pick
-up new files.
+table. Run again on the same ``output_dir``, it resumes from its checkpoint: after a stop, or to
+pick up new files.
 """

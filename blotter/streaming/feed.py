@@ -33,7 +33,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -
         if not is_finished(spark, path):
             parquet_sink(read_table(spark, data_dir, name).repartition(files), path)
     batch_files = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table_schema(name)).options(maxFilesPerTrigger=batch_files).parquet(path)
+    reader = spark.readStream.schema(table_schema(name)).options(maxFilesPerTrigger=batch_files)
+    return reader.parquet(path)
 
 
 def catch_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], work_dir: str) -> None:

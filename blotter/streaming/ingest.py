@@ -42,7 +42,8 @@ class DeliveredFacts:
 def _without_retired(rows: DataFrame) -> DataFrame:
     receipts = rows.where("total_ipc_crimes IS NULL")
     latest = F.expr("max(struct(received_at, file_id)).file_id AS file_id")
-    return rows.join(receipts.groupBy("file_name").agg(latest), ["file_name", "file_id"], "left_semi")
+    current = receipts.groupBy("file_name").agg(latest)
+    return rows.join(current, ["file_name", "file_id"], "left_semi")
 
 
 def stream_file_ingest(

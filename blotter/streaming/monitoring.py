@@ -24,8 +24,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives (update mode).
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines the copies
-    first; a row is new if all its sightings carry the time of one batch. There is no watermark, as a
-    copy may come at any time, so the state store keeps one small entry per row.
+    first; a row is new if all its sightings carry the time of one batch. There is no watermark, as
+    a copy may come at any time, so the state store keeps one small entry per row.
     """
     sightings = stream.withColumn("batch_time", F.current_timestamp())
     is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")

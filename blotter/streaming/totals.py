@@ -31,7 +31,8 @@ class StandingTotals:
     """The number and the sum of the standing figures, per group of the figure's key columns.
 
     A batch appends the returns that take effect, each with the total that it replaces, and adds the
-    differences to the totals. The stored figures are scanned, but neither rewritten nor summed again.
+    differences to the totals. The stored figures are scanned, but neither rewritten nor summed
+    again.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, group: Sequence[str]):

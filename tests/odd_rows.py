@@ -48,7 +48,8 @@ TOTALS = (
     "1.2E+03",
     "4000000000",
 )
-YEARS = (None, "", "2014.0", "FY2014", "99999999999", "1999", "2041", "-5", " 2014 ", "+2013", "2003")
+JUNK_YEARS = (None, "", "2014.0", "FY2014", "99999999999")
+YEARS = (*JUNK_YEARS, "1999", "2041", "-5", " 2014 ", "+2013", "2003")
 
 NOON = datetime(2015, 3, 29, 12)
 

@@ -24,8 +24,9 @@ def test_run_stores_and_shows_a_result(spark, small_dir, tmp_path, capsys):
 def test_stages_take_their_settings_from_the_arguments(spark, small_dir, tmp_path):
     options = ["--horizon", "2030-2031", "--train", "2005-2010", "--tiers", "2"]
     assert main(["stages", "--data", small_dir, "--output", str(tmp_path), *options]) == 0
-    assert {row.year for row in spark.read.parquet(f"{tmp_path}/forecast").collect()} == {2030, 2031}
-    assert {row.cluster for row in spark.read.parquet(f"{tmp_path}/clusters").collect()} == {0, 1}
+    forecast, clusters = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("forecast", "clusters"))
+    assert {row.year for row in forecast.collect()} == {2030, 2031}
+    assert {row.cluster for row in clusters.collect()} == {0, 1}
 
 
 def test_a_missing_input_is_reported_without_a_trace(spark, tmp_path, capsys):

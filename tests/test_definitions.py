@@ -43,7 +43,10 @@ FIXED_ROWS = {"approx_distinct_districts": 105, "export_report_text": 12}
 @pytest.fixture(scope="module")
 def results(request, spark, odd_dir, empty_dir):
     """Starts the jobs of the selected tests. Small jobs mostly wait, so several run at a time."""
-    folders = {test_job_matches_its_definition: odd_dir, test_job_copes_with_empty_tables: empty_dir}
+    folders = {
+        test_job_matches_its_definition: odd_dir,
+        test_job_copes_with_empty_tables: empty_dir,
+    }
     cases = [
         (item.callspec.params["name"], folders[item.function])
         for item in request.session.items

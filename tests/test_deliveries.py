@@ -36,7 +36,9 @@ def test_refused_files_are_listed_and_logged(spark, odd_dir, tmp_path, caplog):
     assert f"refused files: rows={len(expected)}" in caplog.text
 
 
-@pytest.mark.parametrize("job", [prepare_facts_from_files, quarantine_file_rows, infer_file_schemas])
+@pytest.mark.parametrize(
+    "job", [prepare_facts_from_files, quarantine_file_rows, infer_file_schemas]
+)
 def test_large_files_give_the_same_result_when_spread(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr("blotter.operators.deliveries.LARGE_FILE_BYTES", 100)
     assert_same_rows(job(spark, odd_dir), defined(odd_dir, job.__name__))

@@ -95,7 +95,7 @@ def test_an_undetermined_lag_model_is_an_error(spark, totals):
 
 def test_yearly_index_matches_least_squares_with_all_effects(spark, odd_dir):
     levels = district_levels(odd_dir)
-    cells = [(i, year - 2001, v) for i, own in enumerate(levels.values()) for year, v in own.items()]
+    cells = [(i, y - 2001, v) for i, own in enumerate(levels.values()) for y, v in own.items()]
     districts, slots, values = (np.array(column) for column in zip(*cells))
     design = np.hstack([np.eye(14)[slots, 1:], np.eye(len(levels))[districts]])
     effects = [0, *np.linalg.lstsq(design, values)[0][:13]]
@@ -104,7 +104,9 @@ def test_yearly_index_matches_least_squares_with_all_effects(spark, odd_dir):
 
 
 def test_a_year_without_a_chain_to_the_first_has_no_effect(spark):
-    rows = series(spark, a={2002: 0, 2005: 1}, b={2003: 3, 2005: 1}, c={2007: 1, 2008: 2}, d={2002: 9})
+    rows = series(
+        spark, a={2002: 0, 2005: 1}, b={2003: 3, 2005: 1}, c={2007: 1, 2008: 2}, d={2002: 9}
+    )
     expected = [
         (2002, 2, 0.0),
         (2003, 1, math.log(4)),

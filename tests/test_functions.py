@@ -70,7 +70,8 @@ def test_only_finite_decimals_are_numbers(spark, evaluate, ansi):
     numbers = {" 12": 12, "012": 12, "+12.": 12, "-.5": -0.5, "1.2E+03": 1200, "\x01 7\n": 7}
     junk = [None, "", ".", "1e", "1 2", "1,234", "12d", "0x1p3", "NaN", "inf", "1e999", f"{NBSP}1"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(parse_number, [*numbers, *junk]) == [*numbers.values(), *[None] * len(junk)]
+        assert evaluate(parse_number, numbers) == list(numbers.values())
+        assert set(evaluate(parse_number, junk)) == {None}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -78,7 +79,8 @@ def test_only_digits_within_32_bits_are_integers(spark, evaluate, ansi):
     numbers = {"\t2014 ": 2014, "+7": 7, "-2147483648": -(2**31), "000000000000012": 12}
     junk = [None, "", "+", "2014.0", "FY2014", "1e3", "2147483648", "12\x7f"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(parse_integer, [*numbers, *junk]) == [*numbers.values(), *[None] * len(junk)]
+        assert evaluate(parse_integer, numbers) == list(numbers.values())
+        assert set(evaluate(parse_integer, junk)) == {None}
 
 
 def test_finite_keeps_every_finite_number_exactly(evaluate):
@@ -96,7 +98,8 @@ def test_narrowest_type(evaluate):
         "9" * 400: "string",
         "NaN": "string",
     }
-    assert evaluate(narrowest_type, [*types, None]) == [*map(TYPE_LADDER.index, types.values()), None]
+    expected = [TYPE_LADDER.index(kind) for kind in types.values()]
+    assert evaluate(narrowest_type, [*types, None]) == [*expected, None]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])

@@ -10,7 +10,11 @@ import pytest
 
 from blotter.operators.components import label_components
 from blotter.operators.edit_distance import close_name_links, close_names
-from blotter.plans.names.states import TABLES_WITH_STATES, group_state_spellings, suggest_lookup_keys
+from blotter.plans.names.states import (
+    TABLES_WITH_STATES,
+    group_state_spellings,
+    suggest_lookup_keys,
+)
 from blotter.sources.local import local_rows
 from tests.support import PADDING, assert_same_rows, connected_groups, defined, grouped, rows_of
 
@@ -59,7 +63,8 @@ def awkward_names():
     return sorted(names)
 
 
-BLOCK_SIDES = pytest.mark.parametrize("block_side", [1000, 8, 0], ids=["none", "some", "all crowded"])
+# With these limits no block, some blocks and all blocks are crowded.
+BLOCK_SIDES = pytest.mark.parametrize("block_side", [1000, 8, 0])
 
 
 @BLOCK_SIDES

@@ -44,7 +44,8 @@ def cases_dir(tmp_path_factory):
         *reports(None, "Ash", 2001, 2005),
         *reports(None, "Ashford", 2006, 2014),
     ]
-    return write_tables(tmp_path_factory.mktemp("renames"), district_crimes_2001_2012=rows + rows[:5])
+    with_repeats = rows + rows[:5]
+    return write_tables(tmp_path_factory.mktemp("renames"), district_crimes_2001_2012=with_repeats)
 
 
 def test_only_plausible_and_unambiguous_renames_are_linked(spark, cases_dir, spread_out):
@@ -75,7 +76,8 @@ def test_planted_renames_are_found(spark, medium_dir, tmp_path):
     planted = {}
     for number, (state, name) in enumerate(draw.sample(unbroken, len(unbroken) // 8)):
         arbitrary = "".join(draw.choices("BCDFGHKLMNPRSTVWZ", k=8))
-        planted[state, name] = (arbitrary if number % 2 else f"{name} NAGAR", draw.randint(2004, 2012))
+        new_name = arbitrary if number % 2 else f"{name} NAGAR"
+        planted[state, name] = (new_name, draw.randint(2004, 2012))
 
     tables = {}
     for table in DISTRICT_EXTRACTS:

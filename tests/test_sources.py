@@ -5,8 +5,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from blotter.errors import StorageError
 from blotter.sources.files import (
@@ -128,3 +128,14 @@ def test_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert len(table.version.parts) == 2
     assert table.read().count() == 2
     assert all((Path(tmp_path) / part).is_dir() for part in table.version.parts)
+
+
+def test_only_replaced_parts_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.sources.versioned.GRACE_VERSIONS", 1)
+    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for change in (table.replace, table.replace, table.append, table.append, table.append):
+        change(spark.range(1))
+    written_by = sorted(int(part.name.split("-")[1]) for part in tmp_path.glob("rows-*"))
+    assert written_by == [0, 2, 3, 4, 5]
+    assert table.read().count() == 4

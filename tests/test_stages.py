@@ -151,6 +151,13 @@ def test_a_stage_needs_its_finished_input(spark, inputs, tmp_path, stage, needed
         StageRunner(spark, inputs, str(tmp_path)).run(stage)
 
 
+@pytest.mark.parametrize("entry", ["1,1, alpha", "1,,GAMMA"])
+def test_a_flawed_lookup_is_refused(spark, tmp_path, entry):
+    (tmp_path / "lookup.csv").write_text(COORDINATES + entry)
+    with pytest.raises(StageInputError, match="repeated or incomplete"):
+        StageInputs(coordinates_csv=str(tmp_path / "lookup.csv")).coordinates(spark)
+
+
 def test_every_output_is_accounted_for(spark, odd_dir):
     def account(name, column=None):
         table = defined(odd_dir, name)

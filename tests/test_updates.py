@@ -24,7 +24,8 @@ def test_a_stopped_merge_leaves_the_old_table(spark, odd_dir, tmp_path):
         merge_returns(spark, odd_dir, str(tmp_path))
     stored = CorrectedSeries(spark, str(tmp_path / "corrected_series")).read()
     assert_same_rows(stored.drop("origin", "return_id"), defined(odd_dir, "district_series"))
-    assert_same_rows(merge_returns(spark, odd_dir, str(tmp_path)), defined(odd_dir, "merge_returns"))
+    merged = merge_returns(spark, odd_dir, str(tmp_path))
+    assert_same_rows(merged, defined(odd_dir, "merge_returns"))
 
 
 @pytest.mark.parametrize("published", [False, True])
