@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.local import local_rows
 from blotter.sources.storage import Folder, join_path
 
 VERSIONS_FOLDER = "_versions"
@@ -80,10 +81,10 @@ class VersionedTable:
         self._publish([*parts, self._write(rows)], self.version.notes)
 
     def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return local_rows(self._spark, [], self._schema)
         paths = [join_path(self._folder.path, part) for part in parts]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        # The limit tells Catalyst that there are no rows, so it drops the joins with them.
-        return rows if parts else rows.limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> str:
         number = self.version.number + 1

@@ -15,7 +15,9 @@ from blotter.sources.tables import read_table, table_path, table_schema
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
-BYTES_PER_PIECE = 128 * 2**20
+# A single file is cut into a piece per core and batch, but the pieces stay within these sizes.
+MIN_PIECE_BYTES = 2**19
+MAX_PIECE_BYTES = 2**27
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -
     table = Folder(spark, path)
     files, size = table.usage()
     if table.is_file():
-        files = max(MIN_BATCHES, math.ceil(size / BYTES_PER_PIECE))
+        files = MIN_BATCHES * _pieces(spark, size / MIN_BATCHES)
         path = join_path(work_dir, "inbox")
         if not is_finished(spark, path):
             parquet_sink(read_table(spark, data_dir, name).repartition(files), path)
@@ -54,3 +56,8 @@ def catch_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], work
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _pieces(spark: SparkSession, size: float) -> int:
+    per_core = size / spark.sparkContext.defaultParallelism
+    return math.ceil(size / min(max(per_core, MIN_PIECE_BYTES), MAX_PIECE_BYTES))
