@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or table names."""
+"""Transformations and models over DataFrames. They know nothing of the input tables."""

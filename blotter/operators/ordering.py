@@ -25,6 +25,7 @@ def scan_in_order(
     order: Sequence[str],
     sums: Mapping[str, str] | None = None,
     leads: Sequence[str] = (),
+    many_groups: bool = False,
 ) -> DataFrame:
     """Walk through each group in order, adding running sums and values of the next row.
 
@@ -33,6 +34,9 @@ def scan_in_order(
     ``name: SQL expression`` in ``sums``, ``running_<name>`` is the sum up to and including the row
     and ``all_<name>`` the sum over its group; a running sum of ``1`` is a rank. If ``leads`` names
     columns, the struct ``next`` holds them for the following row, and is null in the last.
+
+    ``many_groups`` suits rows that mostly lie in small groups. It spends a pass on finding the few
+    groups that can cross slices, and so saves summarising all the others.
     """
     sort_keys = sql_columns(*order)
     amounts = {name: F.sum(F.expr(amount)) for name, amount in (sums or {}).items()}
@@ -61,10 +65,14 @@ def scan_in_order(
         carries["_after"] = F.lead("_head").over(across)
         results["next"] = F.coalesce(F.lead(shown).over(within), "_after")
 
-    # Only the first and the last group of a slice can cross into another, so there are at most two
-    # rows per shuffle partition to broadcast.
+    # Only the first and the last group of a slice can cross into another, so both broadcasts hold
+    # at most two rows per shuffle partition.
+    candidates = rows
+    if many_groups:
+        openers = rows.groupBy("_slice").agg(F.min(F.struct(*group)).alias("opener"))
+        candidates = rows.join(F.broadcast(openers.select("opener.*")), list(group), "left_semi")
     crossing = (
-        rows.groupBy(*piece)
+        candidates.groupBy(*piece)
         .agg(*summaries)
         .withColumns({**carries, "_pieces": F.count("*").over(across.rowsBetween(_FIRST, _LAST))})
         .where("_pieces > 1")

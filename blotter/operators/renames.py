@@ -11,9 +11,10 @@ sorted in several ways, and an ending is weighed against the starts that come to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.expressions import evaluated_once
 from blotter.functions.statistics import array_median
 from blotter.operators.facts import DISTRICT
 from blotter.operators.ordering import scan_in_order
@@ -109,6 +110,7 @@ def _neighbours(handovers: DataFrame) -> DataFrame:
         order=["by_text", "by_level", "this.district_key"],
         sums={"ends": "int(this.ends)", "starts": "int(NOT this.ends)"},
         leads=["this"],
+        many_groups=True,
     )
     return (
         ordered.where("this.ends <> next.this.ends")
@@ -125,49 +127,54 @@ def _neighbours(handovers: DataFrame) -> DataFrame:
 
 def _weigh(pairs: DataFrame) -> DataFrame:
     """The ``log_odds`` of a rename. Among many rivals, a chance resemblance is likelier."""
-    cases = "aggregate({}.offences, 0D, (cases, n) -> cases + n)"
-    root_gap = "sqrt(a / old_cases) - sqrt(b / new_cases)"
-    mix_distance = (
-        f"aggregate(zip_with(old.offences, new.offences, (a, b) -> pow({root_gap}, 2)),"
-        " 0D, (distance, part) -> distance + part)"
-    )
-    # Few cases make both the level and the mix noisy, so the allowances grow as counts shrink.
-    mix_allowance = f"{MIX_DRIFT} + (size(old.offences) - 1) / 4 * (1 / old_cases + 1 / new_cases)"
-    level_variance = f"{RENAME_LEVEL_SPREAD**2} + 1 / (old.level + 1) + 1 / (new.level + 1)"
-    measured = pairs.selectExpr(
-        "*",
-        f"{cases.format('old')} AS old_cases",
-        f"{cases.format('new')} AS new_cases",
-        "pow(log1p(new.level) - log1p(old.level), 2) AS step",
-        f"least({level_variance}, {UNRELATED_LEVEL_SPREAD**2}) AS variance",
-    )
-    evidence = (
-        f"ln({UNRELATED_LEVEL_SPREAD} / sqrt(variance))"
-        f" - step / 2 * (1 / variance - {1 / UNRELATED_LEVEL_SPREAD**2})",
-        "if(old_cases * new_cases = 0, 0,"
-        f" {SAME_MIX} - greatest({mix_distance} / ({mix_allowance}) - 2, 0))",
-        f"if({_related('old.district_key', 'new.district_key')}, {RELATED_NAME}, {UNRELATED_NAME})",
-        f"{SKIPPED_YEAR} * (year - old.last_year - 1)",
-        # A name that occurs once is more often a typo of a third district than a district.
-        f"{SINGLE_REPORT} * (int(old.reports = 1) + int(new.reports = 1))",
-        "-ln(rivals)",
-    )
-    return measured.selectExpr(
+    skipped_years = F.expr("year - old.last_year - 1")
+    # A name that occurs once is more often a typo of a third district than a district.
+    single_reports = F.expr("int(old.reports = 1) + int(new.reports = 1)")
+    prior = SKIPPED_YEAR * skipped_years + SINGLE_REPORT * single_reports - F.ln("rivals")
+    log_odds = prior + _level_evidence() + _mix_evidence() + _name_evidence()
+    return pairs.withColumn("log_odds", evaluated_once(log_odds)).selectExpr(
         "state_key",
         "old.district_key",
         "old.last_year",
         "new.district_key AS successor_key",
         "year AS first_year",
-        f"{' + '.join(f'({weight})' for weight in evidence)} AS log_odds",
+        "log_odds",
     )
 
 
-def _related(old: str, new: str) -> str:
-    """SQL for whether two names are nearly equal, begin alike, or one holds the other."""
-    return (
-        f"levenshtein({old}, {new}, 2) >= 0 OR contains({old}, {new}) OR contains({new}, {old})"
-        f" OR left({old}, 3) = left({new}, 3)"
-    )
+def _level_evidence() -> Column:
+    """The log ratio of two normal densities for the step in log level. Small counts are noisier."""
+    step = F.log1p("new.level") - F.log1p("old.level")
+    counting_noise = F.expr("1 / (old.level + 1) + 1 / (new.level + 1)")
+    unrelated = F.lit(UNRELATED_LEVEL_SPREAD**2)
+    renamed = F.least(RENAME_LEVEL_SPREAD**2 + counting_noise, unrelated)
+    return (F.ln(unrelated / renamed) - step**2 * (1 / renamed - 1 / unrelated)) / 2
+
+
+def _mix_evidence() -> Column:
+    """Full weight while the mixes differ by at most twice what drift and chance explain."""
+    old_cases, new_cases = (_array_sum(F.col(f"{side}.offences")) for side in ("old", "new"))
+
+    def squared_gap(old: Column, new: Column) -> Column:
+        return (F.sqrt(old / old_cases) - F.sqrt(new / new_cases)) ** 2
+
+    distance = _array_sum(F.zip_with("old.offences", "new.offences", squared_gap))
+    by_chance = (F.size("old.offences") - 1) / 4 * (1 / old_cases + 1 / new_cases)
+    surprise = F.greatest(distance / (MIX_DRIFT + by_chance) - 2, F.lit(0))
+    return F.when(old_cases * new_cases > 0, SAME_MIX - surprise).otherwise(0)
+
+
+def _name_evidence() -> Column:
+    """Names are related if they are nearly equal, one holds the other, or they begin alike."""
+    old, new = F.col("old.district_key"), F.col("new.district_key")
+    old_stem, new_stem = (F.collate(name.substr(1, 3), "UNICODE_AI") for name in (old, new))
+    nearly_equal = F.levenshtein(old, new, 2) >= 0
+    related = nearly_equal | old.contains(new) | new.contains(old) | (old_stem == new_stem)
+    return F.when(related, RELATED_NAME).otherwise(UNRELATED_NAME)
+
+
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _follow_chains(links: DataFrame) -> DataFrame:

@@ -74,7 +74,12 @@ def version_history(returns: DataFrame) -> DataFrame:
     One figure may have any number of returns, so they are numbered without a window per figure.
     """
     ordered = scan_in_order(
-        returns.distinct(), FIGURE, ["filed_at", "return_id"], {"returns": "1"}, leads=["filed_at"]
+        returns.distinct(),
+        group=FIGURE,
+        order=["filed_at", "return_id"],
+        sums={"returns": "1"},
+        leads=["filed_at"],
+        many_groups=True,
     )
     return ordered.selectExpr(
         "return_id",

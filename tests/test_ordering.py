@@ -39,8 +39,8 @@ def rows(spark):
     return local_rows(spark, ROWS, "name string, value double, id int")
 
 
-@pytest.mark.parametrize("group", [[], ["name"]])
-def test_scan_matches_a_window(rows, group):
+@pytest.mark.parametrize(("group", "many"), [([], False), (["name"], False), (["name"], True)])
+def test_scan_matches_a_window(rows, group, many):
     expected = []
     for members in grouped((row[0] if group else None, row) for row in ROWS).values():
         members.sort(key=lambda row: (-row[1], row[2]))
@@ -49,7 +49,7 @@ def test_scan_matches_a_window(rows, group):
         for index, (number, following) in enumerate(zip(ids, [*ids[1:], None])):
             expected.append((number, index + 1, len(ids), sums[index], sums[-1], following))
 
-    scanned = scan_in_order(rows, group, ["-value", "id"], {"n": "1", "sum": "value"}, ["id"])
+    scanned = scan_in_order(rows, group, ["-value", "id"], {"n": "1", "sum": "value"}, ["id"], many)
     shown = scanned.select("id", "running_n", "all_n", "running_sum", "all_sum", "next.id")
     assert_same_rows(shown.collect(), expected)
 
