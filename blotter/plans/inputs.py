@@ -64,6 +64,11 @@ def load_offence_rows(spark: SparkSession, data_dir: str, years: range | None =
     return rows.where(f"state_key IS NOT NULL AND NOT {IS_SUBTOTAL}")
 
 
+def offence_sums() -> list[Column]:
+    """An aggregate for each offence column, under its name, that counts nulls as 0."""
+    return [F.expr(f"zeroifnull(sum({offence})) AS {offence}") for offence in OFFENCES]
+
+
 def load_districts(spark: SparkSession, data_dir: str, also: Sequence[Column] = ()) -> YearlySeries:
     """Each district's figures: per reporting year, the greatest non-negative total filed.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import ModelFitError
-from blotter.functions.expressions import sql_columns
 from blotter.operators.clustering import assign_clusters, fit_clusters, repeatable_layout
 from blotter.operators.facts import DISTRICT, IS_DISTRICT
 from blotter.operators.tiers import (
@@ -15,7 +14,7 @@ from blotter.operators.tiers import (
     fit_tiers,
     quantile_seeded_centres,
 )
-from blotter.plans.inputs import load_districts, load_keyed_rows
+from blotter.plans.inputs import load_districts, load_keyed_rows, offence_sums
 from blotter.sources.local import local_rows
 from blotter.sources.storage import join_path, materialize, output_folder
 from blotter.sources.tables import OFFENCES
@@ -64,12 +63,11 @@ def score_saved_tiers(
 
 def cluster_offence_mix(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five types of district by the shares of the ten offences, numbered from the most common."""
-    sums = sql_columns(*(f"zeroifnull(sum({offence})) AS {offence}" for offence in OFFENCES))
     districts = (
         load_keyed_rows(spark, data_dir)
         .where(IS_DISTRICT)
         .groupBy(*DISTRICT)
-        .agg(*sums)
+        .agg(*offence_sums())
         .selectExpr("*", f"{' + '.join(OFFENCES)} AS cases")
         .where("cases > 0")
     )

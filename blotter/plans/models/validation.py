@@ -56,7 +56,8 @@ def tune_trend_penalty(
     """
     test_years = f"sequence(greatest(year, {first_test_year:d}), {REPORTING_YEARS[-1]})"
     folds = (
-        load_districts(spark, data_dir).rows()
+        load_districts(spark, data_dir)
+        .rows()
         .selectExpr("*", f"explode({test_years}) AS test_year")
         .selectExpr("*", "if(year < test_year, total_crimes, NULL) AS known")
     )

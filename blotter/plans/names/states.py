@@ -46,11 +46,8 @@ def suggest_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = load_coordinates(spark, data_dir)
     missed = _without_coordinates(_spellings(spark, data_dir), lookup).select("state_key")
     missed = materialize(missed.distinct().withColumn("name", short_form("state_key")))
-    entries = materialize(
-        lookup.groupBy(short_form("state_key").alias("target")).agg(
-            *sql_columns("min(state_key) AS first_key", "count(*) AS keys")
-        )
-    )
+    same_form = sql_columns("min(state_key) AS first_key", "count(*) AS keys")
+    entries = materialize(lookup.groupBy(short_form("state_key").alias("target")).agg(*same_form))
     matches = close_names(missed.select("name").distinct(), entries.select("target"))
     choice = sql_columns("min(struct(distance, first_key)) AS best", "sum(keys) AS candidates")
     nearest = matches.join(entries, "target").groupBy("name").agg(*choice)

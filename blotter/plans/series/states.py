@@ -12,7 +12,13 @@ from blotter.operators.facts import DISTRICT, FIGURE
 from blotter.operators.ordering import scan_in_order
 from blotter.operators.ranking import top_per_group
 from blotter.operators.series import per_year
-from blotter.plans.inputs import REPORTING_YEARS, load_districts, load_offence_rows, load_states
+from blotter.plans.inputs import (
+    REPORTING_YEARS,
+    load_districts,
+    load_offence_rows,
+    load_states,
+    offence_sums,
+)
 from blotter.sources.tables import OFFENCES
 
 
@@ -93,7 +99,7 @@ def state_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offence_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offence's share of a state's cases, and that share relative to the one of all states."""
-    sums = sql_columns(*(f"zeroifnull(sum({offence})) AS {offence}" for offence in OFFENCES))
+    sums = offence_sums()
     states = load_offence_rows(spark, data_dir).groupBy("state_key").agg(*sums)
     all_cases = " + ".join(OFFENCES)
     shares = ", ".join(f"'{offence}', try_divide({offence}, {all_cases})" for offence in OFFENCES)
