@@ -24,14 +24,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        sys.stdout.write("".join(f"{name:30} {summary}\n" for name, summary in summaries.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
-        args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.action(spark, args)
     except (BlotterError, AnalysisException) as error:
         print(f"blotter: {error}", file=sys.stderr)
         return 1
@@ -64,9 +65,24 @@ def _years(text: str) -> range:
     return range(int(first), int(last) + 1)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which wins over those of blotter.session",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 

@@ -13,6 +13,10 @@ class ModelFitError(BlotterError, ValueError):
     """The training rows do not determine a model."""
 
 
+class SettingsError(BlotterError, ValueError):
+    """A setting lies outside its range."""
+
+
 class StageInputError(BlotterError):
     """A stage was started although its input is missing or unfinished."""
 

@@ -13,6 +13,7 @@ from blotter.functions.formatting import (
 from blotter.functions.text import canonical_key
 from blotter.operators.aggregates import entity_totals
 from blotter.operators.columns import drop_missing
+from blotter.operators.lookup import attach_coordinates
 from blotter.operators.scaling import minmax_intensity
 
 # The style that all markers share.
@@ -20,17 +21,6 @@ FILL_OPACITY = 0.7
 OUTLINE_PIXELS = 2
 
 
-def attach_coordinates(
-    df: DataFrame, lookup: DataFrame, key: str = "state_key", keep_unmatched: bool = False
-) -> DataFrame:
-    """Add ``lat`` and ``lon`` from a lookup that has one row per key.
-
-    The lookup grows with the data, so it carries no broadcast hint: Spark broadcasts it while its
-    measured size allows, and shuffles otherwise.
-    """
-    return df.join(lookup.select(key, "lat", "lon"), key, "left" if keep_unmatched else "inner")
-
-
 def place_markers(totals: DataFrame, lookup: DataFrame, per_period: str | None = None) -> DataFrame:
     """Give each ``state_key`` a position, and its ``total_crimes`` a radius and a lightness.
 

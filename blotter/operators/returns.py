@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
+from blotter.operators.columns import union_extracts
 from blotter.operators.facts import FIGURE, with_keys
 from blotter.operators.ordering import scan_in_order
 
@@ -91,6 +92,26 @@ def version_history(returns: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_filing_month(published: DataFrame, history: DataFrame) -> DataFrame:
+    """Each year's total at the end of every month in which ``returns`` for it were filed.
+
+    A version in the ``version_history`` adds its total when it starts and takes it back when it
+    ends. The published figure is a version that has always held, and ends with the first return.
+    """
+    first_returns = history.where("version = 1").selectExpr(*FIGURE, "valid_from AS valid_to")
+    originals = published.join(first_returns, list(FIGURE), "left")
+    steps = union_extracts([history, originals]).selectExpr(
+        "year",
+        "stack(2, valid_from, total_crimes, nvl2(return_id, 1, 0),"
+        " valid_to, nvl2(valid_to, -total_crimes, 0), 0) AS (moment, change, returns)",
+    )
+    months = steps.groupBy("year", F.expr("trunc(moment, 'month') AS filing_month")).agg(
+        *sql_columns("sum(returns) AS returns", "zeroifnull(sum(change)) AS change")
+    )
+    so_far = F.sum("change").over(Window.partitionBy("year").orderBy("filing_month"))
+    return months.withColumn("total_crimes", so_far).where("returns > 0")
+
+
 def large_revisions(feed: DataFrame, published: DataFrame, factor: float = 2) -> DataFrame:
     """The distinct returns that multiply or divide a positive figure by ``factor`` or more."""
     returned = with_keys(feed).select("return_id", *FIGURE, "total_ipc_crimes").distinct()

@@ -1,17 +1,36 @@
-"""Marker layers: how hotspots move over the years, and where each state is heading."""
+"""Marker layers: where the hotspots are, how they move, and where each state is heading."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.markers import attach_coordinates, place_markers
+from blotter.functions.expressions import sql_columns
+from blotter.operators.lookup import attach_coordinates, closest_entries
+from blotter.operators.markers import place_markers
 from blotter.operators.tiers import assign_nearest, fit_tiers
 from blotter.operators.trend import ridge_value, trend_moments
-from blotter.plans.inputs import FORECAST_YEARS, load_coordinates, load_states
+from blotter.plans.inputs import FORECAST_YEARS, load_coordinates, load_districts, load_states
 from blotter.sources.storage import materialize
 
 
+def repaired_hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspot map without its two flaws: double counting, and states lost to misspelling.
+
+    A key that the lookup misses is counted with the entry within two edits of it, if there is just
+    one. ``spellings`` is the number of keys behind a marker.
+    """
+    lookup = load_coordinates(spark, data_dir)
+    keys = materialize(load_districts(spark, data_dir).totals(["state_key"]))
+    repairs = closest_entries(keys, lookup).where("candidates = 1")
+    states = (
+        keys.join(repairs, "state_key", "left")
+        .groupBy(F.expr("coalesce(suggested_key, state_key) AS state_key"))
+        .agg(*sql_columns("count(*) AS spellings", "sum(total_crimes) AS total_crimes"))
+    )
+    return place_markers(materialize(states), lookup)
+
+
 def yearly_hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A marker for each state and year, scaled among all states of that year."""
     series = load_states(spark, data_dir).materialized().rows()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
 from blotter.functions.text import canonical_key, clean_text, short_form
-from blotter.operators.columns import drop_missing, normalize_columns, union_extracts
+from blotter.operators.columns import normalize_columns, union_extracts
 from blotter.operators.components import label_components
-from blotter.operators.edit_distance import close_name_links, close_names
+from blotter.operators.edit_distance import close_name_links
 from blotter.operators.facts import IS_GRAND_TOTAL, TABLE_ALIASES, typed_rows
+from blotter.operators.lookup import closest_entries, without_coordinates
 from blotter.operators.partitioning import salted_join
 from blotter.plans.inputs import load_coordinates, read_extracts
 from blotter.sources.storage import materialize
@@ -33,7 +34,7 @@ def unmapped_states(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(fact_rows) AS fact_rows",
         "sum(total_crimes) AS total_crimes",
     )
-    unmapped = _without_coordinates(spellings, load_coordinates(spark, data_dir))
+    unmapped = without_coordinates(spellings, load_coordinates(spark, data_dir))
     states = unmapped.groupBy("state_key").agg(*summary)
     return states.withColumn("share", F.try_divide("total_crimes", all_crimes))
 
@@ -43,20 +44,7 @@ def suggest_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keys are compared in their short form, so spaces and ``&`` against ``AND`` cost no edits.
     """
-    lookup = load_coordinates(spark, data_dir)
-    missed = _without_coordinates(_spellings(spark, data_dir), lookup).select("state_key")
-    missed = materialize(missed.distinct().withColumn("name", short_form("state_key")))
-    same_form = sql_columns("min(state_key) AS first_key", "count(*) AS keys")
-    entries = materialize(lookup.groupBy(short_form("state_key").alias("target")).agg(*same_form))
-    matches = close_names(missed.select("name").distinct(), entries.select("target"))
-    choice = sql_columns("min(struct(distance, first_key)) AS best", "sum(keys) AS candidates")
-    nearest = matches.join(entries, "target").groupBy("name").agg(*choice)
-    return missed.join(nearest, "name", "left").selectExpr(
-        "state_key",
-        "best.first_key AS suggested_key",
-        "best.distance",
-        "zeroifnull(candidates) AS candidates",
-    )
+    return closest_entries(_spellings(spark, data_dir), load_coordinates(spark, data_dir))
 
 
 def group_state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +79,3 @@ def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = typed_rows(read_extracts(spark, data_dir))
     spellings = rows.groupBy(clean_text("state").alias("state")).agg(*facts).where("fact_rows > 0")
     return spellings.withColumn("state_key", canonical_key("state"))
-
-
-def _without_coordinates(states: DataFrame, lookup: DataFrame) -> DataFrame:
-    return drop_missing(states, "state_key").join(lookup, "state_key", "left_anti")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.errors import SettingsError
 from blotter.operators.aggregates import entity_period_totals, entity_totals
 from blotter.operators.columns import filter_periods, union_extracts
 from blotter.operators.metrics import logged_counts
@@ -39,6 +41,14 @@ class AnalysisSettings:
     penalty: float = DEFAULT_PENALTY
     tiers: int = 5
 
+    def __post_init__(self) -> None:
+        if not (self.train and self.horizon):
+            raise SettingsError("the training years and the horizon must not be empty")
+        if not 0 <= self.penalty < math.inf:
+            raise SettingsError(f"the penalty must be finite and not negative, not {self.penalty}")
+        if self.tiers < 1:
+            raise SettingsError(f"there must be at least one tier, not {self.tiers}")
+
 
 class Analysis(NamedTuple):
     """The three tables of the analysis stage, as read back."""

@@ -12,7 +12,7 @@ from blotter.functions.formatting import (
     truncate_measure,
 )
 from blotter.functions.text import canonical_key
-from blotter.operators.markers import attach_coordinates
+from blotter.operators.lookup import attach_coordinates
 from blotter.operators.scaling import minmax_intensity
 from blotter.plans.inputs import load_coordinates, load_spelling_totals
 

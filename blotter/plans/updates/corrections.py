@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.columns import drop_missing
 from blotter.operators.facts import FIGURE
-from blotter.operators.returns import apply_returns, dated_returns, version_history
+from blotter.operators.returns import (
+    apply_returns,
+    dated_returns,
+    totals_by_filing_month,
+    version_history,
+)
 from blotter.plans.inputs import load_districts
 from blotter.sources.files import store
 from blotter.sources.storage import join_path, output_folder
@@ -67,3 +72,12 @@ def return_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     history = version_history(dated_returns(read_table(spark, data_dir, "district_returns")))
     return store(history, join_path(output_folder(spark, output_dir), "return_history"))
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the returns of each filing month changed each year's total, and where it then stood.
+
+    This gives the total that a report would have shown at the end of that month.
+    """
+    history = version_history(dated_returns(read_table(spark, data_dir, "district_returns")))
+    return totals_by_filing_month(load_districts(spark, data_dir).rows(), history)

@@ -38,3 +38,9 @@ def test_a_bad_span_of_years_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["stages", "--output", "unused", "--train", "2014-2001"])
     assert "not a span of years" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("option", ["--tiers=0", "--penalty=-1", "--penalty=nan"])
+def test_settings_out_of_range_are_refused(spark, tmp_path, capsys, option):
+    assert main(["stages", "--data", "unused", "--output", str(tmp_path), option]) == 1
+    assert "must" in capsys.readouterr().err

@@ -10,6 +10,7 @@ import pytest
 
 from blotter.operators.components import label_components
 from blotter.operators.edit_distance import close_name_links, close_names
+from blotter.plans.maps.layers import repaired_hotspot_markers
 from blotter.plans.names.states import (
     TABLES_WITH_STATES,
     group_state_spellings,
@@ -129,3 +130,25 @@ def test_spelling_groups(spark, request, tables):
     ]
     assert any(row[3] > 1 for row in expected)
     assert_same_rows(group_state_spellings(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
+def test_repaired_markers_gather_the_unambiguous_misspellings(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    entries = first_column(data_dir, "state_coords")
+    states = rows_of(defined(data_dir, "state_year_matrix").select(["state_key", "total_crimes"]))
+
+    def repaired(key):
+        close = [entry for entry in entries if key_edits(key, entry) <= 2]
+        return close[0] if len(close) == 1 else key
+
+    totals = grouped((repaired(key), total) for key, total in states)
+    low, high = (bound(map(sum, totals.values())) for bound in (min, max))
+    expected = [
+        (key, len(parts), sum(parts), (sum(parts) - low) / (high - low))
+        for key, parts in totals.items()
+        if key in entries
+    ]
+    assert any(row[1] > 1 for row in expected)
+    markers = rows_of(repaired_hotspot_markers(spark, data_dir))
+    assert_same_rows([marker[:4] for marker in markers], expected)
