@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -13,6 +13,8 @@ from blotter.errors import HeaderClashError
 from blotter.functions.expressions import as_column, quoted
 from blotter.functions.parsing import finite, parse_integer, parse_number
 
+logger = logging.getLogger(__name__)
+
 _STRICT_CASTS = {
     ("string", "double"): parse_number,
     ("string", "int"): parse_integer,
@@ -25,7 +27,7 @@ def normalize_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Rename the columns that ``aliases`` knows. Matching is exact, case and spaces included."""
     headers = df.columns
     names = [aliases.get(header, header) for header in headers]
-    clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
+    clashes = sorted({name for name in aliases.values() if names.count(name) > 1})
     if clashes:
         raise HeaderClashError(f"several of the columns {headers} stand for {', '.join(clashes)}")
     return df.toDF(*names)
@@ -86,9 +88,12 @@ def conform_extract(
     holds junk text fails in ANSI mode.
     """
     relevant = {header: name for header, name in aliases.items() if name in types}
-    present = select_available(normalize_columns(extract, relevant), types)
+    own_names = {name: name for name in types}
+    present = select_available(normalize_columns(extract, own_names | relevant), types)
     typed = cast_columns(present, types)
-    absent = {
-        name: F.lit(None).cast(kind) for name, kind in types.items() if name not in present.columns
-    }
-    return typed.withColumns(absent).selectExpr(*map(quoted, types)) if absent else typed
+    absent = [name for name in types if name not in present.columns]
+    if not absent:
+        return typed
+    logger.warning("none of the columns %s stands for %s", extract.columns, ", ".join(absent))
+    nulls = {name: F.lit(None).cast(types[name]) for name in absent}
+    return select_available(typed.withColumns(nulls), types)

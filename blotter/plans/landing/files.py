@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.deliveries import column_types, file_facts, header_layouts, rejected_lines
 from blotter.operators.metrics import logged_counts
+from blotter.plans.concurrency import side_by_side
 from blotter.sources.files import csv_scan, csv_sink, parquet_sink, store
 from blotter.sources.storage import join_path, output_folder
 from blotter.sources.tables import read_table
@@ -21,14 +22,8 @@ def prepare_facts_from_files(
     """
     output_dir = output_folder(spark, output_dir)
     layouts = _layouts(spark, data_dir)
-
-    refused = layouts.where("refusal IS NOT NULL").select("file_id", "file_name", "refusal")
-    reasons = {why: f"count_if(refusal = '{why}')" for why in ("header_clash", "no_total_column")}
-    with logged_counts(refused, "refused files", **reasons) as counted:
-        parquet_sink(counted, join_path(output_dir, "refused_files"))
-
     facts, path = file_facts(layouts, {"file_id": "bigint"}), join_path(output_dir, "file_facts")
-    csv_sink(facts, path)
+    side_by_side(spark, lambda: csv_sink(facts, path), lambda: _report_refused(layouts, output_dir))
     return csv_scan(spark, path, facts.schema, line_breaks=True)
 
 
@@ -52,3 +47,10 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_layouts(read_table(spark, data_dir, "extract_files"))
+
+
+def _report_refused(layouts: DataFrame, output_dir: str) -> None:
+    refused = layouts.where("refusal IS NOT NULL").select("file_id", "file_name", "refusal")
+    reasons = {why: f"count_if(refusal = '{why}')" for why in ("header_clash", "no_total_column")}
+    with logged_counts(refused, "refused files", **reasons) as counted:
+        parquet_sink(counted, join_path(output_dir, "refused_files"))

@@ -27,7 +27,7 @@ from blotter.plans.stages.outputs import (
 )
 from blotter.plans.stages.preparation import prepare
 from blotter.plans.stages.presentation import present
-from blotter.sources.files import csv_scan, is_finished
+from blotter.sources.files import csv_cells, is_finished
 from blotter.sources.storage import Folder, join_path, output_folder
 from blotter.sources.tables import COLUMN_TYPES
 
@@ -67,14 +67,14 @@ class StageInputs:
     def extracts(self, spark: SparkSession) -> list[DataFrame]:
         """The district extracts, each with its own columns."""
         if self.extract_csvs:
-            return [csv_scan(spark, path, infer_types=False) for path in self.extract_csvs]
+            return [csv_cells(spark, path) for path in self.extract_csvs]
         return read_extracts(spark, self._tables("district extracts"))
 
     def coordinates(self, spark: SparkSession) -> DataFrame:
         """The map lookup."""
         if not self.coordinates_csv:
             return load_coordinates(spark, self._tables("coordinates"))
-        cells = csv_scan(spark, self.coordinates_csv, infer_types=False)
+        cells = csv_cells(spark, self.coordinates_csv)
         typed = conform_extract(cells, {}, COLUMN_TYPES["state_coords"])
         lookup = typed.withColumn("state_key", canonical_key("state_key"))
         flawed = F.expr("count(*) > 1 OR count(state_key, lat, lon) = 0 AS flawed")

@@ -32,7 +32,7 @@ class CorrectedSeries:
 
     def exists(self) -> bool:
         """Whether a series has been stored."""
-        return self._table.has_version(0)
+        return self._table.exists()
 
     def start_from(self, series: DataFrame) -> None:
         """Make the figures of the extracts the whole table."""

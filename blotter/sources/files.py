@@ -45,6 +45,18 @@ def csv_scan(
     return reader.csv(path, schema=schema, inferSchema=infer_types, nullValue=null_value)
 
 
+def csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV as text, under its headers exactly as they are written.
+
+    Spark numbers headers that differ only in case, such as ``Year`` and ``YEAR``, which would hide
+    both of them. The files of a folder must all have the same header.
+    """
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=Folder(spark, path).is_file())
+    cells = reader.csv(path)
+    headers = reader.csv(path, cells.schema, header=False).first()
+    return cells.toDF(*(header or "" for header in headers)) if headers else cells
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite a folder with headed CSV files, leaving every string exactly as it is."""
     df.write.options(**CSV_DIALECT, **MARK_FINISHED, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(

@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.errors import StorageError
 from blotter.sources.local import local_rows
 from blotter.sources.storage import Folder, join_path
 
@@ -57,9 +58,18 @@ class VersionedTable:
         published = self._folder.names(VERSIONS_FOLDER)
         self.version = self._load(published[-1]) if published else Version()
 
-    def has_version(self, number: int) -> bool:
-        """Whether this version, or a later one, is published. A stream uses its batch numbers."""
-        return self.version.number >= number
+    def exists(self) -> bool:
+        """Whether any version is published."""
+        return self.version.number >= 0
+
+    def awaits(self, batch_id: int) -> bool:
+        """For a stream that publishes batch n as version n: whether this batch is still due."""
+        if batch_id - self.version.number not in (0, 1):
+            raise StorageError(
+                f"{self._folder.path} is at version {self.version.number}, but its stream is at"
+                f" batch {batch_id}: the table and the checkpoint do not belong together"
+            )
+        return batch_id > self.version.number
 
     def read(self) -> DataFrame:
         """The rows of the current version."""

@@ -29,7 +29,7 @@ class DeliveredFacts:
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
         """Take in a batch of deliveries, unless an earlier attempt already has."""
-        if not self._table.has_version(batch_id):
+        if self._table.awaits(batch_id):
             facts = file_facts(header_layouts(files), DELIVERY_TYPES)
             self._table.append(union_extracts([facts, files.select(*DELIVERY_TYPES)]))
 

@@ -50,7 +50,7 @@ def stream_daily_filings(
     )
 
     def add_counts(arrivals: DataFrame, batch_id: int) -> None:
-        if days.has_version(batch_id):
+        if not days.awaits(batch_id):
             # The counts are in, but the state store learns of the batch only by running it.
             arrivals.write.format("noop").mode("append").save()
             return
@@ -71,13 +71,13 @@ def stream_revision_alerts(
     """
     work_dir = join_path(output_folder(spark, output_dir), "revision_alerts")
     published = VersionedTable(spark, join_path(work_dir, "published"), SERIES_SCHEMA)
-    if not published.has_version(0):
+    if not published.exists():
         published.replace(load_districts(spark, data_dir).rows())
     figures = published.read()
     alerts = VersionedTable(spark, join_path(work_dir, "alerts"), ALERT_SCHEMA)
 
     def raise_alerts(feed: DataFrame, batch_id: int) -> None:
-        if not alerts.has_version(batch_id):
+        if alerts.awaits(batch_id):
             raised = alerts.read()
             alerts.append(large_revisions(feed, figures).join(raised, "return_id", "left_anti"))
 

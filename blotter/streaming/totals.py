@@ -47,9 +47,9 @@ class StandingTotals:
 
     def apply(self, feed: DataFrame, batch_id: int) -> None:
         """Take in a batch of returns, doing only what an earlier attempt left undone."""
-        if not self._changes.has_version(batch_id):
+        if self._changes.awaits(batch_id):
             self._changes.append(superseding_returns(self._changes.read(), dated_returns(feed)))
-        if not self._totals.has_version(batch_id):
+        if self._totals.awaits(batch_id):
             self._totals.replace(self._adjusted_by(self._changes.last_written()))
 
     def read(self) -> DataFrame:
@@ -92,7 +92,7 @@ def stream_hotspot_markers(
 
     def refresh(feed: DataFrame, batch_id: int) -> None:
         totals.apply(feed, batch_id)
-        if not markers.has_version(batch_id):
+        if markers.awaits(batch_id):
             markers.replace(place_markers(totals.read(), lookup).drop("districts", "lightness"))
 
     catch_up(stream_table(spark, data_dir, "district_returns", work_dir), refresh, work_dir)

@@ -14,8 +14,9 @@ from blotter.operators.columns import (
     union_extracts,
 )
 from blotter.operators.facts import HEADER_ALIASES, merge_extracts
+from blotter.sources.files import csv_cells
 from blotter.sources.local import local_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import BOM, assert_same_rows, rows_of
 
 
 def headed(spark, headers, *rows):
@@ -39,6 +40,18 @@ def test_a_clash_among_unused_columns_does_no_harm(spark):
     assert rows_of(facts) == [("yes", None, None, 3.0)]
 
 
+def test_csv_headers_that_differ_only_in_case_are_not_hidden(spark, tmp_path):
+    (tmp_path / "clash.csv").write_text("Year,YEAR,TOTAL IPC CRIMES\n2013,2014,1\n")
+    with pytest.raises(HeaderClashError, match="year"):
+        merge_extracts([csv_cells(spark, str(tmp_path / "clash.csv"))])
+
+    fine = f"{BOM}state,State,total_ipc_crimes,,\nyes,no,1,,\n"
+    (tmp_path / "fine.csv").write_text(fine, encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("")
+    extracts = [csv_cells(spark, str(tmp_path / name)) for name in ("fine.csv", "empty.csv")]
+    assert rows_of(merge_extracts(extracts)) == [("yes", None, None, 1.0)]
+
+
 def test_select_available_skips_absent_columns_and_keeps_the_wanted_order(spark):
     assert select_available(headed(spark, "abc"), ["c", "x", "a"]).columns == ["c", "a"]
 

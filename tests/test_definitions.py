@@ -7,19 +7,12 @@ import pytest
 from blotter.catalog import all_jobs
 from blotter.errors import ModelFitError
 from blotter.plans.definitions import defined_names
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, rows_of
 
 JOBS = all_jobs()
 
-DEFINITIONS = {
-    **{name: name for name in JOBS if name in defined_names()},
-    "totals_by_state_and_year": "state_year_panel",
-    "sorted_panel": "state_year_panel",
-    "export_panel_csv": "state_year_panel",
-    "export_panel_by_year": "state_year_panel",
-    "states_by_total": "spelling_totals",
-    "trend_predictions": "forecast_trend",
-}
+DEFINED = [name for name in JOBS if name in defined_names()]
+SORTED = {"sorted_panel", "states_by_total"}
 
 NEED_TRAINING_ROWS = {
     "analyze_facts",
@@ -61,13 +54,15 @@ def results(request, spark, odd_dir, empty_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(results, odd_dir, name):
-    actual, expected = results[name, odd_dir].result(), defined(odd_dir, DEFINITIONS[name])
+    actual, expected = results[name, odd_dir].result(), defined(odd_dir, name)
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
+    if name in SORTED:
+        assert rows_of(actual) == rows_of(expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -76,7 +71,7 @@ def test_job_copes_with_empty_tables(results, empty_dir, name):
     if name in NEED_TRAINING_ROWS:
         with pytest.raises(ModelFitError):
             outcome.result()
-    elif name in DEFINITIONS:
-        assert_same_rows(outcome.result(), defined(empty_dir, DEFINITIONS[name]))
+    elif name in DEFINED:
+        assert_same_rows(outcome.result(), defined(empty_dir, name))
     else:
         assert outcome.result().num_rows == FIXED_ROWS.get(name, 0)

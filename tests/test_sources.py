@@ -94,7 +94,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_versioned_table_starts_empty_and_is_found_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
-    assert not table.has_version(0)
+    assert not table.exists()
     assert table.read().collect() == []
     table.replace(spark.range(2), notes={"source": "first"})
     table.append(spark.range(5, 6))
@@ -113,6 +113,16 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path), "id bigint").read().count() == 2
 
 
+def test_a_stream_that_is_out_of_step_with_its_table_is_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for _ in range(2):
+        table.append(spark.range(1))
+    assert (table.awaits(1), table.awaits(2)) == (False, True)
+    for batch_id in (0, 3):
+        with pytest.raises(StorageError, match="do not belong together"):
+            table.awaits(batch_id)
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = (VersionedTable(spark, str(tmp_path), "id bigint") for _ in range(2))
     first.replace(spark.range(1))
