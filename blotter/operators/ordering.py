@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
+from blotter.operators.partitioning import shuffle_partitions
 from blotter.sources.storage import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -79,7 +80,8 @@ def scan_in_order(
         .select(*piece, *carries)
     )
     stitched = rows.join(F.broadcast(crossing), piece, "left")
-    return stitched.withColumns(results).select(*df.columns, *results)
+    one_slice_each = stitched.repartitionById(shuffle_partitions(df), "_slice")
+    return one_slice_each.withColumns(results).select(*df.columns, *results)
 
 
 def distribution(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:

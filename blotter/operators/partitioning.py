@@ -7,13 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Several salts share a partition, so that it matters little how the hash groups them.
+SALTS_PER_PARTITION = 16
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal the rows to all shuffle partitions by a hash of the columns.
 
     Spark sizes tasks by their input. Use this around a step that makes many rows out of each.
     """
-    return df.repartition(_shuffle_partitions(df), F.xxhash64(*columns))
+    return df.repartition(shuffle_partitions(df), F.xxhash64(*columns))
 
 
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,11 +31,7 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Dat
     the rows are salted, and each summary row is copied only to the salts that its key has. ``rows``
     is read twice and must come out the same, so materialize it.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), _shuffle_partitions(rows))
+    salt = F.pmod(F.xxhash64(*rows.columns), SALTS_PER_PARTITION * shuffle_partitions(rows))
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

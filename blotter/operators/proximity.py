@@ -113,7 +113,7 @@ def _within_reach(
     found = []
     while True:
         hosts = hosts.withColumns({f"cell_{a}": F.floor(F.col(f"at_{a}") / side) for a in _AXES})
-        crowded = materialize(_boxes(hosts, box, amounts).where(f"spots > {cell_spots:d}"))
+        crowded = scratch_table(_boxes(hosts, box, amounts).where(f"spots > {cell_spots:d}"))
         last_level = side < SMALLEST_CELL or crowded.isEmpty()
         sparse = hosts if last_level else hosts.join(crowded, box, "left_anti")
         found.append(visits.join(sparse, meeting).where(f"{_TO_HOST} <= 1"))

@@ -88,11 +88,11 @@ def test_a_large_lookup_is_not_broadcast(spark, small_dir, executed_plan, spread
 def test_one_huge_group_is_ranked_by_many_tasks(spark, spread_out):
     rows = spark.range(20_000).selectExpr("id", "int(id < 10) AS name")
     ranked = scan_in_order(rows, ["name"], ["id"], {"rows": "1"}).where("running_rows > 0")
-    assert largest_partition_share(ranked) < 0.5
+    assert largest_partition_share(ranked) < 0.25
 
 
 def test_a_hot_key_is_joined_by_many_tasks(spark, spread_out):
     rows = spark.range(20_000).selectExpr("id", "int(id < 10) AS name")
     joined = salted_join(rows, rows.groupBy("name").agg(F.count("*").alias("size")), ["name"])
     assert dict(joined.groupBy("size").count().collect()) == {10: 10, 19_990: 19_990}
-    assert largest_partition_share(joined) < 0.5
+    assert largest_partition_share(joined) < 0.25
