@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import sql_columns
+from blotter.functions.expressions import sql_columns, sql_strings
 from blotter.operators.columns import union_extracts
 from blotter.operators.facts import IS_GRAND_TOTAL
 from blotter.plans.inputs import load_offence_rows
@@ -29,12 +29,12 @@ def place_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every measure column, whether the states add up to the nationwide row."""
-    sums = (_column_sums(layout.distinct_rows(spark, data_dir), layout) for layout in LAYOUTS)
+    cells = union_extracts(_cells(table.distinct_rows(spark, data_dir), table) for table in LAYOUTS)
     sides = sql_columns(
-        "max(amount) FILTER (WHERE side = 'nationwide') AS stated",
-        "max(amount) FILTER (WHERE side = 'states') AS summed",
+        f"{_steady_sum('if(nationwide, cell, NULL)')} AS stated",
+        f"{_steady_sum('if(subtotal, NULL, cell)')} AS summed",
     )
-    columns = union_extracts(sums).groupBy("year", "column_name").agg(*sides)
+    columns = cells.groupBy("year", "column_name").agg(*sides)
     return columns.selectExpr("*", f"abs(stated - summed) < {TOLERANCE} AS agrees")
 
 
@@ -74,12 +74,25 @@ def _row_sums(rows: DataFrame, layout: PlaceLayout) -> DataFrame:
     return rows.selectExpr(f"{layout.year} AS year", "state", f"inline(array({', '.join(checks)}))")
 
 
-def _column_sums(rows: DataFrame, layout: PlaceLayout) -> DataFrame:
-    """The ``amount`` in each column, for the ``side`` of the states and that of each subtotal."""
-    side = f"""CASE WHEN state_key = '{NATIONWIDE}' THEN 'nationwide'
-                    WHEN {IS_GRAND_TOTAL} THEN 'regions' ELSE 'states' END AS side"""
-    sums = ", ".join(f"'{name}', double(sum({layout.number(name)}))" for name in layout.columns())
+def _cells(rows: DataFrame, layout: PlaceLayout) -> DataFrame:
+    """Each measure ``cell``, and whether its row is a ``subtotal`` and the ``nationwide`` one."""
+    names = sql_strings(layout.columns())
+    numbers = ", ".join(f"double({layout.number(name)})" for name in layout.columns())
     # A row of nulls keeps every column in the result when the table is empty.
     padded = union_extracts([rows, rows.sparkSession.range(1, numPartitions=1)])
-    sides = padded.groupBy(F.expr(side)).agg(F.expr(f"map({sums}) AS sums"))
-    return sides.selectExpr(f"{layout.year} AS year", "side", "explode(sums) (column_name, amount)")
+    return padded.selectExpr(
+        f"{layout.year} AS year",
+        f"state_key = '{NATIONWIDE}' AS nationwide",
+        f"{IS_GRAND_TOTAL} AS subtotal",
+        f"inline(arrays_zip(array({names}), array({numbers}))) AS (column_name, cell)",
+    )
+
+
+def _steady_sum(value: str) -> str:
+    """SQL for a sum of doubles that is rounded only once.
+
+    Stolen values can add up to more than 2 ** 53, where a plain sum drifts by far more than the
+    tolerance. Their high and their low binary digits each still add up exactly.
+    """
+    low = f"{value} % {2**20}"
+    return f"sum({value} - {low}) + sum({low})"
