@@ -5,6 +5,7 @@ For a single feature ``tiers`` finds better clusters in fewer passes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,9 +19,13 @@ from blotter.operators.partitioning import spread
 from blotter.sources.storage import materialize
 
 MAX_ITERATIONS = 200
-CENTRE_TOLERANCE = 1e-3
 MAX_ATTEMPTS = 5
 
+# The first attempt stops when no centre moves by more than this many standard deviations. That
+# counts as settled if it is a small share of the clusters' root-mean-square radius.
+CENTRE_TOLERANCE = 1e-3
+SETTLED_SHARE_OF_RADIUS = 0.01
+
 
 def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pack columns without nulls into the vector ``features``."""
@@ -42,12 +47,14 @@ def fit_clusters(
 ) -> PipelineModel:
     """Learn ``k`` non-empty clusters, or one per distinct row if there are fewer.
 
-    MLlib may return fewer or empty clusters. The fit is then repeated from a wider choice of
-    starting points. ``df`` is read several times, so pass it through ``repeatable_layout``.
+    MLlib may return fewer or empty clusters, or stop early on very tight ones. The fit is then
+    repeated from a wider choice of starting points, and until no centre moves. ``df`` is read
+    several times, so pass it through ``repeatable_layout``.
     """
     scaling = _fit_scaling(df, columns)
     points = scaling.transform(df)
     for attempt in range(MAX_ATTEMPTS):
+        tolerance = 0.0 if attempt else CENTRE_TOLERANCE
         model = KMeans(
             featuresCol="scaled_features",
             predictionCol="cluster",
@@ -55,12 +62,15 @@ def fit_clusters(
             seed=seed + attempt,
             initSteps=2 + attempt * k,
             maxIter=MAX_ITERATIONS,
-            tol=CENTRE_TOLERANCE,
+            tol=tolerance,
             # The block solver fails when there are fewer distinct rows than clusters.
             solver="row",
         ).fit(points)
-        found = sum(size > 0 for size in model.summary.clusterSizes)
-        if found == k or found == df.select(*columns).distinct().count():
+        sizes = model.summary.clusterSizes
+        radius = math.sqrt(model.summary.trainingCost / sum(sizes))
+        found = sum(size > 0 for size in sizes)
+        complete = found == k or found == df.select(*columns).distinct().count()
+        if complete and tolerance <= SETTLED_SHARE_OF_RADIUS * radius:
             return PipelineModel([*scaling.stages, model])
     raise ModelFitError(f"found only {found} of {k} clusters in {MAX_ATTEMPTS} attempts")
 

@@ -15,6 +15,9 @@ from blotter.sources.tables import read_table, table_path, table_schema
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
+# By default Spark skips a file that lands with a timestamp a week older than the newest one.
+MAX_FILE_AGE = "36500d"
+
 # A single file is cut into a piece per core and batch, but the pieces stay within these sizes.
 MIN_PIECE_BYTES = 2**19
 MAX_PIECE_BYTES = 2**27
@@ -35,8 +38,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -
         if not is_finished(spark, path):
             parquet_sink(read_table(spark, data_dir, name).repartition(files), path)
     batch_files = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table_schema(name)).options(maxFilesPerTrigger=batch_files)
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(table_schema(name)).parquet(path)
 
 
 def catch_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], work_dir: str) -> None:

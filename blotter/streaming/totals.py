@@ -23,7 +23,7 @@ MARKER_SCHEMA = (
     "state_key string, lat double, lon double, total_crimes double, intensity double, radius double"
 )
 
-# Totals are adjusted again and again, so they are kept in a type that never rounds.
+# Totals are adjusted again and again, so they are kept in an exact type.
 EXACT = "decimal(38, 0)"
 
 

@@ -6,7 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from blotter.operators.clustering import assign_clusters, fit_clusters, standardize
+from blotter.operators.clustering import (
+    assign_clusters,
+    fit_clusters,
+    repeatable_layout,
+    standardize,
+)
 from blotter.operators.tiers import TierModel, fit_tiers, quantile_seeded_centres
 from blotter.plans.maps.layers import state_outlook_markers
 from blotter.plans.models.clusters import (
@@ -185,6 +190,15 @@ def test_mllib_clusters_are_numbered_by_ascending_centre(spark):
     assert [row.cluster for row in labelled.collect()] == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
 
 
+def test_clusters_settle_when_an_outlier_squeezes_the_others(spark):
+    values = np.array([*np.random.default_rng(9).lognormal(0, 1, 2000), 1e9])
+    rows = repeatable_layout(totals(spark, values))
+    labelled = assign_clusters(fit_clusters(rows), rows).select("total_crimes", "cluster")
+    values, clusters = (np.array(column) for column in zip(*rows_of(labelled)))
+    means = np.array([values[clusters == cluster].mean() for cluster in range(5)])
+    assert (np.abs(values[:, None] - means).argmin(axis=1) == clusters).mean() >= 0.98
+
+
 def test_mllib_state_clusters_agree_with_their_centres(spark, small_dir):
     members = sorted(row[1:] for row in rows_of(kmeans_members(spark, small_dir)))
     centres = rows_of(kmeans_centres(spark, small_dir))

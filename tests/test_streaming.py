@@ -1,5 +1,9 @@
 """Streams give the batch answer after stops, and whatever order their files arrive in."""
 
+import os
+import time
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -49,6 +53,8 @@ def test_files_may_land_later_and_newest_first(spark, odd_dir, tmp_path, monkeyp
     for pieces in ((0, 1), (2, 3), ()):
         for piece in pieces:
             pq.write_table(rows.slice(piece * size, size), landing / f"{piece}.parquet")
+            written = time.time() - piece * timedelta(days=30).total_seconds()
+            os.utime(landing / f"{piece}.parquet", (written, written))
         result = job(spark, data_dir, str(tmp_path / "output"))
     assert_same_rows(result, defined(odd_dir, job.__name__))
 
