@@ -39,6 +39,7 @@ class Version:
 class VersionedTable:
     """A table for one writer at a time.
 
+    With a ``schema``, a table that is not yet written reads as empty. Readers may leave it out.
     ``compact`` turns all appended rows into those still needed, such as the latest row per key. An
     instance removes the replaced parts that it wrote itself, and never those of an earlier run.
     """
@@ -47,7 +48,7 @@ class VersionedTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
+        schema: str | None = None,
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
@@ -91,10 +92,12 @@ class VersionedTable:
         self._publish([*parts, self._write(rows)], self.version.notes)
 
     def _read(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return local_rows(self._spark, [], self._schema)
-        paths = [join_path(self._folder.path, part) for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        if parts:
+            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+            return reader.parquet(*(join_path(self._folder.path, part) for part in parts))
+        if not self._schema:
+            raise StorageError(f"no table is published in {self._folder.path}")
+        return local_rows(self._spark, [], self._schema)
 
     def _write(self, rows: DataFrame) -> str:
         number = self.version.number + 1

@@ -96,10 +96,12 @@ def test_versioned_table_starts_empty_and_is_found_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     assert not table.exists()
     assert table.read().collect() == []
+    with pytest.raises(StorageError, match="no table"):
+        VersionedTable(spark, str(tmp_path)).read()
     table.replace(spark.range(2), notes={"source": "first"})
     table.append(spark.range(5, 6))
 
-    reopened = VersionedTable(spark, str(tmp_path), "id bigint")
+    reopened = VersionedTable(spark, str(tmp_path))
     assert reopened.version.notes == {"source": "first"}
     assert_same_rows(reopened.read(), [(0,), (1,), (5,)])
     assert_same_rows(reopened.last_written(), [(5,)])
