@@ -151,6 +151,12 @@ def test_a_stage_needs_its_finished_input(spark, inputs, tmp_path, stage, needed
         StageRunner(spark, inputs, str(tmp_path)).run(stage)
 
 
+def test_a_progress_file_that_was_cut_short_vouches_for_nothing(spark, inputs, tmp_path):
+    (tmp_path / "_progress.json").write_text('{"prepare": "Stage')
+    with pytest.raises(StageInputError, match="needs stage prepare"):
+        StageRunner(spark, inputs, str(tmp_path)).run("analyze")
+
+
 @pytest.mark.parametrize("entry", ["1,1, alpha", "1,,GAMMA"])
 def test_a_flawed_lookup_is_refused(spark, tmp_path, entry):
     (tmp_path / "lookup.csv").write_text(COORDINATES + entry)
