@@ -29,14 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
     so there it is an error.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="blotter-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not context.master.startswith("local"):
+            raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="blotter-"))
+    return named or context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
