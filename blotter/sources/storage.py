@@ -58,6 +58,10 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._entry().getFileSystem(self._configuration)
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for clients that do not share Hadoop's defaults."""
+        return self._files.makeQualified(self._entry()).toUri().toASCIIString()
+
     def exists(self, *names: str) -> bool:
         """Whether the folder, or the named entry below it, exists."""
         return self._files.exists(self._entry(*names))
