@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm import arrays
 from blotter.llm.exchange import Batches, broadcast_if_small, save_result
-from blotter.llm.latent import SEGMENT_WORDS, LatentSpace, Passages
+from blotter.llm.latent import PASSAGE_BATCH_BYTES, PASSAGE_WORDS, LatentSpace, Passages
 from blotter.llm.latent import fit_latent_space, segment_frequencies, term_of
 from blotter.llm.words import small_batches, text_bytes, texts_by_id
 
-PASSAGE_WORDS = 2 * SEGMENT_WORDS
 COSINES_AT_A_TIME = 1 << 20
 
 LEAKS = pa.schema(
@@ -48,7 +48,7 @@ class LeakRule:
     and ``answer_share`` of the answer; or ``quoted_words`` of them in a row.
     """
 
-    closeness: float = 0.3
+    closeness: float = 0.2
     copied_share: float = 0.8
     paraphrased_share: float = 0.4
     answer_share: float = 0.55
@@ -152,8 +152,8 @@ def _search(
     def search_passages(batches: Batches) -> Batches:
         items, space = shared.value
         searcher = _Searcher(items, LatentSpace(**space), rule)
-        leaks = (leak for batch in small_batches(batches) for leak in searcher.leaks(batch))
-        return arrays.arrow_batches(leaks, LEAKS)
+        found = map(searcher.leaks, small_batches(batches, PASSAGE_BATCH_BYTES))
+        return arrays.arrow_batches(chain.from_iterable(found), LEAKS)
 
     return texts.mapInArrow(search_passages, from_arrow_schema(LEAKS))
 

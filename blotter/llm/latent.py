@@ -1,6 +1,6 @@
 """TF-IDF vectors of passages, and a latent semantic space for them by distributed randomised SVD.
 
-The matrix A has a row for every passage of the corpus and of a benchmark. Each task multiplies its
+The rows of a matrix A are passages that cover the corpus and a benchmark. Each task multiplies its
 own rows, so that the sum over the tasks is A'A times a thin random matrix. From that sketch the
 leading right singular vectors of A follow by the Nystrom method (Halko, Martinsson and Tropp,
 "Finding structure with randomness", 2011). Only matrices of a row per term are ever collected.
@@ -21,6 +21,9 @@ from blotter.llm.words import Words, small_batches
 
 # A passage is two consecutive segments, so passages overlap by half.
 SEGMENT_WORDS = 16
+PASSAGE_WORDS = 2 * SEGMENT_WORDS
+# A batch this small has few enough passages for its cells to sort as 32-bit numbers.
+PASSAGE_BATCH_BYTES = 1 << 18
 HASHED_TERMS = 1 << 20
 # A term is ignored if it is in more than this share, and this number, of segments.
 STOP_SHARE = 0.01
@@ -47,6 +50,12 @@ class Passages:
         segments = -(-words.counts // SEGMENT_WORDS)
         return cls(words.hashes(), words.offsets, arrays.offsets_of(segments - (segments > 1)))
 
+    def without_overlap(self) -> Passages:
+        """The same words as passages that follow each other, each as a text of its own."""
+        counts = -(-np.diff(self.word_offsets) // PASSAGE_WORDS)
+        starts = np.repeat(self.word_offsets[:-1], counts) + PASSAGE_WORDS * arrays.ranges(0, counts)
+        return Passages(self.hashes, np.append(starts, len(self.hashes)), np.arange(len(starts) + 1))
+
     def words_of(self, text: int) -> np.ndarray:
         """The hashes of the words of one text."""
         return self.hashes[self.word_offsets[text] : self.word_offsets[text + 1]]
@@ -103,7 +112,7 @@ def segment_frequencies(texts: DataFrame) -> np.ndarray:
     """The number of segments with each hashed term in the whole corpus, then that of all segments."""
 
     def add(batches: Batches, counts: np.ndarray) -> None:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, PASSAGE_BATCH_BYTES):
             passages = Passages.of(batch["text"])
             np.add.at(counts, passages.terms_by_segment(), 1)
             counts[-1] += np.sum(-(-np.diff(passages.word_offsets) // SEGMENT_WORDS))
@@ -133,7 +142,7 @@ def fit_latent_space(
     items.add_transposed_times(random.standard_normal((len(items), width), np.float32), sketch)
     for _ in range(passes):
         probe = np.ascontiguousarray(np.linalg.qr(sketch).Q, np.float32)
-        sketch = _corpus_sketch(texts, idf, rows, probe) / max(frequencies[-1], 1)
+        sketch = _corpus_sketch(texts, idf, rows, probe) / max(frequencies[-1] / 2, 1)
         weighted = items.times(probe) * np.float32(BENCHMARK_WEIGHT / max(len(items), 1))
         items.add_transposed_times(weighted, sketch)
 
@@ -171,8 +180,9 @@ def _corpus_sketch(
 
     def add(batches: Batches, sketch: np.ndarray) -> None:
         idf, rows, probe = shared.value
-        for batch in small_batches(batches):
-            vectors = Passages.of(batch["text"]).unit_vectors(idf).renumbered(rows)
+        for batch in small_batches(batches, PASSAGE_BATCH_BYTES):
+            passages = Passages.of(batch["text"]).without_overlap()
+            vectors = passages.unit_vectors(idf).renumbered(rows)
             vectors.add_transposed_times(vectors.times(probe), sketch)
 
     return sum_over_tasks(texts.select("text"), add, probe.shape, np.float32)

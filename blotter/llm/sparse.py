@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
@@ -51,17 +52,16 @@ class SparseRows:
         """The product with a vector or a matrix."""
         if dense.ndim == 1:
             return row_sums(self.values * dense.take(self.columns), self.offsets)
-        # With the longest rows first, the rows that have a j-th cell are a leading slice.
+        # Rows with equally many cells form a stack of small dense products.
         lengths = np.diff(self.offsets)
-        order = stable_order(lengths)[::-1]
-        starts = self.offsets[order]
-        sums = np.zeros((len(self), dense.shape[1]), dense.dtype)
-        for j, height in enumerate(len(self) - np.cumsum(np.bincount(lengths))[:-1]):
-            cells = starts[:height] + j
-            terms = dense.take(self.columns[cells], axis=0)
-            terms *= self.values[cells, None]
-            sums[:height] += terms
-        return sums.take(stable_order(order), axis=0)
+        order = stable_order(lengths)
+        sums = np.empty((len(self), dense.shape[1]), dense.dtype)
+        for start, end in pairwise(run_offsets(lengths[order]).tolist()):
+            rows = order[start:end]
+            cells = self.offsets[rows, None] + np.arange(lengths[rows[0]])
+            terms = dense.take(self.columns.take(cells), axis=0)
+            sums[rows] = (self.values.take(cells)[:, None] @ terms)[:, 0]
+        return sums
 
     def add_transposed_times(self, dense: np.ndarray, total: np.ndarray) -> None:
         """Add the product of the transpose with a vector or a matrix to ``total``."""
