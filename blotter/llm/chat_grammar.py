@@ -62,7 +62,7 @@ class ChatTemplate:
         self._conflicts = [re.compile(pattern) for pattern in conflicts]
 
     def render(self, turns: Sequence[Turn]) -> tuple[str, list[ParsedTurn]]:
-        """A text that parses back to exactly these turns, escaped only where needed, and its parse."""
+        """A text that parses back to these turns, escaped only where needed, and its parse."""
         text = self._begin + "".join(map(self._render_faithfully, turns))
         parsed = self.parse(text)
         if parsed is None or [each.turn for each in parsed] != list(turns):

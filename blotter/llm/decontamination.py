@@ -21,8 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm import arrays
 from blotter.llm.exchange import Batches, broadcast_if_small, save_result
-from blotter.llm.latent import PASSAGE_BATCH_BYTES, PASSAGE_WORDS, LatentSpace, Passages
-from blotter.llm.latent import fit_latent_space, segment_frequencies, term_of
+from blotter.llm.latent import (
+    PASSAGE_BATCH_BYTES,
+    PASSAGE_WORDS,
+    LatentSpace,
+    Passages,
+    fit_latent_space,
+    segment_frequencies,
+    term_of,
+)
 from blotter.llm.words import small_batches, text_bytes, texts_by_id
 
 COSINES_AT_A_TIME = 1 << 20
@@ -115,9 +122,10 @@ class Item:
             self._places[word] |= 1 << place
 
     def overlap(self, words: list[int]) -> tuple[float, float, int]:
-        """The share of the item that the words have in order, that of its answer, and the longest run.
+        """The share of the item that the words have in order, that of its answer, and a run.
 
-        Both sequences are matched with a bit per word of the item (Hyyro, 2004).
+        The first is by the longest common subsequence, found with a bit per word of the item
+        (Hyyro, 2004). The last is the greatest number of the item's words in a row.
         """
         matches = [self._places.get(word, 0) for word in words]
         unmatched = everything = (1 << self.length) - 1

@@ -28,8 +28,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.errors import SettingsError
 from blotter.llm import arrays
-from blotter.llm.exchange import Batches, Save, broadcast_if_small, bucket_count
-from blotter.llm.exchange import save_result, workspace
+from blotter.llm.exchange import (
+    Batches,
+    Save,
+    broadcast_if_small,
+    bucket_count,
+    save_result,
+    workspace,
+)
 from blotter.llm.partenum import PartEnum
 from blotter.llm.postings import LEADER, Postings, match_postings
 from blotter.llm.thresholds import exact_threshold

@@ -7,8 +7,17 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, jaccard, language, lines, maxscore, mixing, quality
-from blotter.llm import substrings, warc
+from blotter.llm import (
+    decontamination,
+    jaccard,
+    language,
+    lines,
+    maxscore,
+    mixing,
+    quality,
+    substrings,
+    warc,
+)
 from blotter.llm.tables import read_table
 from blotter.sources.storage import output_folder
 
@@ -31,7 +40,7 @@ def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> mixing.Mix:
-    """One and a half times the corpus, in at most two epochs, with sources weighing 5, 2, 1, 5..."""
+    """One and a half times the corpus, in at most two epochs. Sources weigh 5, 2 and 1 in turn."""
 
     def weights(sources: list[str | None]) -> list[int]:
         return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))

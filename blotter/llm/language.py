@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.errors import SettingsError
-from blotter.llm.arrays import from_binary, offsets_of
+from blotter.llm.arrays import from_binary
 from blotter.llm.exchange import Batches, sum_over_tasks
 from blotter.llm.sparse import SparseRows
 from blotter.llm.words import small_batches
@@ -105,7 +105,7 @@ def _hashed_grams(
     utf32 = from_binary(framed, np.uint8)[0].tobytes().decode().encode("utf-32-le")
     points = np.frombuffer(utf32, np.uint32)
     lengths = pc.utf8_length(framed).to_numpy()
-    owners, ends = np.repeat(np.arange(len(texts), dtype=np.int32), lengths), offsets_of(lengths)[1:]
+    owners, ends = np.repeat(np.arange(len(texts), dtype=np.int32), lengths), np.cumsum(lengths)
 
     hashes, fits = np.zeros(len(points), np.uint32), np.ones(len(points), bool)
     for shift in range(min(longest_gram, len(points))):

@@ -53,8 +53,10 @@ class Passages:
     def without_overlap(self) -> Passages:
         """The same words as passages that follow each other, each as a text of its own."""
         counts = -(-np.diff(self.word_offsets) // PASSAGE_WORDS)
-        starts = np.repeat(self.word_offsets[:-1], counts) + PASSAGE_WORDS * arrays.ranges(0, counts)
-        return Passages(self.hashes, np.append(starts, len(self.hashes)), np.arange(len(starts) + 1))
+        starts = np.repeat(self.word_offsets[:-1], counts)
+        starts += PASSAGE_WORDS * arrays.ranges(0, counts)
+        offsets = np.append(starts, len(self.hashes))
+        return Passages(self.hashes, offsets, np.arange(len(offsets)))
 
     def words_of(self, text: int) -> np.ndarray:
         """The hashes of the words of one text."""
@@ -109,7 +111,7 @@ def term_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def segment_frequencies(texts: DataFrame) -> np.ndarray:
-    """The number of segments with each hashed term in the whole corpus, then that of all segments."""
+    """How many segments of the whole corpus have each hashed term, and last how many there are."""
 
     def add(batches: Batches, counts: np.ndarray) -> None:
         for batch in small_batches(batches, PASSAGE_BATCH_BYTES):

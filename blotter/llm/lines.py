@@ -18,8 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import arrays
-from blotter.llm.exchange import Batches, Save, broadcast_if_small, save_result
-from blotter.llm.exchange import sum_over_tasks, workspace
+from blotter.llm.exchange import (
+    Batches,
+    Save,
+    broadcast_if_small,
+    save_result,
+    sum_over_tasks,
+    workspace,
+)
 from blotter.llm.prefix_filter import EARLIER_LINE, LINE, PrefixIndex, summaries, table_size
 from blotter.llm.rewriting import rewrite_texts
 from blotter.llm.thresholds import exact_threshold
@@ -118,7 +124,8 @@ def _distinct_lines(texts: DataFrame, frequencies: np.ndarray, threshold: Fracti
 
     schema = "doc_id long, line int, size int, digest long, summary binary"
     equal_sets = texts.mapInArrow(describe_lines, schema).groupBy("digest", "size", "summary")
-    return equal_sets.agg(F.min(F.struct(*LINE)).alias("first")).select("first.*", "size", "summary")
+    firsts = equal_sets.agg(F.min(F.struct(*LINE)).alias("first"))
+    return firsts.select("first.*", "size", "summary")
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
@@ -141,7 +148,8 @@ def _word_sets(batches: Batches) -> Batches:
         rows, numbers = _listed_lines(batch, offsets)
         words = _words(lines.take(offsets[rows] + numbers))
         sets = arrays.to_lists(*arrays.row_sets(words.hashes().view(np.int64), words.offsets))
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "line": numbers, "words": sets})
+        doc_ids = batch["doc_id"].take(rows)
+        yield pa.record_batch({"doc_id": doc_ids, "line": numbers, "words": sets})
 
 
 def _keep_lines(batch: pa.RecordBatch) -> dict:

@@ -26,6 +26,7 @@ QUERIES_AT_A_TIME = 128
 # What a vector counts as at least when shards and blocks are sized, which bounds their rows too.
 LEAST_POSTINGS = 32
 
+TASK = ["shard", "block"]
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 LONGS = np.iinfo(np.int64)
 
@@ -74,7 +75,7 @@ def top_matches(
     # Searching costs far more than its input suggests, so Spark must not merge these partitions.
     def by_task(rows: DataFrame, shard: Column, block: Column):
         tasks = rows.select("*", shard.alias("shard"), block.alias("block"))
-        return tasks.repartition(shuffle_partitions(rows), "shard", "block").groupBy("shard", "block")
+        return tasks.repartition(shuffle_partitions(rows), *TASK).groupBy(*TASK)
 
     asked = by_task(queries, _every(shards), _one_of(blocks))
     indexed = by_task(collection, _one_of(shards), _every(blocks))
@@ -189,10 +190,11 @@ def competitive(
     partial = (weights * essential) @ lists
     bar = to_beat - reach[np.arange(len(weights)), spared]
     if lists.shape[1] > k:
-        # With no term spared the scores are final, and the best k + 1 hold k beside the query's own.
+        # With no term spared the scores are final, and the best k + 1 include k of other ids.
         final = np.clip(partial[spared == 0], LONGS.min, LONGS.max)
         least = np.partition(final, -k - 1, axis=1)[:, -k - 1]
-        bar[spared == 0] = np.maximum(bar[spared == 0], np.where(least > LONGS.min, least - 1, -np.inf))
+        just_below = np.where(least > LONGS.min, least - 1, -np.inf)
+        bar[spared == 0] = np.maximum(bar[spared == 0], just_below)
     query, row = np.nonzero(partial > bar[:, None])
     scores, unprobed = partial[query, row], spared[query]
 

@@ -195,7 +195,8 @@ class _Schedule:
         def fill_shards(batches: Batches) -> Batches:
             for row in arrays.python_rows(batches):
                 first, last = row["id"], min(row["id"] + SHARDS_PER_DRAW, shards)
-                before, upto = (np.int64(quotas.astype(object) * n // shards) for n in (first, last))
+                exact = quotas.astype(object)
+                before, upto = (np.int64(exact * shard // shards) for shard in (first, last))
                 random = np.random.default_rng([self.seed % 2**64, first])
                 for shard, counts in enumerate(draw_counts(upto - before, last - first, random)):
                     yield self._fill(first + shard, before, counts, random)
@@ -218,7 +219,7 @@ class _Schedule:
         epochs, turns = np.divmod(arrays.ranges(first_slots, counts), self._blocks()[source])
         # A source's short last block keeps its place, so the words before any slot are known.
         blocks, whole = turns.copy(), turns < whole_blocks
-        keys = arrays.mix(arrays.mix(source.view(np.uint64) ^ self.seed % 2**32 << 32) >> 1)
+        keys = arrays.mix(arrays.mix(source) ^ np.uint64(self.seed % 2**64))
         keys = arrays.mix(keys + epochs.view(np.uint64))
         blocks[whole] = permute(turns[whole], whole_blocks[whole], keys[whole])
         left = np.minimum(self.wanted[source] - epochs * sizes, sizes) - turns * self.block_words

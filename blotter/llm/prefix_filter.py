@@ -19,8 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import arrays
-from blotter.llm.exchange import PARCELS, Batches, broadcast_if_small, bucket_count
-from blotter.llm.exchange import parcel_up, per_bucket, sum_over_tasks
+from blotter.llm.exchange import (
+    PARCELS,
+    Batches,
+    broadcast_if_small,
+    bucket_count,
+    parcel_up,
+    per_bucket,
+    sum_over_tasks,
+)
 from blotter.llm.words import small_batches
 
 LINE = ["doc_id", "line"]

@@ -20,8 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blotter.errors import SettingsError
-from blotter.llm.arrays import across_rows, from_lists, ranges, row_numbers, row_sums
-from blotter.llm.arrays import run_offsets, to_lists
+from blotter.llm.arrays import (
+    across_rows,
+    from_lists,
+    ranges,
+    row_numbers,
+    row_sums,
+    run_offsets,
+    to_lists,
+)
 from blotter.llm.exchange import broadcast_if_small, bucket_count, save_result, workspace
 from blotter.llm.postings import LEADER, Postings, match_postings
 from blotter.llm.rewriting import rewrite_texts
