@@ -11,7 +11,8 @@ from blotter.functions.expressions import ColumnOrName, as_column, column_functi
 @column_function
 def truncate_measure(measure: Column) -> Column:
     """The measure as a whole number, truncated toward zero rather than rounded."""
-    return (measure - measure % 1).try_cast("decimal(38, 0)")
+    whole = measure - measure % 1
+    return F.when(~F.isnan(whole), whole)
 
 
 @column_function
@@ -39,5 +40,5 @@ def marker_radius(intensity: ColumnOrName, base: float = 5, span: float = 15) ->
 
 def marker_label(key: ColumnOrName, total: ColumnOrName, caption: str = "Total Crimes") -> Column:
     """The pop-up text of a marker, such as ``GOA<br>Total Crimes: 1234``."""
-    amount = truncate_measure(total).cast("string")
+    amount = F.replace(format_thousands(total), F.lit(","))
     return F.concat(as_column(key), F.lit(f"<br>{caption}: "), amount)

@@ -31,6 +31,9 @@ EARTH_RADIUS_KM = 6371.0
 CELL_SPOTS = 96
 SMALLEST_CELL = 1e-12
 
+# Amounts of one magnitude differ by a factor of at most 2 to this power. Doubles have about 100.
+MAGNITUDE_BITS = 20
+
 _AXES = ("x", "y", "z")
 _CELL = ["cell_x", "cell_y", "cell_z"]
 _SPOT = ["lat", "lon"]
@@ -51,12 +54,19 @@ def sums_within(
 
     ``points`` has valid ``lat`` and ``lon`` in degrees, and should be materialized.
     """
-    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    # A row takes its own amount out of the sum around it. Amounts of each magnitude are summed
+    # apart, so that a huge one does not take the digits of its small neighbours with it.
+    split = _by_magnitude(points, amounts)
+    parts = {name: part for of_amount in split.values() for name, part in of_amount.items()}
+    sums = [F.sum(part).alias(name) for name, part in parts.items()]
     spots = materialize(_in_space(points.groupBy(*_SPOT).agg(*sums), radius_km))
-    reached = _within_reach(spots, cell_spots, amounts=amounts)
-    around = reached.groupBy(*_SPOT).agg(*(F.sum(a).alias(f"nearby_{a}") for a in amounts))
-    others = {f"nearby_{a}": F.col(f"nearby_{a}") - F.col(a) for a in amounts}
-    return salted_join(points, around, _SPOT).withColumns(others)
+    reached = _within_reach(spots, cell_spots, amounts=list(parts))
+    around = reached.groupBy(*_SPOT).agg(*(F.sum(name).alias(name) for name in parts))
+    others = {
+        f"nearby_{amount}": sum(F.col(name) - part for name, part in split[amount].items())
+        for amount in amounts
+    }
+    return salted_join(points, around, _SPOT).withColumns(others).drop(*parts)
 
 
 def label_regions(points: DataFrame, radius_km: float, cell_spots: int = CELL_SPOTS) -> DataFrame:
@@ -80,6 +90,19 @@ def label_regions(points: DataFrame, radius_km: float, cell_spots: int = CELL_SP
     return label_components(placed, "patch", with_link(reached).select(*link)).drop(*_AXES, "patch")
 
 
+def _by_magnitude(points: DataFrame, amounts: Sequence[str]) -> dict[str, dict[str, Column]]:
+    """For each amount, a named column per magnitude that occurs. They add up to the amount."""
+    magnitudes = [F.zeroifnull(F.floor(F.log2(F.abs(a)) / MAGNITUDE_BITS)) for a in amounts]
+    occurring = points.agg(*map(F.collect_set, magnitudes)).first()
+    return {
+        amount: {
+            f"_{amount}_{number}": F.when(magnitude == value, F.col(amount)).otherwise(0)
+            for number, value in enumerate(sorted(values) or [0])
+        }
+        for amount, magnitude, values in zip(amounts, magnitudes, occurring)
+    }
+
+
 def _in_space(points: DataFrame, radius_km: float) -> DataFrame:
     """Add ``x``, ``y`` and ``z``, in units that put points ``radius_km`` apart at distance 1."""
     angle = min(radius_km / EARTH_RADIUS_KM, math.pi)

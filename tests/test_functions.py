@@ -131,6 +131,13 @@ def test_numbers_are_truncated_toward_zero(evaluate):
     assert evaluate(format_thousands, list(shown), "double") == list(shown.values())
 
 
+def test_totals_of_any_finite_size_are_shown(evaluate):
+    totals = [1e40, -1e300, float("inf")]
+    assert evaluate(format_thousands, totals, "double") == [f"{10**40:,}", f"{-10**300:,}", None]
+    labels = evaluate(lambda total: marker_label(F.lit("GOA"), total), [1e40], "double")
+    assert labels == [f"GOA<br>Total Crimes: {10**40}"]
+
+
 def test_marker_attributes(evaluate):
     assert evaluate(marker_radius, [0.0, 0.25, 1.0], "double") == [5, 8.75, 20]
     colors = evaluate(intensity_color, [0.25, 1.0], "double")

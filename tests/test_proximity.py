@@ -47,6 +47,14 @@ def test_sums_within_a_radius(points, cell_spots):
     assert_same_rows(sums.select("id", "nearby_cases"), expected)
 
 
+@pytest.mark.parametrize("cell_spots", [1000, 1])
+def test_a_huge_amount_leaves_its_small_neighbours_exact(spark, cell_spots):
+    rows = [(1, 20.0, 78.0, 1e18), (2, 20.0, 78.0, 5.0), (3, 20.1, 78.0, 7.0), (4, 20.0, 78.1, 0.0)]
+    points = local_rows(spark, rows, "id int, lat double, lon double, cases double")
+    sums = sums_within(points, ["cases"], 30, cell_spots).select("id", "nearby_cases")
+    assert_same_rows(sums, [(1, 12.0), (2, 1e18), (3, 1e18), (4, 1e18)])
+
+
 @pytest.mark.parametrize("cell_spots", [1000, 8])
 def test_regions(points, cell_spots):
     regions = grouped(rows_of(label_regions(points, 30, cell_spots).select("component", "id")))
