@@ -18,6 +18,7 @@ from blotter.errors import ModelFitError
 from blotter.operators.partitioning import spread
 from blotter.sources.storage import materialize
 
+# Each further attempt may take twice as many iterations as the one before.
 MAX_ITERATIONS = 200
 MAX_ATTEMPTS = 5
 
@@ -47,21 +48,23 @@ def fit_clusters(
 ) -> PipelineModel:
     """Learn ``k`` non-empty clusters, or one per distinct row if there are fewer.
 
-    MLlib may return fewer or empty clusters, or stop early on very tight ones. The fit is then
-    repeated from a wider choice of starting points, and until no centre moves. ``df`` is read
-    several times, so pass it through ``repeatable_layout``.
+    MLlib may return fewer or empty clusters, stop early on very tight ones, or run out of
+    iterations. The fit is then repeated from a wider choice of starting points, and until no centre
+    moves; it is an error if no attempt settles. ``df`` is read several times, so pass it through
+    ``repeatable_layout``.
     """
     scaling = _fit_scaling(df, columns)
     points = scaling.transform(df)
     for attempt in range(MAX_ATTEMPTS):
         tolerance = 0.0 if attempt else CENTRE_TOLERANCE
+        iterations = MAX_ITERATIONS << attempt
         model = KMeans(
             featuresCol="scaled_features",
             predictionCol="cluster",
             k=k,
             seed=seed + attempt,
             initSteps=2 + attempt * k,
-            maxIter=MAX_ITERATIONS,
+            maxIter=iterations,
             tol=tolerance,
             # The block solver fails when there are fewer distinct rows than clusters.
             solver="row",
@@ -70,9 +73,10 @@ def fit_clusters(
         radius = math.sqrt(model.summary.trainingCost / sum(sizes))
         found = sum(size > 0 for size in sizes)
         complete = found == k or found == df.select(*columns).distinct().count()
-        if complete and tolerance <= SETTLED_SHARE_OF_RADIUS * radius:
+        came_to_rest = model.summary.numIter < iterations
+        if complete and came_to_rest and tolerance <= SETTLED_SHARE_OF_RADIUS * radius:
             return PipelineModel([*scaling.stages, model])
-    raise ModelFitError(f"found only {found} of {k} clusters in {MAX_ATTEMPTS} attempts")
+    raise ModelFitError(f"no {k} clusters settled in {MAX_ATTEMPTS} attempts")
 
 
 def assign_clusters(model: PipelineModel, df: DataFrame, largest_first: bool = False) -> DataFrame:

@@ -24,6 +24,7 @@ from blotter.sources.local import local_rows
 from blotter.sources.storage import materialize
 
 HISTOGRAM_BINS = 512
+HISTOGRAM_RANGE = 1e18
 MAX_PASSES = 100
 
 # A fit is settled once another pass would lower its cost by no more than this share.
@@ -173,7 +174,10 @@ def _extra_centres(tiers: Sequence[Row], missing: int) -> list[float]:
 def _histogram(points: DataFrame, least: float, greatest: float) -> list[Row]:
     """The count and the mean of each non-empty bin, ascending. Bins widen toward the long tail."""
     share = f"(value - {_sql(least)}) / {_sql(greatest - least or 1)}"
-    bins = points.groupBy(F.expr(f"floor(sqrt({share}) * {HISTOGRAM_BINS}) AS bin"))
+    # Logarithmic cuts as well keep the bulk resolved when one value dwarfs it.
+    scales = (f"sqrt({share})", f"log(1 + {HISTOGRAM_RANGE}, 1 + {HISTOGRAM_RANGE} * ({share}))")
+    number = " + ".join(f"floor({scale} * {HISTOGRAM_BINS})" for scale in scales)
+    bins = points.groupBy(F.expr(f"{number} AS bin"))
     return sorted(bins.agg(*sql_columns("count(*) AS rows", "avg(value) AS mean")).collect())
 
 

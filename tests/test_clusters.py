@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from blotter.errors import ModelFitError
 from blotter.operators.clustering import (
     assign_clusters,
     fit_clusters,
@@ -199,6 +200,22 @@ def test_clusters_settle_when_an_outlier_squeezes_the_others(spark):
     assert (np.abs(values[:, None] - means).argmin(axis=1) == clusters).mean() >= 0.98
 
 
+def test_a_fit_that_runs_out_of_iterations_goes_on_or_fails(spark, monkeypatch):
+    monkeypatch.setattr("blotter.operators.clustering.MAX_ITERATIONS", 1)
+    totals = repeatable_layout(spark.range(60).selectExpr("double(id * id) AS total_crimes"))
+    kmeans = fit_clusters(totals, k=2).stages[-1]
+    assert kmeans.summary.numIter < kmeans.getMaxIter()
+    monkeypatch.setattr("blotter.operators.clustering.MAX_ATTEMPTS", 1)
+    with pytest.raises(ModelFitError, match="settled"):
+        fit_clusters(totals, k=2)
+
+
+def test_tiers_start_well_although_one_total_dwarfs_the_rest(spark, monkeypatch):
+    monkeypatch.setattr("blotter.operators.tiers.MAX_PASSES", 3)
+    totals = spark.range(20_000).selectExpr("if(id = 0, 1e13, exp(id / 2000)) AS total_crimes")
+    assert len(fit_tiers(totals).centres) == 5
+
+
 def test_mllib_state_clusters_agree_with_their_centres(spark, small_dir):
     members = sorted(row[1:] for row in rows_of(kmeans_members(spark, small_dir)))
     centres = rows_of(kmeans_centres(spark, small_dir))
