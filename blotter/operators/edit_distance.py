@@ -5,13 +5,17 @@ position (Li, Deng, Wang and Feng, "Pass-Join", 2011). So names are compared onl
 that share a segment, which is cheap for names of any length.
 
 A block that many names share, as all those starting with ``NORTH`` do, is *crowded* and is not
-compared. Its names meet instead on their *variants*, what is left after deleting up to two
-characters (Bocek, Hunt and Stiller, "FastSS", 2007). That takes more rows per name, but brings
-together only names that are nearly equal. No close pair is lost either way.
+compared. What its names have in common is cut out, and the *rest* of each is segmented again. Once
+the rests of a crowded block are short, they meet on their *variants*, what is left after deleting
+up to two characters (Bocek, Hunt and Stiller, "FastSS", 2007). That takes some hundred rows per
+name, but brings together only names that are nearly equal. No close pair is lost at any step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,36 +28,82 @@ MAX_EDITS = 2
 # A block is crowded if it has more than this many names on both sides.
 BLOCK_SIDE = 64
 
+# The number of variants grows with the square of the length, so longer texts are shortened first.
+SHORT_LENGTH = 32
+
+# A text, and what is left to compare of it with the others of its ``crowd``. The rests of an
+# ``intact`` crowd have lost only common ends, so they are exactly as far apart as their texts.
+_ENTRY = ["text", "is_target", "crowd", "rest", "intact"]
+
 
 def close_names(names: DataFrame, targets: DataFrame, block_side: int = BLOCK_SIDE) -> DataFrame:
     """Every close ``name`` and ``target``, with their ``distance``.
 
     Both inputs have one column of distinct, non-null text, and are read more than once.
     """
-    pairs, crowd = _candidates_by_segment(names, targets, block_side)
-    if crowd is not None:
-        variants = _shared_variants(crowd, "bool_or(is_target) AND bool_or(NOT is_target)")
-        pairs = pairs.unionByName(_pairs_sharing(variants, "variant"))
+    pairs, crowds = _candidates_by_segment(names, targets, block_side)
+    if crowds is not None:
+        variants = _shared_variants(crowds, "bool_or(is_target) AND bool_or(NOT is_target)")
+        pairs = pairs.unionByName(_pairs_sharing(variants, "hash"))
     return _close(pairs).distinct()
 
 
 def close_name_links(names: DataFrame, block_side: int = BLOCK_SIDE) -> DataFrame:
     """Links between close names that connect just what all close pairs would connect.
 
-    Their number is linear in the names, even where thousands are all close to each other. ``names``
-    has one column of distinct, non-null text, and is read more than once.
+    Their number is linear in the names, even where thousands are all close to each other, if these
+    differ within a short stretch. ``names`` has one column of distinct, non-null text, and is read
+    more than once.
     """
-    pairs, crowd = _candidates_by_segment(names, names, block_side)
-    links = _close(pairs.where("name < target")).drop("distance")
-    if crowd is None:
-        return links
+    pairs, crowds = _candidates_by_segment(names, names, block_side)
+    if crowds is None:
+        return _close(pairs.where("name < target")).drop("distance")
     several_texts = "min(xxhash64(text)) < max(xxhash64(text))"
-    variants = _shared_variants(crowd.select("text").distinct(), several_texts)
-    return links.union(_links_by_variant(variants))
+    variants = _shared_variants(crowds.drop("is_target").distinct(), several_texts)
+    # Where a middle was cut out, close rests do not prove close texts, so those pairs are verified.
+    spliced = variants.where("NOT intact").selectExpr("*", "explode(array(true, false)) is_target")
+    pairs = pairs.unionByName(_pairs_sharing(spliced, "hash").distinct())
+    links = _close(pairs.where("name < target")).drop("distance")
+    return links.union(_links_by_variant(variants.where("intact")))
+
+
+def with_segments(rows: DataFrame, text: str, is_target: str) -> DataFrame:
+    """Each row once per ``segment`` key. A text shares one with every target that is close to it.
+
+    The segment is number ``part`` of a text of ``size``, and lies from ``start`` to ``stop``.
+    """
+    parts = range(MAX_EDITS + 1)
+    # A name tries every length that a target could have, and every shift of the segment. Some
+    # unchanged segment has at most `part` edits before it and at most the remainder after it.
+    tried = ", ".join(
+        f"struct{part, before, before + after}"
+        for part in parts
+        for before in range(-part, part + 1)
+        for after in range(part - MAX_EDITS, MAX_EDITS - part + 1)
+    )
+    own = ", ".join(f"struct{part, 0, 0}" for part in parts)
+    cuts = f"if({is_target}, array({own}), array({tried}))"
+    return (
+        rows.selectExpr("*", f"inline({cuts}) AS (part, shift, surplus)")
+        .selectExpr(
+            "* EXCEPT (shift, surplus)",
+            f"length({text}) - surplus AS size",
+            f"int(size * part DIV {MAX_EDITS + 1}) + shift AS start",
+            f"int(size * (part + 1) DIV {MAX_EDITS + 1}) + shift AS stop",
+        )
+        .where(f"size >= 0 AND start >= 0 AND stop <= length({text})")
+        .selectExpr("*", f"xxhash64(size, part, substr({text}, start + 1, stop - start)) segment")
+    )
 
 
 def _close(pairs: DataFrame) -> DataFrame:
-    distance = f"levenshtein(name, target, {MAX_EDITS}) AS distance"
+    # Spark's distance takes quadratic time. An edit spoils one piece of the target at most, so
+    # counting the pieces that a long name lacks settles most pairs first.
+    size = "int(length(target) DIV 8)"
+    pieces = (f"substr(target, {piece} * {size} + 1, {size})" for piece in range(8))
+    lacking = " + ".join(f"int(NOT contains(name, {piece}))" for piece in pieces)
+    far = f"length(target) > {SHORT_LENGTH} AND {lacking} > {MAX_EDITS}"
+    distance = f"if({far}, -1, levenshtein(name, target, {MAX_EDITS})) AS distance"
     return pairs.selectExpr("name", "target", distance).where("distance >= 0")
 
 
@@ -66,69 +116,77 @@ def _pairs_sharing(entries: DataFrame, key: str) -> DataFrame:
 def _candidates_by_segment(
     names: DataFrame, targets: DataFrame, block_side: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The pairs in blocks that are not crowded, and the texts in those that are, if any."""
-    parts = range(MAX_EDITS + 1)
-    # A name tries every length that a target could have, and every shift of the segment. Some
-    # unchanged segment has at most `part` edits before it and at most the remainder after it.
-    tried = [
-        (part, before, before + after)
-        for part in parts
-        for before in range(-part, part + 1)
-        for after in range(part - MAX_EDITS, MAX_EDITS - part + 1)
-    ]
-    own = [(part, 0, 0) for part in parts]
-    entries = _blocks(names, tried, is_target=False).union(_blocks(targets, own, is_target=True))
-
-    smaller_side = F.expr("least(count_if(is_target), count_if(NOT is_target)) AS side")
-    sides = entries.groupBy("block").agg(smaller_side)
-    crowded = scratch_table(sides.where(f"side > {block_side:d}").select("block"))
-    if crowded.isEmpty():
-        return _pairs_sharing(entries, "block"), None
-    crowd = entries.join(crowded, "block", "left_semi").select("text", "is_target").distinct()
-    return _pairs_sharing(entries.join(crowded, "block", "left_anti"), "block"), crowd
-
-
-def _blocks(texts: DataFrame, cuts: list[tuple[int, int, int]], is_target: bool) -> DataFrame:
-    """A ``block`` per cut: segment ``part`` of a text ``surplus`` shorter, moved by ``shift``."""
-    choices = ", ".join(f"struct{cut}" for cut in cuts)
-    return (
-        texts.toDF("text")
-        .selectExpr("text", f"inline(array({choices})) AS (part, shift, surplus)")
-        .selectExpr(
-            "*",
-            "length(text) - surplus AS size",
-            f"int(size * part DIV {MAX_EDITS + 1}) + shift AS start",
-            f"int(size * (part + 1) DIV {MAX_EDITS + 1}) + shift AS stop",
-        )
-        .where("size >= 0 AND start >= 0 AND stop <= length(text)")
-        .selectExpr(
-            "text",
-            f"{is_target} AS is_target",
-            "xxhash64(size, part, substr(text, start + 1, stop - start)) AS block",
+    """The pairs in blocks that are not crowded, and the short entries of those that are, if any."""
+    entries = _stacked(
+        texts.toDF("text").selectExpr("text", f"{is_target}", "0L", "text", "true").toDF(*_ENTRY)
+        for texts, is_target in ((names, False), (targets, True))
+    )
+    summary = sql_columns(
+        "least(count_if(is_target), count_if(NOT is_target)) AS side",
+        f"max(size) > {SHORT_LENGTH} AS is_long",
+    )
+    pairs, crowds = [], []
+    while True:
+        segments = with_segments(entries, "rest", "is_target")
+        blocks = segments.withColumn("block", F.xxhash64("crowd", "segment"))
+        sides = blocks.groupBy("block").agg(*summary)
+        crowded = scratch_table(sides.where(f"side > {block_side:d}"))
+        kinds = {is_long for (is_long,) in crowded.select("is_long").distinct().collect()}
+        sparse = blocks.join(crowded, "block", "left_anti") if kinds else blocks
+        pairs.append(_pairs_sharing(sparse, "block"))
+        if False in kinds:
+            crowds.append(blocks.join(crowded.where("NOT is_long"), "block").select(*_ENTRY))
+        if True not in kinds:
+            return _stacked(pairs), _stacked(crowds).distinct() if crowds else None
+        entries = _shortened(blocks.join(crowded.where("is_long"), "block", "left_semi"))
+
+
+def _shortened(blocks: DataFrame) -> DataFrame:
+    """The entries of each block as a crowd, without its common ends or else without its segment."""
+
+    def common_start(text: str) -> str:
+        # What the least and the greatest text begin with, all texts begin with.
+        letters = f"split(min({text}), ''), split(max({text}), '')"
+        agree = f"array_append(zip_with({letters}, (a, b) -> a <=> b), false)"
+        return f"int(array_position({agree}, false)) - 1"
+
+    ends = blocks.groupBy("block").agg(
+        *sql_columns(
+            f"{common_start('rest')} AS head",
+            f"{common_start('reverse(rest)')} AS tail",
+            "min(length(rest)) AS shortest",
         )
     )
+    ends = scratch_table(ends.selectExpr("block", "head", "least(tail, shortest - head) AS tail"))
+    trim = "head + tail >= stop - start"
+    trimmed = "substr(rest, head + 1, length(rest) - head - tail)"
+    spliced = "left(rest, start) || substr(rest, stop + 1)"
+    entries = blocks.join(ends, "block").selectExpr(
+        "text", "is_target", "block", f"if({trim}, {trimmed}, {spliced})", f"intact AND {trim}"
+    )
+    return scratch_table(entries.toDF(*_ENTRY).distinct())
 
 
-def _shared_variants(texts: DataFrame, shared: str) -> DataFrame:
-    """The ``variant`` rows of each ``text`` for which the SQL aggregate ``shared`` holds.
+def _shared_variants(entries: DataFrame, shared: str) -> DataFrame:
+    """The variants of each ``rest``, by a ``hash`` with its crowd, for which ``shared`` holds.
 
-    ``first_gap`` and ``second_gap`` tell before which character of the variant one was deleted,
-    counting from 1, or are 0. Nearly all variants are unique, so only hashes are shuffled to find
-    the others.
+    ``shared`` is a SQL aggregate. ``first_gap`` and ``second_gap`` tell before which character of
+    the ``variant`` one was deleted, counting from 1, or are 0. Nearly all variants are unique, so
+    only hashes are shuffled to find the others.
     """
 
     def without(text: str, gap: str) -> str:
         return f"left({text}, {gap} - 1) || substr({text}, {gap} + 1)"
 
     variants = (
-        spread(texts, "text")
-        .selectExpr("*", "explode(sequence(0, length(text))) AS second_gap")
-        .selectExpr("*", f"{without('text', 'second_gap')} AS shorter")
+        spread(entries, "text")
+        .selectExpr("*", "explode(sequence(0, length(rest))) AS second_gap")
+        .selectExpr("*", f"{without('rest', 'second_gap')} AS shorter")
         .selectExpr("*", "explode(sequence(0, greatest(second_gap - 1, 0))) AS first_gap")
         .selectExpr(
-            *texts.columns,
+            *entries.drop("rest").columns,
             f"{without('shorter', 'first_gap')} AS variant",
-            "xxhash64(variant) AS hash",
+            "xxhash64(crowd, variant) AS hash",
             "first_gap",
             "second_gap - least(first_gap, 1) AS second_gap",
         )
@@ -143,17 +201,22 @@ def _links_by_variant(variants: DataFrame) -> DataFrame:
     Two texts with a common variant are as many edits apart as they have different gaps, since a gap
     that both have is one substitution.
     """
-    gaps = ["variant", "first_gap", "second_gap"]
+    variant = ["crowd", "variant"]
+    gaps = [*variant, "first_gap", "second_gap"]
     one_gap, two_gaps = variants.where("first_gap = 0"), variants.where("first_gap > 0")
-    hubs = one_gap.groupBy("variant").agg(
+    hubs = one_gap.groupBy(*variant).agg(
         *sql_columns("min(text) AS hub", "collect_set(second_gap) AS hub_gaps")
     )
     same_gaps = two_gaps.groupBy(*gaps).agg(F.expr("min(text) AS hub"))
     covered = "arrays_overlap(hub_gaps, array(0, first_gap, second_gap))"
     return (
-        one_gap.join(hubs, "variant")
+        one_gap.join(hubs, variant)
         .select("text", "hub")
-        .union(two_gaps.join(hubs, "variant").where(covered).select("text", "hub"))
+        .union(two_gaps.join(hubs, variant).where(covered).select("text", "hub"))
         .union(two_gaps.join(same_gaps, gaps).select("text", "hub"))
         .where("text <> hub")
     )
+
+
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from blotter.functions.expressions import sql_columns
 from blotter.functions.text import short_form
 from blotter.operators.columns import drop_missing
-from blotter.operators.edit_distance import close_names
+from blotter.operators.edit_distance import MAX_EDITS, close_names
 from blotter.sources.storage import materialize
 
 
@@ -30,18 +30,26 @@ def without_coordinates(df: DataFrame, lookup: DataFrame) -> DataFrame:
 def closest_entries(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """For each key that the lookup lacks, its ``candidates`` within two edits and the nearest one.
 
-    That is the ``suggested_key``, at ``distance``. Ties go to the entry that sorts first.
+    That is the ``suggested_key``, at ``distance``. Ties go to the entry that sorts first, and
+    ``unrivalled`` tells that there was none.
     """
     missed = without_coordinates(df, lookup).select("state_key").distinct()
     missed = materialize(missed.withColumn("name", short_form("state_key")))
     same_form = sql_columns("min(state_key) AS first_key", "count(*) AS keys")
     entries = materialize(lookup.groupBy(short_form("state_key").alias("target")).agg(*same_form))
     matches = close_names(missed.select("name").distinct(), entries.select("target"))
-    choice = sql_columns("min(struct(distance, first_key)) AS best", "sum(keys) AS candidates")
+    distances = range(MAX_EDITS + 1)
+    by_distance = ", ".join(f"sum(keys) FILTER (WHERE distance = {each})" for each in distances)
+    choice = sql_columns(
+        "min(struct(distance, first_key)) AS best",
+        "sum(keys) AS candidates",
+        f"array({by_distance})[min(distance)] AS equally_near",
+    )
     nearest = matches.join(entries, "target").groupBy("name").agg(*choice)
     return missed.join(nearest, "name", "left").selectExpr(
         "state_key",
         "best.first_key AS suggested_key",
         "best.distance",
         "zeroifnull(candidates) AS candidates",
+        "equally_near <=> 1 AS unrivalled",
     )

@@ -62,9 +62,13 @@ class YearlySeries:
 
     def summed_by(self, keys: Sequence[str]) -> YearlySeries:
         """The series that share the coarser ``keys`` added up, year by year."""
-        slots = ", ".join(f"sum(totals[{slot}])" for slot in range(len(self.years)))
-        summed = self.folded.groupBy(*keys).agg(F.expr(f"array({slots}) AS totals"))
-        return YearlySeries(summed, keys, self.years)
+        return self.merged_by(keys, "sum")
+
+    def merged_by(self, keys: Sequence[str], aggregate: str) -> YearlySeries:
+        """The series that share ``keys`` made one, year by year, by the named SQL aggregate."""
+        slots = ", ".join(f"{aggregate}(totals[{slot}])" for slot in range(len(self.years)))
+        merged = self.folded.groupBy(*keys).agg(F.expr(f"array({slots}) AS totals"))
+        return YearlySeries(merged, keys, self.years)
 
     def materialized(self) -> YearlySeries:
         """The same series computed once, for a job that reads them several times."""

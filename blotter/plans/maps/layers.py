@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import sql_columns
 from blotter.operators.lookup import attach_coordinates, closest_entries
 from blotter.operators.markers import place_markers
 from blotter.operators.tiers import assign_nearest, fit_tiers
 from blotter.operators.trend import ridge_value, trend_moments
 from blotter.plans.inputs import FORECAST_YEARS, load_coordinates, load_districts, load_states
+from blotter.sources.files import scratch_table
 from blotter.sources.storage import materialize
 
 
 def repaired_hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotspot map without its two flaws: double counting, and states lost to misspelling.
 
-    A key that the lookup misses is counted with the entry within two edits of it, if there is just
-    one. ``spellings`` is the number of keys behind a marker.
+    A key that the lookup misses is replaced by the nearest entry within two edits, unless another
+    is equally near. That happens before a district's greatest total is chosen, so a figure that was
+    filed under two spellings counts once. ``spellings`` is the number of keys behind a marker.
     """
     lookup = load_coordinates(spark, data_dir)
-    keys = materialize(load_districts(spark, data_dir).totals(["state_key"]))
-    repairs = closest_entries(keys, lookup).where("candidates = 1")
-    states = (
-        keys.join(repairs, "state_key", "left")
-        .groupBy(F.expr("coalesce(suggested_key, state_key) AS state_key"))
-        .agg(*sql_columns("count(*) AS spellings", "sum(total_crimes) AS total_crimes"))
-    )
+    districts = load_districts(spark, data_dir).with_min_years(1).materialized()
+    keys = districts.folded.select("state_key").distinct()
+    repairs = closest_entries(keys, lookup).where("unrivalled")
+    repaired = F.expr("coalesce(suggested_key, state_key) AS repaired_key")
+    names = scratch_table(keys.join(repairs, "state_key", "left").select("state_key", repaired))
+
+    renamed = districts.folded.join(names, "state_key").withColumn("state_key", names.repaired_key)
+    figures = replace(districts, folded=renamed).merged_by(districts.keys, "max")
+    spellings = names.groupBy("repaired_key").count().toDF("state_key", "spellings")
+    states = spellings.join(figures.totals(["state_key"]), "state_key")
     return place_markers(materialize(states), lookup)
 
 

@@ -44,7 +44,8 @@ def suggest_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keys are compared in their short form, so spaces and ``&`` against ``AND`` cost no edits.
     """
-    return closest_entries(_spellings(spark, data_dir), load_coordinates(spark, data_dir))
+    closest = closest_entries(_spellings(spark, data_dir), load_coordinates(spark, data_dir))
+    return closest.drop("unrivalled")
 
 
 def group_state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

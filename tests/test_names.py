@@ -17,7 +17,15 @@ from blotter.plans.names.states import (
     suggest_lookup_keys,
 )
 from blotter.sources.local import local_rows
-from tests.support import PADDING, assert_same_rows, connected_groups, defined, grouped, rows_of
+from tests.support import (
+    PADDING,
+    assert_same_rows,
+    connected_groups,
+    defined,
+    grouped,
+    rows_of,
+    write_tables,
+)
 
 
 @cache
@@ -89,6 +97,33 @@ def test_names_that_are_all_close_need_few_links(spark):
     assert close_name_links(texts(spark, names), block_side=8).distinct().count() < 10 * len(names)
 
 
+@pytest.mark.parametrize("block_side", [8, 1])
+def test_long_names_in_crowded_blocks_lose_no_pair(spark, block_side):
+    draw, names = random.Random(8), set()
+    for pattern in ("AB" * 30, "A" * 40, "".join(draw.choices("ABCDÉ", k=75))):
+        for _ in range(30):
+            name = pattern
+            for _ in range(draw.randint(1, 3)):
+                at = draw.choice([0, draw.randrange(len(name)), len(name) - 1])
+                new, removed = draw.choice([("", 1), ("X", 1), ("B", 0)])
+                name = name[:at] + new + name[at + removed :]
+            names.add(name)
+    close = [(a, b, edits(a, b)) for a, b in product(names, names) if edits(*sorted((a, b))) <= 2]
+    assert_same_rows(close_names(texts(spark, names), texts(spark, names), block_side), close)
+    links = set(map(frozenset, rows_of(close_name_links(texts(spark, names), block_side))))
+    expected = connected_groups(names, lambda a, b: edits(*sorted((a, b))) <= 2)
+    assert connected_groups(names, lambda a, b: {a, b} in links) == expected
+
+
+def test_thousands_of_very_long_names_that_share_their_first_half(spark):
+    draw = random.Random(9)
+    shared, *own = ("".join(draw.choices("ABCDEFGHIJKLMNOP", k=600)) for _ in range(5001))
+    names = [shared + half for half in own]
+    typo = names[0][:700] + "X" + names[0][701:-1]
+    links = rows_of(close_name_links(texts(spark, [*names, typo])))
+    assert set(map(frozenset, links)) == {frozenset((names[0], typo))}
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark, spread_out):
     links = [(n, n + 1) for n in range(300)] + [(n, 400) for n in range(401, 500)]
     links += [(600, 601), (601, 600), (600, 601), (700, 700)]
@@ -136,19 +171,39 @@ def test_spelling_groups(spark, request, tables):
 def test_repaired_markers_gather_the_unambiguous_misspellings(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     entries = first_column(data_dir, "state_coords")
-    states = rows_of(defined(data_dir, "state_year_matrix").select(["state_key", "total_crimes"]))
+    series = rows_of(defined(data_dir, "district_series"))
 
+    @cache
     def repaired(key):
-        close = [entry for entry in entries if key_edits(key, entry) <= 2]
-        return close[0] if len(close) == 1 else key
+        distance, nearest = min(grouped((key_edits(key, each), each) for each in entries).items())
+        return nearest[0] if distance <= 2 and len(nearest) == 1 else key
 
-    totals = grouped((repaired(key), total) for key, total in states)
+    figures = grouped(((repaired(key), *place), total) for key, *place, total in series)
+    totals = grouped((figure[0], max(filed)) for figure, filed in figures.items())
+    spellings = Counter(map(repaired, {row[0] for row in series}))
     low, high = (bound(map(sum, totals.values())) for bound in (min, max))
     expected = [
-        (key, len(parts), sum(parts), (sum(parts) - low) / (high - low))
+        (key, spellings[key], sum(parts), (sum(parts) - low) / (high - low))
         for key, parts in totals.items()
         if key in entries
     ]
     assert any(row[1] > 1 for row in expected)
     markers = rows_of(repaired_hotspot_markers(spark, data_dir))
     assert_same_rows([marker[:4] for marker in markers], expected)
+
+
+def test_repaired_markers_count_a_figure_once_and_take_the_nearest_entry(spark, tmp_path):
+    filed = [
+        ("Alphaland", "One", "100"),
+        ("Alphalandd", "One", "100"),
+        ("Kor & Mil", "One", "30"),
+        ("Kor and Mil", "Two", "4"),
+        ("Kor and Mul", "One", "7"),
+    ]
+    columns = ("year", "state_ut", "district", "total_ipc_crimes")
+    rows = [dict(zip(columns, (2005, *row))) for row in filed]
+    keys = ("ALPHALAND", "KOR AND MIL", "KOR AND MAL")
+    lookup = [{"state_key": key, "lat": 1.0, "lon": 2.0} for key in keys]
+    data_dir = write_tables(tmp_path, district_crimes_2001_2012=rows, state_coords=lookup)
+    markers = repaired_hotspot_markers(spark, data_dir)[["state_key", "spellings", "total_crimes"]]
+    assert_same_rows(markers, [("ALPHALAND", 2, 100.0), ("KOR AND MIL", 2, 34.0)])
