@@ -4,21 +4,27 @@ A renamed district carries on in the same state, a year or two later, at much th
 with the same mix of offences, and often under a related name. Each of those is weighed as the log
 of how much likelier it is for a rename than for a coincidence (Fellegi and Sunter, 1969).
 
-A state may have any number of handovers in a year, so they are not compared all with all. They are
-sorted in several ways, and an ending is weighed against the starts that come to lie beside it
-(Hernandez and Stolfo, 1995). That finds every pair that is mutually nearest in one of the orders.
+The more *rivals* a handover has in its state and year, the likelier is a chance resemblance. A
+*clue* that both districts have narrows the rivals down to the few that have it too: a word of the
+name, a segment of its spelling, or a cell of level and offence mix. So a rare word counts as much
+in the largest state as in the smallest. Pairs are formed by a join on the clues. A clue that very
+many districts have cannot lift any pair to positive odds, so the join loses no pair by omitting it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import evaluated_once
+from blotter.functions.expressions import evaluated_once, sql_columns
 from blotter.functions.statistics import array_median
+from blotter.operators.columns import union_extracts
+from blotter.operators.edit_distance import MAX_EDITS, with_segments
 from blotter.operators.facts import DISTRICT
-from blotter.operators.ordering import scan_in_order
 from blotter.operators.series import YearlySeries
+from blotter.sources.files import scratch_table
 from blotter.sources.storage import materialize
 
 # The most years from the last report under the old name to the first under the new one.
@@ -40,6 +46,18 @@ RELATED_NAME = 5.0
 UNRELATED_NAME = -1.0
 SKIPPED_YEAR = -1.5
 SINGLE_REPORT = -1.5
+# Districts in one cell have similar figures anyway, so these then count for less.
+SAME_CELL = -2.0
+
+# The most that level and mix can add.
+BEST_FIGURES = math.log(UNRELATED_LEVEL_SPREAD / RENAME_LEVEL_SPREAD) + SAME_MIX
+
+# The width of a cell in log level. A step of half of it leaves the level no evidence to give.
+CELL_WIDTH = 0.85
+
+_BLOCK = ["state_key", "year", "kind", "clue"]
+_HANDOVER = ["state_key", "year", "district_key"]
+_SUCCESSOR = ["state_key", "year", "successor_key"]
 
 
 def link_renames(districts: YearlySeries) -> DataFrame:
@@ -48,8 +66,8 @@ def link_renames(districts: YearlySeries) -> DataFrame:
     ``districts`` each have an array ``offences`` of case counts. A link is made if its
     ``log_odds`` are positive and neither of its districts has another candidate that is as good.
     """
-    scored = _weigh(_neighbours(_handovers(districts))).where("log_odds > 0")
-    # A district has at most two neighbours in each order and year, so these windows stay small.
+    scored = _weigh(_candidates(_handovers(districts))).where("log_odds > 0")
+    # Only a clue with few holders gives positive odds, so these windows stay small.
     contenders = [
         F.count("*").over(Window.partitionBy("state_key", side).orderBy(F.desc("log_odds")))
         for side in ("district_key", "successor_key")
@@ -86,59 +104,71 @@ def _handovers(districts: YearlySeries) -> DataFrame:
     )
 
 
-def _neighbours(handovers: DataFrame) -> DataFrame:
-    """The ``old`` and ``new`` districts adjacent by name, by level, or by kind and level."""
-    main_offences = "slice(sort_array(transform(offences, (n, i) -> struct(-n, i))).i, 1, 2)"
-    orderings = {
-        "name": ("district_key", "0D"),
-        "level": ("''", "level"),
-        "kind": (f"string({main_offences})", "level"),
+def _clues(handovers: DataFrame) -> DataFrame:
+    """Each handover once per ``kind`` and ``clue``. All of a state and year share one clue."""
+    words = r"array_distinct(regexp_extract_all(district_key, '[\\p{L}\\p{M}\\p{N}]+', 0))"
+    # An ending district also looks in the nearer of the next cells.
+    place = f"log1p(level) / {CELL_WIDTH}"
+    levels = f"if(ends, array(floor({place} - 0.5), floor({place} + 0.5)), array(floor({place})))"
+    ranked = "sort_array(transform(offences, (n, i) -> struct(-n, i))).i"
+    cells = f"transform({levels}, cell -> xxhash64(cell, sort_array(slice({ranked}, 1, 3))))"
+    kinds = {
+        "state": (handovers, "0L"),
+        "word": (handovers, f"explode(transform({words}, word -> xxhash64(word)))"),
+        "segment": (with_segments(handovers, "district_key", "ends"), "segment"),
+        "cell": (handovers, f"explode({cells})"),
     }
-    places = ", ".join(
-        f"struct('{name}' AS ordering, {text} AS by_text, {number} AS by_level)"
-        for name, (text, number) in orderings.items()
-    )
-    placed = handovers.selectExpr(
-        "state_key",
-        "year",
-        "struct(district_key, ends, last_year, reports, level, offences) AS this",
-        f"inline(array({places}))",
+    return union_extracts(
+        rows.selectExpr(*_HANDOVER, "ends", f"'{kind}' AS kind", f"{clue} AS clue")
+        for kind, (rows, clue) in kinds.items()
+    ).distinct()
+
+
+def _candidates(handovers: DataFrame) -> DataFrame:
+    """Every ``old`` and ``new`` district whose odds can be positive, with what their clues say.
+
+    ``rivals``, ``namesakes`` and ``lookalikes`` count the holders of the state's clue, of the
+    rarest common word or segment, and of the common cell. ``common_words`` is the share of either
+    name that the other has too, with each word weighed by its rarity.
+    """
+    clues = scratch_table(_clues(handovers))
+    sides = sql_columns("count_if(ends) AS endings", "count_if(NOT ends) AS starts")
+    blocks = clues.groupBy(*_BLOCK).agg(*sides).selectExpr("*", "greatest(endings, starts) holders")
+    rivals = blocks.where("kind = 'state'").selectExpr("state_key", "year", "holders AS rivals")
+    by_cell = _as_strangers("holders") + SAME_CELL
+    at_best = F.when(F.col("kind") == "cell", by_cell).otherwise(_as_namesakes("holders"))
+    telling = clues.join(scratch_table(blocks.where(at_best + BEST_FIGURES > 0)), _BLOCK)
+
+    rarity = F.expr("if(kind = 'word', 1 / (endings + starts), 0)")
+    share = F.try_divide(rarity, F.sum(rarity).over(Window.partitionBy(*_HANDOVER)))
+    weighed = telling.select(*_BLOCK, "holders", "ends", "district_key", share.alias("share"))
+    starting = weighed.where("NOT ends").selectExpr(
+        *_BLOCK, "district_key AS successor_key", "share AS new_share"
     )
-    ordered = scan_in_order(
-        placed,
-        group=["state_key", "year", "ordering"],
-        order=["by_text", "by_level", "this.district_key"],
-        sums={"ends": "int(this.ends)", "starts": "int(NOT this.ends)"},
-        leads=["this"],
-        many_groups=True,
+    findings = sql_columns(
+        "min(holders) FILTER (WHERE kind IN ('word', 'segment')) AS namesakes",
+        "min(holders) FILTER (WHERE kind = 'cell') AS lookalikes",
+        "greatest(sum(share), sum(new_share), 0) AS common_words",
     )
+    pairs = weighed.where("ends").join(starting, _BLOCK).groupBy(*_HANDOVER, "successor_key")
+    facts = handovers.selectExpr(*_HANDOVER, "struct(last_year, reports, level, offences)")
     return (
-        ordered.where("this.ends <> next.this.ends")
-        .selectExpr(
-            "state_key",
-            "year",
-            "if(this.ends, this, next.this) AS old",
-            "if(this.ends, next.this, this) AS new",
-            "greatest(all_ends, all_starts) AS rivals",
-        )
-        .distinct()
+        pairs.agg(*findings)
+        .join(scratch_table(rivals), ["state_key", "year"])
+        .join(facts.toDF(*_HANDOVER, "old"), _HANDOVER)
+        .join(facts.toDF(*_SUCCESSOR, "new"), _SUCCESSOR)
     )
 
 
 def _weigh(pairs: DataFrame) -> DataFrame:
-    """The ``log_odds`` of a rename. Among many rivals, a chance resemblance is likelier."""
+    """The ``log_odds`` of a rename."""
     skipped_years = F.expr("year - old.last_year - 1")
     # A name that occurs once is more often a typo of a third district than a district.
     single_reports = F.expr("int(old.reports = 1) + int(new.reports = 1)")
-    prior = SKIPPED_YEAR * skipped_years + SINGLE_REPORT * single_reports - F.ln("rivals")
-    log_odds = prior + _level_evidence() + _mix_evidence() + _name_evidence()
+    prior = SKIPPED_YEAR * skipped_years + SINGLE_REPORT * single_reports
+    log_odds = prior + _level_evidence() + _mix_evidence() + _identity_evidence()
     return pairs.withColumn("log_odds", evaluated_once(log_odds)).selectExpr(
-        "state_key",
-        "old.district_key",
-        "old.last_year",
-        "new.district_key AS successor_key",
-        "year AS first_year",
-        "log_odds",
+        *DISTRICT, "old.last_year", "successor_key", "year AS first_year", "log_odds"
     )
 
 
@@ -164,13 +194,29 @@ def _mix_evidence() -> Column:
     return F.when(old_cases * new_cases > 0, SAME_MIX - surprise).otherwise(0)
 
 
-def _name_evidence() -> Column:
-    """Names are related if they are nearly equal, one holds the other, or they begin alike."""
-    old, new = F.col("old.district_key"), F.col("new.district_key")
-    old_stem, new_stem = (F.collate(name.substr(1, 3), "UNICODE_AI") for name in (old, new))
-    nearly_equal = F.levenshtein(old, new, 2) >= 0
-    related = nearly_equal | old.contains(new) | new.contains(old) | (old_stem == new_stem)
-    return F.when(related, RELATED_NAME).otherwise(UNRELATED_NAME)
+def _identity_evidence() -> Column:
+    """What the names say, less the chance that a rival is meant.
+
+    Names are wholly related if one holds the other or few of their letters differ, and else as far
+    as they have words in common.
+    """
+    old, new = F.col("district_key"), F.col("successor_key")
+    edits = F.levenshtein(old, new, MAX_EDITS)
+    nearly_equal = edits.between(0, F.greatest(F.length(old), F.length(new)) / 4)
+    related = old.contains(new) | new.contains(old) | nearly_equal
+    likeness = F.when(related, 1).otherwise(F.col("common_words"))
+    strangers = F.greatest(_as_strangers("rivals"), _as_strangers("lookalikes") + SAME_CELL)
+    namesakes = _as_namesakes(F.least("namesakes", "rivals"))
+    return strangers + likeness * F.greatest(namesakes - strangers, F.lit(0))
+
+
+def _as_strangers(holders: Column | str) -> Column:
+    return UNRELATED_NAME - F.ln(holders)
+
+
+def _as_namesakes(holders: Column | str) -> Column:
+    """The more districts share a name, the less it says, and the more of them it could mean."""
+    return RELATED_NAME - 2 * F.ln(holders)
 
 
 def _array_sum(values: Column) -> Column:

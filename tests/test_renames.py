@@ -1,6 +1,7 @@
 """Linking of renamed districts: hand-made cases, and renames planted in whole tables."""
 
 import random
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,6 +42,11 @@ def cases_dir(tmp_path_factory):
         *reports("Twins", "Yew", 2006, 2014),
         *reports("Zeros", "Ash", 2001, 2005, 0),
         *reports("Zeros", "Ashford", 2006, 2014, 0),
+        *reports("Between", "Ashford", 2001, 2005),
+        *reports("Between", "Birch", 2006, 2014, 1020),
+        *reports("Between", "New Ashford", 2006, 2014, 1040),
+        *reports("Common word", "North Ash", 2001, 2005),
+        *reports("Common word", "North Quay", 2006, 2014, 2400),
         *reports(None, "Ash", 2001, 2005),
         *reports(None, "Ashford", 2006, 2014),
     ]
@@ -50,6 +56,7 @@ def cases_dir(tmp_path_factory):
 
 def test_only_plausible_and_unambiguous_renames_are_linked(spark, cases_dir, spread_out):
     expected = [
+        ("BETWEEN", "ASHFORD", 2005, "NEW ASHFORD", 2006, "NEW ASHFORD"),
         ("CHAIN", "ASH", 2003, "BIRCH", 2004, "CEDAR TOWN"),
         ("CHAIN", "BIRCH", 2006, "CEDAR", 2007, "CEDAR TOWN"),
         ("CHAIN", "CEDAR", 2009, "CEDAR TOWN", 2011, "CEDAR TOWN"),
@@ -68,6 +75,30 @@ def test_the_continuous_series_keeps_every_figure_once(spark, cases_dir):
     assert {district for state, district, _ in keys if state == "CHAIN"} == {"CEDAR TOWN"}
 
 
+def test_renames_are_found_however_many_a_state_has_in_one_year(spark, tmp_path):
+    """Beside its renames, each larger state has as many districts that just end or just start."""
+    draw, rows, truth = random.Random(3), [], {}
+
+    def name():
+        return "".join(draw.choices("ABCDEFGHIKLMNOPRSTUVWZ", k=9))
+
+    forms = {"NEW": "NEW {}".format, "RESPELT": lambda old: f"Q{old[1:-1]}"}
+    for (form, renamed), size in product(forms.items(), (1, 100, 1000)):
+        state, truth[form, size] = f"{form} {size}", set()
+        for _ in range(size):
+            old, level = name(), int(draw.lognormvariate(7, 1))
+            rows += reports(state, old, 2003, 2005, level)
+            rows += reports(state, renamed(old), 2006, 2008, int(level * draw.gauss(1, 0.1)))
+            truth[form, size].add((state, old, renamed(old)))
+        for years in [(2003, 2005), (2006, 2008)] * (size // 2):
+            rows += reports(state, f"NEW {name()}", *years, int(draw.lognormvariate(7, 1)))
+
+    links = link_renamed_districts(spark, write_tables(tmp_path, district_crimes_2001_2012=rows))
+    found = set(rows_of(links.select("state_key", "district_key", "successor_key")))
+    assert all(len(found & renames) >= 0.95 * len(renames) for renames in truth.values())
+    assert len(found & set().union(*truth.values())) >= 0.99 * len(found)
+
+
 def test_planted_renames_are_found(spark, medium_dir, tmp_path):
     """One unbroken district in eight gets a new name: half a related one, half an arbitrary one."""
     draw = random.Random(7)
