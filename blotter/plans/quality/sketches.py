@@ -1,8 +1,11 @@
-"""One-pass profiles of the facts. Each task ships a sketch of fixed size rather than its keys."""
+"""One-pass profiles of the facts. Each task ships a sketch of fixed size rather than its keys.
+
+The sketches are merged in a fixed number of *bundles* first, so that no task merges all of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
@@ -12,15 +15,16 @@ from blotter.plans.inputs import REPORTING_YEARS, load_keyed_rows
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# The rank error of a quantile is at most 1 / accuracy.
+BUNDLES = 1024
+
+# A bundle is summarised by this many evenly spaced quantiles, whose ranks are off by at most one in
+# QUANTILE_ACCURACY. Together that leaves a rank error of at most 0.3%.
+QUANTILE_STEPS = 500
 QUANTILE_ACCURACY = 1000
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_LOG_REGISTERS = 14
 
-# A year's sketches are merged in this many bundles, so that no task merges all of them.
-DISTINCT_BUNDLES = 64
-
 # A state is reported from this share of all rows. With this many counters, a count is off by under
 # 0.2% of all rows, so no state with 1% is missed and none with 0.5% slips in.
 HEAVY_SHARE = 0.0075
@@ -29,19 +33,26 @@ HEAVY_COUNTERS = 1500
 
 def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each year's district totals, for map legends."""
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
+    fractions = ", ".join(f"{(step + 0.5) / QUANTILE_STEPS}D" for step in range(QUANTILE_STEPS))
     sketch = sql_columns(
-        "count(total) AS fact_rows",
-        f"approx_percentile(total, array({fractions}), {QUANTILE_ACCURACY}) AS estimates",
+        "count(total) AS weight",
+        f"approx_percentile(total, array({fractions}), {QUANTILE_ACCURACY}) AS totals",
     )
+    year = Window.partitionBy("year")
     return (
         load_keyed_rows(spark, data_dir)
         .where(f"year IS NOT NULL AND NOT {IS_SUBTOTAL}")
         .selectExpr("year", "total_ipc_crimes AS total")
-        .groupBy("year")
+        .withColumn("bundle", F.spark_partition_id() % BUNDLES)
+        .groupBy("year", "bundle")
         .agg(*sketch)
-        .selectExpr("year", "fact_rows", "posexplode(estimates) AS (slot, estimate)")
-        .selectExpr("year", f"array{PERCENTILES}[slot] AS percentile", "fact_rows", "estimate")
+        .selectExpr("year", "weight", "explode(totals) AS total")
+        .withColumn("reached", F.sum("weight").over(year.orderBy("total")))
+        .withColumn("whole", F.sum("weight").over(year))
+        .selectExpr("*", f"explode(array{PERCENTILES}) AS percentile")
+        .where("reached / whole >= percentile / 100")
+        .groupBy("year", "percentile")
+        .agg(*sql_columns(f"max(whole) DIV {QUANTILE_STEPS} fact_rows", "min(total) estimate"))
     )
 
 
@@ -58,7 +69,7 @@ def approx_distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = (
         load_keyed_rows(spark, data_dir, REPORTING_YEARS)
         .selectExpr("year", f"{district} AS district")
-        .withColumn("bundle", F.spark_partition_id() % DISTINCT_BUNDLES)
+        .withColumn("bundle", F.spark_partition_id() % BUNDLES)
         .groupBy("year", "bundle")
         .agg(F.expr(f"hll_sketch_agg(district, {DISTINCT_LOG_REGISTERS}) AS sketch"))
     )
@@ -73,14 +84,22 @@ def approx_distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few states that file about 1% or more of all facts, with their estimated rows."""
-    heaviest = f"approx_top_k(state_key, {int(1 / HEAVY_SHARE)}, {HEAVY_COUNTERS})"
+    sketch = sql_columns(
+        f"approx_top_k_accumulate(state_key, {HEAVY_COUNTERS}) FILTER (WHERE state_key IS NOT NULL)"
+        " AS sketch",
+        "count(state_key) AS rows",
+    )
+    merged = f"approx_top_k_combine(sketch, {HEAVY_COUNTERS})"
     return (
         load_keyed_rows(spark, data_dir)
         .selectExpr("nvl2(total_ipc_crimes, state_key, NULL) AS state_key")
-        .selectExpr(
-            f"{heaviest} FILTER (WHERE state_key IS NOT NULL) AS heaviest",
-            "count(state_key) AS all_rows",
-        )
+        .withColumn("bundle", F.spark_partition_id() % BUNDLES)
+        .groupBy("bundle")
+        .agg(*sketch)
+        # Spark cannot combine no sketches at all. Grouped by a constant, it does not have to.
+        .groupBy(F.lit("all"))
+        .agg(*sql_columns(f"{merged} AS sketch", "sum(rows) AS all_rows"))
+        .selectExpr("*", f"approx_top_k_estimate(sketch, {int(1 / HEAVY_SHARE)}) AS heaviest")
         .selectExpr("inline(heaviest) AS (state_key, estimated_rows)", "all_rows")
         .where(f"estimated_rows >= {HEAVY_SHARE} * all_rows")
     )

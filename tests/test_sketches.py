@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.plans.quality.sketches import (
@@ -10,7 +11,7 @@ from blotter.plans.quality.sketches import (
     approx_heavy_states,
     approx_total_quantiles,
 )
-from tests.support import defined, grouped, rows_of, write_tables
+from tests.support import defined, grouped, rows_of, settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,17 @@ def wide_dir(tmp_path_factory, odd_dir):
         }
         for n in range(90_000)
     ]
-    return write_tables(tmp_path_factory.mktemp("wide"), base=odd_dir, district_crimes_2013=rows)
+    folder = write_tables(tmp_path_factory.mktemp("wide"), base=odd_dir, district_crimes_2013=rows)
+    path = f"{folder}/district_crimes_2013.parquet"
+    pq.write_table(pq.read_table(path).sort_by("total_ipc_crimes"), path, row_group_size=300)
+    return folder
+
+
+@pytest.fixture(params=["128m", "4k"], ids=["few tasks", "hundreds of tasks"], autouse=True)
+def task_size(request, spark, monkeypatch):
+    monkeypatch.setattr("blotter.plans.quality.sketches.BUNDLES", 16)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 @pytest.fixture(scope="module")
