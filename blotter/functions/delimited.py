@@ -30,7 +30,7 @@ def header_line(content: Column) -> Column:
 @column_function
 def lines_before_header(content: Column) -> Column:
     """The number of blank lines that a file starts with."""
-    return F.regexp_count(F.regexp_extract(content, PREAMBLE_PATTERN, 0), F.lit("\n"))
+    return F.regexp_count(F.regexp_extract(content, PREAMBLE_PATTERN, 0), F.lit(r"\n"))
 
 
 @column_function

@@ -1,7 +1,7 @@
 """Delivered CSV files, each held whole in a ``content`` cell and read by its own header.
 
-Files are split into lines where they are read, however many layouts there are. Only the lines of
-a large file are shuffled, so that it does not keep one task busy on its own.
+Files are scanned once, however many layouts there are. The scan cuts them into chunks of lines,
+which are dealt out for parsing, so that a huge file does not keep one task busy on its own.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from blotter.functions.delimited import (
 from blotter.functions.expressions import evaluated_once, sql_columns, sql_strings
 from blotter.functions.parsing import TYPE_LADDER, narrowest_type, parse_number
 from blotter.functions.text import clean_text
-from blotter.operators.facts import FACT_TYPES, HEADER_ALIASES, merge_extracts
+from blotter.operators.columns import drop_missing
+from blotter.operators.facts import FACT_TYPES, HEADER_ALIASES, typed_rows, with_clean_names
 from blotter.operators.partitioning import spread
 
-LARGE_FILE_BYTES = 4 * 2**20
+CHUNK_LINES = 2000
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
@@ -55,24 +56,32 @@ def header_layouts(files: DataFrame) -> DataFrame:
 
 def file_facts(layouts: DataFrame, carried: Mapping[str, str]) -> DataFrame:
     """The facts in files given as ``header_layouts``, after the ``carried`` columns and types."""
-    return merge_extracts([_fact_cells(layouts)], aliases={}, types={**carried, **FACT_TYPES})
+    return drop_missing(facts_and_receipts(layouts, carried), "total_ipc_crimes")
+
+
+def facts_and_receipts(layouts: DataFrame, carried: Mapping[str, str]) -> DataFrame:
+    """The ``file_facts`` and, from the same scan, one *receipt* per file: a row without a total."""
+    types = {**carried, **FACT_TYPES, "is_data": "boolean"}
+    rows = with_clean_names(typed_rows([_fact_cells(layouts)], aliases={}, types=types))
+    return rows.where("total_ipc_crimes IS NOT NULL OR NOT is_data").drop("is_data")
 
 
 def rejected_lines(layouts: DataFrame) -> DataFrame:
     """Each data line that gives no fact, with its ``line_number`` and the first ``reason`` why."""
     flaw = F.when(clean_text("total_ipc_crimes").isNull(), "missing_total").otherwise("bad_total")
-    rejected = _fact_cells(layouts).where(parse_number("total_ipc_crimes").isNull())
+    lines = _fact_cells(layouts).where("is_data")
+    rejected = lines.where(parse_number("total_ipc_crimes").isNull())
     reason = F.coalesce("refusal", flaw).alias("reason")
     return rejected.select("file_id", "line_number", reason, "line")
 
 
 def column_types(layouts: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type of its cells, with and without ``NULL`` tokens."""
-    # The header line takes part without cells, so that a file without data still has its columns.
+    # The first line takes part without cells, so that a file without data still has its columns.
     cells = (
         _lines(layouts)
         .selectExpr("*", "posexplode(headers) AS (slot, header)")
-        .selectExpr("*", "slot + 1 AS position", "if(is_data, get(fields, slot), NULL) AS cell")
+        .selectExpr("*", "slot + 1 AS position", "get(fields, slot) AS cell")
         .withColumn("cell", unquoted("cell"))
         .withColumn("cell", clean_text("cell"))
         .withColumn("rung", narrowest_type("cell"))
@@ -97,30 +106,34 @@ def column_types(layouts: DataFrame) -> DataFrame:
 
 
 def _fact_cells(layouts: DataFrame) -> DataFrame:
-    """One row per data line, with the text of each fact column; null throughout a refused file."""
+    """The ``_lines`` with the text of each fact column, which is null throughout a refused file."""
     slots = {
         f"{name}_slot": F.expr(f"if(refusal IS NULL, int(array_position(names, '{name}')) - 1, -1)")
         for name in FACT_TYPES
     }
     return (
         _lines(layouts.withColumns(slots))
-        .where("is_data")
         .withColumns({name: F.expr(f"get(fields, {name}_slot)") for name in FACT_TYPES})
         .withColumns({name: unquoted(name) for name in FACT_TYPES})
     )
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """One row per header or data line, with its ``line_number``, ``fields`` and ``is_data``."""
-    measured = files.withColumns(
-        {"size": F.octet_length("content"), "header_index": lines_before_header("content")}
+    """Each data line with ``line_number`` and ``fields``, and each file's first line without."""
+    chunk = f"struct(skipped, slice(lines, skipped + 1, {CHUNK_LINES}) AS chunk)"
+    chunks = (
+        files.withColumn("header_index", lines_before_header("content"))
+        .withColumn("lines", F.split("content", LINE_END))
+        .selectExpr(
+            "* EXCEPT (content, lines)",
+            f"inline(transform(sequence(0, size(lines) - 1, {CHUNK_LINES}), skipped -> {chunk}))",
+        )
     )
-    split = measured.select("*", F.posexplode(F.split("content", LINE_END)).alias("index", "line"))
-    large = F.col("size") > LARGE_FILE_BYTES
     return (
-        split.where(~large)
-        .union(spread(split.where(large), "file_id", "index"))
-        .where(F.expr("index >= header_index") & clean_text("line").isNotNull())
-        .selectExpr("*", "index + 1 AS line_number", "index > header_index AS is_data")
-        .withColumn("fields", evaluated_once(csv_fields("line")))
+        spread(chunks, "file_id", "skipped")
+        .selectExpr("* EXCEPT (chunk)", "posexplode(chunk) AS (index, line)")
+        .selectExpr("*", "skipped + index + 1 AS line_number")
+        .selectExpr("*", "skipped + index > header_index AS is_data")
+        .where(F.expr("line_number = 1") | F.col("is_data") & clean_text("line").isNotNull())
+        .withColumn("fields", evaluated_once(F.when(F.col("is_data"), csv_fields("line"))))
     )

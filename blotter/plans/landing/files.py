@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.deliveries import column_types, file_facts, header_layouts, rejected_lines
+from blotter.operators.deliveries import (
+    column_types,
+    facts_and_receipts,
+    header_layouts,
+    rejected_lines,
+)
 from blotter.operators.metrics import logged_counts
+from blotter.operators.redeliveries import changed_figures
 from blotter.plans.concurrency import side_by_side
-from blotter.sources.files import csv_scan, csv_sink, parquet_sink, store
+from blotter.sources.files import csv_scan, csv_sink, parquet_sink, scratch_table, store
 from blotter.sources.storage import join_path, output_folder
 from blotter.sources.tables import read_table
 
@@ -21,9 +27,11 @@ def prepare_facts_from_files(
     log and listed in the table ``refused_files``, and the job goes on.
     """
     output_dir = output_folder(spark, output_dir)
-    layouts = _layouts(spark, data_dir)
-    facts, path = file_facts(layouts, {"file_id": "bigint"}), join_path(output_dir, "file_facts")
-    side_by_side(spark, lambda: csv_sink(facts, path), lambda: _report_refused(layouts, output_dir))
+    carried = {"file_id": "bigint", "file_name": "string", "refusal": "string"}
+    rows = scratch_table(facts_and_receipts(_layouts(spark, data_dir), carried))
+    facts = rows.where("total_ipc_crimes IS NOT NULL").drop("file_name", "refusal")
+    path = join_path(output_dir, "file_facts")
+    side_by_side(spark, lambda: csv_sink(facts, path), lambda: _report_refused(rows, output_dir))
     return csv_scan(spark, path, facts.schema, line_breaks=True)
 
 
@@ -35,6 +43,14 @@ def quarantine_file_rows(
     return store(rejected_lines(_layouts(spark, data_dir)), path)
 
 
+def delivery_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store an audit trail of the figures that each file sent again added, removed or changed."""
+    changes = changed_figures(read_table(spark, data_dir, "extract_files"))
+    return store(changes, join_path(output_folder(spark, output_dir), "delivery_changes"))
+
+
 def normalize_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's headers under their standard names, and which are missing or given twice."""
     return _layouts(spark, data_dir).select("file_id", "names", "kept", "missing", "clash")
@@ -49,8 +65,8 @@ def _layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_layouts(read_table(spark, data_dir, "extract_files"))
 
 
-def _report_refused(layouts: DataFrame, output_dir: str) -> None:
-    refused = layouts.where("refusal IS NOT NULL").select("file_id", "file_name", "refusal")
+def _report_refused(rows: DataFrame, output_dir: str) -> None:
+    refused = rows.where("refusal IS NOT NULL").select("file_id", "file_name", "refusal")
     reasons = {why: f"count_if(refusal = '{why}')" for why in ("header_clash", "no_total_column")}
     with logged_counts(refused, "refused files", **reasons) as counted:
         parquet_sink(counted, join_path(output_dir, "refused_files"))

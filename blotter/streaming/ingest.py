@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.columns import drop_missing, union_extracts
-from blotter.operators.deliveries import file_facts, header_layouts
+from blotter.operators.columns import drop_missing
+from blotter.operators.deliveries import facts_and_receipts, header_layouts
 from blotter.operators.facts import FACT_SCHEMA
 from blotter.sources.storage import join_path, output_folder
 from blotter.sources.versioned import VersionedTable
@@ -30,8 +30,7 @@ class DeliveredFacts:
     def apply(self, files: DataFrame, batch_id: int) -> None:
         """Take in a batch of deliveries, unless an earlier attempt already has."""
         if self._table.awaits(batch_id):
-            facts = file_facts(header_layouts(files), DELIVERY_TYPES)
-            self._table.append(union_extracts([facts, files.select(*DELIVERY_TYPES)]))
+            self._table.append(facts_and_receipts(header_layouts(files), DELIVERY_TYPES))
 
     def read(self) -> DataFrame:
         """The current facts, each with its file."""

@@ -2,15 +2,17 @@
 
 import logging
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from blotter.plans.landing.files import (
+    delivery_changes,
     infer_file_schemas,
     prepare_facts_from_files,
     quarantine_file_rows,
 )
-from tests.support import assert_same_rows, defined, rows_of
+from tests.support import assert_same_rows, defined, rows_of, write_tables
 
 
 def test_every_data_line_is_a_fact_or_in_quarantine(spark, odd_dir):
@@ -40,5 +42,30 @@ def test_refused_files_are_listed_and_logged(spark, odd_dir, tmp_path, caplog):
     "job", [prepare_facts_from_files, quarantine_file_rows, infer_file_schemas]
 )
 def test_large_files_give_the_same_result_when_spread(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr("blotter.operators.deliveries.LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr("blotter.operators.deliveries.CHUNK_LINES", 2)
     assert_same_rows(job(spark, odd_dir), defined(odd_dir, job.__name__))
+
+
+def test_each_delivery_is_compared_with_the_one_before(spark, tmp_path, spread_out):
+    header = "state,district,year,total_ipc_crimes\n"
+    deliveries = [
+        (9, 1, header + "A,B,2013,12\nA,,x,1\nA,,x,1\nA,C,2013,5\n"),
+        (2, 2, 'Year,District,TOTAL IPC CRIMES,state\n2013,c ,5.005,a\n,,2,A\n2013,"B",12.0,A\n'),
+        (3, 2, header + "A,B,2013,12.01\nA,,,2\nA,D,2013,0\n"),
+        (4, 3, "state,district\nA,B\n"),
+    ]
+    files = [
+        {"file_id": n, "file_name": "a", "received_at": datetime(2015, 1, day), "content": content}
+        for n, day, content in deliveries
+    ]
+    files.append(files[0] | {"file_id": 5, "file_name": "A"})
+    expected = [
+        (3, 2, "B", 2013, 12.0, 12.01, "changed"),
+        (3, 2, "C", 2013, 5.005, None, "removed"),
+        (3, 2, "D", 2013, None, 0.0, "added"),
+        (4, 3, "B", 2013, 12.01, None, "removed"),
+        (4, 3, None, None, 2.0, None, "removed"),
+        (4, 3, "D", 2013, 0.0, None, "removed"),
+    ]
+    changes = delivery_changes(spark, write_tables(tmp_path, extract_files=files))
+    assert_same_rows(changes.drop("file_name", "state_key"), expected)
