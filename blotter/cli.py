@@ -18,6 +18,7 @@ from blotter.plans.stages.runner import STAGES, StageInputs, StageRunner
 from blotter.session import build_session
 from blotter.sources.files import store
 from blotter.sources.storage import join_path
+from blotter.sources.versioned import GRACE_VERSIONS, VersionedTable
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,6 +59,11 @@ def _run_stages(spark: SparkSession, args: argparse.Namespace) -> None:
         runner.account().show(truncate=False)
 
 
+def _list_expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    parts = VersionedTable(spark, args.table).expired_parts(args.keep)
+    sys.stdout.write("".join(f"{part}\n" for part in parts))
+
+
 def _years(text: str) -> range:
     first, _, last = text.partition("-")
     if not (first.isdigit() and last.isdigit() and int(first) <= int(last)):
@@ -104,4 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--horizon", type=_years, default=DEFAULTS.horizon, metavar="FIRST-LAST")
     stages.add_argument("--penalty", type=float, default=DEFAULTS.penalty, help="ridge penalty")
     stages.add_argument("--tiers", type=int, default=DEFAULTS.tiers, help="number of crime tiers")
+
+    expired = commands.add_parser("expired", help="list the folders that a table no longer needs")
+    expired.set_defaults(action=_list_expired)
+    expired.add_argument("table", metavar="TABLE", help="folder of a versioned table")
+    expired.add_argument("--keep", type=int, default=GRACE_VERSIONS, help="versions to keep")
     return parser

@@ -9,6 +9,10 @@ class HeaderClashError(BlotterError, ValueError):
     """Two columns of one extract map to the same standard name."""
 
 
+class InputChangedError(BlotterError):
+    """An input has changed in a way that the results stored by an earlier run cannot follow."""
+
+
 class ModelFitError(BlotterError, ValueError):
     """The training rows do not determine a model."""
 

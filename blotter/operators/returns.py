@@ -27,46 +27,28 @@ def dated_returns(feed: DataFrame) -> DataFrame:
     return returns.where(_has_all([*FIGURE, "filed_at"]))
 
 
-def latest_returns(returns: DataFrame) -> DataFrame:
-    """The return that counts for each figure. Each task reduces its own rows before the shuffle."""
-    latest = F.expr(f"{_LATEST} AS latest")
-    return returns.groupBy(*FIGURE).agg(latest).select(*FIGURE, "latest.*")
-
-
 def superseding_returns(known: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The arriving returns that now count, each with the ``replaced_total`` of the known one.
-
-    Only the known returns of the figures that the arriving ones name are reduced.
-    """
-    affected = known.join(arriving.select(*FIGURE).distinct(), list(FIGURE), "left_semi")
-    versions = affected.selectExpr(*arriving.columns, "true AS is_known").unionByName(
+    """For each figure the return that now counts, with the ``replaced_total`` that did before."""
+    versions = known.selectExpr(*arriving.columns, "true AS is_known").unionByName(
         arriving.withColumn("is_known", F.lit(False))
     )
-    contest = sql_columns(f"{_LATEST} AS latest", f"{_LATEST} FILTER (WHERE is_known) AS before")
-    return (
-        versions.groupBy(*FIGURE)
-        .agg(*contest)
-        .where("latest.return_id IS DISTINCT FROM before.return_id")
-        .selectExpr(*FIGURE, "latest.*", "before.total_crimes AS replaced_total")
+    contest = sql_columns(
+        f"{_LATEST} AS latest", "max(total_crimes) FILTER (WHERE is_known) AS replaced_total"
     )
+    return versions.groupBy(*FIGURE).agg(*contest).select(*FIGURE, "latest.*", "replaced_total")
 
 
 def apply_returns(stored: DataFrame, returns: DataFrame) -> DataFrame:
-    """Merge returns into a table of figures that remembers where each came from.
+    """Merge returns into figures that remember where each came from.
 
     ``stored`` has the columns of ``dated_returns`` and ``in_extract``; figures that no return has
     touched have neither ``filed_at`` nor ``return_id``, and so lose to any return. A withdrawn
-    figure keeps a row with a null total, so that an older return cannot revive it later. Only the
-    figures that the returns name are regrouped.
+    figure keeps a row with a null total, so that an older return cannot revive it later. Each task
+    reduces its own rows before the shuffle.
     """
-    # Spark adds this filter for only one of the two joins. With it on both, they share a shuffle.
-    stored = stored.where(_has_all(FIGURE))
-    arriving = latest_returns(returns).withColumn("in_extract", F.lit(False))
-    affected = stored.join(arriving, list(FIGURE), "left_semi")
+    versions = stored.unionByName(returns.withColumn("in_extract", F.lit(False)))
     contest = sql_columns(f"{_LATEST} AS latest", "bool_or(in_extract) AS in_extract")
-    merged = affected.unionByName(arriving).groupBy(*FIGURE).agg(*contest)
-    untouched = stored.join(arriving, list(FIGURE), "left_anti")
-    return untouched.unionByName(merged.select(*FIGURE, "latest.*", "in_extract"))
+    return versions.groupBy(*FIGURE).agg(*contest).select(*FIGURE, "latest.*", "in_extract")
 
 
 def version_history(returns: DataFrame) -> DataFrame:

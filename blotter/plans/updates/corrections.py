@@ -13,10 +13,10 @@ from blotter.operators.returns import (
     version_history,
 )
 from blotter.plans.inputs import load_districts
+from blotter.sources.bucketed import BucketedTable
 from blotter.sources.files import store
 from blotter.sources.storage import join_path, output_folder
-from blotter.sources.tables import read_table
-from blotter.sources.versioned import VersionedTable
+from blotter.sources.tables import DISTRICT_EXTRACTS, read_table, table_bytes, table_fingerprint
 
 
 class CorrectedSeries:
@@ -27,21 +27,25 @@ class CorrectedSeries:
         " return_id bigint, total_crimes double, in_extract boolean"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, self.SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, expected_bytes: int = 0):
+        self._table = BucketedTable(spark, path, self.SCHEMA, FIGURE, expected_bytes)
 
-    def exists(self) -> bool:
-        """Whether a series has been stored."""
-        return self._table.exists()
+    @property
+    def source(self) -> int | None:
+        """The fingerprint of the extracts that the table starts from, if one is stored."""
+        return self._table.version.notes.get("source")
 
-    def start_from(self, series: DataFrame) -> None:
-        """Make the figures of the extracts the whole table."""
+    def start_from(self, series: DataFrame, source: int | None = None) -> None:
+        """Put these figures of the extracts beneath the returns that have been applied so far."""
         untouched = ["CAST(NULL AS timestamp_ntz) AS filed_at", "bigint(NULL) AS return_id"]
-        self._table.replace(series.selectExpr("*", *untouched, "true AS in_extract"))
+        figures = series.selectExpr("*", *untouched, "true AS in_extract")
+        if self._table.exists():
+            figures = apply_returns(figures, drop_missing(self._table.read(), "return_id"))
+        self._table.replace(figures, {"source": source})
 
     def apply(self, feed: DataFrame) -> None:
-        """Insert, update and withdraw figures, all in one step."""
-        self._table.replace(apply_returns(self._table.read(), dated_returns(feed)))
+        """Insert, update and withdraw figures, all in one step that rewrites only their buckets."""
+        self._table.update(dated_returns(feed), apply_returns)
 
     def read(self) -> DataFrame:
         """The standing figures, each with its ``origin`` and the return that set it."""
@@ -56,11 +60,14 @@ class CorrectedSeries:
 def merge_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply late figures, corrections and withdrawals to the stored district series.
 
-    The first run on an ``output_dir`` stores the series. A stop leaves the table as it was.
+    The first run on an ``output_dir`` stores the series, and so does any run that finds the
+    extracts changed. A stop leaves the table as it was before the step.
     """
-    series = CorrectedSeries(spark, join_path(output_folder(spark, output_dir), "corrected_series"))
-    if not series.exists():
-        series.start_from(load_districts(spark, data_dir).rows())
+    path = join_path(output_folder(spark, output_dir), "corrected_series")
+    series = CorrectedSeries(spark, path, table_bytes(spark, data_dir, *DISTRICT_EXTRACTS))
+    extracts = table_fingerprint(spark, data_dir, *DISTRICT_EXTRACTS)
+    if series.source != extracts:
+        series.start_from(load_districts(spark, data_dir).rows(), extracts)
     series.apply(read_table(spark, data_dir, "district_returns"))
     return series.read()
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.storage import join_path
+from blotter.sources.storage import Folder, join_path
 
 OFFENCES = (
     "murder",
@@ -129,3 +129,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its own schema."""
     return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
+
+
+def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """The size of the files of some input tables."""
+    return sum(Folder(spark, table_path(data_dir, name)).usage()[1] for name in names)
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """A number that changes when a file of these tables is added, removed or written again."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(data_dir, name) for name in names])
+    stamp = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    return files.selectExpr(f"bit_xor({stamp})").first()[0] or 0

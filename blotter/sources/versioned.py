@@ -19,6 +19,7 @@ from blotter.sources.local import local_rows
 from blotter.sources.storage import Folder, join_path
 
 VERSIONS_FOLDER = "_versions"
+PART_PREFIX = "rows-"
 
 # An append compacts the table once it has this many parts.
 MAX_PARTS = 32
@@ -35,6 +36,11 @@ class Version:
     parts: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def folders(self) -> set[str]:
+        """The written folders that this version uses, wholly or by one of their subfolders."""
+        return {part.partition("/")[0] for part in self.parts}
+
 
 class VersionedTable:
     """A table for one writer at a time.
@@ -91,6 +97,17 @@ class VersionedTable:
             parts = [self._write(self._compact(self.read()))]
         self._publish([*parts, self._write(rows)], self.version.notes)
 
+    def expired_parts(self, kept_versions: int = GRACE_VERSIONS) -> list[str]:
+        """The paths of the parts, of any run, that none of the latest ``kept_versions`` lists.
+
+        They can be deleted without harm, also while a writer is at work. Nothing is deleted here.
+        """
+        latest = self._folder.names(VERSIONS_FOLDER)[-max(kept_versions, 1) :]
+        needed = {folder for name in latest for folder in self._load(name).folders}
+        unpublished = f"{PART_PREFIX}{self.version.number + 1:010d}"
+        written = (name for name in self._folder.names() if PART_PREFIX < name < unpublished)
+        return [join_path(self._folder.path, name) for name in written if name not in needed]
+
     def _read(self, parts: list[str]) -> DataFrame:
         if parts:
             reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
@@ -99,10 +116,10 @@ class VersionedTable:
             raise StorageError(f"no table is published in {self._folder.path}")
         return local_rows(self._spark, [], self._schema)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         number = self.version.number + 1
-        part = f"rows-{number:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(join_path(self._folder.path, part), mode="errorifexists")
+        part = f"{PART_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(join_path(self._folder.path, part), "errorifexists", partition_by)
         self._last_use_of_own_parts[part] = number
         return part
 
@@ -114,8 +131,9 @@ class VersionedTable:
         self._remove_own_expired_parts()
 
     def _remove_own_expired_parts(self) -> None:
+        used = self.version.folders
         for part, last_use in list(self._last_use_of_own_parts.items()):
-            if part in self.version.parts:
+            if part in used:
                 self._last_use_of_own_parts[part] = self.version.number
             elif self.version.number - last_use > GRACE_VERSIONS:
                 self._folder.remove(part)

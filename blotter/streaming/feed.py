@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.files import is_finished, parquet_sink
+from blotter.errors import InputChangedError
+from blotter.sources.files import parquet_scan, scratch_table
 from blotter.sources.storage import Folder, join_path
 from blotter.sources.tables import read_table, table_path, table_schema
 
@@ -27,7 +28,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -
     """An input table as a stream of its files.
 
     A table that is a folder is read in place, and files that land there later join the stream. A
-    table that is a single file is first cut into pieces in ``work_dir``, once.
+    table that is a single file is cut into pieces in ``work_dir``, and rows that it gains later are
+    added there. It is an error if it loses or alters a row that the stream has already been given.
     """
     path = table_path(data_dir, name)
     table = Folder(spark, path)
@@ -35,8 +37,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -
     if table.is_file():
         files = MIN_BATCHES * _pieces(spark, size / MIN_BATCHES)
         path = join_path(work_dir, "inbox")
-        if not is_finished(spark, path):
-            parquet_sink(read_table(spark, data_dir, name).repartition(files), path)
+        fresh = _not_yet_delivered(read_table(spark, data_dir, name), path)
+        if fresh is not None:
+            fresh.repartition(files).write.parquet(path, mode="append")
     batch_files = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=MAX_FILE_AGE)
     return reader.schema(table_schema(name)).parquet(path)
@@ -61,6 +64,20 @@ def catch_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], work
         query.stop()
 
 
+def _not_yet_delivered(rows: DataFrame, inbox: str) -> DataFrame | None:
+    """The rows that the inbox lacks, repeats counted, or None if it is complete."""
+    if not Folder(rows.sparkSession, inbox).exists():
+        return rows
+    delivered = parquet_scan(rows.sparkSession, inbox, rows.schema)
+    if not delivered.exceptAll(rows).isEmpty():
+        raise InputChangedError(
+            f"rows that were delivered to {inbox} have since been changed or removed in the input;"
+            " a stream cannot take them back, so run it on a new output folder"
+        )
+    fresh = scratch_table(rows.exceptAll(delivered))
+    return None if fresh.isEmpty() else fresh
+
+
 def _pieces(spark: SparkSession, size: float) -> int:
     per_core = size / spark.sparkContext.defaultParallelism
     return math.ceil(size / min(max(per_core, MIN_PIECE_BYTES), MAX_PIECE_BYTES))

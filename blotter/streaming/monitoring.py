@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.errors import InputChangedError
+from blotter.operators.facts import FIGURE, with_keys
 from blotter.operators.returns import large_revisions
 from blotter.plans.inputs import load_districts
-from blotter.sources.storage import join_path, output_folder
+from blotter.sources.bucketed import BucketedTable
+from blotter.sources.storage import join_path, materialize, output_folder
+from blotter.sources.tables import DISTRICT_EXTRACTS, table_bytes, table_fingerprint
 from blotter.sources.versioned import VersionedTable
 from blotter.streaming.feed import catch_up, stream_table
 
@@ -67,19 +71,33 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Append one alert for each return that at least doubles or halves a published figure.
 
-    The published figures are stored on the first run, and returns never change them.
+    The published figures are stored on the first run, and returns never change them. Alerts cannot
+    be taken back, so it is an error if the extracts have changed since. A batch reads only the
+    buckets of figures and alerts that its returns fall into.
     """
     work_dir = join_path(output_folder(spark, output_dir), "revision_alerts")
-    published = VersionedTable(spark, join_path(work_dir, "published"), SERIES_SCHEMA)
-    if not published.exists():
-        published.replace(load_districts(spark, data_dir).rows())
-    figures = published.read()
-    alerts = VersionedTable(spark, join_path(work_dir, "alerts"), ALERT_SCHEMA)
+    size = table_bytes(spark, data_dir, *DISTRICT_EXTRACTS)
+    published = BucketedTable(spark, join_path(work_dir, "published"), SERIES_SCHEMA, FIGURE, size)
+    alerts = BucketedTable(spark, join_path(work_dir, "alerts"), ALERT_SCHEMA, FIGURE, size)
+    extracts = table_fingerprint(spark, data_dir, *DISTRICT_EXTRACTS)
+    if published.version.notes.get("source") != extracts:
+        figures = load_districts(spark, data_dir).rows()
+        if alerts.exists() and _differ(figures, published.read()):
+            raise InputChangedError(
+                f"the alerts in {work_dir} were raised against other published figures;"
+                " run the stream on a new output folder"
+            )
+        published.replace(figures, {"source": extracts})
 
     def raise_alerts(feed: DataFrame, batch_id: int) -> None:
         if alerts.awaits(batch_id):
-            raised = alerts.read()
-            alerts.append(large_revisions(feed, figures).join(raised, "return_id", "left_anti"))
+            due = materialize(large_revisions(feed, published.read_around(with_keys(feed))))
+            alerts.append(due.join(alerts.read_around(due), "return_id", "left_anti"))
 
     catch_up(stream_table(spark, data_dir, "district_returns", work_dir), raise_alerts, work_dir)
     return alerts.read()
+
+
+def _differ(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether two tables without repeated rows differ."""
+    return not rows.unionByName(others).groupBy(*rows.columns).count().where("count = 1").isEmpty()

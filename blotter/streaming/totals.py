@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.expressions import sql_columns
+from blotter.operators.facts import FIGURE
 from blotter.operators.markers import place_markers
-from blotter.operators.returns import dated_returns, latest_returns, superseding_returns
+from blotter.operators.returns import dated_returns, superseding_returns
 from blotter.plans.inputs import load_coordinates
+from blotter.sources.bucketed import BucketedTable
 from blotter.sources.storage import join_path, output_folder
+from blotter.sources.tables import table_bytes, table_fingerprint
 from blotter.sources.versioned import VersionedTable
 from blotter.streaming.feed import catch_up, stream_table
 
+FEED = "district_returns"
 FIGURE_TYPES = {"state_key": "string", "district_key": "string", "year": "int"}
-CHANGE_SCHEMA = (
+FIGURE_SCHEMA = (
     "state_key string, district_key string, year int, filed_at timestamp_ntz, return_id bigint,"
     " total_crimes bigint, replaced_total bigint"
 )
@@ -30,42 +34,49 @@ EXACT = "decimal(38, 0)"
 class StandingTotals:
     """The number and the sum of the standing figures, per group of the figure's key columns.
 
-    A batch appends the returns that take effect, each with the total that it replaces, and adds the
-    differences to the totals. The stored figures are scanned, but neither rewritten nor summed
-    again.
+    A batch stores the returns that take effect, each with the total that it replaces, and adds the
+    differences to the totals. In both tables it reads and writes only the buckets that it touches.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str, group: Sequence[str]):
+    def __init__(self, spark: SparkSession, work_dir: str, group: Sequence[str], feed_bytes: int):
         self._group = group
         keys = ", ".join(f"{name} {FIGURE_TYPES[name]}" for name in group)
-        self._changes = VersionedTable(
-            spark, join_path(work_dir, "figures"), CHANGE_SCHEMA, compact=latest_returns
+        totals = f"{keys}, districts bigint, total_crimes {EXACT}"
+        self._totals = BucketedTable(
+            spark, join_path(work_dir, "totals"), totals, group, feed_bytes
         )
-        self._totals = VersionedTable(
-            spark, join_path(work_dir, "totals"), f"{keys}, districts bigint, total_crimes {EXACT}"
+        self._figures = BucketedTable(
+            spark, join_path(work_dir, "figures"), FIGURE_SCHEMA, FIGURE, feed_bytes
         )
 
     def apply(self, feed: DataFrame, batch_id: int) -> None:
         """Take in a batch of returns, doing only what an earlier attempt left undone."""
-        if self._changes.awaits(batch_id):
-            self._changes.append(superseding_returns(self._changes.read(), dated_returns(feed)))
+        if self._figures.awaits(batch_id):
+            self._figures.update(dated_returns(feed), superseding_returns)
         if self._totals.awaits(batch_id):
-            self._totals.replace(self._adjusted_by(self._changes.last_written()))
+            self._totals.update(self._differences(self._figures.last_written()), self._added_up)
+
+    @property
+    def batch_id(self) -> int:
+        """The last batch that the totals include."""
+        return self._totals.version.number
 
     def read(self) -> DataFrame:
         """The groups that have a standing figure."""
         totals = self._totals.read()
         return totals.selectExpr(*self._group, "districts", "double(total_crimes) AS total_crimes")
 
-    def _adjusted_by(self, changes: DataFrame) -> DataFrame:
-        differences = changes.selectExpr(
+    def _differences(self, figures: DataFrame) -> DataFrame:
+        return figures.where("total_crimes IS DISTINCT FROM replaced_total").selectExpr(
             *self._group,
             "nvl2(total_crimes, 1L, 0L) - nvl2(replaced_total, 1L, 0L) AS districts",
             f"CAST(nvl(total_crimes, 0) AS {EXACT}) - nvl(replaced_total, 0) AS total_crimes",
         )
+
+    def _added_up(self, totals: DataFrame, differences: DataFrame) -> DataFrame:
         sums = sql_columns("sum(districts) AS districts", "sum(total_crimes) AS total_crimes")
-        totals = self._totals.read().unionByName(differences).groupBy(*self._group).agg(*sums)
-        return totals.where("districts > 0")
+        adjusted = totals.unionByName(differences).groupBy(*self._group).agg(*sums)
+        return adjusted.where("districts > 0")
 
 
 def stream_state_year_totals(
@@ -76,8 +87,9 @@ def stream_state_year_totals(
     A correction replaces the earlier figure, and a state-year whose figures are all withdrawn goes.
     """
     work_dir = join_path(output_folder(spark, output_dir), "live_totals")
-    totals = StandingTotals(spark, work_dir, ["state_key", "year"])
-    catch_up(stream_table(spark, data_dir, "district_returns", work_dir), totals.apply, work_dir)
+    size = table_bytes(spark, data_dir, FEED)
+    totals = StandingTotals(spark, work_dir, ["state_key", "year"], size)
+    catch_up(stream_table(spark, data_dir, FEED, work_dir), totals.apply, work_dir)
     return totals.read()
 
 
@@ -86,14 +98,22 @@ def stream_hotspot_markers(
 ) -> DataFrame:
     """Keep a marker for each state current. Any batch may move the scale, so all are redrawn."""
     work_dir = join_path(output_folder(spark, output_dir), "live_markers")
-    totals = StandingTotals(spark, work_dir, ["state_key"])
+    totals = StandingTotals(spark, work_dir, ["state_key"], table_bytes(spark, data_dir, FEED))
     markers = VersionedTable(spark, join_path(work_dir, "markers"), MARKER_SCHEMA)
     lookup = load_coordinates(spark, data_dir)
+    positions = table_fingerprint(spark, data_dir, "state_coords")
+
+    def redraw() -> None:
+        drawn_from = {"batch": totals.batch_id, "positions": positions}
+        if markers.version.notes != drawn_from:
+            placed = place_markers(totals.read(), lookup)
+            markers.replace(placed.drop("districts", "lightness"), drawn_from)
 
     def refresh(feed: DataFrame, batch_id: int) -> None:
         totals.apply(feed, batch_id)
-        if markers.awaits(batch_id):
-            markers.replace(place_markers(totals.read(), lookup).drop("districts", "lightness"))
+        redraw()
 
-    catch_up(stream_table(spark, data_dir, "district_returns", work_dir), refresh, work_dir)
+    catch_up(stream_table(spark, data_dir, FEED, work_dir), refresh, work_dir)
+    # The lookup may have changed although no return has arrived.
+    redraw()
     return markers.read()

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from blotter.cli import main
 from blotter.errors import StorageError
 from blotter.sources.files import (
     csv_scan,
@@ -151,3 +152,14 @@ def test_only_replaced_parts_of_the_same_run_are_removed(spark, tmp_path, monkey
     written_by = sorted(int(part.name.split("-")[1]) for part in tmp_path.glob("rows-*"))
     assert written_by == [0, 2, 3, 4, 5]
     assert table.read().count() == 4
+
+
+def test_expired_parts_of_all_runs_are_listed_and_left_alone(spark, tmp_path, capsys):
+    for change in ("replace", "replace", "append", "replace"):
+        getattr(VersionedTable(spark, str(tmp_path), "id bigint"), change)(spark.range(1))
+    (tmp_path / "rows-0000000004-underway").mkdir()
+    written = sorted(map(str, tmp_path.glob("rows-*")))
+    assert VersionedTable(spark, str(tmp_path)).expired_parts(kept_versions=2) == written[:1]
+    assert main(["expired", str(tmp_path), "--keep", "1"]) == 0
+    assert capsys.readouterr().out.split() == written[:3]
+    assert sorted(map(str, tmp_path.glob("rows-*"))) == written

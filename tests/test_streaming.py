@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter.errors import InputChangedError
 from blotter.streaming.ingest import stream_file_ingest
 from blotter.streaming.monitoring import stream_daily_filings, stream_revision_alerts
 from blotter.streaming.totals import stream_hotspot_markers, stream_state_year_totals
@@ -59,6 +60,37 @@ def test_files_may_land_later_and_newest_first(spark, odd_dir, tmp_path, monkeyp
     assert_same_rows(result, defined(odd_dir, job.__name__))
 
 
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [
+        (stream_file_ingest, "extract_files"),
+        (stream_state_year_totals, "district_returns"),
+        (stream_hotspot_markers, "district_returns"),
+        (stream_hotspot_markers, "state_coords"),
+        (stream_daily_filings, "district_returns"),
+        (stream_revision_alerts, "district_returns"),
+    ],
+)
+def test_a_single_file_may_grow_between_runs(spark, odd_dir, tmp_path, monkeypatch, job, source):
+    monkeypatch.setattr("blotter.streaming.feed.MIN_BATCHES", 1)
+    data_dir = write_tables(tmp_path / "data", base=odd_dir, skip=source)
+    rows = pq.read_table(f"{odd_dir}/{source}.parquet")
+    for so_far in (rows[: rows.num_rows // 2], rows):
+        pq.write_table(so_far, f"{data_dir}/{source}.parquet")
+        result = job(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(result, defined(odd_dir, job.__name__))
+
+
+@pytest.mark.parametrize("source", ["district_returns", "district_crimes_2013"])
+def test_a_change_that_a_stream_cannot_follow_is_an_error(spark, odd_dir, tmp_path, source):
+    data_dir = write_tables(tmp_path / "data", base=odd_dir)
+    stream_revision_alerts(spark, data_dir, str(tmp_path / "output"))
+    path = f"{data_dir}/{source}.parquet"
+    pq.write_table(pq.read_table(path)[20:], path)
+    with pytest.raises(InputChangedError, match="new output folder"):
+        stream_revision_alerts(spark, data_dir, str(tmp_path / "output"))
+
+
 def test_filing_days_do_not_depend_on_the_time_zone(spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         days = stream_daily_filings(spark, odd_dir)

@@ -1,13 +1,18 @@
 """Stored tables come out the same however their updates are ordered, repeated or interrupted."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.plans.inputs import load_districts
 from blotter.plans.updates.corrections import CorrectedSeries, merge_returns, return_history
 from blotter.plans.updates.panel import IncrementalPanel, add_extracts_to_panel
 from blotter.sources.tables import DISTRICT_EXTRACTS, read_table
+from blotter.sources.versioned import VersionedTable
+from blotter.streaming.totals import StandingTotals
 from tests.stops import Stop, stopping
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, write_tables
 
 
 def test_returns_may_be_applied_out_of_order_and_again(spark, odd_dir, tmp_path):
@@ -28,6 +33,41 @@ def test_a_stopped_merge_leaves_the_old_table(spark, odd_dir, tmp_path):
     assert_same_rows(merged, defined(odd_dir, "merge_returns"))
 
 
+def test_a_merge_follows_extracts_that_have_changed(spark, odd_dir, tmp_path):
+    data_dir = write_tables(tmp_path / "data", base=odd_dir)
+    path = f"{data_dir}/district_crimes_2013.parquet"
+    rows = pq.read_table(path)
+    for extract in (rows[: rows.num_rows // 2], rows[rows.num_rows // 3 :]):
+        pq.write_table(extract, path)
+        merged = merge_returns(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(merged, defined(data_dir, "merge_returns"))
+
+
+def test_one_return_reads_and_writes_one_bucket_of_each_table(spark, odd_dir, tmp_path):
+    feed = read_table(spark, odd_dir, "district_returns")
+    series = CorrectedSeries(spark, str(tmp_path / "series"))
+    series.start_from(load_districts(spark, odd_dir).rows())
+    totals = StandingTotals(spark, str(tmp_path), ["state_key", "year"], feed_bytes=0)
+    totals.apply(feed, 0)
+
+    def parts(name):
+        return set(VersionedTable(spark, str(tmp_path / name)).version.parts)
+
+    for batch_id in (1, 2):
+        before = {name: parts(name) for name in ("series", "figures", "totals")}
+        one = spark.sql(
+            f"SELECT -{batch_id}L AS return_id, 'A' AS state, 'B' AS district, 2013 AS year,"
+            f" {batch_id}L AS total_ipc_crimes, TIMESTAMP_NTZ '2016-01-0{batch_id}' AS filed_at"
+        )
+        series.apply(one)
+        totals.apply(one, batch_id)
+        for name, old in before.items():
+            assert len(old) > 10 and len(parts(name) - old) == len(old - parts(name)) == 1
+            # With the other buckets gone, the second return fails if it opens any of them.
+            for untouched in old & parts(name):
+                shutil.rmtree(tmp_path / name / untouched, ignore_errors=True)
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_stopped_load_is_not_counted_twice(spark, odd_dir, tmp_path, published):
     with stopping("running_panel", version=1, published=published), pytest.raises(Stop):
