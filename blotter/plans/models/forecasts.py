@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.columns import union_extracts
+from blotter.operators.facts import DISTRICT
+from blotter.operators.hierarchy import reconcile
 from blotter.operators.regression import fit_lag_model, year_effects
 from blotter.operators.series import robust_trends
-from blotter.operators.trend import ridge_value, trend_moments
+from blotter.operators.trend import ridge_slope, ridge_value, trend_moments
 from blotter.plans.inputs import FORECAST_YEARS, REPORTING_YEARS, load_districts, load_states
+from blotter.sources.files import store
+from blotter.sources.storage import join_path, output_folder
 
 
 def state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +30,44 @@ def state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coherent_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store forecasts to 2020 for districts, states and the nation that add up from level to level.
+
+    The districts are those that reported in the last year. Each unit starts from a ridge line
+    through its whole history, and gives way in proportion to one plus the mean of that history.
+    """
+    first, last = FORECAST_YEARS[0], FORECAST_YEARS[-1]
+    districts = load_districts(spark, data_dir).materialized()
+    active = replace(districts, folded=districts.folded.where("element_at(totals, -1) IS NOT NULL"))
+    histories = {
+        "nation": districts.summed_by([]),
+        "state": districts.summed_by(["state_key"]),
+        "district": active,
+    }
+    # The adjustment is linear, so a line's start and slope can stand for all of its years.
+    lines = [
+        trend_moments(history.rows(), history.keys).select(
+            *history.keys,
+            ridge_value(first).alias("start"),
+            ridge_slope().alias("slope"),
+            F.expr("1 + mean_total AS variance"),
+        )
+        for history in histories.values()
+    ]
+    coherent = zip(histories, reconcile(lines, DISTRICT, ["start", "slope"]))
+    units = union_extracts(rows.withColumn("level", F.lit(level)) for level, rows in coherent)
+    forecasts = units.selectExpr("*", f"explode(sequence({first}, {last})) AS year").selectExpr(
+        "level",
+        *DISTRICT,
+        "year",
+        f"start + slope * (year - {first}) AS base_prediction",
+        f"coherent_start + coherent_slope * (year - {first}) AS prediction",
+    )
+    return store(forecasts, join_path(output_folder(spark, output_dir), "coherent_forecasts"))
+
+
 def district_robust_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's median slope and forecast for 2015, which a few bad years cannot bend."""
     year = FORECAST_YEARS[0]

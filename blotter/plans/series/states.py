@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
 from blotter.operators.aggregates import entity_totals
+from blotter.operators.causes import change_by_cause, figures_by_offence
 from blotter.operators.columns import union_extracts
 from blotter.operators.facts import DISTRICT, FIGURE
 from blotter.operators.ordering import scan_in_order
@@ -15,10 +16,13 @@ from blotter.operators.series import per_year
 from blotter.plans.inputs import (
     REPORTING_YEARS,
     load_districts,
+    load_keyed_rows,
     load_offence_rows,
     load_states,
     offence_sums,
 )
+from blotter.sources.files import store
+from blotter.sources.storage import join_path, output_folder
 from blotter.sources.tables import OFFENCES
 
 
@@ -110,3 +114,15 @@ def offence_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("state_key", "offence", "cases", "try_divide(cases, all_cases) AS share")
         .withColumn("relative_share", F.try_divide("share", overall_shares[F.col("offence")]))
     )
+
+
+def explain_state_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each state's yearly change, split among the offences and the districts that came or went.
+
+    The figures' counts by offence are stored on the way, as ``figures_by_offence``.
+    """
+    counts = figures_by_offence(load_keyed_rows(spark, data_dir, REPORTING_YEARS), OFFENCES)
+    stored = store(counts, join_path(output_folder(spark, output_dir), "figures_by_offence"))
+    return change_by_cause(stored, [*OFFENCES, "unclassified"])

@@ -11,7 +11,11 @@ from blotter.operators.clustering import assemble_features
 from blotter.operators.regression import fit_lag_model, year_effects
 from blotter.operators.series import YearlySeries
 from blotter.operators.trend import fit_trend
-from blotter.plans.models.forecasts import adjusted_yearly_index, district_lag_forecast
+from blotter.plans.models.forecasts import (
+    adjusted_yearly_index,
+    coherent_forecasts,
+    district_lag_forecast,
+)
 from blotter.plans.models.validation import tune_trend_penalty
 from blotter.sources.local import local_rows
 from tests.support import assert_same_rows, defined, grouped, rows_of, write_tables
@@ -115,3 +119,24 @@ def test_a_year_without_a_chain_to_the_first_has_no_effect(spark):
         (2008, 1, None),
     ]
     assert_same_rows(year_effects(folded(rows)), expected)
+
+
+def test_coherent_forecasts_solve_the_weighted_least_squares(spark, small_dir):
+    series = rows_of(defined(small_dir, "district_series"))
+    active = sorted(row[:2] for row in series if row[2] == 2014)
+    units = sorted({district[:depth] for district in active for depth in range(3)})
+    horizon, base, weights = np.arange(2015, 2021), [], []
+    for unit in units:
+        by_year = grouped(row[2:] for row in series if row[: len(unit)] == unit)
+        years, totals = np.array([(year, sum(own)) for year, own in by_year.items()]).T
+        slope = np.polyfit(years, totals, 1)[0] / (1 + 0.3 / totals.std()) if np.ptp(totals) else 0
+        base.append(totals.mean() + slope * (horizon - years.mean()))
+        weights.append([(1 + totals.mean()) ** -0.5])
+    members = np.array([[district[: len(unit)] == unit for district in active] for unit in units])
+    coherent = members @ np.linalg.lstsq(members * weights, np.array(base) * weights)[0]
+    expected = [
+        (("nation", "state", "district")[len(unit)], *(*unit, None, None)[:2], *values)
+        for unit, own, adjusted in zip(units, base, coherent)
+        for values in zip(horizon.tolist(), own.tolist(), adjusted.tolist())
+    ]
+    assert_same_rows(coherent_forecasts(spark, small_dir), expected, tolerance=1e-6)
