@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.catalog import all_jobs
+from blotter.operators import components, edit_distance
+from blotter.operators.deliveries import facts_and_receipts, header_layouts, rejected_lines
 from blotter.operators.ordering import scan_in_order
 from blotter.operators.partitioning import salted_join
+from blotter.operators.returns import large_revisions
 from blotter.plans.inputs import load_districts, load_panel
+from blotter.sources.tables import read_table
+from tests.support import settings
 
 JOBS = all_jobs()
 
@@ -55,6 +60,8 @@ def largest_partition_share(df):
         ("tune_trend_penalty", 2),
         ("offence_mix_by_state", 2),
         ("marker_intensities", 2),
+        ("approx_heavy_states", 2),
+        ("approx_total_quantiles", 2),
         ("top_districts_per_state", 3),
         ("totals_rollup", 3),
     ],
@@ -96,3 +103,55 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, spread_out):
     joined = salted_join(rows, rows.groupBy("name").agg(F.count("*").alias("size")), ["name"])
     assert dict(joined.groupBy("size").count().collect()) == {10: 10, 19_990: 19_990}
     assert largest_partition_share(joined) < 0.25
+
+
+def test_delivered_files_are_scanned_once(spark, small_dir, executed_plan):
+    layouts = header_layouts(read_table(spark, small_dir, "extract_files"))
+    schemas = JOBS["infer_file_schemas"](spark, small_dir)
+    facts = facts_and_receipts(layouts, {"refusal": "string"})
+    for rows in (facts, rejected_lines(layouts), schemas):
+        assert executed_plan(rows).count("FileScan") == 1
+
+
+def test_one_huge_file_is_parsed_by_many_tasks(spark, spread_out):
+    content = r"'total_ipc_crimes\n' || repeat('1\n', 200000) AS content"
+    layouts = header_layouts(spark.range(1).selectExpr("id AS file_id", content))
+    assert largest_partition_share(facts_and_receipts(layouts, {})) < 0.25
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_heavy_states", "approx_total_quantiles", "approx_distinct_districts"]
+)
+def test_sketches_are_merged_in_bundles_first(spark, small_dir, executed_plan, name):
+    shuffles = re.findall(r"\+- Exchange (.*)", executed_plan(JOBS[name](spark, small_dir)))
+    assert "bundle" in shuffles[-1]
+
+
+def _revisions(rows):
+    feed = rows.selectExpr(
+        "id return_id", "'A' state", "string(key) district", "1 year", "id total_ipc_crimes"
+    )
+    figures = "'A' AS state_key", "string(id) AS district_key", "1 AS year", "1D AS total_crimes"
+    return large_revisions(feed, rows.selectExpr(*figures))
+
+
+def _leaders(rows):
+    links = rows.selectExpr("key AS node", "id AS other")
+    return components._relabel(links, "node", components._choose_leaders(links, 0))
+
+
+def _name_pairs(rows):
+    entries = rows.selectExpr("key AS block", "string(id) AS text", "id < 9 AS is_target")
+    return edit_distance._pairs_sharing(entries, "block")
+
+
+@pytest.mark.parametrize("join", [_revisions, _leaders, _name_pairs])
+def test_adaptive_execution_splits_a_hot_key(spark, spread_out, executed_plan, join):
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with settings(spark, small_tasks):
+        assert "skew=true" in executed_plan(join(rows))
