@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, Writer, with_clashing_columns
 from tests.support import rows_of
 
 SHOUTED, COPY, REWRAPPED, LEAKING, WITH_BOILERPLATE, LONG = range(1000, 1006)
+LABELLED_POOR = range(200, 260)
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +19,7 @@ def data_dir(spark, tmp_path_factory):
     writer = Writer(13)
     item, boilerplate = writer.text(30), writer.text(12)
     texts = {n: "\n".join(writer.text(40) for _ in range(4)) for n in range(200)}
-    texts |= {n: writer.text(100).upper().replace(" ", "!! ") for n in (*range(200, 260), SHOUTED)}
+    texts |= {n: writer.text(100).upper().replace(" ", "!! ") for n in (*LABELLED_POOR, SHOUTED)}
     texts[0] += f"\n{boilerplate}"
     texts |= {
         COPY: texts[1],
@@ -43,7 +44,7 @@ def data_dir(spark, tmp_path_factory):
 def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     blocks = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     ids = {row[0] for row in rows_of(read_table(spark, data_dir, "documents"))}
-    planted = [{SHOUTED}, {COPY, None}, {REWRAPPED}, {LEAKING}]
+    planted = [{SHOUTED, *LABELLED_POOR}, {COPY, None}, {REWRAPPED}, {LEAKING}]
     for (name, _), removed in zip(corpus_pipeline.STAGES, planted):
         kept, ids = spark.read.parquet(str(tmp_path / name)), ids - removed
         assert kept.dtypes == read_table(spark, data_dir, "documents").dtypes
