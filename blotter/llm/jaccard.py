@@ -5,9 +5,9 @@
    guarantee has no match; the others are *suspects*.
 3. A signature is named after its *hub*, the first suspect that has it. A suspect keeps the hubs of
    its rarest signatures, as many as it takes for any two similar sets to keep one in common.
-4. Suspects with the same first hub form a *family*, which is cut into cells of bounded size. Cells
-   that share a hub are verified against each other by one matrix product, a *tile*. A tile returns
-   a row per document, never the pairs.
+4. Suspects with the same commonest hub form a *family*, which is cut into cells of bounded size. Of
+   two cells that share a hub, the smaller visits the larger. A *tile* verifies a cell against a
+   cell's worth of visitors by one matrix product, and returns a row per document, never the pairs.
 5. The links are closed into connected components.
 """
 
@@ -52,7 +52,7 @@ MATRIX_CELLS = 1 << 22
 BASE_SIGNATURES = 40
 
 CELL = ["family", "cell"]
-OTHER_CELL = ["other_family", "other_cell"]
+HOST = ["host_family", "host_cell"]
 LINKS = pa.schema({"doc_id": pa.int64(), "linked_to": pa.int64(), "n_links": pa.int64()})
 
 
@@ -213,7 +213,7 @@ def _count_per_band(docs: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
 
 
 def _hubs(suspects: DataFrame, shingling: _Shingling, save: Save) -> DataFrame:
-    """``doc_id`` and ``hub`` of all shared signatures but a set's ``least_shared - 1`` commonest.
+    """``doc_id``, ``hub`` and ``holders`` of shared signatures but ``least_shared - 1`` commonest.
 
     All sets rank signatures alike, so two similar ones both keep the rarest that they share.
     """
@@ -227,64 +227,72 @@ def _hubs(suspects: DataFrame, shingling: _Shingling, save: Save) -> DataFrame:
     ranks = ranks.groupBy("doc_id", "band", "least_shared", "holders", "hub").count()
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "hub")
     reached = ranks.withColumn("reached", F.sum("count").over(commonest_first))
-    return reached.where("reached >= least_shared").select("doc_id", "hub").distinct()
+    kept = reached.where("reached >= least_shared")
+    return kept.groupBy("doc_id", "hub").agg(F.max("holders").alias("holders"))
 
 
 def _verified_links(
     suspects: DataFrame, hubs: DataFrame, threshold: Fraction, count_links: bool, save: Save
 ) -> DataFrame:
     """Rows of ``LINKS`` that connect whatever the links between suspects connect."""
-    first_hubs = hubs.groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    families = first_hubs.join(suspects, "doc_id").selectExpr(
-        "doc_id", "n_shingles", "struct(hub AS id, false AS connected) AS family"
-    )
-    cells = _cut_into_cells(families, save)
-    if count_links or cells.where("cells > 1").isEmpty():
-        return save(_verify(_tiles_sharing_a_hub(cells, hubs), cells, suspects, threshold))
-
-    # In a crowded family, comparing every cell with the first connects most documents.
-    crowded = cells.where("cells > 1").select(*CELL).distinct()
-    with_first = crowded.selectExpr("*", "family AS other_family", "0L AS other_cell")
-    early = save(_verify(with_first, cells, suspects, threshold))
+    commonest = F.min(F.struct(-F.col("holders"), "hub"))["hub"].alias("name")
+    families = hubs.groupBy("doc_id").agg(commonest).join(suspects, "doc_id")
+    cells = _cut_into_cells(families.withColumn("connected", F.lit(False)), save)
+    if count_links or cells.where("cell > 0").isEmpty():
+        return _verify(_visits(cells, hubs, save), cells, suspects, threshold, save)
+
+    # In a crowded family, a visit of every cell to the first connects most documents.
+    crowded = cells.where("family.cells > 1").select(*CELL).distinct()
+    to_first = crowded.selectExpr("*", "family AS host_family", "0L AS host_cell")
+    early = _verify(to_first, cells, suspects, threshold, save)
     crowds = _components(early, save).where(F.col("size") >= CELL_DOCUMENTS // 4)
     regrouped = cells.join(crowds, F.col("doc_id") == F.col("first_copy"), "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "nvl2(component_id, struct(component_id AS id, true AS connected), family) AS family",
+        "*", "coalesce(component_id, family.name) AS name", "component_id IS NOT NULL AS connected"
     )
     cells = _cut_into_cells(regrouped, save)
-    late = save(_verify(_tiles_sharing_a_hub(cells, hubs), cells, suspects, threshold))
-    return early.unionByName(late)
+    return early.union(_verify(_visits(cells, hubs, save), cells, suspects, threshold, save))
+
 
+def _cut_into_cells(members: DataFrame, save: Save) -> DataFrame:
+    """The ``family`` and ``cell`` of documents that are grouped by ``name`` and ``connected``.
 
-def _cut_into_cells(families: DataFrame, save: Save) -> DataFrame:
+    Families sort by their weight. A connected one is known to lie within a single component.
+    """
     share = F.greatest(F.col("n_shingles"), F.lit(CELL_SHINGLES // CELL_DOCUMENTS))
-    needed = families.groupBy("family").agg(F.ceil(F.sum(share) / CELL_SHINGLES).alias("cells"))
-    sized = families.join(save(needed.where("cells > 1")), "family", "left").fillna({"cells": 1})
-    return save(sized.withColumn("cell", F.pmod(F.xxhash64("doc_id"), "cells")))
+    weights = members.groupBy("name", "connected").agg(F.sum(share).alias("weight"))
+    cells = members.join(save(weights), ["name", "connected"]).selectExpr(
+        "doc_id",
+        "n_shingles",
+        f"struct(weight, name, connected, ceil(weight / {CELL_SHINGLES}) AS cells) AS family",
+    )
+    return save(cells.withColumn("cell", F.pmod(F.xxhash64("doc_id"), "family.cells")))
 
 
-def _tiles_sharing_a_hub(cells: DataFrame, hubs: DataFrame) -> DataFrame:
+def _visits(cells: DataFrame, hubs: DataFrame, save: Save) -> DataFrame:
     """Each pair of cells with a common hub once, unless both are of one connected family."""
-    own = hubs.join(cells, "doc_id").select("hub", *CELL).distinct()
-    other = own.toDF("hub", *OTHER_CELL)
-    facing = own.join(other.drop("other_cell").distinct(), "hub").where(
-        "family < other_family OR (family = other_family AND NOT family.connected)"
+    own = save(hubs.join(cells, "doc_id").select("hub", *CELL).distinct())
+    hosts = own.toDF("hub", *HOST)
+    facing = own.join(hosts.drop("host_cell").distinct(), "hub").where(
+        "family < host_family OR (family = host_family AND NOT family.connected)"
     )
-    pairs = spread(facing, "hub", *CELL).join(other, ["hub", "other_family"])
-    ordered = pairs.where("family < other_family OR cell <= other_cell")
-    return ordered.select(*CELL, *OTHER_CELL).distinct()
+    pairs = facing.join(hosts, ["hub", "host_family"])
+    return pairs.where("family < host_family OR cell >= host_cell").select(*CELL, *HOST).distinct()
 
 
 def _verify(
-    tiles: DataFrame, cells: DataFrame, suspects: DataFrame, threshold: Fraction
+    visits: DataFrame, cells: DataFrame, suspects: DataFrame, threshold: Fraction, save: Save
 ) -> DataFrame:
-    """Bring the sets of each tile's one or two cells together and compare them."""
-    both = "array(struct(family, cell), struct(other_family AS family, other_cell AS cell))"
-    sides = tiles.selectExpr(
-        "to_json(struct(*)) AS tile", f"posexplode(array_distinct({both})) AS (side, place)"
+    """Gather a host's visitors in parties, and compare each party with it, or it with itself."""
+    at_home = F.expr("family = host_family AND cell = host_cell")
+    weight = F.when(~at_home, F.col("family.weight") / F.col("family.cells"))
+    queued = F.sum(weight).over(Window.partitionBy(*HOST).orderBy(*CELL)) - weight
+    parties = visits.withColumn("party", F.floor(queued / CELL_SHINGLES))
+    both = "array(struct(host_family AS family, host_cell AS cell), struct(family, cell))"
+    sides = parties.selectExpr(
+        "concat_ws(' ', host_family.name, host_family.connected, host_cell, party) AS tile",
+        f"posexplode(array_distinct({both})) AS (side, place)",
     )
-    seats = sides.select("tile", "side", "place.*").join(cells.select("doc_id", *CELL), CELL)
+    seats = sides.select("tile", "side", "place.*").distinct().join(cells, CELL)
     rows = seats.select("tile", "side", "doc_id").join(suspects, "doc_id")
 
     def verify_tiles(batches: Batches) -> Batches:
@@ -293,7 +301,7 @@ def _verify(
         return arrays.arrow_batches(links, LINKS)
 
     ordered = spread(rows, "tile").sortWithinPartitions("tile", "side", "doc_id")
-    return ordered.mapInArrow(verify_tiles, from_arrow_schema(LINKS))
+    return save(ordered.mapInArrow(verify_tiles, from_arrow_schema(LINKS)))
 
 
 def _tile_links(sets: list[dict], threshold: Fraction) -> Iterator[dict]:
