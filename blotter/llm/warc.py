@@ -31,7 +31,6 @@ from blotter.llm import warc_records
 from blotter.llm.arrays import arrow_batches, python_rows
 from blotter.llm.exchange import Batches, Save, broadcast_if_small, save_result, workspace
 from blotter.operators.ordering import scan_in_order
-from blotter.operators.partitioning import spread
 from blotter.sources.files import is_finished, parquet_scan
 from blotter.sources.storage import Folder, join_path
 
@@ -102,7 +101,8 @@ def write_archive(
         placed = rows.withColumn("version", F.xxhash64("url", "payload"))
         placed = placed.join(broadcast_if_small(layout), ["page_id", "version"])
         records = placed.withColumn("revisit", F.col("original_id") != F.col("page_id"))
-        ordered = spread(records, "shard").sortWithinPartitions("shard", "page_id")
+        shards = 1 + (layout.agg(F.max("shard")).first()[0] or 0)
+        ordered = records.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id")
         return save_result(ordered.mapInArrow(write_shards, from_arrow_schema(MANIFEST)), manifest)
 
 
@@ -122,7 +122,7 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
         return arrow_batches(records, schema)
 
     files = parquet_scan(spark, manifest, from_arrow_schema(MANIFEST))
-    return spread(files, "file_name").mapInArrow(read_files, from_arrow_schema(schema))
+    return files.repartition(files.count() or 1).mapInArrow(read_files, from_arrow_schema(schema))
 
 
 def _lay_out(rows: DataFrame, min_revisit_bytes: int, shard_bytes: int, save: Save) -> DataFrame:
@@ -143,7 +143,7 @@ def _lay_out(rows: DataFrame, min_revisit_bytes: int, shard_bytes: int, save: Sa
         summed.selectExpr(
             "page_id",
             "version",
-            f"(running_weight - ({weight})) DIV {shard_bytes:d} AS shard",
+            f"int((running_weight - ({weight})) DIV {shard_bytes:d}) AS shard",
             "coalesce(first.page_id, page_id) AS original_id",
             "first.url AS original_url",
         )
