@@ -102,6 +102,10 @@ class Folder:
         """Create a new small file that readers see either whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which no other entry may have."""
         if self.exists(name) or not self._files.rename(self._entry(draft), self._entry(name)):
             raise StorageError(f"{join_path(self.path, name)} was written by another job")
 
