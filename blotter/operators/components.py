@@ -3,7 +3,8 @@
 In each step every node joins the neighbour with the least hash, or stays if its own is less, and
 the links are rewritten between the merged nodes. A fresh hash per step shrinks any graph by a
 constant share in expectation, so a chain of n nodes takes O(log n) steps on ever smaller tables
-(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Every other step
+goes by the nodes themselves instead, which merges a star around its least node at once.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ def _contract(links: DataFrame) -> DataFrame | None:
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    own = f"struct(xxhash64({step}, node) AS hash, node)"
-    other = f"struct(xxhash64({step}, other) AS hash, other AS node)"
+    own = f"struct({step % 2} * xxhash64({step}, node) AS hash, node)"
+    other = f"struct({step % 2} * xxhash64({step}, other) AS hash, other AS node)"
     bids = links.selectExpr(f"inline(array({own}, {other}))", f"least({own}, {other}) AS bid")
     # Grouped by the hash as well, the leaders are shuffled anew for each join. Only then can
     # adaptive execution split the links of a hot node.

@@ -121,6 +121,6 @@ def test_planted_renames_are_found(spark, medium_dir, tmp_path):
                 row["district"] = new
 
     links = rows_of(link_renamed_districts(spark, write_tables(tmp_path, **tables)))
-    verdicts = [link[3] == planted[link[:2]][0] for link in links if link[:2] in planted]
-    assert sum(verdicts) >= 0.8 * len(planted)
-    assert sum(verdicts) >= 0.95 * len(verdicts)
+    right = [link[3] == planted[link[:2]][0] for link in links if link[:2] in planted]
+    assert sum(right) >= 0.8 * len(planted)
+    assert sum(right) >= 0.95 * len(right)
