@@ -83,13 +83,13 @@ def write_archive(
     written, and other columns are ignored. No pages give a finished archive without files.
     """
     spark = pages.sparkSession
-    manifest, uri = join_path(folder, MANIFEST_FOLDER), Folder(spark, folder).uri()
-    if is_finished(spark, manifest):
+    archive = Folder(spark, folder)
+    if archive.exists(MANIFEST_FOLDER):
         raise StorageError(f"{folder} already holds an archive")
     rows = pages.where("page_id IS NOT NULL").selectExpr(
         "CAST(page_id AS long) AS page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload"
     )
-    date = date.astimezone(UTC)
+    uri, date = archive.uri(), date.astimezone(UTC)
 
     def write_shards(batches: Batches) -> Batches:
         shards = groupby(python_rows(batches, step=32), itemgetter("shard"))
@@ -103,7 +103,19 @@ def write_archive(
         records = placed.withColumn("revisit", F.col("original_id") != F.col("page_id"))
         shards = 1 + (layout.agg(F.max("shard")).first()[0] or 0)
         ordered = records.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id")
-        return save_result(ordered.mapInArrow(write_shards, from_arrow_schema(MANIFEST)), manifest)
+        files = ordered.mapInArrow(write_shards, from_arrow_schema(MANIFEST))
+        draft = f"{MANIFEST_FOLDER}.{uuid.uuid4().hex}.open"
+        save_result(files, join_path(folder, draft))
+    archive.publish(draft, MANIFEST_FOLDER)
+    return read_manifest(spark, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a finished archive, with their ranges of pages, sizes and digests."""
+    manifest = join_path(folder, MANIFEST_FOLDER)
+    if not is_finished(spark, manifest):
+        raise StorageError(f"{folder} holds no finished archive")
+    return parquet_scan(spark, manifest, from_arrow_schema(MANIFEST))
 
 
 def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -112,16 +124,13 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     Every file is checked against the manifest, and every record against its digests. A revisit has
     a null ``payload``, but the size and digest of the full one, and ``refers_to`` its response.
     """
-    manifest, uri = join_path(folder, MANIFEST_FOLDER), Folder(spark, folder).uri()
-    if not is_finished(spark, manifest):
-        raise StorageError(f"{folder} holds no finished archive")
+    files, uri = read_manifest(spark, folder), Folder(spark, folder).uri()
     schema = RECORDS if payloads else RECORDS.remove(RECORDS.get_field_index("payload"))
 
     def read_files(batches: Batches) -> Batches:
         records = (record for file in python_rows(batches) for record in _read_file(file, uri))
         return arrow_batches(records, schema)
 
-    files = parquet_scan(spark, manifest, from_arrow_schema(MANIFEST))
     return files.repartition(files.count() or 1).mapInArrow(read_files, from_arrow_schema(schema))
 
 
