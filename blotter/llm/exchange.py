@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import from_binary, run_offsets, stable_order, to_binary
-from blotter.sources.files import store
+from blotter.sources.files import MARK_FINISHED, parquet_scan
 from blotter.sources.storage import Folder, join_path, output_folder, shared_folder
 
 PARCELS = "bucket int, records binary"
@@ -52,11 +52,22 @@ def per_bucket(
     dtype: np.dtype,
     work: Callable[[np.ndarray], Iterable[pa.RecordBatch]],
     schema: str,
+    shrink: Callable[[np.ndarray], tuple[np.ndarray, pa.RecordBatch]] | None = None,
 ) -> DataFrame:
-    """Shuffle the parcels, and call ``work`` with all records of one bucket at a time."""
+    """Shuffle the parcels, and call ``work`` with all records of one bucket at a time.
+
+    Whenever a bucket has outgrown its size, ``shrink`` gets the records that have come so far, and
+    returns those that are still needed and the result for the others.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [from_binary(batch["records"], np.uint8)[0] for batch in batches]
+        parts, limit = [], 2 * RECORDS_PER_BUCKET * dtype.itemsize
+        for batch in batches:
+            parts.append(from_binary(batch["records"], np.uint8)[0])
+            if shrink and sum(map(len, parts)) > limit:
+                needed, settled = shrink(np.concatenate(parts).view(dtype))
+                parts, limit = [needed.view(np.uint8)], max(limit, 2 * needed.nbytes)
+                yield settled
         yield from work(np.concatenate(parts).view(dtype))
 
     unpack.__name__ = work.__name__
@@ -112,14 +123,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def save_result(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, freeing the shuffles that led to it."""
+    """Write ``df`` to a new folder and read it back, freeing the shuffles that led to it.
+
+    Without a ``path``, the folder lies in the shared one.
+    """
     spark = df.sparkSession
-    before = spark.conf.get(FREE_SHUFFLES)
+    path, before = output_folder(spark, path), spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        return store(df, output_folder(spark, path))
+        df.write.options(**MARK_FINISHED).parquet(path, mode="errorifexists")
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
+    return parquet_scan(spark, path, df.schema)
 
 
 @contextmanager

@@ -6,7 +6,8 @@ to their documents.
 
 A key may occur in any share of all documents. So within a batch only the first document that has
 it, the *leader*, sends it to the key's bucket. The others, its *followers*, already know that they
-repeat an earlier document, and are spread over the buckets by their ids.
+repeat an earlier document, and are spread over the buckets by their ids. A bucket that still grows
+too large thins out its leaders in the same way.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.arrays import mix, run_offsets, slot_of, stable_order
+from blotter.llm.arrays import across_rows, mix, run_offsets, slot_of, stable_order
 from blotter.llm.exchange import PARCELS, Batches, parcel_up, per_bucket
 from blotter.llm.words import small_batches
 
@@ -71,12 +72,26 @@ def match_postings(
             targets[followers] = slot_of(mix(postings.doc[followers]), buckets)
             yield parcel_up(records, targets)
 
-    def choose_postings(records: np.ndarray) -> Batches:
+    def by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = stable_order if check_type is np.uint32 else np.argsort
         records = records.take(order(records["check"]))
-        chosen = choose(records, run_offsets(records["check"])) | (records["role"] == FOLLOWER)
-        places = records.compress(chosen)[["doc", "place"]].astype(PLACE)
-        yield parcel_up(places, slot_of(mix(places["doc"]), buckets))
+        return records, run_offsets(records["check"])
+
+    def to_documents(records: np.ndarray) -> pa.RecordBatch:
+        places = records[["doc", "place"]].astype(PLACE)
+        return parcel_up(places, slot_of(mix(places["doc"]), buckets))
+
+    def dismiss_followers(records: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+        records, runs = by_key(records)
+        docs, roles = records["doc"], records["role"]
+        leading = np.where(roles == FOLLOWER, np.iinfo(np.int64).max, docs)
+        follows = (docs > across_rows(np.minimum, leading, runs)) | (roles == FOLLOWER)
+        roles[across_rows(np.logical_or, follows, runs)] = LEADER
+        return records.compress(~follows), to_documents(records.compress(follows))
+
+    def choose_postings(records: np.ndarray) -> Batches:
+        records, runs = by_key(records)
+        yield to_documents(records.compress(choose(records, runs) | (records["role"] == FOLLOWER)))
 
     def gather_places(places: np.ndarray) -> Batches:
         order = np.lexsort((places["place"], places["doc"]))
@@ -84,7 +99,7 @@ def match_postings(
 
     # Sorted, a task that runs again forms the same batches, and so names the same leaders.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send_postings, PARCELS)
-    chosen = per_bucket(sent, record, choose_postings, PARCELS)
+    chosen = per_bucket(sent, record, choose_postings, PARCELS, dismiss_followers)
     return per_bucket(chosen, PLACE, gather_places, schema)
 
 

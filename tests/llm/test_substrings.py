@@ -8,7 +8,7 @@ import pytest
 from blotter.llm.jobs import repeated_passages
 from blotter.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def by_all_windows(texts, length):
@@ -40,6 +40,17 @@ def test_repeats_are_found_at_every_alignment(spark, length, partitions):
     assert_same_rows(kept, by_all_windows(texts, length))
 
 
+def test_a_passage_in_every_batch_is_thinned_out_in_its_bucket(spark, monkeypatch):
+    monkeypatch.setattr("blotter.llm.postings.POSTING_BATCH_BYTES", 1)
+    monkeypatch.setattr("blotter.llm.exchange.RECORDS_PER_BUCKET", 20)
+    monkeypatch.setattr("blotter.llm.substrings.BYTES_PER_WORD", 100)
+    writer = Writer(15, vocabulary=6)
+    texts = {doc_id: f"{writer.text(doc_id % 9)} a b c {writer.text(3)}" for doc_id in range(400)}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        kept = remove_repeats(documents(spark, texts), 5)
+    assert_same_rows(kept, by_all_windows(texts, 5))
+
+
 def test_spans_are_maximal_and_spare_the_first_document(spark):
     texts = {1: "a b c d e f a b c d", 2: "x a b c d e f y c d e f", 3: "A b c d"}
     assert_same_rows(repeated_spans(documents(spark, texts), 4), [(2, 1, 7), (2, 8, 12)])
