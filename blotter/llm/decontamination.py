@@ -52,19 +52,23 @@ class LeakRule:
 
     A candidate has at least ``closeness`` times the cosine that a verbatim copy would have. It is a
     leak if it has ``copied_share`` of the item's words in order; or ``paraphrased_share`` of them
-    and ``answer_share`` of the answer; or ``quoted_words`` of them in a row.
+    and ``answer_share`` of the answer; or ``quoted_words`` of them in a row. Fewer than
+    ``least_words`` in order are taken for chance, so an item shorter than that is never found.
     """
 
     closeness: float = 0.2
     copied_share: float = 0.8
     paraphrased_share: float = 0.4
     answer_share: float = 0.55
-    quoted_words: int = 10
+    quoted_words: int = 8
+    least_words: int = 5
 
-    def convicts(self, lcs_share: float, answer_share: float, longest_run: int) -> bool:
-        """Whether this overlap is a leak."""
+    def convicts(self, length: int, lcs_share: float, answer_share: float, run: int) -> bool:
+        """Whether this overlap with an item of ``length`` words is a leak."""
+        if round(lcs_share * length) < self.least_words:
+            return False
         paraphrased = lcs_share >= self.paraphrased_share and answer_share >= self.answer_share
-        return paraphrased or lcs_share >= self.copied_share or longest_run >= self.quoted_words
+        return paraphrased or lcs_share >= self.copied_share or run >= self.quoted_words
 
 
 def find_leaks(
@@ -139,21 +143,21 @@ class Item:
 
 
 def _longest_run(matches: list[int]) -> int:
-    """The longest diagonal of set bits. Only a run longer than the best so far is followed back."""
-    longest = 0
-    for end, places in enumerate(matches):
-        length = 0
-        while places and length < min(longest, end):
-            length += 1
-            places = places >> 1 & matches[end - length]
-        longest += bool(places) and length == longest
+    """The longest diagonal of set bits. A start is followed only if its run could be a record."""
+    longest, padded = 0, matches + [0] * len(matches)
+    for start, places in enumerate(matches):
+        if places << longest & padded[start + longest]:
+            length = 1
+            while places := places << 1 & padded[start + length]:
+                length += 1
+            longest = max(longest, length)
     return longest
 
 
 def _search(
     texts: DataFrame, items: pa.Table, frequencies: np.ndarray, rule: LeakRule, rank: int
 ) -> DataFrame:
-    """A row of ``LEAKS`` for each stretch of a document that leaks one of these items."""
+    """A row of ``LEAKS`` for the first stretch of a document that leaks each of these items."""
     space = fit_latent_space(texts, frequencies, Passages.of(items["text"].combine_chunks()), rank)
     shared = texts.sparkSession.sparkContext.broadcast((items, vars(space)))
 
@@ -187,17 +191,16 @@ class _Searcher:
     def leaks(self, batch: pa.RecordBatch) -> Iterator[dict]:
         passages = Passages.of(batch["text"])
         texts, starts = passages.places()
-        doc_ids, verbatim = batch["doc_id"].to_pylist(), set()
+        doc_ids, convicted = batch["doc_id"].to_pylist(), set()
         for (passage, number), cosine in self._candidates(self._space.project(passages)):
             text, start, item = texts[passage], starts[passage], self._items[number]
-            if (text, number) in verbatim:
+            if (text, number) in convicted:
                 continue
             around = slice(max(start - item.length, 0), start + PASSAGE_WORDS + item.length)
             overlap = item.overlap(passages.words_of(text)[around].tolist())
-            if self._rule.convicts(*overlap):
+            if self._rule.convicts(item.length, *overlap):
+                convicted.add((text, number))
                 yield dict(zip(LEAKS.names, (doc_ids[text], self._ids[number], cosine, *overlap)))
-            if overlap[-1] == item.length:
-                verbatim.add((text, number))
 
     def _candidates(self, points: np.ndarray) -> Iterator[tuple[tuple[int, int], float]]:
         """Each passage and item that are close, with their greatest cosine."""
