@@ -55,16 +55,16 @@ def format_conversations(
     ``section_turns`` turn numbers, and over rows in *parts* that end with the turn that reaches
     ``part_chars``. Each row is a conversation of the grammar; ``section`` and ``part`` order them.
 
-    A null role or text is empty. Turns without a number come last, and ties go by role, then text.
-    A repeated row is a repeated turn. Rows without ``conv_id`` are left out, and other columns are
-    ignored.
+    A null role or text is empty, and bytes that are not UTF-8 become U+FFFD. Turns without a number
+    come last, and ties go by role, then text. A repeated row is a repeated turn. Rows without
+    ``conv_id`` are left out, other columns are ignored, and no rows give no rows.
     """
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "CAST(conv_id AS long) AS conv_id",
         f"CAST(turn AS long) DIV {section_turns:d} AS section",
         "CAST(turn AS long) AS turn",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
+        "make_valid_utf8(coalesce(role, '')) AS role",
+        "make_valid_utf8(coalesce(text, '')) AS text",
     )
 
     def formatted_rows(batches: Batches) -> Iterator[dict]:

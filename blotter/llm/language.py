@@ -15,7 +15,7 @@ from blotter.errors import SettingsError
 from blotter.llm.arrays import from_binary
 from blotter.llm.exchange import Batches, sum_over_tasks
 from blotter.llm.sparse import SparseRows
-from blotter.llm.words import small_batches
+from blotter.llm.words import lower_cased, small_batches
 
 UNDETERMINED = "und"
 # The most entries of the matrix that is broadcast: 256 languages at the default number of columns.
@@ -101,7 +101,7 @@ def _hashed_grams(
     texts: pa.Array, longest_gram: int, hash_bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the text and the hash of every n-gram. A space frames each text."""
-    framed = pc.binary_join_element_wise("", pc.utf8_lower(texts.fill_null("")), "", " ")
+    framed = pc.binary_join_element_wise("", lower_cased(texts), "", " ")
     utf32 = from_binary(framed, np.uint8)[0].tobytes().decode().encode("utf-32-le")
     points = np.frombuffer(utf32, np.uint32)
     lengths = pc.utf8_length(framed).to_numpy()

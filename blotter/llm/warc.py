@@ -87,7 +87,9 @@ def write_archive(
     if archive.exists(MANIFEST_FOLDER):
         raise StorageError(f"{folder} already holds an archive")
     rows = pages.where("page_id IS NOT NULL").selectExpr(
-        "CAST(page_id AS long) AS page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload"
+        "CAST(page_id AS long) AS page_id",
+        "make_valid_utf8(url) AS url",
+        "CAST(coalesce(html, '') AS binary) AS payload",
     )
     uri, date = archive.uri(), date.astimezone(UTC)
 

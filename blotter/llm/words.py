@@ -53,6 +53,17 @@ def small_batches(
         yield from (batch[rows] for rows in portions(sizes + ROW_BYTES, limit))
 
 
+def lower_cased(texts: pa.Array) -> pa.Array:
+    """The texts in lower case. Null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
+    texts = texts.cast(pa.string()).fill_null("")
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        mended = (raw.decode(errors="replace") for raw in texts.view(pa.binary()).to_pylist())
+        texts = pa.array(mended, pa.string())
+    return pc.utf8_lower(texts)
+
+
 @dataclass(frozen=True)
 class Words:
     """Where each word lies in ``data``, and by ``offsets`` which text it belongs to."""
@@ -71,7 +82,7 @@ class Words:
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> Words:
         """The lower-cased runs of ASCII letters, digits and characters beyond ASCII."""
-        data, bounds = _closed_bytes(pc.utf8_lower(texts))
+        data, bounds = _closed_bytes(lower_cased(texts))
         inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 0x7F)
         return cls._runs(data, bounds, inside)
 

@@ -6,7 +6,7 @@ import re
 from blotter.sources.local import local_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "x", "Ünï cödé \U0001f600 \x00  "]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "x", "Ünï\xa0cödé \U0001f600 \x00  "]
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_COLUMNS = (

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 
 from blotter.llm import exchange
 from blotter.llm.sparse import SparseRows
-from blotter.llm.words import Words, sequence_hashes, small_batches
+from blotter.llm.words import Words, lower_cased, sequence_hashes, small_batches
 from tests.llm.corpus import words
 
-TEXTS = st.lists(st.none() | st.text(" \t\n\r\x0b\x1f\x00aAé \U0001f600", max_size=40))
+TEXTS = st.lists(st.none() | st.text(" \t\n\r\x0b\x1f\x00aAé\xa0\U0001f600", max_size=40))
 
 
 @settings(deadline=None, database=None)
@@ -32,6 +32,12 @@ def test_every_byte_of_a_long_word_counts():
     assert len(set(Words.between_spaces(pa.array(variants)).hashes())) == 100
 
 
+def test_bytes_that_are_not_utf8_are_replaced():
+    # Deliberately corrupted text, made up for the test.
+    corrupt = pa.array([b"A\xffB", None, "É".encode()]).view(pa.string())
+    assert lower_cased(corrupt).to_pylist() == ["a\ufffdb", "", "é"]
+
+
 def test_equal_runs_of_words_have_equal_hashes():
     text = np.random.default_rng(1).choice(["a", "b"], 500)
     hashes = Words.between_spaces(pa.array([" ".join(text)])).hashes()
