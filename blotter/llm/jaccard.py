@@ -36,7 +36,7 @@ from blotter.llm.exchange import (
     save_result,
     workspace,
 )
-from blotter.llm.partenum import PartEnum
+from blotter.llm.partenum import BAND_TOPS, PartEnum
 from blotter.llm.postings import LEADER, Postings, match_postings
 from blotter.llm.thresholds import exact_threshold
 from blotter.llm.words import Words, sequence_hashes, small_batches, texts_by_id
@@ -53,26 +53,29 @@ BASE_SIGNATURES = 40
 
 CELL = ["family", "cell"]
 HOST = ["host_family", "host_cell"]
-LINKS = pa.schema({"doc_id": pa.int64(), "linked_to": pa.int64(), "n_links": pa.int64()})
+# ``in_crowd``: the sets that the tile has connected with this one would fill much of a cell.
+LINKS = pa.schema(
+    {"doc_id": pa.int64(), "linked_to": pa.int64(), "n_links": pa.int64(), "in_crowd": pa.bool_()}
+)
 
 
 def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, count_links: bool = True
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, count_links: bool = False
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, or its whole text if that
     is shorter. Words are the runs between ASCII white space, with A to Z lower-cased, and shingles
     are compared by 64-bit hashes. Two documents are linked if their Jaccard similarity is at least
-    ``threshold``. ``component_id`` is the least id that links lead to, the document's own included,
-    and ``n_links`` the number of documents that it is linked with directly.
+    ``threshold``. ``component_id`` is the least id that links lead to, the document's own included.
 
-    Counting has to compare all cells of a crowd of near copies with each other. Without
-    ``count_links`` the column is left out, and cells that are already connected are not compared.
+    Cells of near copies that are known to be connected are not compared with each other, so a crowd
+    of them costs in proportion to its size. ``count_links`` adds ``n_links``, the number of
+    documents that each one is linked with directly, and for that has to compare them after all.
 
     A null or blank text has an empty set and no links. A text of any length is read whole. Rows
     without an id are left out, rows that repeat count once, and other columns are ignored. An id
-    that comes with different texts gets the result of one of them.
+    that comes with different texts gets one row, with the size of one of them.
     """
     if shingle_words < 1:
         raise SettingsError("a shingle has at least one word")
@@ -98,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Null and blank texts all stay, and rows without an id go.
     """
-    classes = similarity_classes(docs, threshold, count_links=False)
+    classes = similarity_classes(docs, threshold)
     rows = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
     firsts = save_result(rows.join(classes.where("doc_id = component_id"), "doc_id", "left_semi"))
 
@@ -140,8 +143,10 @@ class _Shingling:
             )
 
     def postings(self, batch: pa.RecordBatch) -> Postings:
-        rows, bands, keys = self.scheme.signatures(*self.sets(batch))
-        return Postings(keys, keys, batch["doc_id"].to_numpy()[rows], bands)
+        """A posting's place tells its band, and how many signatures a match there would share."""
+        rows, bands, keys, least_shared = self.scheme.signatures(*self.sets(batch))
+        places = least_shared * len(BAND_TOPS) + bands
+        return Postings(keys, keys, batch["doc_id"].to_numpy()[rows], places)
 
     def packed_sets(self, batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -151,20 +156,21 @@ class _Shingling:
     def signature_rows(self, batches: Batches) -> Batches:
         for batch in small_batches(batches, column="shingles"):
             shingles, offsets = arrays.from_binary(batch["shingles"], np.uint64)
-            rows, bands, keys = self.scheme.signatures(shingles, offsets)
+            rows, bands, keys, least_shared = self.scheme.signatures(shingles, offsets)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
+                    "weight": _weights(np.diff(offsets))[rows],
                     "band": bands,
-                    "least_shared": self.scheme.least_shared(np.diff(offsets)[rows], bands),
+                    "least_shared": least_shared,
                     "signature": keys.view(np.int64),
                 }
             )
 
-    def sharing_enough(self, batches: Batches) -> Batches:
-        for batch in batches:
-            sizes, bands = batch["n_shingles"].to_numpy(), batch["band"].to_numpy()
-            yield batch.filter(batch["shared"].to_numpy() >= self.scheme.least_shared(sizes, bands))
+
+def _weights(sizes: np.ndarray) -> np.ndarray:
+    """How much room sets of these sizes take in a cell."""
+    return np.maximum(sizes, CELL_SHINGLES // CELL_DOCUMENTS)
 
 
 def _collapse_copies(texts: DataFrame, shingling: _Shingling, save: Save) -> DataFrame:
@@ -185,20 +191,19 @@ def _suspects(texts: DataFrame, members: DataFrame, shingling: _Shingling, save:
     """The distinct sets, with their ``shingles``, that share enough signatures to have a match."""
     later_copies = members.where("doc_id <> first_copy").select("doc_id")
     signatures = members.agg(F.sum(F.col("n_shingles") + BASE_SIGNATURES)).first()[0] or 0
-    shared = match_postings(
+    ids = match_postings(
         texts.join(broadcast_if_small(later_copies), "doc_id", "left_anti"),
         bucket_count(texts, signatures),
         post=shingling.postings,
         choose=_posted_twice,
-        summarize=_count_per_band,
-        schema="doc_id long, band int, shared long",
-    ).join(members, "doc_id")
-    enough = shared.mapInArrow(shingling.sharing_enough, shared.schema)
-    ids = save(enough.select("doc_id", "n_shingles", "copies").distinct())
-    sets = texts.join(broadcast_if_small(ids), "doc_id").mapInArrow(
-        shingling.packed_sets, "doc_id long, n_shingles long, copies long, shingles binary"
+        summarize=_sharing_enough,
+        schema="doc_id long",
+    )
+    copies = save(members.join(broadcast_if_small(save(ids)), "doc_id").select("doc_id", "copies"))
+    sets = texts.join(broadcast_if_small(copies), "doc_id").mapInArrow(
+        shingling.packed_sets, "doc_id long, copies long, shingles binary"
     )
-    return sets.where("octet_length(shingles) = 8 * n_shingles").dropDuplicates(["doc_id"])
+    return sets.dropDuplicates(["doc_id"])
 
 
 def _posted_twice(records: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -206,73 +211,88 @@ def _posted_twice(records: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.repeat(lengths > 1, lengths) | (records["role"] == LEADER)
 
 
-def _count_per_band(docs: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
-    runs = arrays.run_offsets(docs, bands)
-    firsts = runs[:-1]
-    return pa.record_batch({"doc_id": docs[firsts], "band": bands[firsts], "shared": np.diff(runs)})
+def _sharing_enough(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    bands = arrays.run_offsets(docs, places)
+    enough = np.diff(bands) >= places[bands[:-1]] // len(BAND_TOPS)
+    return pa.record_batch({"doc_id": np.unique(docs[bands[:-1][enough]])})
 
 
 def _hubs(suspects: DataFrame, shingling: _Shingling, save: Save) -> DataFrame:
-    """``doc_id``, ``hub`` and ``holders`` of shared signatures but ``least_shared - 1`` commonest.
+    """Each ``hub`` of a set's shared signatures but for its ``least_shared - 1`` commonest.
 
     All sets rank signatures alike, so two similar ones both keep the rarest that they share.
+    ``name`` is the commonest hub that a set keeps, and ``main`` marks its row.
     """
     signatures = suspects.select("doc_id", "shingles").mapInArrow(
-        shingling.signature_rows, "doc_id long, band long, least_shared long, signature long"
+        shingling.signature_rows,
+        "doc_id long, weight long, band long, least_shared long, signature long",
     )
     counted = signatures.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("hub")
     )
-    ranks = signatures.join(save(counted.where("holders > 1")), "signature")
-    ranks = ranks.groupBy("doc_id", "band", "least_shared", "holders", "hub").count()
-    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "hub")
-    reached = ranks.withColumn("reached", F.sum("count").over(commonest_first))
-    kept = reached.where("reached >= least_shared")
-    return kept.groupBy("doc_id", "hub").agg(F.max("holders").alias("holders"))
+    commonest_first = [F.desc("holders"), "hub"]
+    in_band = Window.partitionBy("doc_id", "band").orderBy(*commonest_first)
+    in_set = Window.partitionBy("doc_id").orderBy(*commonest_first)
+    return (
+        signatures.join(save(counted.where("holders > 1")), "signature")
+        .repartition("doc_id")
+        .groupBy("doc_id", "weight", "band", "least_shared", "holders", "hub")
+        .count()
+        .withColumn("reached", F.sum("count").over(in_band))
+        .where("reached >= least_shared")
+        .withColumn("name", F.first("hub").over(in_set))
+        .selectExpr("doc_id", "weight", "hub", "name", "hub = name AS main")
+        .distinct()
+    )
 
 
 def _verified_links(
     suspects: DataFrame, hubs: DataFrame, threshold: Fraction, count_links: bool, save: Save
 ) -> DataFrame:
     """Rows of ``LINKS`` that connect whatever the links between suspects connect."""
-    commonest = F.min(F.struct(-F.col("holders"), "hub"))["hub"].alias("name")
-    families = hubs.groupBy("doc_id").agg(commonest).join(suspects, "doc_id")
-    cells = _cut_into_cells(families.withColumn("connected", F.lit(False)), save)
-    if count_links or cells.where("cell > 0").isEmpty():
-        return _verify(_visits(cells, hubs, save), cells, suspects, threshold, save)
-
-    # In a crowded family, a visit of every cell to the first connects most documents.
-    crowded = cells.where("family.cells > 1").select(*CELL).distinct()
-    to_first = crowded.selectExpr("*", "family AS host_family", "0L AS host_cell")
-    early = _verify(to_first, cells, suspects, threshold, save)
-    crowds = _components(early, save).where(F.col("size") >= CELL_DOCUMENTS // 4)
-    regrouped = cells.join(crowds, F.col("doc_id") == F.col("first_copy"), "left").selectExpr(
-        "*", "coalesce(component_id, family.name) AS name", "component_id IS NOT NULL AS connected"
+    cells, posted = _cut_into_cells(hubs.withColumn("connected", F.lit(False)), save)
+    if count_links or posted.where("cell > 0").isEmpty():
+        return _verify(_all_visits(posted), cells, suspects, threshold, save)
+
+    early = _verify(_first_visits(posted), cells, suspects, threshold, save)
+    crowds = early.where("in_crowd").groupBy("doc_id").agg(F.min("linked_to").alias("crowd"))
+    regrouped = hubs.join(broadcast_if_small(save(crowds)), "doc_id", "left").withColumns(
+        {"name": F.coalesce("crowd", "name"), "connected": F.col("crowd").isNotNull()}
     )
-    cells = _cut_into_cells(regrouped, save)
-    return early.union(_verify(_visits(cells, hubs, save), cells, suspects, threshold, save))
+    cells, posted = _cut_into_cells(regrouped, save)
+    return early.union(_verify(_all_visits(posted), cells, suspects, threshold, save))
 
 
-def _cut_into_cells(members: DataFrame, save: Save) -> DataFrame:
-    """The ``family`` and ``cell`` of documents that are grouped by ``name`` and ``connected``.
+def _cut_into_cells(hubs: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
+    """The cell of each set, and the hubs of each cell. ``name`` and ``connected`` tell the family.
 
     Families sort by their weight. A connected one is known to lie within a single component.
     """
-    share = F.greatest(F.col("n_shingles"), F.lit(CELL_SHINGLES // CELL_DOCUMENTS))
-    weights = members.groupBy("name", "connected").agg(F.sum(share).alias("weight"))
-    cells = members.join(save(weights), ["name", "connected"]).selectExpr(
-        "doc_id",
-        "n_shingles",
-        f"struct(weight, name, connected, ceil(weight / {CELL_SHINGLES}) AS cells) AS family",
+    totals = hubs.where("main").groupBy("name", "connected").agg(F.sum("weight").alias("total"))
+    family = F.expr(f"struct(total, name, connected, ceil(total / {CELL_SHINGLES}) AS cells)")
+    placed = (
+        hubs.join(broadcast_if_small(save(totals)), ["name", "connected"])
+        .withColumn("family", family)
+        .withColumn("cell", F.pmod(F.xxhash64("doc_id"), "family.cells"))
     )
-    return save(cells.withColumn("cell", F.pmod(F.xxhash64("doc_id"), "family.cells")))
+    return placed.where("main").select("doc_id", *CELL), save(placed[["hub", *CELL]].distinct())
+
 
+def _first_visits(posted: DataFrame) -> DataFrame:
+    """Each cell of a crowded family, beside the first cell of the largest family that it meets.
 
-def _visits(cells: DataFrame, hubs: DataFrame, save: Save) -> DataFrame:
+    That one visit per cell connects most of a crowd of near copies, whatever its size.
+    """
+    crowded = posted.where("family.cells > 1")
+    largest = crowded.withColumn("host", F.max("family").over(Window.partitionBy("hub")))
+    hosts = largest.groupBy(*CELL).agg(F.max("host").alias("host_family"))
+    return hosts.selectExpr("*", "0L AS host_cell")
+
+
+def _all_visits(posted: DataFrame) -> DataFrame:
     """Each pair of cells with a common hub once, unless both are of one connected family."""
-    own = save(hubs.join(cells, "doc_id").select("hub", *CELL).distinct())
-    hosts = own.toDF("hub", *HOST)
-    facing = own.join(hosts.drop("host_cell").distinct(), "hub").where(
+    hosts = posted.toDF("hub", *HOST)
+    facing = posted.join(hosts.drop("host_cell").distinct(), "hub").where(
         "family < host_family OR (family = host_family AND NOT family.connected)"
     )
     pairs = facing.join(hosts, ["hub", "host_family"])
@@ -284,7 +304,7 @@ def _verify(
 ) -> DataFrame:
     """Gather a host's visitors in parties, and compare each party with it, or it with itself."""
     at_home = F.expr("family = host_family AND cell = host_cell")
-    weight = F.when(~at_home, F.col("family.weight") / F.col("family.cells"))
+    weight = F.when(~at_home, F.col("family.total") / F.col("family.cells"))
     queued = F.sum(weight).over(Window.partitionBy(*HOST).orderBy(*CELL)) - weight
     parties = visits.withColumn("party", F.floor(queued / CELL_SHINGLES))
     both = "array(struct(host_family AS family, host_cell AS cell), struct(family, cell))"
@@ -306,7 +326,7 @@ def _verify(
 
 def _tile_links(sets: list[dict], threshold: Fraction) -> Iterator[dict]:
     """For each linked set of a tile, its links there and the first set that they lead to."""
-    sizes, copies = (np.array([row[name] for row in sets]) for name in ("n_shingles", "copies"))
+    sizes, copies = np.array([(len(row["shingles"]) // 8, row["copies"]) for row in sets]).T
     split = sum(row["side"] == 0 for row in sets)
     left, right = slice(0, split), slice(split if split < len(sets) else 0, len(sets))
     shingles = np.frombuffer(b"".join(row["shingles"] for row in sets), np.uint64)
@@ -324,9 +344,11 @@ def _tile_links(sets: list[dict], threshold: Fraction) -> Iterator[dict]:
     while (firsts[own] != firsts[other]).any():
         np.minimum.at(firsts, firsts[own], firsts[other])
         firsts = firsts[firsts]
+    weights = np.bincount(firsts, _weights(sizes)).tolist()
     for row, first, count in zip(sets, firsts, counts):
         if count:
-            yield dict(zip(LINKS.names, (row["doc_id"], sets[first]["doc_id"], int(count))))
+            link = (sets[first]["doc_id"], int(count), weights[first] >= CELL_SHINGLES / 4)
+            yield dict(zip(LINKS.names, (row["doc_id"], *link)))
 
 
 def _intersection_sizes(
@@ -349,11 +371,9 @@ def _intersection_sizes(
 
 
 def _components(links: DataFrame, save: Save) -> DataFrame:
-    """``first_copy``, ``n_links``, ``component_id`` and component ``size`` of each linked set."""
+    """``first_copy``, ``n_links`` and ``component_id`` of each linked set."""
     linked = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     labelled = save(label_components(linked, "doc_id", links.select("doc_id", "linked_to")))
-    names = labelled.groupBy("component").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("size")
-    )
+    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(save(names), "component")
-    return named.selectExpr("doc_id AS first_copy", "n_links", "component_id", "size")
+    return named.selectExpr("doc_id AS first_copy", "n_links", "component_id")

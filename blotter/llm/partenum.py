@@ -31,11 +31,15 @@ EXTRA_GROUPS = 8
 
 
 class Signatures(NamedTuple):
-    """For each signature, the row of its set, its band and its hash. Rows are in order."""
+    """For each signature, the row of its set, its band and its hash. Rows are in order.
+
+    ``least_shared`` is how many signatures the set shares with any match that it meets in the band.
+    """
 
     row: np.ndarray
     band: np.ndarray
     key: np.ndarray
+    least_shared: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -68,13 +72,11 @@ class PartEnum:
         sums = np.column_stack([sum(by_group[:, part] for part in subset) for subset in subsets])
         counts = groups * len(subsets)
         keys = mix(sums.reshape(-1) + ranges(bands << 40, counts).view(np.uint64))
-        return Signatures(np.repeat(rows, counts), np.repeat(bands, counts), keys)
-
-    def least_shared(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """How many signatures a set shares at least with any match that it meets in the band.
+        least_shared = self._least_shared(sizes, bands).repeat(counts)
+        return Signatures(rows.repeat(counts), bands.repeat(counts), keys, least_shared)
 
-        Differences spoil the most when they are spread evenly over the groups.
-        """
+    def _least_shared(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Differences spoil the most signatures when they are spread evenly over the groups."""
         groups = self._groups(bands)
         each, with_one_more = np.divmod(self._distance(np.minimum(sizes, BAND_TOPS[bands])), groups)
         used = self.parts - self.spare

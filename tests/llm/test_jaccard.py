@@ -55,10 +55,10 @@ def test_sets_on_the_threshold_share_the_promised_signatures(threshold, parts, s
         elements = mix(random.integers(1 << 62, size=common + differences))
         first, second = elements[: only_first + common], elements[only_first:]
         sizes = np.array([len(first), len(second)])
-        rows, bands, keys = scheme.signatures(np.append(first, second), offsets_of(sizes))
+        rows, bands, keys, least = scheme.signatures(np.append(first, second), offsets_of(sizes))
         band = np.searchsorted(BAND_TOPS, sizes.min())
         shared = np.intersect1d(*(keys[(rows == row) & (bands == band)] for row in (0, 1)))
-        promised = scheme.least_shared(sizes, np.array([band, band]))
+        promised = least[bands == band]
         assert len(shared) >= promised.max() and promised.min() >= 1
 
 
@@ -66,17 +66,34 @@ def test_sets_on_the_threshold_share_the_promised_signatures(threshold, parts, s
 def test_classes_and_link_counts(spark, texts, monkeypatch, percent, width, partitions):
     monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", 32)
     monkeypatch.setattr(jaccard, "MATRIX_CELLS", 2000)
-    classes = jaccard.similarity_classes(documents(spark, texts, partitions), percent / 100, width)
+    docs = documents(spark, texts, partitions)
+    classes = jaccard.similarity_classes(docs, percent / 100, width, count_links=True)
     assert_same_rows(classes, by_all_pairs(texts, percent, width))
 
 
 def test_crowds_are_connected_without_counting_or_broadcasts(spark, texts, monkeypatch):
     monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", 12)
     monkeypatch.setattr("blotter.llm.exchange.BROADCAST_BYTES", 0)
-    classes = jaccard.similarity_classes(documents(spark, texts), count_links=False)
+    classes = jaccard.similarity_classes(documents(spark, texts))
     assert_same_rows(classes, [row[:3] for row in by_all_pairs(texts)])
 
 
+def test_a_crowd_of_near_copies_costs_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", 50)
+    compared, tile_links = spark.sparkContext.accumulator(0), jaccard._tile_links
+
+    def counting(sets, threshold):
+        compared.add(len(sets))
+        return tile_links(sets, threshold)
+
+    monkeypatch.setattr(jaccard, "_tile_links", counting)
+    writer = Writer(14)
+    original = writer.text(150)
+    docs = documents(spark, {doc_id: writer.edited(original, 1) for doc_id in range(6000)})
+    assert {row.component_id for row in jaccard.similarity_classes(docs).collect()} == {0}
+    assert 0 < compared.value < 3 * 6000
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = Writer(5).text(50)
     rows = [(3, text), (3, text), (4, text + " more"), (None, text), (5, None), (6, None)]
@@ -92,4 +109,5 @@ def test_no_documents(spark):
 
 def test_the_job_on_a_whole_table(spark, small_dir):
     table = pq.read_table(f"{small_dir}/documents.parquet").select(["doc_id", "text"])
-    assert_same_rows(near_duplicate_classes(spark, small_dir), by_all_pairs(dict(rows_of(table))))
+    expected = [row[:3] for row in by_all_pairs(dict(rows_of(table)))]
+    assert_same_rows(near_duplicate_classes(spark, small_dir), expected)
