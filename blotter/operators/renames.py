@@ -6,9 +6,10 @@ of how much likelier it is for a rename than for a coincidence (Fellegi and Sunt
 
 The more *rivals* a handover has in its state and year, the likelier is a chance resemblance. A
 *clue* that both districts have narrows the rivals down to the few that have it too: a word of the
-name, a segment of its spelling, or a cell of level and offence mix. So a rare word counts as much
-in the largest state as in the smallest. Pairs are formed by a join on the clues. A clue that very
-many districts have cannot lift any pair to positive odds, so the join loses no pair by omitting it.
+name, a word's stem of any length, a segment of the spelling, or a cell of level and offence mix.
+Clues count by their rarity, so a rare word says as much in the largest state as in the smallest.
+Pairs are formed by a join on the clues. A clue that very many districts have cannot lift any pair
+to positive odds, so the join loses no pair by omitting it.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ RELATED_NAME = 5.0
 UNRELATED_NAME = -1.0
 SKIPPED_YEAR = -1.5
 SINGLE_REPORT = -1.5
+# How much less than a related name it says that two words merely begin alike.
+ONLY_A_STEM = -2.0
 # Districts in one cell have similar figures anyway, so these then count for less.
 SAME_CELL = -2.0
 
@@ -55,6 +58,9 @@ BEST_FIGURES = math.log(UNRELATED_LEVEL_SPREAD / RENAME_LEVEL_SPREAD) + SAME_MIX
 # The width of a cell in log level. A step of half of it leaves the level no evidence to give.
 CELL_WIDTH = 0.85
 
+# Fewer letters than this are no stem.
+STEM_LETTERS = 3
+
 _BLOCK = ["state_key", "year", "kind", "clue"]
 _HANDOVER = ["state_key", "year", "district_key"]
 _SUCCESSOR = ["state_key", "year", "successor_key"]
@@ -112,9 +118,12 @@ def _clues(handovers: DataFrame) -> DataFrame:
     levels = f"if(ends, array(floor({place} - 0.5), floor({place} + 0.5)), array(floor({place})))"
     ranked = "sort_array(transform(offences, (n, i) -> struct(-n, i))).i"
     cells = f"transform({levels}, cell -> xxhash64(cell, sort_array(slice({ranked}, 1, 3))))"
+    worded = handovers.selectExpr("*", f"explode({words}) AS word")
+    stemmed = worded.selectExpr("*", "explode(sequence(1, length(word))) AS letters")
     kinds = {
         "state": (handovers, "0L"),
-        "word": (handovers, f"explode(transform({words}, word -> xxhash64(word)))"),
+        "word": (worded, "xxhash64(word)"),
+        "stem": (stemmed.where(f"letters >= {STEM_LETTERS}"), "xxhash64(left(word, letters))"),
         "segment": (with_segments(handovers, "district_key", "ends"), "segment"),
         "cell": (handovers, f"explode({cells})"),
     }
@@ -124,37 +133,55 @@ def _clues(handovers: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _telling_blocks(clues: DataFrame) -> DataFrame:
+    """The clues of each state and year that could make a link, with ``holders`` and ``rivals``.
+
+    A stem's ``stem_odds`` grow with how seldom it occurs in all states and years.
+    """
+    sides = sql_columns("count_if(ends) AS endings", "count_if(NOT ends) AS starts")
+    counted = clues.groupBy(*_BLOCK).agg(*sides)
+    blocks = scratch_table(counted.selectExpr("*", "greatest(endings, starts) AS holders"))
+    states, uses = blocks.where("kind = 'state'"), F.expr("sum(endings + starts) AS uses")
+    stems = scratch_table(blocks.where("kind = 'stem'").groupBy("kind", "clue").agg(uses))
+
+    by_cell = _as_strangers("holders") + SAME_CELL
+    at_best = F.when(F.col("kind") == "cell", by_cell).otherwise(_as_namesakes("holders"))
+    surprise = F.ln(states.agg(uses).scalar() / F.col("uses")) - F.ln("rivals")
+    stem_odds = F.least(surprise, _as_namesakes("holders")) + ONLY_A_STEM
+    return scratch_table(
+        blocks.where(at_best + BEST_FIGURES > 0)
+        .join(states.selectExpr("state_key", "year", "holders AS rivals"), ["state_key", "year"])
+        .join(stems, ["kind", "clue"], "left")
+        .withColumn("stem_odds", F.when(F.col("kind") == "stem", stem_odds))
+    )
+
+
 def _candidates(handovers: DataFrame) -> DataFrame:
     """Every ``old`` and ``new`` district whose odds can be positive, with what their clues say.
 
     ``rivals``, ``namesakes`` and ``lookalikes`` count the holders of the state's clue, of the
     rarest common word or segment, and of the common cell. ``common_words`` is the share of either
-    name that the other has too, with each word weighed by its rarity.
+    name that the other has too, with each word weighed by its rarity. ``stem_odds`` are those of
+    the best common stem.
     """
     clues = scratch_table(_clues(handovers))
-    sides = sql_columns("count_if(ends) AS endings", "count_if(NOT ends) AS starts")
-    blocks = clues.groupBy(*_BLOCK).agg(*sides).selectExpr("*", "greatest(endings, starts) holders")
-    rivals = blocks.where("kind = 'state'").selectExpr("state_key", "year", "holders AS rivals")
-    by_cell = _as_strangers("holders") + SAME_CELL
-    at_best = F.when(F.col("kind") == "cell", by_cell).otherwise(_as_namesakes("holders"))
-    telling = clues.join(scratch_table(blocks.where(at_best + BEST_FIGURES > 0)), _BLOCK)
-
     rarity = F.expr("if(kind = 'word', 1 / (endings + starts), 0)")
     share = F.try_divide(rarity, F.sum(rarity).over(Window.partitionBy(*_HANDOVER)))
-    weighed = telling.select(*_BLOCK, "holders", "ends", "district_key", share.alias("share"))
+    weighed = clues.join(_telling_blocks(clues), _BLOCK).withColumn("share", share)
     starting = weighed.where("NOT ends").selectExpr(
         *_BLOCK, "district_key AS successor_key", "share AS new_share"
     )
     findings = sql_columns(
         "min(holders) FILTER (WHERE kind IN ('word', 'segment')) AS namesakes",
         "min(holders) FILTER (WHERE kind = 'cell') AS lookalikes",
+        "max(stem_odds) AS stem_odds",
+        "max(rivals) AS rivals",
         "greatest(sum(share), sum(new_share), 0) AS common_words",
     )
     pairs = weighed.where("ends").join(starting, _BLOCK).groupBy(*_HANDOVER, "successor_key")
     facts = handovers.selectExpr(*_HANDOVER, "struct(last_year, reports, level, offences)")
     return (
         pairs.agg(*findings)
-        .join(scratch_table(rivals), ["state_key", "year"])
         .join(facts.toDF(*_HANDOVER, "old"), _HANDOVER)
         .join(facts.toDF(*_SUCCESSOR, "new"), _SUCCESSOR)
     )
@@ -207,7 +234,7 @@ def _identity_evidence() -> Column:
     likeness = F.when(related, 1).otherwise(F.col("common_words"))
     strangers = F.greatest(_as_strangers("rivals"), _as_strangers("lookalikes") + SAME_CELL)
     namesakes = _as_namesakes(F.least("namesakes", "rivals"))
-    return strangers + likeness * F.greatest(namesakes - strangers, F.lit(0))
+    return F.greatest(strangers, strangers + likeness * (namesakes - strangers), "stem_odds")
 
 
 def _as_strangers(holders: Column | str) -> Column:

@@ -99,6 +99,18 @@ def test_renames_are_found_however_many_a_state_has_in_one_year(spark, tmp_path)
     assert len(found & set().union(*truth.values())) >= 0.99 * len(found)
 
 
+def test_a_rare_stem_links_where_a_common_one_does_not(spark, tmp_path):
+    """Forty districts with equal figures end in one year, and forty start. Only stems recur."""
+    rare = ["".join(letters) for letters in product("BCDF", "AEIOU", "X")]
+    stems = rare + ["NORTH"] * 20
+    draw, rows = random.Random(4), []
+    for stem, (letters, *years) in product(stems, [("GHKLMP", 2003, 2005), ("RSTVWZ", 2006, 2008)]):
+        rows += reports("Large", stem + "".join(draw.choices(letters, k=8)), *years)
+    links = link_renamed_districts(spark, write_tables(tmp_path, district_crimes_2001_2012=rows))
+    linked = links.selectExpr("left(district_key, 3)", "left(successor_key, 3)")
+    assert_same_rows(linked, zip(rare, rare))
+
+
 def test_planted_renames_are_found(spark, medium_dir, tmp_path):
     """One unbroken district in eight gets a new name: half a related one, half an arbitrary one."""
     draw = random.Random(7)
