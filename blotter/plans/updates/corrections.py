@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.columns import drop_missing
 from blotter.operators.facts import FIGURE
@@ -31,21 +32,23 @@ class CorrectedSeries:
         self._table = BucketedTable(spark, path, self.SCHEMA, FIGURE, expected_bytes)
 
     @property
-    def source(self) -> int | None:
-        """The fingerprint of the extracts that the table starts from, if one is stored."""
-        return self._table.version.notes.get("source")
-
-    def start_from(self, series: DataFrame, source: int | None = None) -> None:
-        """Put these figures of the extracts beneath the returns that have been applied so far."""
+    def notes(self) -> dict:
+        """What the last step has recorded about its inputs."""
+        return self._table.version.notes
+
+    def start_from(
+        self, series: DataFrame, feed: DataFrame | None = None, notes: dict | None = None
+    ) -> None:
+        """Make the figures of the extracts, with a ``feed`` applied or not, the whole table."""
         untouched = ["CAST(NULL AS timestamp_ntz) AS filed_at", "bigint(NULL) AS return_id"]
         figures = series.selectExpr("*", *untouched, "true AS in_extract")
-        if self._table.exists():
-            figures = apply_returns(figures, drop_missing(self._table.read(), "return_id"))
-        self._table.replace(figures, {"source": source})
+        if feed is not None:
+            figures = apply_returns(figures, dated_returns(feed))
+        self._table.replace(figures, notes)
 
-    def apply(self, feed: DataFrame) -> None:
+    def apply(self, feed: DataFrame, notes: dict | None = None) -> None:
         """Insert, update and withdraw figures, all in one step that rewrites only their buckets."""
-        self._table.update(dated_returns(feed), apply_returns)
+        self._table.update(dated_returns(feed), apply_returns, notes)
 
     def read(self) -> DataFrame:
         """The standing figures, each with its ``origin`` and the return that set it."""
@@ -60,15 +63,26 @@ class CorrectedSeries:
 def merge_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply late figures, corrections and withdrawals to the stored district series.
 
-    The first run on an ``output_dir`` stores the series, and so does any run that finds the
-    extracts changed. A stop leaves the table as it was before the step.
+    The first run on an ``output_dir`` stores the series. A later one applies only the returns with
+    greater ids than any before, unless the extracts or the earlier returns have changed: then it
+    builds the table anew. A stop leaves the table as it was.
     """
     path = join_path(output_folder(spark, output_dir), "corrected_series")
     series = CorrectedSeries(spark, path, table_bytes(spark, data_dir, *DISTRICT_EXTRACTS))
-    extracts = table_fingerprint(spark, data_dir, *DISTRICT_EXTRACTS)
-    if series.source != extracts:
-        series.start_from(load_districts(spark, data_dir).rows(), extracts)
-    series.apply(read_table(spark, data_dir, "district_returns"))
+    feed, before = read_table(spark, data_dir, "district_returns"), series.notes
+    known = F.coalesce(F.col("return_id") <= before.get("last_return"), F.lit(False))
+    row_hash = F.xxhash64(*feed.columns).cast("decimal(38, 0)")
+    checksums = (F.sum(rows).cast("string") for rows in (row_hash, F.when(known, row_hash)))
+    last_return, of_all, of_known = feed.agg(F.max("return_id"), *checksums).first()
+    extracts = {"extracts": table_fingerprint(spark, data_dir, *DISTRICT_EXTRACTS)}
+    inputs = {**extracts, "last_return": last_return, "returns": of_all}
+
+    if not before:
+        series.start_from(load_districts(spark, data_dir).rows(), notes=extracts)
+    if extracts.items() <= series.notes.items() and before.get("returns") == of_known:
+        series.apply(feed.where(~known), inputs)
+    else:
+        series.start_from(load_districts(spark, data_dir).rows(), feed, inputs)
     return series.read()
 
 

@@ -44,11 +44,14 @@ class BucketedTable(VersionedTable):
         self._rewrite(ragged, self._read(ragged).unionByName(rows))
 
     def update(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        notes: dict | None = None,
     ) -> None:
         """Replace the buckets that ``changes`` touch by ``merge`` of their rows and the changes."""
         touched = self._parts_around(changes)
-        self._rewrite(touched, merge(self._read(touched), changes))
+        self._rewrite(touched, merge(self._read(touched), changes), notes)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the buckets that the keys of ``rows`` fall into."""
@@ -70,8 +73,9 @@ class BucketedTable(VersionedTable):
         buckets = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
         return [part for part in self.version.parts if _bucket_of(part) in buckets]
 
-    def _rewrite(self, parts: list[str], rows: DataFrame) -> None:
-        self._publish_beside(sorted({*self.version.parts} - {*parts}), rows, self.version.notes)
+    def _rewrite(self, parts: list[str], rows: DataFrame, notes: dict | None = None) -> None:
+        kept = sorted({*self.version.parts} - {*parts})
+        self._publish_beside(kept, rows, notes or self.version.notes)
 
     def _publish_beside(self, kept: list[str], rows: DataFrame, notes: dict) -> None:
         # Rebalancing gives a bucket one task, and several if it has outgrown its size.

@@ -33,14 +33,20 @@ def test_a_stopped_merge_leaves_the_old_table(spark, odd_dir, tmp_path):
     assert_same_rows(merged, defined(odd_dir, "merge_returns"))
 
 
-def test_a_merge_follows_extracts_that_have_changed(spark, odd_dir, tmp_path):
+def test_a_merge_follows_inputs_that_have_changed(spark, odd_dir, tmp_path):
     data_dir = write_tables(tmp_path / "data", base=odd_dir)
-    path = f"{data_dir}/district_crimes_2013.parquet"
-    rows = pq.read_table(path)
-    for extract in (rows[: rows.num_rows // 2], rows[rows.num_rows // 3 :]):
-        pq.write_table(extract, path)
+    extract = pq.read_table(f"{odd_dir}/district_crimes_2013.parquet")
+    returns = pq.read_table(f"{odd_dir}/district_returns.parquet").sort_by("return_id")
+    changes = [
+        ("district_returns", returns[: returns.num_rows // 2]),
+        ("district_returns", returns),
+        ("district_crimes_2013", extract[extract.num_rows // 3 :]),
+        ("district_returns", returns[returns.num_rows // 2 :]),
+    ]
+    for table, rows in changes:
+        pq.write_table(rows, f"{data_dir}/{table}.parquet")
         merged = merge_returns(spark, data_dir, str(tmp_path / "output"))
-    assert_same_rows(merged, defined(data_dir, "merge_returns"))
+        assert_same_rows(merged, defined(data_dir, "merge_returns"))
 
 
 def test_one_return_reads_and_writes_one_bucket_of_each_table(spark, odd_dir, tmp_path):
