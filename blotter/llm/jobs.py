@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
+    chat,
     decontamination,
     jaccard,
     language,
@@ -66,6 +67,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as text for fine-tuning, with the spans that the assistant says."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the fifth that is ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
