@@ -6,21 +6,25 @@ travel in *parcels*: one row holds all the records that a batch has for one buck
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import from_binary, run_offsets, stable_order, to_binary
+from blotter.llm.arrays import from_binary, run_offsets, slot_of, stable_order, to_binary
 from blotter.sources.files import MARK_FINISHED, parquet_scan
 from blotter.sources.storage import Folder, join_path, output_folder, shared_folder
 
 PARCELS = "bucket int, records binary"
 RECORDS_PER_BUCKET = 1 << 19
+MAX_DIRECT_BUCKETS = 1 << 16
 
 # Sums over the corpus travel in slices, and are added up per bundle of tasks first.
 SLICE_VALUES = 1 << 15
@@ -31,15 +35,66 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 Save = Callable[[DataFrame], DataFrame]
+Work = Callable[[np.ndarray], Iterable[pa.RecordBatch]]
+Shrink = Callable[[np.ndarray], tuple[np.ndarray, pa.RecordBatch]]
 
 
-def bucket_count(df: DataFrame, records: int) -> int:
-    """Enough buckets for each to fit in a task's memory, and for every core to have one."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, -(-records // RECORDS_PER_BUCKET))
+@dataclass(frozen=True)
+class Buckets:
+    """So many buckets that each fits in a task's memory.
 
+    When a batch would have hardly a record for each of them, parcels are ``relayed``: they go to a
+    range of buckets first, and are repacked there with those of other tasks.
+    """
 
-def parcel_up(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """The records as one row of ``PARCELS`` for each bucket that they go to."""
+    count: int
+    relayed: bool
+
+    @classmethod
+    def holding(cls, records: int, spark: SparkSession) -> Buckets:
+        """The buckets for about so many records. Every core gets at least one."""
+        count = max(spark.sparkContext.defaultParallelism, -(-records // RECORDS_PER_BUCKET))
+        return cls(count, count > MAX_DIRECT_BUCKETS)
+
+    def parcel_up(self, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """The records as rows of ``PARCELS``. Those with equal hashes will meet."""
+        numbers = slot_of(hashes, self.count)
+        if not self.relayed:
+            return _pack(records, numbers)
+        addressed = np.empty(len(records), _addressed(records.dtype))
+        addressed["record"], addressed["bucket"] = records, numbers
+        width = math.isqrt(self.count)
+        return _pack(addressed, numbers // width * width + TaskContext.get().partitionId() % width)
+
+    def deliver(
+        self,
+        parcels: DataFrame,
+        dtype: np.dtype,
+        work: Work,
+        schema: str,
+        shrink: Shrink | None = None,
+    ) -> DataFrame:
+        """Shuffle the parcels, and call ``work`` with all records of one bucket at a time.
+
+        Whenever a bucket has outgrown its size, ``shrink`` gets the records that have come so far,
+        and returns those that are still needed and the result for the others.
+        """
+
+        def repack(addressed: np.ndarray) -> Batches:
+            yield _pack(addressed["record"], addressed["bucket"])
+
+        if self.relayed:
+            parcels = _per_bucket(
+                parcels, _addressed(dtype), repack, PARCELS, lambda some: (some[:0], *repack(some))
+            )
+        return _per_bucket(parcels, dtype, work, schema, shrink)
+
+
+def _addressed(dtype: np.dtype) -> np.dtype:
+    return np.dtype([("bucket", "<i4"), ("record", dtype)])
+
+
+def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = stable_order(buckets)
     buckets = buckets[order]
     runs = run_offsets(buckets)
@@ -47,19 +102,9 @@ def parcel_up(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": numbers, "records": to_binary(records.take(order), runs)})
 
 
-def per_bucket(
-    parcels: DataFrame,
-    dtype: np.dtype,
-    work: Callable[[np.ndarray], Iterable[pa.RecordBatch]],
-    schema: str,
-    shrink: Callable[[np.ndarray], tuple[np.ndarray, pa.RecordBatch]] | None = None,
+def _per_bucket(
+    parcels: DataFrame, dtype: np.dtype, work: Work, schema: str, shrink: Shrink | None
 ) -> DataFrame:
-    """Shuffle the parcels, and call ``work`` with all records of one bucket at a time.
-
-    Whenever a bucket has outgrown its size, ``shrink`` gets the records that have come so far, and
-    returns those that are still needed and the result for the others.
-    """
-
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, limit = [], 2 * RECORDS_PER_BUCKET * dtype.itemsize
         for batch in batches:

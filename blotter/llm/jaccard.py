@@ -28,14 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.errors import SettingsError
 from blotter.llm import arrays
-from blotter.llm.exchange import (
-    Batches,
-    Save,
-    broadcast_if_small,
-    bucket_count,
-    save_result,
-    workspace,
-)
+from blotter.llm.exchange import Batches, Save, broadcast_if_small, save_result, workspace
 from blotter.llm.partenum import BAND_TOPS, PartEnum
 from blotter.llm.postings import LEADER, Postings, match_postings
 from blotter.llm.thresholds import exact_threshold
@@ -193,7 +186,7 @@ def _suspects(texts: DataFrame, members: DataFrame, shingling: _Shingling, save:
     signatures = members.agg(F.sum(F.col("n_shingles") + BASE_SIGNATURES)).first()[0] or 0
     ids = match_postings(
         texts.join(broadcast_if_small(later_copies), "doc_id", "left_anti"),
-        bucket_count(texts, signatures),
+        signatures,
         post=shingling.postings,
         choose=_posted_twice,
         summarize=_sharing_enough,

@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.arrays import across_rows, mix, run_offsets, slot_of, stable_order
-from blotter.llm.exchange import PARCELS, Batches, parcel_up, per_bucket
+from blotter.llm.arrays import across_rows, mix, run_offsets, stable_order
+from blotter.llm.exchange import PARCELS, Batches, Buckets
 from blotter.llm.words import small_batches
 
 ALONE, LEADER, FOLLOWER = range(3)
@@ -44,7 +44,7 @@ class Postings(NamedTuple):
 
 def match_postings(
     texts: DataFrame,
-    buckets: int,
+    expected_postings: int,
     post: Callable[[pa.RecordBatch], Postings],
     choose: Callable[[np.ndarray, np.ndarray], np.ndarray],
     summarize: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
@@ -58,6 +58,7 @@ def match_postings(
     order. A ``check_type`` of 32 bits lets one posting in ten thousand match falsely, so use it
     only where a later step verifies.
     """
+    buckets = Buckets.holding(expected_postings, texts.sparkSession)
     record = np.dtype([("check", check_type), ("place", "<i4"), ("role", "u1"), ("doc", "<i8")])
 
     def send_postings(batches: Batches) -> Batches:
@@ -67,10 +68,9 @@ def match_postings(
             for field in ("check", "doc", "place"):
                 records[field] = getattr(postings, field)
             records["role"] = roles = _roles(postings)
-            targets = slot_of(postings.key, buckets)
-            followers = np.flatnonzero(roles == FOLLOWER)
-            targets[followers] = slot_of(mix(postings.doc[followers]), buckets)
-            yield parcel_up(records, targets)
+            targets, followers = postings.key.copy(), np.flatnonzero(roles == FOLLOWER)
+            targets[followers] = mix(postings.doc[followers])
+            yield buckets.parcel_up(records, targets)
 
     def by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = stable_order if check_type is np.uint32 else np.argsort
@@ -79,7 +79,7 @@ def match_postings(
 
     def to_documents(records: np.ndarray) -> pa.RecordBatch:
         places = records[["doc", "place"]].astype(PLACE)
-        return parcel_up(places, slot_of(mix(places["doc"]), buckets))
+        return buckets.parcel_up(places, mix(places["doc"]))
 
     def dismiss_followers(records: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
         records, runs = by_key(records)
@@ -99,8 +99,8 @@ def match_postings(
 
     # Sorted, a task that runs again forms the same batches, and so names the same leaders.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send_postings, PARCELS)
-    chosen = per_bucket(sent, record, choose_postings, PARCELS, dismiss_followers)
-    return per_bucket(chosen, PLACE, gather_places, schema)
+    chosen = buckets.deliver(sent, record, choose_postings, PARCELS, dismiss_followers)
+    return buckets.deliver(chosen, PLACE, gather_places, schema)
 
 
 def _roles(postings: Postings) -> np.ndarray:

@@ -19,15 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import arrays
-from blotter.llm.exchange import (
-    PARCELS,
-    Batches,
-    broadcast_if_small,
-    bucket_count,
-    parcel_up,
-    per_bucket,
-    sum_over_tasks,
-)
+from blotter.llm.exchange import PARCELS, Batches, Buckets, broadcast_if_small, sum_over_tasks
 from blotter.llm.words import small_batches
 
 LINE = ["doc_id", "line"]
@@ -85,7 +77,8 @@ class PrefixIndex:
         self._broadcast = lines.sparkSession.sparkContext.broadcast
         prefix = F.col("size") * float(1 - threshold) + 1
         postings = int(lines.agg(F.sum(prefix)).first()[0] or 0)
-        self._buckets = bucket_count(lines, 3 * postings)
+        # A posting is three times as large as the records that buckets are sized for.
+        self._buckets = Buckets.holding(3 * postings, lines.sparkSession)
         self._counters = table_size(postings // POSTINGS_PER_COUNTER)
         # A counter is shared by many tokens, so only what it has beyond their usual sum counts.
         counts = self._count_postings(lines)
@@ -114,7 +107,7 @@ class PrefixIndex:
             yield _pair_rows(postings, later, earlier, closest[later] >> 32)
 
         parcels = self._lines.mapInArrow(post_prefixes, PARCELS)
-        pairs = per_bucket(parcels, POSTING, closest_candidates, PAIRS)
+        pairs = buckets.deliver(parcels, POSTING, closest_candidates, PAIRS)
         best = pairs.groupBy(*LINE).agg(F.min(F.struct("distance", *EARLIER_LINE)).alias("best"))
         return best.select(*LINE, "best.*").drop("distance")
 
@@ -139,7 +132,7 @@ class PrefixIndex:
                     yield _pair_rows(postings, later, earlier, distances).filter(asks[later])
 
         parcels = askers.mapInArrow(ask, PARCELS).union(self._lines.mapInArrow(offer, PARCELS))
-        return per_bucket(parcels, POSTING, every_candidate, PAIRS).drop("distance").distinct()
+        return buckets.deliver(parcels, POSTING, every_candidate, PAIRS).drop("distance").distinct()
 
     def _count_postings(self, lines: DataFrame) -> np.ndarray:
         def add(batches: Batches, counts: np.ndarray) -> None:
@@ -179,7 +172,7 @@ def _postings(
 
 
 def _to_own_lists(
-    postings: np.ndarray, hashes: np.ndarray, lists: np.ndarray, buckets: int
+    postings: np.ndarray, hashes: np.ndarray, lists: np.ndarray, buckets: Buckets
 ) -> pa.RecordBatch:
     """Send each posting to one of its token's lists."""
     counts = lists[arrays.slot_of(hashes, len(lists))]
@@ -189,7 +182,7 @@ def _to_own_lists(
 
 
 def _to_all_lists(
-    postings: np.ndarray, hashes: np.ndarray, lists: np.ndarray, buckets: int
+    postings: np.ndarray, hashes: np.ndarray, lists: np.ndarray, buckets: Buckets
 ) -> Batches:
     """Send each posting, as a question, to every list of its token."""
     postings["asks"] = True
@@ -201,11 +194,11 @@ def _to_all_lists(
 
 
 def _to_lists(
-    postings: np.ndarray, hashes: np.ndarray, numbers: np.ndarray, buckets: int
+    postings: np.ndarray, hashes: np.ndarray, numbers: np.ndarray, buckets: Buckets
 ) -> pa.RecordBatch:
     keys = arrays.mix(hashes + numbers.view(np.uint64))
     postings["token"] = keys
-    return parcel_up(postings, arrays.slot_of(keys, buckets))
+    return buckets.parcel_up(postings, keys)
 
 
 def _filtered_pairs(

@@ -29,7 +29,7 @@ from blotter.llm.arrays import (
     run_offsets,
     to_lists,
 )
-from blotter.llm.exchange import broadcast_if_small, bucket_count, save_result, workspace
+from blotter.llm.exchange import broadcast_if_small, save_result, workspace
 from blotter.llm.postings import LEADER, Postings, match_postings
 from blotter.llm.rewriting import rewrite_texts
 from blotter.llm.words import SEQUENCE_BASES, Words, sequence_hashes, text_bytes, texts_by_id
@@ -67,12 +67,12 @@ def _spans_by_document(texts: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise SettingsError("a repeat has at least one word")
     block = (min_words + 1) // 2
-    buckets = bucket_count(texts, text_bytes(texts) // BYTES_PER_WORD)
+    words = text_bytes(texts) // BYTES_PER_WORD
     with workspace(texts.sparkSession) as save:
         # The first anchor of a window begins less than one block after the window does.
         hits = match_postings(
             texts,
-            buckets,
+            words,
             post=partial(_rolling_blocks, block=block),
             choose=partial(_anchor_hits, block=block),
             summarize=partial(_chain, before=block - 1, after=1),
@@ -80,7 +80,7 @@ def _spans_by_document(texts: DataFrame, min_words: int) -> DataFrame:
         )
         spans = match_postings(
             texts.join(broadcast_if_small(save(hits)), "doc_id"),
-            buckets,
+            words,
             post=partial(_extensions, length=min_words),
             choose=_after_first_document,
             summarize=partial(_chain, before=0, after=min_words),

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm import exchange
+from blotter.llm.arrays import mix
 from blotter.llm.sparse import SparseRows
 from blotter.llm.words import Words, lower_cased, sequence_hashes, small_batches
 from tests.llm.corpus import words
@@ -66,6 +68,24 @@ def test_sparse_products_equal_dense_ones():
         assert np.allclose(total, 1 + dense.T @ left)
 
 
+@pytest.mark.parametrize("relayed", [False, True])
+def test_all_records_of_a_key_meet_once(spark, monkeypatch, relayed):
+    monkeypatch.setattr(exchange, "RECORDS_PER_BUCKET", 10)
+    buckets = exchange.Buckets(11, relayed)
+
+    def send(batches):
+        for batch in batches:
+            keys = batch["id"].to_numpy() % 100
+            yield buckets.parcel_up(keys, mix(keys))
+
+    def count(keys):
+        yield pa.record_batch(list(np.unique_counts(keys)), ["key", "records"])
+
+    parcels = spark.range(0, 3000, 1, 7).mapInArrow(send, exchange.PARCELS)
+    counts = buckets.deliver(parcels, np.dtype(np.int64), count, "key long, records long")
+    assert sorted(counts.collect()) == [(key, 30) for key in range(100)]
+
+
 def test_sums_are_whole_across_slices_and_bundles(spark, monkeypatch):
     monkeypatch.setattr(exchange, "TASKS_PER_BUNDLE", 2)
     monkeypatch.setattr(exchange, "SLICE_VALUES", 4)

@@ -47,7 +47,8 @@ def test_later_matches_go_however_tokens_are_split(spark, texts, monkeypatch, pe
     assert_same_rows(actual, by_all_pairs(texts, percent))
 
 
-def test_odd_rows_and_columns_without_any_broadcast(spark, spread_out, monkeypatch):
+def test_odd_rows_and_columns_on_the_paths_for_huge_corpora(spark, spread_out, monkeypatch):
+    monkeypatch.setattr("blotter.llm.exchange.MAX_DIRECT_BUCKETS", 0)
     monkeypatch.setattr("blotter.llm.exchange.BROADCAST_BYTES", 0)
     rows = [(1, "a b\n\nB A")] * 2 + [(2, "b a\nc")] * 2 + [(None, "d")]
     docs = with_clashing_columns(documents(spark, rows))

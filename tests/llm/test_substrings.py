@@ -56,7 +56,8 @@ def test_spans_are_maximal_and_spare_the_first_document(spark):
     assert_same_rows(repeated_spans(documents(spark, texts), 4), [(2, 1, 7), (2, 8, 12)])
 
 
-def test_odd_rows_and_columns_without_any_broadcast(spark, spread_out, monkeypatch):
+def test_odd_rows_and_columns_on_the_paths_for_huge_corpora(spark, spread_out, monkeypatch):
+    monkeypatch.setattr("blotter.llm.exchange.MAX_DIRECT_BUCKETS", 0)
     monkeypatch.setattr("blotter.llm.exchange.BROADCAST_BYTES", 0)
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c d"), (2, "a b c d"), (2, "z"), (None, "a b c")]
     docs = with_clashing_columns(documents(spark, rows))
