@@ -7,7 +7,7 @@ at least g with probability sigmoid(s - t[g]).
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -29,13 +29,14 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 
 
 def fit_cumulative_link(
-    features: SparseRows, grades: np.ndarray, width: int, penalty: float
+    features: Sequence[SparseRows], grades: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds with the greatest likelihood, less a ridge penalty on the weights.
 
+    ``features`` holds the rows in consecutive blocks, which keeps the working arrays small.
     ``grades`` run from 0 without gaps, and there are at least two.
     """
-    top = int(grades.max())
+    top, block_ends = int(grades.max()), np.cumsum([len(block) for block in features])
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # The gaps between the thresholds are fitted as logarithms, which keeps them in order.
@@ -44,7 +45,7 @@ def fit_cumulative_link(
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = unpack(point)
         cuts = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
-        scores = features.times(weights)
+        scores = np.concatenate([block.times(weights) for block in features])
         above, below = scores - cuts[grades], cuts[grades + 1] - scores
         # sigmoid(a) - sigmoid(-b) = sigmoid(a) * sigmoid(b) * (1 - exp(-a - b))
         room = -np.expm1(-np.diff(cuts))[grades]
@@ -52,7 +53,8 @@ def fit_cumulative_link(
 
         by_lower, by_upper = (sigmoid(-side) + (1 - room) / room for side in (above, below))
         by_weight = penalty * weights
-        features.add_transposed_times(by_upper - by_lower, by_weight)
+        for block, by_score in zip(features, np.split(by_upper - by_lower, block_ends)):
+            block.add_transposed_times(by_score, by_weight)
         by_cut = np.bincount(grades, by_lower)[1:] - np.bincount(grades, by_upper)[:-1]
         by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1, gaps[1:])
         return loss + penalty / 2 * weights @ weights, np.append(by_weight, by_gap)

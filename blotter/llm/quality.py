@@ -25,6 +25,7 @@ from blotter.llm.words import Words, small_batches, texts_by_id
 HASHED_FEATURES = 1 << 20
 STEM_BYTES = (4, 5, 7)
 MAX_GRADES = 16
+BLOCK_EXAMPLES = 512
 # A feature is used if its chi-squared statistic against some split of the grades is this high.
 LEAST_EVIDENCE = 15
 # What is added, shared by the sizes of both sides, to a feature's counts below and above a split.
@@ -72,13 +73,12 @@ def fit_quality_model(
             raise SettingsError(f"ratings may have at most {MAX_GRADES} grades")
         examples = texts.join(broadcast_if_small(sample), "doc_id")
         features, scales = _telling_features(examples, grades, max_features)
-        rows, row_grades = _collect_examples(examples, features)
+        blocks, row_grades = _collect_examples(examples, features, scales)
 
     grades, ranks = np.unique(row_grades, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(features[:0], np.zeros(0), grades, np.zeros(0))
-    scaled = rows.with_values(rows.values * scales[rows.columns])
-    weights, thresholds = fit_cumulative_link(scaled, ranks, len(features), penalty)
+    weights, thresholds = fit_cumulative_link(blocks, ranks, len(features), penalty)
     return QualityModel(features, weights * scales, grades, thresholds)
 
 
@@ -195,24 +195,24 @@ def _telling_features(
     return features[best], ratios[best]
 
 
-def _collect_examples(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The feature rows and the grades of the examples, once per id and in order of the ids."""
+def _collect_examples(
+    examples: DataFrame, features: np.ndarray, scales: np.ndarray
+) -> tuple[list[SparseRows], np.ndarray]:
+    """The scaled feature rows and the grades of the examples, once per id and in order of ids."""
+    cell = np.dtype([("column", np.min_scalar_type(len(features))), ("value", np.float32)])
 
     def describe(batches: Batches) -> Batches:
         numbers = _feature_numbers(features)
         for batch in small_batches(batches):
             rows = _feature_rows(batch["text"], numbers)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "grade": batch["grade"],
-                    "columns": arrays.to_binary(rows.columns.astype(np.int32), rows.offsets),
-                    "values": arrays.to_binary(rows.values.astype(np.float32), rows.offsets),
-                }
-            )
-
-    rows = examples.mapInArrow(describe, "doc_id long, grade long, columns binary, values binary")
-    table = rows.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    columns, offsets = arrays.from_binary(table["columns"].combine_chunks(), np.int32)
-    values, _ = arrays.from_binary(table["values"].combine_chunks(), np.float32)
-    return SparseRows(offsets, columns.astype(np.int64), values), table["grade"].to_numpy()
+            cells = np.empty(len(rows.columns), cell)
+            cells["column"], cells["value"] = rows.columns, rows.values * scales[rows.columns]
+            packed = arrays.to_binary(cells, rows.offsets)
+            yield batch.drop_columns("text").append_column("cells", packed)
+
+    rows = examples.mapInArrow(describe, "doc_id long, grade long, cells binary")
+    table = rows.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
+    parts = table.combine_chunks().to_batches(BLOCK_EXAMPLES)
+    packed = (arrays.from_binary(part["cells"], cell) for part in parts)
+    blocks = [SparseRows(offsets, cells["column"], cells["value"]) for cells, offsets in packed]
+    return blocks, table["grade"].to_numpy()

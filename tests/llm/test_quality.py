@@ -44,7 +44,7 @@ def test_weights_and_thresholds_of_a_known_model_are_recovered():
     dense = random.normal(size=(20_000, 3))
     grades = np.searchsorted(thresholds, dense @ weights + random.logistic(size=len(dense)))
     rows = SparseRows(np.arange(0, dense.size + 1, 3), np.arange(dense.size) % 3, dense.ravel())
-    fitted = fit_cumulative_link(rows, grades, 3, penalty=0.1)
+    fitted = fit_cumulative_link([rows], grades, 3, penalty=0.1)
     assert np.allclose(fitted, (weights, thresholds), atol=0.07)
 
 
