@@ -20,6 +20,7 @@ from datetime import UTC, datetime
 from itertools import count, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from blotter.errors import StorageError
 from blotter.llm import warc_records
 from blotter.llm.arrays import arrow_batches, python_rows
-from blotter.llm.exchange import Batches, Save, broadcast_if_small, save_result, workspace
+from blotter.llm.exchange import Batches, Save, save_result, workspace
 from blotter.operators.ordering import scan_in_order
 from blotter.sources.files import is_finished, parquet_scan
 from blotter.sources.storage import Folder, join_path
@@ -90,7 +91,7 @@ def write_archive(
         "CAST(page_id AS long) AS page_id",
         "make_valid_utf8(url) AS url",
         "CAST(coalesce(html, '') AS binary) AS payload",
-    )
+    ).withColumn("version", F.xxhash64("url", "payload"))
     uri, date = archive.uri(), date.astimezone(UTC)
 
     def write_shards(batches: Batches) -> Batches:
@@ -100,12 +101,7 @@ def write_archive(
 
     with workspace(spark) as save:
         layout = _lay_out(rows, min_revisit_bytes, shard_bytes, save)
-        placed = rows.withColumn("version", F.xxhash64("url", "payload"))
-        placed = placed.join(broadcast_if_small(layout), ["page_id", "version"])
-        records = placed.withColumn("revisit", F.col("original_id") != F.col("page_id"))
-        shards = 1 + (layout.agg(F.max("shard")).first()[0] or 0)
-        ordered = records.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id")
-        files = ordered.mapInArrow(write_shards, from_arrow_schema(MANIFEST))
+        files = _in_shards(rows, layout).mapInArrow(write_shards, from_arrow_schema(MANIFEST))
         draft = f"{MANIFEST_FOLDER}.{uuid.uuid4().hex}.open"
         save_result(files, join_path(folder, draft))
     archive.publish(draft, MANIFEST_FOLDER)
@@ -137,9 +133,9 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
 
 def _lay_out(rows: DataFrame, min_revisit_bytes: int, shard_bytes: int, save: Save) -> DataFrame:
-    """For each page, the ``version`` that is written, its ``shard`` and the first page like it."""
+    """For each page, the ``version`` that is written, its ``shard`` and the page it revisits."""
     facts = F.struct(
-        F.xxhash64("url", "payload").alias("version"),
+        "version",
         F.unhex(F.sha2("payload", 256)).alias("digest"),
         F.octet_length("payload").cast("long").alias("size"),
         "url",
@@ -155,21 +151,41 @@ def _lay_out(rows: DataFrame, min_revisit_bytes: int, shard_bytes: int, save: Sa
             "page_id",
             "version",
             f"int((running_weight - ({weight})) DIV {shard_bytes:d}) AS shard",
-            "coalesce(first.page_id, page_id) AS original_id",
+            "nullif(first.page_id, page_id) AS original_id",
             "first.url AS original_url",
         )
     )
 
 
+def _in_shards(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """One task per shard, in which each page's row of the layout precedes the rows with its id.
+
+    Only the first id of each shard is collected. With these, payloads need no join to find their
+    shard, and are shuffled just once.
+    """
+    firsts = np.sort(layout.groupBy("shard").agg(F.min("page_id")).toArrow()[1].to_numpy())
+    bounds = rows.sparkSession.sparkContext.broadcast(firsts)
+
+    @F.arrow_udf("int")
+    def shard_of(page_ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds.value, page_ids.to_numpy(), "right") - 1, pa.int32())
+
+    both = layout.unionByName(rows, allowMissingColumns=True)
+    dealt = both.withColumn("shard", shard_of("page_id")).repartitionById(len(firsts) or 1, "shard")
+    return dealt.sortWithinPartitions("shard", "page_id", F.isnotnull("payload"))
+
+
 def _write_shard(
     shard: int, rows: Iterable[dict], uri: str, date: datetime, file_bytes: int
 ) -> Iterator[dict]:
     """Write the files of one shard, and give the manifest row of each."""
     names = (f"pages-{shard:08d}-{number:04d}.warc.gz" for number in count())
     file = _ArchiveFile(uri, next(names), date)
-    for page_id, copies in groupby(rows, itemgetter("page_id")):
-        row = next(copies)
-        original = (row["original_id"], row["original_url"]) if row["revisit"] else None
+    for page_id, same_id in groupby(rows, itemgetter("page_id")):
+        plan = next(same_id)
+        row = next(row for row in same_id if row["version"] == plan["version"])
+        revisit = plan["original_id"] is not None
+        original = (plan["original_id"], plan["original_url"]) if revisit else None
         record = warc_records.page_record(page_id, row["url"], row["payload"], date, original)
         if file.pages and file.size + len(record) > file_bytes:
             yield file.commit()
