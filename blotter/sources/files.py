@@ -107,6 +107,13 @@ def text_sink(lines: DataFrame, path: str) -> None:
     draft.copy_file(part, path)
 
 
+def file_listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``uri``, ``length`` and ``modificationTime`` of each data file, unopened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(paths))
+    return files.selectExpr("path", "_metadata.file_path AS uri", "length", "modificationTime")
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a sink has written this folder to the end."""
     return Folder(spark, path).exists(FINISHED_MARK)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.files import file_listing
 from blotter.sources.storage import Folder, join_path
 
 OFFENCES = (
@@ -138,7 +139,6 @@ def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
 
 def table_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> int:
     """A number that changes when a file of these tables is added, removed or written again."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([table_path(data_dir, name) for name in names])
+    files = file_listing(spark, *(table_path(data_dir, name) for name in names))
     stamp = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
     return files.selectExpr(f"bit_xor({stamp})").first()[0] or 0

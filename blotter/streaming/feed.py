@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import InputChangedError
-from blotter.sources.files import parquet_scan, scratch_table
+from blotter.sources.files import file_listing, parquet_scan, scratch_table
 from blotter.sources.storage import Folder, join_path
 from blotter.sources.tables import read_table, table_path, table_schema
 
@@ -23,13 +23,18 @@ MAX_FILE_AGE = "36500d"
 MIN_PIECE_BYTES = 2**19
 MAX_PIECE_BYTES = 2**27
 
+CHECKPOINT = "checkpoint"
+# The checkpoint lists each file that a batch was given, with the time it was last written.
+TAKEN_FILES = "path string, timestamp long, batchId long"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -> DataFrame:
     """An input table as a stream of its files.
 
     A table that is a folder is read in place, and files that land there later join the stream. A
     table that is a single file is cut into pieces in ``work_dir``, and rows that it gains later are
-    added there. It is an error if it loses or alters a row that the stream has already been given.
+    added there. It is an error if it loses or alters a row that the stream has already been given,
+    or if a file of a folder is written again after it was taken in. Such a file may be removed.
     """
     path = table_path(data_dir, name)
     table = Folder(spark, path)
@@ -40,6 +45,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -
         fresh = _not_yet_delivered(read_table(spark, data_dir, name), path)
         if fresh is not None:
             fresh.repartition(files).write.parquet(path, mode="append")
+    else:
+        _refuse_rewritten_files(spark, path, work_dir)
     batch_files = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=MAX_FILE_AGE)
     return reader.schema(table_schema(name)).parquet(path)
@@ -54,7 +61,7 @@ def catch_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], work
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", join_path(work_dir, "checkpoint"))
+        .option("checkpointLocation", join_path(work_dir, CHECKPOINT))
         .trigger(availableNow=True)
         .start()
     )
@@ -78,6 +85,34 @@ def _not_yet_delivered(rows: DataFrame, inbox: str) -> DataFrame | None:
     return None if fresh.isEmpty() else fresh
 
 
+def _refuse_rewritten_files(spark: SparkSession, folder: str, work_dir: str) -> None:
+    """Spark knows files by name, and would skip the new content of one without a word.
+
+    A file is taken in when its batch ends, so a damaged one that stops the stream can be replaced.
+    """
+    checkpoint = Folder(spark, join_path(work_dir, CHECKPOINT))
+    finished = [int(name) for name in checkpoint.names("commits") if name.isdigit()]
+    if not finished:
+        return
+    batches = file_listing(spark, join_path(checkpoint.path, "commits")).selectExpr(
+        "try_cast(substring_index(path, '/', -1) AS long) AS batch", "modificationTime AS ended"
+    )
+    # The two lists write different numbers of slashes after the scheme. Old batches are forgotten,
+    # but they ended before the first one that is not.
+    place = "regexp_replace({}, '^[^/]*/+', '') AS place".format
+    given = spark.read.json(join_path(checkpoint.path, "sources", "0"), TAKEN_FILES).selectExpr(
+        place("path"), "timestamp", f"greatest(batchId, {min(finished)}) AS batch"
+    )
+    present = file_listing(spark, folder).selectExpr(place("uri"), "path", "modificationTime")
+    taken = present.join(given, "place").join(batches, "batch")
+    changed = taken.where("modificationTime > ended AND unix_millis(modificationTime) <> timestamp")
+    if rewritten := changed.first():
+        raise InputChangedError(
+            f"{rewritten.path} was written again after the stream had taken it in;"
+            " deliver new rows under a new name, or run the stream on a new output folder"
+        )
+
+
 def _pieces(spark: SparkSession, size: float) -> int:
     per_core = size / spark.sparkContext.defaultParallelism
     return math.ceil(size / min(max(per_core, MIN_PIECE_BYTES), MAX_PIECE_BYTES))

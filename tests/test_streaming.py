@@ -91,6 +91,27 @@ def test_a_change_that_a_stream_cannot_follow_is_an_error(spark, odd_dir, tmp_pa
         stream_revision_alerts(spark, data_dir, str(tmp_path / "output"))
 
 
+def test_a_file_may_be_mended_until_it_is_taken_in(spark, odd_dir, tmp_path):
+    data_dir = write_tables(tmp_path / "the data", base=odd_dir, skip="district_returns")
+    landing, output = tmp_path / "the data" / "district_returns.parquet", str(tmp_path / "output")
+    landing.mkdir()
+    rows = pq.read_table(f"{odd_dir}/district_returns.parquet")
+    pq.write_table(rows[:50], landing / "first.parquet")
+    stream_state_year_totals(spark, data_dir, output)
+
+    # The damage is made up for the test.
+    (landing / "second.parquet").write_text("not a Parquet file")
+    with pytest.raises(StreamingQueryException):
+        stream_state_year_totals(spark, data_dir, output)
+    pq.write_table(rows[50:], landing / "second.parquet")
+    totals = stream_state_year_totals(spark, data_dir, output)
+    assert_same_rows(totals, defined(odd_dir, "stream_state_year_totals"))
+
+    pq.write_table(rows[:60], landing / "first.parquet")
+    with pytest.raises(InputChangedError, match="first.parquet was written again"):
+        stream_state_year_totals(spark, data_dir, output)
+
+
 def test_filing_days_do_not_depend_on_the_time_zone(spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         days = stream_daily_filings(spark, odd_dir)
