@@ -7,16 +7,24 @@ go in the first stage that compares documents; extra columns are dropped, and no
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.errors import InputChangedError
 from blotter.llm.decontamination import drop_leaking
 from blotter.llm.exchange import save_result
 from blotter.llm.jaccard import drop_near_duplicates
 from blotter.llm.jobs import graded_by_labels, training_mix
 from blotter.llm.lines import remove_similar_lines
 from blotter.llm.tables import DOCUMENT_COLUMNS, read_table
-from blotter.sources.storage import join_path, output_folder
+from blotter.sources.files import is_finished, parquet_scan
+from blotter.sources.storage import Folder, join_path, output_folder
+from blotter.sources.tables import table_fingerprint
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
+INPUT_NOTE = "_INPUT"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +77,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result under its name in a new folder."""
+    """Apply the stages to ``documents``, storing each result under its name in the output folder.
+
+    Run again on the same folder, it goes on after the last stage that was finished. It is an error
+    if the input tables have changed since.
+    """
     folder = output_folder(spark, output_dir)
+    if output_dir:
+        _tie_to_input(Folder(spark, folder), table_fingerprint(spark, sf_dir, *INPUT_TABLES))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save_result(stage(spark, docs, sf_dir), join_path(folder, name))
+        path = _stage_path(spark, folder, name)
+        if is_finished(spark, path):
+            docs = parquet_scan(spark, path)
+        else:
+            docs = save_result(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def _tie_to_input(folder: Folder, fingerprint: int) -> None:
+    if not folder.exists(INPUT_NOTE):
+        if any(folder.exists(name) for name, _ in STAGES):
+            raise InputChangedError(f"{folder.path} has results of an unknown input; use a new one")
+        folder.publish_text(INPUT_NOTE, str(fingerprint))
+    if folder.read_text(INPUT_NOTE) != str(fingerprint):
+        raise InputChangedError(f"{folder.path} has results of another input; use a new one")
+
+
+def _stage_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a stage's result is or goes. After a write that broke off, that is ``<name>.2``."""
+    names = (name if attempt == 1 else f"{name}.{attempt}" for attempt in count(1))
+    paths = (join_path(folder, each) for each in names)
+    return next(p for p in paths if is_finished(spark, p) or not Folder(spark, p).exists())

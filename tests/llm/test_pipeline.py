@@ -3,8 +3,10 @@
 import shutil
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
+from blotter.errors import InputChangedError
 from blotter.llm.tables import DOCUMENT_COLUMNS, SCHEMAS, read_table
 from blotter.sources.local import local_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, with_clashing_columns
@@ -66,6 +68,30 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, data_dir, name, stage):
     assert result.columns == DOCUMENT_COLUMNS or name == corpus_pipeline.STAGES[-1][0]
 
 
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, data_dir, tmp_path, monkeypatch):
+    data, output = str(shutil.copytree(data_dir, tmp_path / "data")), str(tmp_path / "output")
+    started = []
+
+    def run_filters(*conditions):
+        def keeping(condition):
+            return lambda spark, docs, folder: started.append(condition) or docs.where(condition)
+
+        stages = [(f"stage_{n}", keeping(condition)) for n, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        return {row.doc_id for row in corpus_pipeline.run(spark, data, output).collect()}
+
+    with pytest.raises(SparkRuntimeException, match="stopped by the test"):
+        run_filters("doc_id < 4", "assert_true(doc_id < 0, 'stopped by the test') IS NULL")
+    assert run_filters("doc_id < 4", "doc_id > 1") == {2, 3} and started == ["doc_id > 1"]
+    assert run_filters("doc_id < 4", "doc_id > 1") == {2, 3} and not started
+
+    label = local_rows(spark, [(LONG, 1, 0)], SCHEMAS["labels"])
+    label.write.parquet(f"{data}/labels.parquet", mode="append")
+    with pytest.raises(InputChangedError, match="another input"):
+        run_filters("doc_id < 4", "doc_id > 1")
+
+
 def test_no_documents(spark, data_dir, tmp_path):
     shutil.copytree(data_dir, tmp_path / "data", ignore=shutil.ignore_patterns("documents.*"))
     local_rows(spark, [], SCHEMAS["documents"]).write.parquet(f"{tmp_path}/data/documents.parquet")
