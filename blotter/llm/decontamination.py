@@ -3,22 +3,24 @@
 Every passage of the corpus is compared with every passage of the benchmark by cosine in a latent
 space. Around each candidate, the words are then checked against the whole item: by their longest
 common subsequence, their longest common run, and how much of the item's answer they give away.
+Most candidates are cleared in bulk before that, because they lack too many of the item's words.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from blotter.errors import SettingsError
 from blotter.llm import arrays
 from blotter.llm.exchange import Batches, broadcast_if_small, save_result
 from blotter.llm.latent import (
@@ -26,13 +28,15 @@ from blotter.llm.latent import (
     PASSAGE_WORDS,
     LatentSpace,
     Passages,
-    fit_latent_space,
+    fit_latent_spaces,
     segment_frequencies,
     term_of,
 )
+from blotter.llm.overlap import Item, Occurrences, OverlapBounds
 from blotter.llm.words import small_batches, text_bytes, texts_by_id
 
 COSINES_AT_A_TIME = 1 << 20
+LOOKUPS_AT_A_TIME = 1 << 17
 
 LEAKS = pa.schema(
     {
@@ -56,19 +60,20 @@ class LeakRule:
     ``least_words`` in order are taken for chance, so an item shorter than that is never found.
     """
 
-    closeness: float = 0.2
+    closeness: float = 0.12
     copied_share: float = 0.8
     paraphrased_share: float = 0.4
     answer_share: float = 0.55
     quoted_words: int = 8
     least_words: int = 5
 
-    def convicts(self, length: int, lcs_share: float, answer_share: float, run: int) -> bool:
-        """Whether this overlap with an item of ``length`` words is a leak."""
-        if round(lcs_share * length) < self.least_words:
-            return False
-        paraphrased = lcs_share >= self.paraphrased_share and answer_share >= self.answer_share
-        return paraphrased or lcs_share >= self.copied_share or run >= self.quoted_words
+    def convicts(
+        self, length: ArrayLike, lcs_share: ArrayLike, answer_share: ArrayLike, run: ArrayLike
+    ) -> ArrayLike:
+        """Whether an overlap with an item of ``length`` words is a leak. A greater one is too."""
+        paraphrased = (lcs_share >= self.paraphrased_share) & (answer_share >= self.answer_share)
+        telling = paraphrased | (lcs_share >= self.copied_share) | (run >= self.quoted_words)
+        return telling & (lcs_share * length > self.least_words - 0.5)
 
 
 def find_leaks(
@@ -76,19 +81,26 @@ def find_leaks(
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
     rank: int = 120,
-    shard_bytes: int = 1 << 18,
+    shard_bytes: int = 80 << 10,
+    shards_per_pass: int = 16,
 ) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` that it leaks, with the figures of the check.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. An answer's words count in any
     order, each by its rarity; an item without an answer is its own. Case and ASCII punctuation are
-    ignored. The benchmark is broadcast in shards of about ``shard_bytes``, each with its own space
-    of ``rank`` dimensions, for which the corpus is read twice. No text is shuffled.
+    ignored. No text is shuffled.
+
+    The benchmark is cut into shards of about ``shard_bytes``, each with its own space of ``rank``
+    dimensions. A space tells about four passages per dimension apart, and with more the false
+    candidates multiply, so raise both together. At most ``shards_per_pass`` shards, of some 10 MB
+    each in memory, are broadcast at a time, and for these the corpus is read twice.
 
     Null, empty and wordless texts leak nothing and cannot be leaked, and a text of any length is
     read whole. Rows without an id are left out, repeated rows count once, and other columns are
     ignored. An empty corpus or benchmark gives no rows.
     """
+    if min(rank, shard_bytes, shards_per_pass) < 1:
+        raise SettingsError("the rank, the size of a shard and the shards per pass are at least 1")
     texts = texts_by_id(docs)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
@@ -96,13 +108,16 @@ def find_leaks(
     ).dropna(subset=["item_id", "text"])
     size = text_bytes(items.select(F.concat_ws(" ", "text", "answer").alias("text")))
     shards = size // shard_bytes + 1
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(shards)))
 
     frequencies = segment_frequencies(texts)
     found = []
-    for shard in range(shards):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        table = some.distinct().toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-        leaks = _search(texts, table, frequencies, rule, rank).groupBy("doc_id", "item_id")
+    for first in range(0, shards, shards_per_pass):
+        numbers = range(first, min(first + shards_per_pass, shards))
+        some = items.where(F.col("shard").isin(*numbers)).distinct().toArrow()
+        some = some.sort_by([(name, "ascending") for name in some.column_names])
+        tables = [some.filter(pc.equal(some["shard"], number)) for number in numbers]
+        leaks = _search(texts, tables, frequencies, rule, rank).groupBy("doc_id", "item_id")
         clearest = F.max(F.struct("lcs_share", "answer_share", "longest_run", "cosine"))
         best = leaks.agg(clearest.alias("best")).select("doc_id", "item_id", "best.*")
         found.append(save_result(best.select(*LEAKS.names)))
@@ -115,104 +130,93 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRul
     return docs.join(broadcast_if_small(leaking), docs["doc_id"] == leaking["doc_id"], "left_anti")
 
 
-class Item:
-    """The words of a benchmark item, ready to be compared with many stretches of text."""
-
-    def __init__(self, words: list[int], answer_weights: dict[int, float]):
-        self.length = len(words)
-        self._answer = answer_weights
-        self._places = defaultdict(int)
-        for place, word in enumerate(words):
-            self._places[word] |= 1 << place
-
-    def overlap(self, words: list[int]) -> tuple[float, float, int]:
-        """The share of the item that the words have in order, that of its answer, and a run.
-
-        The first is by the longest common subsequence, found with a bit per word of the item
-        (Hyyro, 2004). The last is the greatest number of the item's words in a row.
-        """
-        matches = [self._places.get(word, 0) for word in words]
-        unmatched = everything = (1 << self.length) - 1
-        for places in filter(None, matches):
-            hit = unmatched & places
-            unmatched = (unmatched + hit | unmatched - hit) & everything
-        in_order = 1 - unmatched.bit_count() / self.length
-
-        given = sum(map(self._answer.get, self._answer.keys() & words))
-        return in_order, given / (sum(self._answer.values()) or 1), _longest_run(matches)
-
-
-def _longest_run(matches: list[int]) -> int:
-    """The longest diagonal of set bits. A start is followed only if its run could be a record."""
-    longest, padded = 0, matches + [0] * len(matches)
-    for start, places in enumerate(matches):
-        if places << longest & padded[start + longest]:
-            length = 1
-            while places := places << 1 & padded[start + length]:
-                length += 1
-            longest = max(longest, length)
-    return longest
-
-
 def _search(
-    texts: DataFrame, items: pa.Table, frequencies: np.ndarray, rule: LeakRule, rank: int
+    texts: DataFrame, shards: list[pa.Table], frequencies: np.ndarray, rule: LeakRule, rank: int
 ) -> DataFrame:
     """A row of ``LEAKS`` for the first stretch of a document that leaks each of these items."""
-    space = fit_latent_space(texts, frequencies, Passages.of(items["text"].combine_chunks()), rank)
-    shared = texts.sparkSession.sparkContext.broadcast((items, vars(space)))
+    passages = [Passages.of(items["text"].combine_chunks()) for items in shards]
+    spaces = fit_latent_spaces(texts, frequencies, passages, rank)
+    shared = texts.sparkSession.sparkContext.broadcast(list(zip(shards, map(vars, spaces))))
 
     def search_passages(batches: Batches) -> Batches:
-        items, space = shared.value
-        searcher = _Searcher(items, LatentSpace(**space), rule)
-        found = map(searcher.leaks, small_batches(batches, PASSAGE_BATCH_BYTES))
-        return arrays.arrow_batches(chain.from_iterable(found), LEAKS)
+        searchers = [_Searcher(items, LatentSpace(**space), rule) for items, space in shared.value]
+        idf = searchers[0].space.idf
+        scans = (_Scan(batch, idf) for batch in small_batches(batches, PASSAGE_BATCH_BYTES))
+        found = (leak for scan in scans for each in searchers for leak in each.leaks(scan))
+        return arrays.arrow_batches(found, LEAKS)
 
     return texts.mapInArrow(search_passages, from_arrow_schema(LEAKS))
 
 
+class _Scan:
+    """What every shard needs to know of a batch of documents."""
+
+    def __init__(self, batch: pa.RecordBatch, idf: np.ndarray):
+        self.doc_ids = batch["doc_id"].to_pylist()
+        self.passages = Passages.of(batch["text"])
+        self.text_of, self.place_of = self.passages.places()
+        self.vectors = self.passages.unit_vectors(idf)
+        self.occurrences = Occurrences(self.passages.hashes)
+
+
 class _Searcher:
     """A shard of the benchmark, as one task holds it."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rule: LeakRule):
-        self._space, self._rule, self._ids = space, rule, items["item_id"].to_pylist()
+        self.space, self._rule, self._ids = space, rule, items["item_id"].to_pylist()
         texts, answers = (Passages.of(items[name].combine_chunks()) for name in ("text", "answer"))
         self._items = [
             self._item(texts.words_of(number), answers.words_of(number))
             for number in range(len(items))
         ]
+        self._bounds = OverlapBounds(self._items)
         self._item_of, starts = texts.places()
-        points = space.project(texts)
+        points = space.project(texts.unit_vectors(space.idf))
         lengths = np.maximum(np.linalg.norm(points, axis=1), 1e-6)
         self._directions = np.ascontiguousarray(points.T / lengths)
         # A verbatim copy of a short item fills only a part of the passage that holds it.
         words = np.minimum(np.diff(texts.word_offsets)[self._item_of] - starts, PASSAGE_WORDS)
         self._least = (rule.closeness * lengths * np.sqrt(words / PASSAGE_WORDS)).astype(np.float32)
 
-    def leaks(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        passages = Passages.of(batch["text"])
-        texts, starts = passages.places()
-        doc_ids, convicted = batch["doc_id"].to_pylist(), set()
-        for (passage, number), cosine in self._candidates(self._space.project(passages)):
-            text, start, item = texts[passage], starts[passage], self._items[number]
+    def leaks(self, scan: _Scan) -> Iterator[dict]:
+        convicted = set()
+        for text, number, start, end, cosine in self._suspects(scan):
             if (text, number) in convicted:
                 continue
-            around = slice(max(start - item.length, 0), start + PASSAGE_WORDS + item.length)
-            overlap = item.overlap(passages.words_of(text)[around].tolist())
-            if self._rule.convicts(item.length, *overlap):
+            item = self._items[number]
+            overlap = item.overlap(scan.passages.hashes[start:end].tolist())
+            if self._rule.convicts(len(item.words), *overlap):
                 convicted.add((text, number))
-                yield dict(zip(LEAKS.names, (doc_ids[text], self._ids[number], cosine, *overlap)))
-
-    def _candidates(self, points: np.ndarray) -> Iterator[tuple[tuple[int, int], float]]:
-        """Each passage and item that are close, with their greatest cosine."""
+                leak = (scan.doc_ids[text], self._ids[number], cosine, *overlap)
+                yield dict(zip(LEAKS.names, leak))
+
+    def _suspects(self, scan: _Scan) -> Iterator[tuple[int, int, int, int, float]]:
+        """The text, item, stretch of words and cosine of each candidate that no bound clears."""
+        for rows, items, cosines in self._candidates(self.space.project(scan.vectors)):
+            texts, lengths = scan.text_of[rows], self._bounds.lengths[items]
+            first, last = scan.passages.word_offsets.take([texts, texts + 1])
+            starts = np.maximum(first + scan.place_of[rows] - lengths, first)
+            ends = np.minimum(first + scan.place_of[rows] + PASSAGE_WORDS + lengths, last)
+            at_most = self._bounds.at_most(scan.occurrences, items, starts, ends)
+            left = self._rule.convicts(lengths, *at_most)
+            yield from zip(*(each[left].tolist() for each in (texts, items, starts, ends, cosines)))
+
+    def _candidates(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages and items that are close, with their greatest cosines, in portions."""
         step = COSINES_AT_A_TIME // (len(self._least) + 1) + 1
         for first in range(0, len(points), step):
             cosines = points[first : first + step] @ self._directions
             rows, columns = np.unravel_index(np.flatnonzero(cosines >= self._least), cosines.shape)
-            pairs = zip((first + rows).tolist(), self._item_of[columns].tolist())
-            yield from dict(sorted(zip(pairs, cosines[rows, columns].tolist()))).items()
+            if not len(rows):
+                continue
+            pairs = arrays.run_offsets(rows, self._item_of[columns])[:-1]
+            greatest = np.maximum.reduceat(cosines[rows, columns], pairs)
+            rows, items = first + rows[pairs], self._item_of[columns[pairs]]
+            for some in arrays.portions(self._bounds.lookups[items], LOOKUPS_AT_A_TIME):
+                yield rows[some], items[some], greatest[some]
 
     def _item(self, words: np.ndarray, answer: np.ndarray) -> Item:
         answer = answer if len(answer) else words
         # Even an answer of stop words alone has a weight.
-        weights = self._space.idf[term_of(answer)].astype(float) + 0.01
+        weights = self.space.idf[term_of(answer)].astype(float) + 0.01
         return Item(words.tolist(), dict(zip(answer.tolist(), weights.tolist())))

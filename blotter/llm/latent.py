@@ -8,6 +8,7 @@ leading right singular vectors of A follow by the Nystrom method (Halko, Martins
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,9 +101,9 @@ class LatentSpace:
     rows: np.ndarray
     basis: np.ndarray
 
-    def project(self, passages: Passages) -> np.ndarray:
-        """The coordinates of each passage's unit vector."""
-        return passages.unit_vectors(self.idf).renumbered(self.rows).times(self.basis)
+    def project(self, vectors: SparseRows) -> np.ndarray:
+        """The coordinates of unit vectors that were made with this ``idf``."""
+        return vectors.renumbered(self.rows).times(self.basis)
 
 
 def term_of(hashes: np.ndarray) -> np.ndarray:
@@ -122,44 +123,69 @@ def segment_frequencies(texts: DataFrame) -> np.ndarray:
     return sum_over_tasks(texts.select("text"), add, HASHED_TERMS + 1)
 
 
-def fit_latent_space(
-    texts: DataFrame, frequencies: np.ndarray, benchmark: Passages, rank: int, passes: int = 1
-) -> LatentSpace:
-    """The space of at most ``rank`` dimensions that fits all passages best.
+def fit_latent_spaces(
+    texts: DataFrame,
+    frequencies: np.ndarray,
+    shards: Sequence[Passages],
+    rank: int,
+    passes: int = 1,
+) -> list[LatentSpace]:
+    """For each shard of a benchmark, the best ``rank`` dimensions for it and the whole corpus.
 
-    Each of the ``passes`` over the corpus is one step of power iteration.
+    The spaces share their ``idf``, and each of the ``passes`` over the corpus is one step of power
+    iteration for all of them.
     """
-    idf = _term_weights(frequencies, benchmark)
-    items = benchmark.unit_vectors(idf)
+    idf = _term_weights(frequencies, shards)
     usable = np.where(idf > 0, frequencies[:-1], 0)
     commonest = np.argsort(-usable, kind="stable")[: min(CORPUS_TERMS, np.count_nonzero(usable))]
-    terms = np.union1d(items.columns, commonest)
-    rows = np.full(HASHED_TERMS, -1, np.int32)
-    rows[terms] = np.arange(len(terms))
-    items = items.renumbered(rows)
-
-    # Random mixtures of the benchmark's passages start the iteration near the dominant part of A.
-    random, width = np.random.default_rng(0), rank + OVERSAMPLING
-    sketch = 0.01 * random.standard_normal((len(terms), width), np.float32)
-    items.add_transposed_times(random.standard_normal((len(items), width), np.float32), sketch)
+    sketches = [_Sketch(shard.unit_vectors(idf), commonest, rank) for shard in shards]
     for _ in range(passes):
-        probe = np.ascontiguousarray(np.linalg.qr(sketch).Q, np.float32)
-        sketch = _corpus_sketch(texts, idf, rows, probe) / max(frequencies[-1] / 2, 1)
-        weighted = items.times(probe) * np.float32(BENCHMARK_WEIGHT / max(len(items), 1))
-        items.add_transposed_times(weighted, sketch)
-
-    strengths, directions = np.linalg.eigh(probe.T @ sketch)
-    firm = strengths > 1e-5 * strengths.max(initial=0)
-    root = sketch @ (directions[:, firm] / np.sqrt(strengths[firm]))
-    basis = np.linalg.svd(root, full_matrices=False).U[:, :rank]
-    return LatentSpace(idf, rows, np.ascontiguousarray(basis, np.float32))
+        products = _corpus_products(texts, idf, [sketch.next_probe() for sketch in sketches])
+        for sketch, product in zip(sketches, products):
+            sketch.update(product / np.float32(max(frequencies[-1] / 2, 1)))
+    return [LatentSpace(idf, sketch.rows, sketch.basis()) for sketch in sketches]
+
+
+class _Sketch:
+    """A'A times a thin matrix, over the terms of one shard and the commonest of the corpus."""
+
+    def __init__(self, items: SparseRows, commonest: np.ndarray, rank: int):
+        terms = np.union1d(items.columns, commonest)
+        self.rows = np.full(HASHED_TERMS, -1, np.int32)
+        self.rows[terms] = np.arange(len(terms))
+        self._items, self._rank = items.renumbered(self.rows), rank
+        # Random mixtures of the shard's passages start the iteration near the dominant part of A.
+        random, width = np.random.default_rng(0), rank + OVERSAMPLING
+        self._probe = self._product = 0.01 * random.standard_normal((len(terms), width), np.float32)
+        mixtures = random.standard_normal((len(items), width), np.float32)
+        self._items.add_transposed_times(mixtures, self._product)
+
+    def next_probe(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each hashed term, and the orthonormal matrix to multiply by next."""
+        self._probe = np.ascontiguousarray(np.linalg.qr(self._product).Q, np.float32)
+        return self.rows, self._probe
+
+    def update(self, corpus_product: np.ndarray) -> None:
+        """Complete the product with the probe, of which the corpus's share is given."""
+        weight = np.float32(BENCHMARK_WEIGHT / max(len(self._items), 1))
+        self._product = corpus_product
+        self._items.add_transposed_times(self._items.times(self._probe) * weight, self._product)
+
+    def basis(self) -> np.ndarray:
+        """The leading right singular vectors of A."""
+        product = self._product.astype(float)
+        strengths, directions = np.linalg.eigh(self._probe.T @ product)
+        firm = strengths > 1e-5 * strengths.max(initial=0)
+        root = product @ (directions[:, firm] / np.sqrt(strengths[firm]))
+        leading = np.linalg.svd(root, full_matrices=False).U[:, : self._rank]
+        return np.ascontiguousarray(leading, np.float32)
 
 
 def _bounds(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return offsets[:-1], offsets[1:]
 
 
-def _term_weights(frequencies: np.ndarray, benchmark: Passages) -> np.ndarray:
+def _term_weights(frequencies: np.ndarray, shards: Sequence[Passages]) -> np.ndarray:
     """The inverse frequency of each term, or 0 for a stop word.
 
     Common words stay if a benchmark passage consists mostly of them, as happens when much of the
@@ -168,23 +194,31 @@ def _term_weights(frequencies: np.ndarray, benchmark: Passages) -> np.ndarray:
     holders, segments = frequencies[:-1], frequencies[-1]
     idf = np.log1p((segments + 1) / (holders + 1)).astype(np.float32)
     common = holders > max(STOP_SHARE * segments, STOP_COUNT)
-    items = benchmark.unit_vectors(idf)
-    common_share = items.with_values(items.values**2).times(common)
-    common[items.columns[items.per_cell(common_share > 0.5)]] = False
-    return np.where(common, np.float32(0), idf)
-
-
-def _corpus_sketch(
-    texts: DataFrame, idf: np.ndarray, rows: np.ndarray, probe: np.ndarray
-) -> np.ndarray:
-    """A'A times ``probe``, for the rows of A that are passages of the corpus."""
-    shared = texts.sparkSession.sparkContext.broadcast((idf, rows, probe))
-
-    def add(batches: Batches, sketch: np.ndarray) -> None:
-        idf, rows, probe = shared.value
+    weights = np.where(common, np.float32(0), idf)
+    for shard in shards:
+        items = shard.unit_vectors(idf)
+        common_share = items.with_values(items.values**2).times(common)
+        needed = items.columns[items.per_cell(common_share > 0.5)]
+        weights[needed] = idf[needed]
+    return weights
+
+
+def _corpus_products(
+    texts: DataFrame, idf: np.ndarray, probes: list[tuple[np.ndarray, np.ndarray]]
+) -> list[np.ndarray]:
+    """A'A times each probe, for the rows of A that are passages of the corpus, in one pass."""
+    shared = texts.sparkSession.sparkContext.broadcast((idf, probes))
+    shapes, ends = [probe.shape for _, probe in probes], np.cumsum([p.size for _, p in probes])
+
+    def matrices(values: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(values, ends), shapes)]
+
+    def add(batches: Batches, sums: np.ndarray) -> None:
+        idf, probes = shared.value
         for batch in small_batches(batches, PASSAGE_BATCH_BYTES):
-            passages = Passages.of(batch["text"]).without_overlap()
-            vectors = passages.unit_vectors(idf).renumbered(rows)
-            vectors.add_transposed_times(vectors.times(probe), sketch)
+            vectors = Passages.of(batch["text"]).without_overlap().unit_vectors(idf)
+            for (rows, probe), product in zip(probes, matrices(sums)):
+                own = vectors.renumbered(rows)
+                own.add_transposed_times(own.times(probe), product)
 
-    return sum_over_tasks(texts.select("text"), add, probe.shape, np.float32)
+    return matrices(sum_over_tasks(texts.select("text"), add, int(ends[-1]), np.float32))

@@ -5,9 +5,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm.decontamination import Item, drop_leaking, find_leaks
+from blotter.llm import decontamination
+from blotter.llm.decontamination import drop_leaking, find_leaks
 from blotter.llm.jobs import benchmark_contamination
-from blotter.llm.latent import BENCHMARK_WEIGHT, Passages, fit_latent_space, segment_frequencies
+from blotter.llm.latent import BENCHMARK_WEIGHT, Passages, fit_latent_spaces, segment_frequencies
+from blotter.llm.overlap import Item, Occurrences, OverlapBounds
 from blotter.llm.tables import SCHEMAS, read_table
 from blotter.sources.local import local_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
@@ -29,12 +31,27 @@ def test_overlaps_equal_those_of_dynamic_programming(item, text):
     assert answered == 0.75 * (0 in text)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(SEQUENCES, min_size=1, max_size=3), SEQUENCES, st.integers(0, 9), st.integers(0, 9))
+def test_no_overlap_exceeds_its_bounds(texts, words, start, length):
+    def hashed(numbers):
+        return [(number + 1) << 61 for number in numbers]
+
+    items = [Item(hashed(text), dict(zip(hashed(text), (0.1, 0.7, 3.0)))) for text in texts]
+    numbers, starts = np.arange(len(items)), np.full(len(items), start)
+    occurrences = Occurrences(np.array(hashed(words), np.uint64))
+    bounds = np.array(OverlapBounds(items).at_most(occurrences, numbers, starts, starts + length))
+    exact = np.array([item.overlap(hashed(words[start : start + length])) for item in items]).T
+    assert (bounds >= exact).all() and np.allclose(bounds[1], exact[1])
+    assert ((bounds[0] == 0) == (exact[0] == 0)).all()
+
+
 def test_the_randomised_svd_captures_what_the_exact_one_does(spark):
     topics = [Writer(seed, vocabulary=40) for seed in range(6)]
     texts = [topic.text(90) for topic in topics for _ in range(12)]
     docs, items = documents(spark, enumerate(texts)), Passages.of(pa.array(texts[::30]))
     frequencies = segment_frequencies(docs)
-    space = fit_latent_space(docs, frequencies, items, rank=8, passes=3)
+    (space,) = fit_latent_spaces(docs, frequencies, [items], rank=8, passes=3)
 
     def dense(passages):
         vectors = passages.unit_vectors(space.idf).renumbered(space.rows)
@@ -59,6 +76,9 @@ def test_copies_paraphrases_and_quotes_are_recalled(spark, large_dir):
         "reworded": lambda words: [w if n % 4 else writer.text(1) for n, w in enumerate(words, 1)],
         "reordered": lambda words: words[len(words) // 2 :] + words[: len(words) // 2],
         "quoted": lambda words: words[-13:],
+        "opening": lambda words: words[:8],
+        "middle": lambda words: words[len(words) // 2 - 4 :][:8],
+        "ending": lambda words: words[-8:],
     }
     hosts, planted = iter(sorted(texts.keys() - before)), {kind: set() for kind in kinds}
     for kind, change in kinds.items():
@@ -75,6 +95,32 @@ def test_copies_paraphrases_and_quotes_are_recalled(spark, large_dir):
     assert {doc_id for doc_id, _ in found} - hosting == before
 
 
+def test_the_shards_of_a_large_benchmark_share_a_pass_and_verify_little(spark, monkeypatch):
+    writer = Writer(15, vocabulary=50_000)
+    items = [(number, writer.text(35)) for number in range(1500)]
+    texts = {number: writer.text(300) for number in range(600)}
+    planted = [(number, 7 * number) for number in range(200)]
+    for doc_id, item_id in planted:
+        texts[doc_id] += f" {items[item_id][1]}"
+    verified, passes, search = spark.sparkContext.accumulator(0), [], decontamination._search
+
+    class CountedItem(Item):
+        def overlap(self, words):
+            verified.add(1)
+            return super().overlap(words)
+
+    def counted_search(texts, shards, *others):
+        passes.append(len(shards))
+        return search(texts, shards, *others)
+
+    monkeypatch.setattr(decontamination, "Item", CountedItem)
+    monkeypatch.setattr(decontamination, "_search", counted_search)
+    leaks = find_leaks(documents(spark, texts), local_rows(spark, items, SCHEMAS["benchmark"]))
+    assert_same_rows(leaks[["doc_id", "item_id"]], planted)
+    assert len(passes) == 1 and passes[0] > 1
+    assert len(planted) <= verified.value < 3 * len(planted)
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark):
     question = "which river flows through the old town of quellmark in early spring"
     schema = "item_id int, text string, answer string"
@@ -96,7 +142,7 @@ def test_odd_rows_and_an_item_that_most_documents_quote(spark):
     kept = drop_leaking(docs, items)
     assert kept.columns == docs.columns
     assert_same_rows(kept[["doc_id", "text"]], clean)
-    in_shards = find_leaks(docs, items, shard_bytes=3000).where("doc_id < 100")
+    in_shards = find_leaks(docs, items, shard_bytes=3000, shards_per_pass=2).where("doc_id < 100")
     assert_same_rows(in_shards[["doc_id", "item_id"]], [(10, 2), (11, 3)])
 
 
