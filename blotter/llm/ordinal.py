@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+from blotter.errors import ModelFitError
 from blotter.llm.sparse import SparseRows
 
-MAX_STEPS = 500
+MAX_STEPS = 10_000
 REMEMBERED_STEPS = 10
 TOLERANCE = 1e-6
 
@@ -34,7 +35,8 @@ def fit_cumulative_link(
     """The weights and thresholds with the greatest likelihood, less a ridge penalty on the weights.
 
     ``features`` holds the rows in consecutive blocks, which keeps the working arrays small.
-    ``grades`` run from 0 without gaps, and there are at least two.
+    ``grades`` run from 0 without gaps, and there are at least two. A fit that has not settled after
+    ``MAX_STEPS`` is an error.
     """
     top, block_ends = int(grades.max()), np.cumsum([len(block) for block in features])
 
@@ -81,8 +83,8 @@ def _minimize(
         gain = loss - new_loss
         point, loss, slope = point + step, new_loss, new_slope
         if gain <= TOLERANCE * loss:
-            break
-    return point
+            return point
+    raise ModelFitError(f"the ordinal regression has not settled after {MAX_STEPS} steps")
 
 
 def _newton_direction(slope: np.ndarray, history: deque) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from blotter.errors import SettingsError
+from blotter.errors import ModelFitError, SettingsError
 from blotter.llm.jobs import document_quality, graded_by_labels
 from blotter.llm.ordinal import fit_cumulative_link
 from blotter.llm.quality import fit_quality_model, grade_documents
@@ -48,6 +48,13 @@ def test_weights_and_thresholds_of_a_known_model_are_recovered():
     assert np.allclose(fitted, (weights, thresholds), atol=0.07)
 
 
+def test_a_fit_that_has_not_settled_is_an_error(monkeypatch):
+    monkeypatch.setattr("blotter.llm.ordinal.MAX_STEPS", 2)
+    rows = SparseRows(np.arange(5), np.zeros(4, int), np.arange(4.0))
+    with pytest.raises(ModelFitError, match="not settled"):
+        fit_cumulative_link([rows], np.array([0, 0, 1, 2]), 1, penalty=0.1)
+
+
 def test_held_out_documents_get_their_grade(spark, graded, model):
     assert model.grades.tolist() == [1, 3, 5] and model.thresholds[0] < model.thresholds[1]
     held_out = documents(spark, [row[:2] for row in graded[1000:]])
