@@ -179,20 +179,25 @@ class _Searcher:
         self._least = (rule.closeness * lengths * np.sqrt(words / PASSAGE_WORDS)).astype(np.float32)
 
     def leaks(self, scan: _Scan) -> Iterator[dict]:
-        convicted = set()
-        for text, number, start, end, cosine in self._suspects(scan):
-            if (text, number) in convicted:
+        convicted = np.zeros((len(scan.doc_ids), len(self._items)), bool)
+        for text, number, start, end, cosine in self._suspects(scan, convicted):
+            if convicted[text, number]:
                 continue
             item = self._items[number]
             overlap = item.overlap(scan.passages.hashes[start:end].tolist())
             if self._rule.convicts(len(item.words), *overlap):
-                convicted.add((text, number))
+                convicted[text, number] = True
                 leak = (scan.doc_ids[text], self._ids[number], cosine, *overlap)
                 yield dict(zip(LEAKS.names, leak))
 
-    def _suspects(self, scan: _Scan) -> Iterator[tuple[int, int, int, int, float]]:
-        """The text, item, stretch of words and cosine of each candidate that no bound clears."""
+    def _suspects(self, scan: _Scan, convicted: np.ndarray) -> Iterator[tuple]:
+        """The text, item, stretch of words and cosine of each candidate that no bound clears.
+
+        A copy of a long item is a candidate at every passage, so settled pairs are left out first.
+        """
         for rows, items, cosines in self._candidates(self.space.project(scan.vectors)):
+            unsettled = ~convicted[scan.text_of[rows], items]
+            rows, items, cosines = rows[unsettled], items[unsettled], cosines[unsettled]
             texts, lengths = scan.text_of[rows], self._bounds.lengths[items]
             first, last = scan.passages.word_offsets.take([texts, texts + 1])
             starts = np.maximum(first + scan.place_of[rows] - lengths, first)
