@@ -4,7 +4,8 @@ A line is the set of its words. Equal sets are collapsed to their first line, an
 are joined through ``prefix_filter``. One earlier match is enough to remove a line, so the join runs
 in two sweeps. The first verifies only the most promising candidate of each line, which settles a
 crowd of near copies at a cost linear in its size. The second verifies every candidate of the lines
-that are still open.
+that are still open. A long line can have many, so they are first screened by bitmaps that grow
+with the line, at about a fiftieth of the bytes of its words.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from blotter.llm.words import Words, small_batches, text_bytes, texts_by_id
 FREQUENCY_BITS = 6
 TEXT_BYTES_PER_COUNTER = 1024
 
+SETS = "doc_id long, line int, size long, bitmap array<long>, words array<long>"
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without each line whose words nearly equal those of an earlier line.
@@ -56,11 +59,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         index = PrefixIndex(distinct, fraction)
 
         likeliest = save(index.likeliest_candidates())
-        matched = save(_verified(texts, likeliest.dropna(), fraction, save))
+        pairs = likeliest.dropna()
+        matched = save(_verified(pairs, _sets_of(pairs, texts, save), fraction))
         still_open = save(likeliest.select(*LINE).join(matched, LINE, "left_anti"))
         if not still_open.isEmpty():
-            remaining = save(index.all_candidates(still_open))
-            matched = matched.unionByName(_verified(texts, remaining, fraction, save))
+            pairs = save(index.all_candidates(still_open))
+            sets = _sets_of(pairs, texts, save)
+            matched = matched.union(_verified(_screened(pairs, sets, fraction), sets, fraction))
 
         unmatched = distinct.select(*LINE).join(matched, LINE, "left_anti")
         kept = save_result(unmatched.groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
@@ -128,28 +133,72 @@ def _distinct_lines(texts: DataFrame, frequencies: np.ndarray, threshold: Fracti
     return firsts.select("first.*", "size", "summary")
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
-    """The later line of each candidate pair that is as similar as the threshold asks."""
+def _sets_of(pairs: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    """A row of ``SETS`` for every line that is in a pair."""
     named = pairs.select(*LINE).union(pairs.select(*EARLIER_LINE))
     wanted = save(named.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
-    holders = texts.join(broadcast_if_small(wanted), "doc_id")
-    sets = save(holders.mapInArrow(_word_sets, "doc_id long, line int, words array<long>"))
+    return save(texts.join(broadcast_if_small(wanted), "doc_id").mapInArrow(_word_sets, SETS))
+
+
+def _side_by_side(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs with some columns of both their lines. The first one's begin with ``earlier_``."""
+    later = sets.select(*LINE, *columns)
+    earlier = later.toDF(*(f"earlier_{name}" for name in later.columns))
+    return pairs.join(earlier, EARLIER_LINE).join(later, LINE)
+
 
-    both = pairs.join(sets.toDF(*EARLIER_LINE, "earlier_words"), EARLIER_LINE).join(sets, LINE)
+def _screened(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose bitmaps and sizes differ by no more than similar lines differ in words.
+
+    The wider bitmap of a pair is folded to the width of the other.
+    """
+    width = "least(size(bitmap), size(earlier_bitmap))"
+    differing = " ^ ".join(
+        f"aggregate(sequence(i, size({name}) - 1, {width}), 0L, (bits, j) -> bits ^ {name}[j])"
+        for name in ("bitmap", "earlier_bitmap")
+    )
+    flipped = f"aggregate(sequence(0, {width} - 1), 0L, (n, i) -> n + bit_count({differing}))"
+    distance = f"greatest({flipped}, abs(size - earlier_size))"
+    share = (1 - threshold) / (1 + threshold)
+    close = f"{distance} * {share.denominator} <= (size + earlier_size) * {share.numerator}"
+    return _side_by_side(pairs, sets, "size", "bitmap").where(close).select(*pairs.columns)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The later line of each candidate pair that is as similar as the threshold asks."""
     common = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     total = F.size("words").cast("long") + F.size("earlier_words")
     share = threshold / (1 + threshold)
-    return both.where(common * share.denominator >= total * share.numerator).select(*LINE)
+    similar = common * share.denominator >= total * share.numerator
+    return _side_by_side(pairs, sets, "words").where(similar).select(*LINE)
 
 
 def _word_sets(batches: Batches) -> Batches:
     for batch in small_batches(batches):
-        lines, offsets = _split_lines(batch["text"])
-        rows, numbers = _listed_lines(batch, offsets)
-        words = _words(lines.take(offsets[rows] + numbers))
-        sets = arrays.to_lists(*arrays.row_sets(words.hashes().view(np.int64), words.offsets))
-        doc_ids = batch["doc_id"].take(rows)
-        yield pa.record_batch({"doc_id": doc_ids, "line": numbers, "words": sets})
+        lines, first_lines = _split_lines(batch["text"])
+        rows, numbers = _listed_lines(batch, first_lines)
+        words = _words(lines.take(first_lines[rows] + numbers))
+        hashes, offsets = arrays.row_sets(words.hashes().view(np.int64), words.offsets)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "line": numbers,
+                "size": np.diff(offsets),
+                "bitmap": _parity_bitmaps(hashes, offsets),
+                "words": arrays.to_lists(hashes, offsets),
+            }
+        )
+
+
+def _parity_bitmaps(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set a power of two of longs, with a bit or two per word. Each word flips one bit."""
+    sizes = np.diff(offsets)
+    widths = np.int64(1) << np.frexp(sizes // 64)[1]
+    bounds = arrays.offsets_of(widths)
+    cells = bounds[:-1].repeat(sizes) + (hashes >> 6) % widths.repeat(sizes)
+    bitmaps = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(bitmaps, cells, 1 << (hashes & 63))
+    return arrays.to_lists(bitmaps, bounds)
 
 
 def _keep_lines(batch: pa.RecordBatch) -> dict:

@@ -1,10 +1,15 @@
 """Line dedup equals a comparison of every line with all earlier ones."""
 
+from fractions import Fraction
+from itertools import combinations
+
 import pyarrow.parquet as pq
 import pytest
 
+from blotter.llm.exchange import save_result
 from blotter.llm.jobs import deduplicated_lines
-from blotter.llm.lines import remove_similar_lines
+from blotter.llm.lines import _screened, _sets_of, remove_similar_lines
+from blotter.sources.local import local_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, ascii_lower, documents, with_clashing_columns, words
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +52,19 @@ def test_later_matches_go_however_tokens_are_split(spark, texts, monkeypatch, pe
     assert_same_rows(actual, by_all_pairs(texts, percent))
 
 
+def test_screening_clears_long_lines_but_keeps_pairs_on_the_threshold(spark):
+    """Each line is followed by four fifths of it, whose bitmap is at times only half as wide."""
+    sizes, lines = (5, 65, 130, 600, 700, 700, 1100, 4100, 5000, 5000), []
+    for number, size in enumerate(sizes):
+        own = [f"w{number}x{word}" for word in range(size)]
+        lines += [" ".join(own), " ".join(own[: size * 4 // 5])]
+    every = [(later, 0, earlier, 0) for earlier, later in combinations(range(len(lines)), 2)]
+    pairs = local_rows(spark, every, "doc_id long, line int, earlier_doc_id long, earlier_line int")
+    sets = _sets_of(pairs, documents(spark, enumerate(lines)), save_result)
+    expected = [(whole + 1, 0, whole, 0) for whole in range(0, len(lines), 2)]
+    assert_same_rows(_screened(pairs, sets, Fraction(4, 5)), expected)
+
+
 def test_odd_rows_and_columns_on_the_paths_for_huge_corpora(spark, spread_out, monkeypatch):
     monkeypatch.setattr("blotter.llm.exchange.MAX_DIRECT_BUCKETS", 0)
     monkeypatch.setattr("blotter.llm.exchange.BROADCAST_BYTES", 0)
