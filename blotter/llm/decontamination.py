@@ -4,13 +4,18 @@ Every passage of the corpus is compared with every passage of the benchmark by c
 space. Around each candidate, the words are then checked against the whole item: by their longest
 common subsequence, their longest common run, and how much of the item's answer they give away.
 Most candidates are cleared in bulk before that, because they lack too many of the item's words.
+
+A leak that many documents share makes its own words common, so that they add little or nothing to
+a cosine. Exact filters therefore add the candidates that the cosine misses, and the words of an
+answer are weighed by their rarity outside the stretches that echo an item.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +27,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.errors import SettingsError
 from blotter.llm import arrays
-from blotter.llm.exchange import Batches, broadcast_if_small, save_result
+from blotter.llm.anchors import QuoteFilter, ShareFilter
+from blotter.llm.exchange import Batches, broadcast_if_small, save_result, sum_over_tasks
 from blotter.llm.latent import (
+    HASHED_TERMS,
     PASSAGE_BATCH_BYTES,
     PASSAGE_WORDS,
+    SEGMENT_WORDS,
     LatentSpace,
     Passages,
     fit_latent_spaces,
+    inverse_frequencies,
     segment_frequencies,
     term_of,
 )
 from blotter.llm.overlap import Item, Occurrences, OverlapBounds
+from blotter.llm.sparse import SparseRows
 from blotter.llm.words import small_batches, text_bytes, texts_by_id
 
 COSINES_AT_A_TIME = 1 << 20
@@ -93,7 +103,7 @@ def find_leaks(
     The benchmark is cut into shards of about ``shard_bytes``, each with its own space of ``rank``
     dimensions. A space tells about four passages per dimension apart, and with more the false
     candidates multiply, so raise both together. At most ``shards_per_pass`` shards, of some 10 MB
-    each in memory, are broadcast at a time, and for these the corpus is read twice.
+    each in memory, are broadcast at a time, and for these the corpus is read three times.
 
     Null, empty and wordless texts leak nothing and cannot be leaked, and a text of any length is
     read whole. Rows without an id are left out, repeated rows count once, and other columns are
@@ -136,40 +146,127 @@ def _search(
     """A row of ``LEAKS`` for the first stretch of a document that leaks each of these items."""
     passages = [Passages.of(items["text"].combine_chunks()) for items in shards]
     spaces = fit_latent_spaces(texts, frequencies, passages, rank)
-    shared = texts.sparkSession.sparkContext.broadcast(list(zip(shards, map(vars, spaces))))
+    rarity = inverse_frequencies(frequencies - _echo_frequencies(texts, shards, frequencies, rule))
+    shared = texts.sparkSession.sparkContext.broadcast((rarity, [*zip(shards, map(vars, spaces))]))
 
     def search_passages(batches: Batches) -> Batches:
-        searchers = [_Searcher(items, LatentSpace(**space), rule) for items, space in shared.value]
-        idf = searchers[0].space.idf
-        scans = (_Scan(batch, idf) for batch in small_batches(batches, PASSAGE_BATCH_BYTES))
-        found = (leak for scan in scans for each in searchers for leak in each.leaks(scan))
+        rarity, shards = shared.value
+        searchers = [_Searcher(items, LatentSpace(**each), rarity, rule) for items, each in shards]
+
+        def leaks(batch: pa.RecordBatch) -> Iterator[dict]:
+            scan = _Scan(batch)
+            vectors = scan.passages.unit_vectors(searchers[0].space.idf)
+            return chain.from_iterable(each.leaks(scan, vectors) for each in searchers)
+
+        found = chain.from_iterable(map(leaks, small_batches(batches, PASSAGE_BATCH_BYTES)))
         return arrays.arrow_batches(found, LEAKS)
 
     return texts.mapInArrow(search_passages, from_arrow_schema(LEAKS))
 
 
+def _echo_frequencies(
+    texts: DataFrame, shards: list[pa.Table], frequencies: np.ndarray, rule: LeakRule
+) -> np.ndarray:
+    """The part of ``frequencies`` that comes from the stretches that echo one of these items.
+
+    An echo has enough of an item's words, in any order, to leak it if they all weighed the same.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((inverse_frequencies(frequencies), shards))
+
+    def add(batches: Batches, counts: np.ndarray) -> None:
+        idf, shards = shared.value
+        screens = [_Screen(items, idf, rule, evenly=True) for items in shards]
+        for scan in map(_Scan, small_batches(batches, PASSAGE_BATCH_BYTES)):
+            edges = np.zeros(len(scan.passages.hashes) + 1, np.int64)
+            for screen in screens:
+                rows, items = screen.candidates(scan)
+                for some in screen.portions(items):
+                    left, starts, ends = screen.stretches(scan, rows[some], items[some])
+                    np.add.at(edges, starts[left], 1)
+                    np.add.at(edges, ends[left], -1)
+            scan.passages.count_segments(counts, np.cumsum(edges[:-1]) > 0)
+
+    return sum_over_tasks(texts, add, HASHED_TERMS + 1)
+
+
 class _Scan:
     """What every shard needs to know of a batch of documents."""
 
-    def __init__(self, batch: pa.RecordBatch, idf: np.ndarray):
+    def __init__(self, batch: pa.RecordBatch):
         self.doc_ids = batch["doc_id"].to_pylist()
         self.passages = Passages.of(batch["text"])
         self.text_of, self.place_of = self.passages.places()
-        self.vectors = self.passages.unit_vectors(idf)
         self.occurrences = Occurrences(self.passages.hashes)
 
 
+class _Screen:
+    """The items of a shard, with the filters and bounds that lose none of their leaks.
+
+    The stretch of a passage reaches as many words beyond each of its ends as the item has. Taken
+    ``evenly``, each item is its own answer, and all of its words weigh the same.
+    """
+
+    def __init__(self, items: pa.Table, idf: np.ndarray, rule: LeakRule, evenly: bool = False):
+        texts, answers = (Passages.of(items[name].combine_chunks()) for name in ("text", "answer"))
+        self._rule, self.items, demands = rule, [], []
+        for number in range(len(items)):
+            words, answer = texts.words_of(number), answers.words_of(number)
+            answer = words if evenly or not len(answer) else answer
+            weights = np.ones(len(answer)) if evenly else idf[term_of(answer)]
+            item = Item(words.tolist(), dict(zip(answer.tolist(), weights.tolist())))
+            copied = [(word, 1 / len(words)) for word in item.words]
+            given = [(word, each / item.answer_total) for word, each in item.answer_weights.items()]
+            if item.words and rule.answer_share > 0:
+                demands += [(number, copied, rule.copied_share), (number, given, rule.answer_share)]
+            elif item.words:
+                demands.append((number, copied, min(rule.copied_share, rule.paraphrased_share)))
+            self.items.append(item)
+        self._bounds = OverlapBounds(self.items)
+        quoted = np.full(len(items), rule.quoted_words)
+        self._filters = (
+            QuoteFilter([item.words for item in self.items], quoted),
+            ShareFilter(demands, PASSAGE_WORDS + 2 * self._bounds.lengths, idf),
+        )
+
+    def candidates(self, scan: _Scan) -> tuple[np.ndarray, np.ndarray]:
+        """The passages, in order, and the items for which their stretches have an anchor."""
+        words, passages = scan.passages.word_offsets, scan.passages.passage_offsets
+        pairs = [np.zeros(0, np.int64)]
+        for items, places in chain(*(each.anchors(scan.passages.hashes) for each in self._filters)):
+            anchors = np.sort(items << 32 | places)
+            items, places = anchors >> 32, anchors & 0xFFFFFFFF
+            texts = np.searchsorted(words, places, "right") - 1
+            places -= words[texts]
+            first, lengths = passages[texts], self._bounds.lengths[items]
+            starts = first + np.maximum((places - lengths - PASSAGE_WORDS) // SEGMENT_WORDS + 1, 0)
+            ends = np.minimum(first + (places + lengths) // SEGMENT_WORDS + 1, passages[texts + 1])
+            # Anchors that follow each other share most of their passages.
+            starts[1:] = np.maximum(starts[1:], ends[:-1] * (items[1:] == items[:-1]))
+            pairs.append(arrays.ranges(starts, ends - starts) << 32 | items.repeat(ends - starts))
+        pairs = np.unique(np.concatenate(pairs))
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
+    def portions(self, items: np.ndarray) -> Iterable[slice]:
+        """Slices of candidates that are few enough for ``stretches``."""
+        return arrays.portions(self._bounds.lookups[items], LOOKUPS_AT_A_TIME)
+
+    def stretches(self, scan: _Scan, rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each passage and item, whether no bound clears its stretch, and where that lies."""
+        texts, lengths = scan.text_of[rows], self._bounds.lengths[items]
+        first, last = scan.passages.word_offsets.take([texts, texts + 1])
+        starts = np.maximum(first + scan.place_of[rows] - lengths, first)
+        ends = np.minimum(first + scan.place_of[rows] + PASSAGE_WORDS + lengths, last)
+        at_most = self._bounds.at_most(scan.occurrences, items, starts, ends)
+        return self._rule.convicts(lengths, *at_most), starts, ends
+
+
 class _Searcher:
     """A shard of the benchmark, as one task holds it."""
 
-    def __init__(self, items: pa.Table, space: LatentSpace, rule: LeakRule):
+    def __init__(self, items: pa.Table, space: LatentSpace, rarity: np.ndarray, rule: LeakRule):
         self.space, self._rule, self._ids = space, rule, items["item_id"].to_pylist()
-        texts, answers = (Passages.of(items[name].combine_chunks()) for name in ("text", "answer"))
-        self._items = [
-            self._item(texts.words_of(number), answers.words_of(number))
-            for number in range(len(items))
-        ]
-        self._bounds = OverlapBounds(self._items)
+        self._screen = _Screen(items, rarity, rule)
+        texts = Passages.of(items["text"].combine_chunks())
         self._item_of, starts = texts.places()
         points = space.project(texts.unit_vectors(space.idf))
         lengths = np.maximum(np.linalg.norm(points, axis=1), 1e-6)
@@ -178,50 +275,45 @@ class _Searcher:
         words = np.minimum(np.diff(texts.word_offsets)[self._item_of] - starts, PASSAGE_WORDS)
         self._least = (rule.closeness * lengths * np.sqrt(words / PASSAGE_WORDS)).astype(np.float32)
 
-    def leaks(self, scan: _Scan) -> Iterator[dict]:
-        convicted = np.zeros((len(scan.doc_ids), len(self._items)), bool)
-        for text, number, start, end, cosine in self._suspects(scan, convicted):
+    def leaks(self, scan: _Scan, vectors: SparseRows) -> Iterator[dict]:
+        convicted = np.zeros((len(scan.doc_ids), len(self._ids)), bool)
+        for text, number, start, end, cosine in self._suspects(scan, vectors, convicted):
             if convicted[text, number]:
                 continue
-            item = self._items[number]
+            item = self._screen.items[number]
             overlap = item.overlap(scan.passages.hashes[start:end].tolist())
             if self._rule.convicts(len(item.words), *overlap):
                 convicted[text, number] = True
                 leak = (scan.doc_ids[text], self._ids[number], cosine, *overlap)
                 yield dict(zip(LEAKS.names, leak))
 
-    def _suspects(self, scan: _Scan, convicted: np.ndarray) -> Iterator[tuple]:
+    def _suspects(self, scan: _Scan, vectors: SparseRows, convicted: np.ndarray) -> Iterator[tuple]:
         """The text, item, stretch of words and cosine of each candidate that no bound clears.
 
         A copy of a long item is a candidate at every passage, so settled pairs are left out first.
         """
-        for rows, items, cosines in self._candidates(self.space.project(scan.vectors)):
+        for rows, items, cosines in self._candidates(scan, self.space.project(vectors)):
             unsettled = ~convicted[scan.text_of[rows], items]
             rows, items, cosines = rows[unsettled], items[unsettled], cosines[unsettled]
-            texts, lengths = scan.text_of[rows], self._bounds.lengths[items]
-            first, last = scan.passages.word_offsets.take([texts, texts + 1])
-            starts = np.maximum(first + scan.place_of[rows] - lengths, first)
-            ends = np.minimum(first + scan.place_of[rows] + PASSAGE_WORDS + lengths, last)
-            at_most = self._bounds.at_most(scan.occurrences, items, starts, ends)
-            left = self._rule.convicts(lengths, *at_most)
-            yield from zip(*(each[left].tolist() for each in (texts, items, starts, ends, cosines)))
-
-    def _candidates(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The passages and items that are close, with their greatest cosines, in portions."""
+            left, starts, ends = self._screen.stretches(scan, rows, items)
+            columns = (scan.text_of[rows], items, starts, ends, cosines)
+            yield from zip(*(each[left].tolist() for each in columns))
+
+    def _candidates(self, scan: _Scan, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages and items that are close or anchored, with their cosines, in portions."""
+        anchored_rows, anchored_items = self._screen.candidates(scan)
         step = COSINES_AT_A_TIME // (len(self._least) + 1) + 1
         for first in range(0, len(points), step):
             cosines = points[first : first + step] @ self._directions
-            rows, columns = np.unravel_index(np.flatnonzero(cosines >= self._least), cosines.shape)
+            here = slice(*np.searchsorted(anchored_rows, [first, first + step]))
+            anchored = np.zeros((len(cosines), len(self._ids)), bool)
+            anchored[anchored_rows[here] - first, anchored_items[here]] = True
+            chosen = (cosines >= self._least) | anchored.take(self._item_of, axis=1)
+            rows, columns = np.unravel_index(np.flatnonzero(chosen), cosines.shape)
             if not len(rows):
                 continue
             pairs = arrays.run_offsets(rows, self._item_of[columns])[:-1]
             greatest = np.maximum.reduceat(cosines[rows, columns], pairs)
             rows, items = first + rows[pairs], self._item_of[columns[pairs]]
-            for some in arrays.portions(self._bounds.lookups[items], LOOKUPS_AT_A_TIME):
+            for some in self._screen.portions(items):
                 yield rows[some], items[some], greatest[some]
-
-    def _item(self, words: np.ndarray, answer: np.ndarray) -> Item:
-        answer = answer if len(answer) else words
-        # Even an answer of stop words alone has a weight.
-        weights = self.space.idf[term_of(answer)].astype(float) + 0.01
-        return Item(words.tolist(), dict(zip(answer.tolist(), weights.tolist())))

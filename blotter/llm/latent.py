@@ -68,11 +68,19 @@ class Passages:
         numbers = arrays.ranges(0, np.diff(self.passage_offsets))
         return arrays.row_numbers(self.passage_offsets), numbers * SEGMENT_WORDS
 
-    def terms_by_segment(self) -> np.ndarray:
-        """Every hashed term, once for each segment that has it."""
+    def count_segments(self, counts: np.ndarray, marked: np.ndarray | None = None) -> None:
+        """Add how many segments have each hashed term, and last how many there are.
+
+        Given a mask of the words, only the segments with a ``marked`` word count.
+        """
         opens = arrays.ranges(0, np.diff(self.word_offsets)) % SEGMENT_WORDS == 0
         segments, terms = np.cumsum(opens) - 1, term_of(self.hashes)
-        return SparseRows.count(segments, terms, (int(opens.sum()), HASHED_TERMS)).columns
+        shape = (int(opens.sum()), HASHED_TERMS)
+        if marked is not None:
+            chosen = np.isin(segments, segments[marked])
+            opens, segments, terms = opens[chosen], segments[chosen], terms[chosen]
+        np.add.at(counts, SparseRows.count(segments, terms, shape).columns, 1)
+        counts[-1] += opens.sum()
 
     def unit_vectors(self, idf: np.ndarray) -> SparseRows:
         """The TF-IDF vector of each passage over the hashed terms, scaled to length 1."""
@@ -116,13 +124,16 @@ def segment_frequencies(texts: DataFrame) -> np.ndarray:
 
     def add(batches: Batches, counts: np.ndarray) -> None:
         for batch in small_batches(batches, PASSAGE_BATCH_BYTES):
-            passages = Passages.of(batch["text"])
-            np.add.at(counts, passages.terms_by_segment(), 1)
-            counts[-1] += np.sum(-(-np.diff(passages.word_offsets) // SEGMENT_WORDS))
+            Passages.of(batch["text"]).count_segments(counts)
 
     return sum_over_tasks(texts.select("text"), add, HASHED_TERMS + 1)
 
 
+def inverse_frequencies(frequencies: np.ndarray) -> np.ndarray:
+    """The rarity of each hashed term, which is above 0 even for the commonest."""
+    return np.log1p((frequencies[-1] + 1) / (frequencies[:-1] + 1)).astype(np.float32)
+
+
 def fit_latent_spaces(
     texts: DataFrame,
     frequencies: np.ndarray,
@@ -192,7 +203,7 @@ def _term_weights(frequencies: np.ndarray, shards: Sequence[Passages]) -> np.nda
     corpus quotes it.
     """
     holders, segments = frequencies[:-1], frequencies[-1]
-    idf = np.log1p((segments + 1) / (holders + 1)).astype(np.float32)
+    idf = inverse_frequencies(frequencies)
     common = holders > max(STOP_SHARE * segments, STOP_COUNT)
     weights = np.where(common, np.float32(0), idf)
     for shard in shards:

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm import decontamination
-from blotter.llm.decontamination import drop_leaking, find_leaks
+from blotter.llm.decontamination import LeakRule, drop_leaking, find_leaks
 from blotter.llm.jobs import benchmark_contamination
 from blotter.llm.latent import BENCHMARK_WEIGHT, Passages, fit_latent_spaces, segment_frequencies
 from blotter.llm.overlap import Item, Occurrences, OverlapBounds
@@ -146,6 +147,33 @@ def test_odd_rows_and_an_item_that_most_documents_quote(spark):
     assert_same_rows(in_shards[["doc_id", "item_id"]], [(10, 2), (11, 3)])
 
 
+@pytest.mark.parametrize("around", [0, 20], ids=["copies", "inside"])
+@pytest.mark.parametrize("kind", ["quote", "rewording"])
+def test_a_leak_that_a_third_of_all_rows_hold_is_found(spark, kind, around):
+    writer = Writer(3)
+    words = writer.sample(writer.vocabulary[500:], 40)
+    reworded = [word if n % 4 else writer.text(1) for n, word in enumerate(words, 1)]
+    leak = " ".join(words[10:23] if kind == "quote" else reworded)
+    texts = {number: writer.text(60) for number in range(900)}
+    texts |= {n: f"{writer.text(around)} {leak} {writer.text(around)}" for n in range(300)}
+    items = local_rows(spark, [(1, " ".join(words)), (2, writer.text(30))], SCHEMAS["benchmark"])
+    found = rows_of(find_leaks(documents(spark, texts), items)[["doc_id", "item_id"]])
+    assert len(found) == 300 and set(found) == {(number, 1) for number in range(300)}
+
+
+def test_the_filters_lose_nothing_against_a_check_of_every_passage(spark):
+    writer = Writer(4, vocabulary=300)
+    rows = [(number, writer.text(writer.randint(5, 70))) for number in range(30)]
+    leaks = (writer.edited(text, writer.randint(0, 50)) for _, text in rows * 8)
+    texts = [f"{writer.text(writer.randint(0, 99))} {leak} {writer.text(40)}" for leak in leaks]
+    docs, items = documents(spark, enumerate(texts)), local_rows(spark, rows, SCHEMAS["benchmark"])
+    every, anchored = (
+        set(rows_of(find_leaks(docs, items, LeakRule(closeness))[["doc_id", "item_id"]]))
+        for closeness in (-np.inf, np.inf)
+    )
+    assert len(every) > 100 and anchored == every
+
+
 def test_no_documents_or_no_items(spark):
     docs, items = documents(spark, {1: "a"}), local_rows(spark, [(1, "a")], SCHEMAS["benchmark"])
     assert find_leaks(docs.limit(0), items).isEmpty() and find_leaks(docs, items.limit(0)).isEmpty()
