@@ -96,6 +96,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` that it leaks, with the figures of the check.
 
+    The figures are those of a leaking stretch with the greatest ``lcs_share`` in the document.
+
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. An answer's words count in any
     order, each by its rarity; an item without an answer is its own. Case and ASCII punctuation are
     ignored. No text is shuffled.
@@ -143,7 +145,7 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRul
 def _search(
     texts: DataFrame, shards: list[pa.Table], frequencies: np.ndarray, rule: LeakRule, rank: int
 ) -> DataFrame:
-    """A row of ``LEAKS`` for the first stretch of a document that leaks each of these items."""
+    """A row of ``LEAKS`` for the fullest stretch of a document that leaks each of these items."""
     passages = [Passages.of(items["text"].combine_chunks()) for items in shards]
     spaces = fit_latent_spaces(texts, frequencies, passages, rank)
     rarity = inverse_frequencies(frequencies - _echo_frequencies(texts, shards, frequencies, rule))
@@ -181,9 +183,9 @@ def _echo_frequencies(
             for screen in screens:
                 rows, items = screen.candidates(scan)
                 for some in screen.portions(items):
-                    left, starts, ends = screen.stretches(scan, rows[some], items[some])
-                    np.add.at(edges, starts[left], 1)
-                    np.add.at(edges, ends[left], -1)
+                    at_most, starts, ends = screen.stretches(scan, rows[some], items[some])
+                    np.add.at(edges, starts[at_most > 0], 1)
+                    np.add.at(edges, ends[at_most > 0], -1)
             scan.passages.count_segments(counts, np.cumsum(edges[:-1]) > 0)
 
     return sum_over_tasks(texts, add, HASHED_TERMS + 1)
@@ -251,13 +253,13 @@ class _Screen:
         return arrays.portions(self._bounds.lookups[items], LOOKUPS_AT_A_TIME)
 
     def stretches(self, scan: _Scan, rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each passage and item, whether no bound clears its stretch, and where that lies."""
+        """The share of its item that each passage's stretch may leak, or 0, and where it lies."""
         texts, lengths = scan.text_of[rows], self._bounds.lengths[items]
         first, last = scan.passages.word_offsets.take([texts, texts + 1])
         starts = np.maximum(first + scan.place_of[rows] - lengths, first)
         ends = np.minimum(first + scan.place_of[rows] + PASSAGE_WORDS + lengths, last)
         at_most = self._bounds.at_most(scan.occurrences, items, starts, ends)
-        return self._rule.convicts(lengths, *at_most), starts, ends
+        return at_most[0] * self._rule.convicts(lengths, *at_most), starts, ends
 
 
 class _Searcher:
@@ -276,27 +278,30 @@ class _Searcher:
         self._least = (rule.closeness * lengths * np.sqrt(words / PASSAGE_WORDS)).astype(np.float32)
 
     def leaks(self, scan: _Scan, vectors: SparseRows) -> Iterator[dict]:
-        convicted = np.zeros((len(scan.doc_ids), len(self._ids)), bool)
-        for text, number, start, end, cosine in self._suspects(scan, vectors, convicted):
-            if convicted[text, number]:
+        leaked, fullest = np.zeros((len(scan.doc_ids), len(self._ids))), {}
+        for text, number, start, end, cosine, at_most in self._suspects(scan, vectors, leaked):
+            if at_most <= leaked[text, number]:
                 continue
             item = self._screen.items[number]
             overlap = item.overlap(scan.passages.hashes[start:end].tolist())
-            if self._rule.convicts(len(item.words), *overlap):
-                convicted[text, number] = True
-                leak = (scan.doc_ids[text], self._ids[number], cosine, *overlap)
-                yield dict(zip(LEAKS.names, leak))
+            if overlap[0] > leaked[text, number] and self._rule.convicts(len(item.words), *overlap):
+                leaked[text, number] = overlap[0]
+                fullest[text, number] = (scan.doc_ids[text], self._ids[number], cosine, *overlap)
+        return (dict(zip(LEAKS.names, leak)) for leak in fullest.values())
 
-    def _suspects(self, scan: _Scan, vectors: SparseRows, convicted: np.ndarray) -> Iterator[tuple]:
-        """The text, item, stretch of words and cosine of each candidate that no bound clears.
+    def _suspects(self, scan: _Scan, vectors: SparseRows, leaked: np.ndarray) -> Iterator[tuple]:
+        """The text, item, stretch of words, cosine and bound of each candidate that may leak more.
 
-        A copy of a long item is a candidate at every passage, so settled pairs are left out first.
+        A copy of a long item is a candidate at every passage, so pairs with a whole copy are left
+        out first, and the greatest bounds of a portion come before the others.
         """
         for rows, items, cosines in self._candidates(scan, self.space.project(vectors)):
-            unsettled = ~convicted[scan.text_of[rows], items]
+            unsettled = leaked[scan.text_of[rows], items] < 1
             rows, items, cosines = rows[unsettled], items[unsettled], cosines[unsettled]
-            left, starts, ends = self._screen.stretches(scan, rows, items)
-            columns = (scan.text_of[rows], items, starts, ends, cosines)
+            at_most, starts, ends = self._screen.stretches(scan, rows, items)
+            left = np.flatnonzero(at_most)
+            left = left[np.lexsort((-cosines[left], -at_most[left]))]
+            columns = (scan.text_of[rows], items, starts, ends, cosines, at_most)
             yield from zip(*(each[left].tolist() for each in columns))
 
     def _candidates(self, scan: _Scan, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -174,6 +174,17 @@ def test_the_filters_lose_nothing_against_a_check_of_every_passage(spark):
     assert len(every) > 100 and anchored == every
 
 
+def test_the_share_is_that_of_the_fullest_stretch(spark):
+    writer = Writer(5)
+    words = writer.sample(writer.vocabulary[500:], 40)
+    quote, half, whole = (" ".join(words[:count]) for count in (8, 20, 40))
+    gap = f" {Writer(6, 'xyz').text(500)} "
+    parts = [(quote, whole), (whole, quote), (quote, half, quote), (quote,)]
+    items = local_rows(spark, [(1, whole)], SCHEMAS["benchmark"])
+    leaks = find_leaks(documents(spark, enumerate(map(gap.join, parts))), items)
+    assert_same_rows(leaks[["doc_id", "lcs_share"]], [(0, 1.0), (1, 1.0), (2, 0.5), (3, 0.2)])
+
+
 def test_no_documents_or_no_items(spark):
     docs, items = documents(spark, {1: "a"}), local_rows(spark, [(1, "a")], SCHEMAS["benchmark"])
     assert find_leaks(docs.limit(0), items).isEmpty() and find_leaks(docs, items.limit(0)).isEmpty()
