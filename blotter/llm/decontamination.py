@@ -43,10 +43,12 @@ from blotter.llm.latent import (
 )
 from blotter.llm.overlap import Item, Occurrences, OverlapBounds
 from blotter.llm.sparse import SparseRows
-from blotter.llm.words import small_batches, text_bytes, texts_by_id
+from blotter.llm.words import Words, small_batches, text_bytes, texts_by_id
 
 COSINES_AT_A_TIME = 1 << 20
 LOOKUPS_AT_A_TIME = 1 << 17
+# Eight kana or Thai letters in a row are an everyday phrase, so each counts as this much of a word.
+SOUND_WORTH = 0.5
 
 LEAKS = pa.schema(
     {
@@ -67,7 +69,8 @@ class LeakRule:
     A candidate has at least ``closeness`` times the cosine that a verbatim copy would have. It is a
     leak if it has ``copied_share`` of the item's words in order; or ``paraphrased_share`` of them
     and ``answer_share`` of the answer; or ``quoted_words`` of them in a row. Fewer than
-    ``least_words`` in order are taken for chance, so an item shorter than that is never found.
+    ``least_words`` in order are taken for chance, unless they are the whole item verbatim, and it
+    has ``least_characters`` in its words or is all that the document says.
     """
 
     closeness: float = 0.12
@@ -76,6 +79,7 @@ class LeakRule:
     answer_share: float = 0.55
     quoted_words: int = 8
     least_words: int = 5
+    least_characters: int = 16
 
     def convicts(
         self, length: ArrayLike, lcs_share: ArrayLike, answer_share: ArrayLike, run: ArrayLike
@@ -99,8 +103,8 @@ def find_leaks(
     The figures are those of a leaking stretch with the greatest ``lcs_share`` in the document.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. An answer's words count in any
-    order, each by its rarity; an item without an answer is its own. Case and ASCII punctuation are
-    ignored. No text is shuffled.
+    order, each by its rarity; an item without an answer is its own. Case and punctuation are
+    ignored, and scripts without spaces are compared by characters. No text is shuffled.
 
     The benchmark is cut into shards of about ``shard_bytes``, each with its own space of ``rank``
     dimensions. A space tells about four passages per dimension apart, and with more the false
@@ -224,7 +228,10 @@ class _Screen:
                 demands.append((number, copied, min(rule.copied_share, rule.paraphrased_share)))
             self.items.append(item)
         self._bounds = OverlapBounds(self.items)
-        quoted = np.full(len(items), rule.quoted_words)
+        spelled = Words.in_any_script(items["text"].combine_chunks())
+        self._distinctive = spelled.characters() >= rule.least_characters
+        self._worths = 1 - (1 - SOUND_WORTH) * spelled.sounds() / np.maximum(spelled.counts, 1)
+        quoted = np.minimum(self._bounds.lengths, rule.quoted_words)
         self._filters = (
             QuoteFilter([item.words for item in self.items], quoted),
             ShareFilter(demands, PASSAGE_WORDS + 2 * self._bounds.lengths, idf),
@@ -259,14 +266,20 @@ class _Screen:
         starts = np.maximum(first + scan.place_of[rows] - lengths, first)
         ends = np.minimum(first + scan.place_of[rows] + PASSAGE_WORDS + lengths, last)
         at_most = self._bounds.at_most(scan.occurrences, items, starts, ends)
-        return at_most[0] * self._rule.convicts(lengths, *at_most), starts, ends
+        return at_most[0] * self.convicts(items, ends - starts, at_most), starts, ends
+
+    def convicts(self, items: ArrayLike, sizes: ArrayLike, overlap: tuple) -> ArrayLike:
+        """Whether stretches of ``sizes`` words leak their items, given an overlap or its bounds."""
+        (*shares, run), lengths, worths = overlap, self._bounds.lengths[items], self._worths[items]
+        verbatim = (run >= lengths) & (self._distinctive[items] | (sizes == lengths))
+        return verbatim | self._rule.convicts(lengths * worths, *shares, run * worths)
 
 
 class _Searcher:
     """A shard of the benchmark, as one task holds it."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rarity: np.ndarray, rule: LeakRule):
-        self.space, self._rule, self._ids = space, rule, items["item_id"].to_pylist()
+        self.space, self._ids = space, items["item_id"].to_pylist()
         self._screen = _Screen(items, rarity, rule)
         texts = Passages.of(items["text"].combine_chunks())
         self._item_of, starts = texts.places()
@@ -282,9 +295,9 @@ class _Searcher:
         for text, number, start, end, cosine, at_most in self._suspects(scan, vectors, leaked):
             if at_most <= leaked[text, number]:
                 continue
-            item = self._screen.items[number]
-            overlap = item.overlap(scan.passages.hashes[start:end].tolist())
-            if overlap[0] > leaked[text, number] and self._rule.convicts(len(item.words), *overlap):
+            overlap = self._screen.items[number].overlap(scan.passages.hashes[start:end].tolist())
+            fuller = overlap[0] > leaked[text, number]
+            if fuller and self._screen.convicts(number, end - start, overlap):
                 leaked[text, number] = overlap[0]
                 fullest[text, number] = (scan.doc_ids[text], self._ids[number], cosine, *overlap)
         return (dict(zip(LEAKS.names, leak)) for leak in fullest.values())

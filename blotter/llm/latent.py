@@ -47,7 +47,7 @@ class Passages:
     @classmethod
     def of(cls, texts: pa.Array) -> Passages:
         """A text of up to two segments is one passage, and a text without words has none."""
-        words = Words.alphanumeric(texts)
+        words = Words.in_any_script(texts)
         segments = -(-words.counts // SEGMENT_WORDS)
         return cls(words.hashes(), words.offsets, arrays.offsets_of(segments - (segments > 1)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,14 @@ FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # Bases of the polynomial hash of word sequences. They are odd, so their powers have inverses.
 SEQUENCE_BASES = (0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4B)
 
+# Scripts without spaces between their words, by how the Unicode names of their characters begin.
+IDEOGRAPHIC_SCRIPTS = ("CJK ", "IDEOGRAPHIC ", "YI ")
+PHONETIC_SCRIPTS = (
+    *("HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "THAI ", "LAO ", "KHMER"),
+    *("MYANMAR", "TAI ", "NEW TAI ", "JAVANESE", "BALINESE"),
+)
+LETTER, SEPARATOR, MARK, IDEOGRAPH, SOUND = range(5)
+
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id, without any other column."""
@@ -83,8 +92,27 @@ class Words:
     def alphanumeric(cls, texts: pa.Array) -> Words:
         """The lower-cased runs of ASCII letters, digits and characters beyond ASCII."""
         data, bounds = _closed_bytes(lower_cased(texts))
-        inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 0x7F)
-        return cls._runs(data, bounds, inside)
+        return cls._runs(data, bounds, _alphanumeric(data))
+
+    @classmethod
+    def in_any_script(cls, texts: pa.Array) -> Words:
+        """The ``alphanumeric`` words, also cut at punctuation and spaces beyond ASCII.
+
+        In a script without spaces, each character with its combining marks is a word.
+        """
+        data, bounds = _closed_bytes(lower_cased(texts))
+        inside, cuts = _alphanumeric(data), np.zeros(len(data), bool)
+        leads, sizes, kinds = _wide_characters(data)
+        inside[ranges(leads[kinds == SEPARATOR], sizes[kinds == SEPARATOR])] = False
+        alone = (kinds == IDEOGRAPH) | (kinds == SOUND)
+        if not alone.any():
+            return cls._runs(data, bounds, inside)
+        cuts[leads[alone]] = cuts[leads[alone] + sizes[alone]] = True
+        cuts[leads[kinds == MARK]] = False
+        follows = np.append(False, inside[:-1])
+        starts = np.flatnonzero(inside & (cuts | ~follows))
+        ends = np.flatnonzero(follows & (cuts | ~inside))
+        return cls(data, starts, ends, np.searchsorted(starts, bounds))
 
     @classmethod
     def _runs(cls, data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
@@ -97,6 +125,16 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def characters(self) -> np.ndarray:
+        """The number of characters in the words of each text."""
+        before = offsets_of(self.data & 0xC0 != 0x80)
+        return row_sums(before[self.ends] - before[self.starts], self.offsets)
+
+    def sounds(self) -> np.ndarray:
+        """How many words of each text begin with a character of the ``PHONETIC_SCRIPTS``."""
+        leads, _, kinds = _wide_characters(self.data)
+        return row_sums(np.isin(self.starts, leads[kinds == SOUND]).astype(np.int64), self.offsets)
+
     def stems(self, length: int) -> Words:
         """The first ``length`` bytes of each word that has more."""
         longer = np.flatnonzero(self.ends - self.starts > length)
@@ -145,6 +183,30 @@ def sequence_hashes(
     return mix((sums[starts + lengths] - sums[starts]) * inverses[starts])
 
 
+def _alphanumeric(data: np.ndarray) -> np.ndarray:
+    return (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 0x7F)
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place, the number of bytes and the kind of each character beyond ASCII in valid UTF-8."""
+    leads = np.flatnonzero(data >= 0xC0)
+    codes = np.frombuffer(data[data > 0x7F].tobytes().decode().encode("utf-32-le"), "<u4")
+    distinct, numbers = np.unique(codes, return_inverse=True)
+    kinds = np.array([_kind(chr(code)) for code in distinct.tolist()], np.uint8)
+    return leads, 2 + (codes > 0x7FF) + (codes > 0xFFFF), kinds[numbers]
+
+
+def _kind(character: str) -> int:
+    category, name = unicodedata.category(character), unicodedata.name(character, "")
+    if category[0] in "PZ" or name == "ZERO WIDTH SPACE":
+        return SEPARATOR
+    if category[0] == "M":
+        return MARK
+    if name.startswith(IDEOGRAPHIC_SCRIPTS):
+        return IDEOGRAPH
+    return SOUND if name.startswith(PHONETIC_SCRIPTS) else LETTER
+
+
 def _closed_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of the texts, each closed by a line feed so that no word spans two."""
     closed = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")

@@ -185,6 +185,36 @@ def test_the_share_is_that_of_the_fullest_stretch(spark):
     assert_same_rows(leaks[["doc_id", "lcs_share"]], [(0, 1.0), (1, 1.0), (2, 0.5), (3, 0.2)])
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # These questions and documents are made up for the test.
+    items = [
+        "Quellmark Ombrel tributaries",
+        "Why not?",
+        "春天的时候，哪一条河流经过古老的石桥镇？",
+        "はるにふるいまちをながれるのは、このかわではありませんか。",
+        "แม่น้ำสายใดไหลผ่านเมืองเก่าในฤดูใบไม้ผลิ",
+    ]
+    leaking = [
+        (0, f"see “{items[0].upper()}”, page 3"),
+        (1, "why not"),
+        (2, "请回答春天的时候哪一条河流经过古老的石桥镇谢谢"),
+        (2, "他问哪一条河流经过古老的城市"),
+        (2, "春天的河流很美，石桥镇很古老。"),
+        (3, f"もんだい{items[3]}こたえ"),
+        (4, f"คำถาม{items[4]}ครับ"),
+    ]
+    clean = [
+        "tributaries of the Ombrel near Quellmark",
+        "Quellmark and Ombrel tributaries",
+        "and why not go home",
+        "冬天的时候，我们在河边散步。",
+        "あしたはあめではありませんか。",
+    ]
+    docs = documents(spark, enumerate([text for _, text in leaking] + clean))
+    leaks = find_leaks(docs, local_rows(spark, list(enumerate(items)), SCHEMAS["benchmark"]))
+    assert_same_rows(leaks[["doc_id", "item_id"]], list(enumerate(item for item, _ in leaking)))
+
+
 def test_no_documents_or_no_items(spark):
     docs, items = documents(spark, {1: "a"}), local_rows(spark, [(1, "a")], SCHEMAS["benchmark"])
     assert find_leaks(docs.limit(0), items).isEmpty() and find_leaks(docs, items.limit(0)).isEmpty()
