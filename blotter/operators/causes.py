explain_state_change: shuffle plain rows by district

Symptom: explain_state_change wrote and read 450 MB of shuffle for 0.05 GB of extracts.
Evidence: Combining before the first shuffle only took 2,549,579 rows to 2,522,322, and made each carry ten (total, count) pairs: 243 MB.
Fix: Shuffle the plain rows by district and aggregate afterwards. A count per partition finds hot keys, whose rows are still combined in each task first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 927 -> 721 s, shuffle 4.99 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.55 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 336 -> 344 MB; at 6 GB of input CPU 3117 -> 3035 s, shuffle 31.13 -> 17.74 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 9.33 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 705 -> 344 MB; with hot keys, at 1 GB of input CPU 747 -> 844 s, shuffle 4.29 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 2.10 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 336 -> 344 MB.

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
+from blotter.operators.columns import union_extracts
 from blotter.operators.facts import DISTRICT, FIGURE, USABLE_TOTAL
+from blotter.operators.partitioning import split_crowded
 
 
 def figures_by_offence(rows: DataFrame, offences: Sequence[str]) -> DataFrame:
@@ -17,8 +19,11 @@ def figures_by_offence(rows: DataFrame, offences: Sequence[str]) -> DataFrame:
     A count is the greatest among the rows that state the figure's total, or 0 if none has one.
     """
     counts = (f"zeroifnull(max(struct(usable, {name})).{name}) AS {name}" for name in offences)
+    greatest = sql_columns("max(usable) AS total_crimes", *counts)
     usable = rows.withColumn("usable", F.expr(USABLE_TOTAL))
-    figures = usable.groupBy(*FIGURE).agg(*sql_columns("max(usable) AS total_crimes", *counts))
+    # A partial result repeats the total beside every count, so the plain rows shuffle far less.
+    parts = split_crowded(usable.select(*FIGURE, "usable", *offences), DISTRICT)
+    figures = union_extracts(part.groupBy(*FIGURE).agg(*greatest) for part in parts)
     classified = " + ".join(f"bigint({name})" for name in offences)
     return figures.where("total_crimes IS NOT NULL").selectExpr(
         "*", f"total_crimes - ({classified}) AS unclassified"

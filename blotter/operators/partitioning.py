@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Several salts share a partition, so that it matters little how the hash groups them.
 SALTS_PER_PARTITION = 16
 
+# A shuffle partition is crowded if it has more than this many times the rows of an average one.
+CROWDED_FACTOR = 1.5
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -24,6 +27,21 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df), F.xxhash64(*columns))
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ordinary rows, partitioned by ``keys``, and the rows of crowded partitions, unshuffled.
+
+    Where most groups have one row, combining them before a shuffle only makes the rows wider. An
+    aggregate of the first part skips that, and one of the second still does it for the hot keys.
+    No key is in both parts. The call reads the keys once, to collect a count per partition.
+    """
+    partitions = shuffle_partitions(rows)
+    partition = F.pmod(F.hash(*keys), partitions)
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = CROWDED_FACTOR * sum(sizes.values()) / partitions
+    crowded = partition.isin([number for number, size in sizes.items() if size > limit])
+    return rows.where(~crowded).repartition(*keys), rows.where(crowded)
+
+
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a ``summary`` with one row per key to ``rows``, of which one key may hold any share.
 

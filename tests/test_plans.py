@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from blotter.catalog import all_jobs
 from blotter.operators import components, edit_distance
+from blotter.operators.causes import figures_by_offence
 from blotter.operators.deliveries import facts_and_receipts, header_layouts, rejected_lines
 from blotter.operators.ordering import scan_in_order
-from blotter.operators.partitioning import salted_join
+from blotter.operators.partitioning import salted_join, split_crowded
 from blotter.operators.returns import large_revisions
-from blotter.plans.inputs import load_districts, load_panel
-from blotter.sources.tables import read_table
+from blotter.plans.inputs import load_districts, load_keyed_rows, load_panel
+from blotter.sources.tables import OFFENCES, read_table
 from tests.support import settings
 
 JOBS = all_jobs()
@@ -105,6 +106,22 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, spread_out):
     assert largest_partition_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("hot", ["-1", "NULL"])
+def test_a_hot_key_is_set_apart_from_the_rows_that_are_shuffled_plain(spark, spread_out, hot):
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("id", f"if(id % 5 = 0, {hot}, id) AS name")
+    ordinary, crowded = split_crowded(rows, ["name"])
+    assert sorted(ordinary.union(crowded).collect()) == rows.collect()
+    assert crowded.where(f"name <=> {hot}").count() == 4_000
+    assert ordinary.count() > 13_000
+    assert max(map(largest_partition_share, (ordinary, crowded))) < 0.2
+
+
+def test_offence_counts_are_shuffled_as_plain_rows(spark, medium_dir, executed_plan):
+    plan = executed_plan(figures_by_offence(load_keyed_rows(spark, medium_dir), OFFENCES))
+    _, before_shuffle = plan.split("+- Exchange")
+    assert "Aggregate" not in before_shuffle
+
+
 def test_delivered_files_are_scanned_once(spark, small_dir, executed_plan):
     layouts = header_layouts(read_table(spark, small_dir, "extract_files"))
     schemas = JOBS["infer_file_schemas"](spark, small_dir)
