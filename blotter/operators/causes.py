explain_state_change: keep a state's districts side by side

Symptom: explain_state_change shuffled 1,259,317 partial sums (60 MB) for 273,075 state-years.
Evidence: The window over each district's years hashed a state's districts to different tasks, so little was summed before the next shuffle.
Fix: Partition the figures by ranges of state and district for that window. Small states stay in one task, and a large one still spans many.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 927 -> 721 s, shuffle 4.99 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.55 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 336 -> 344 MB; at 6 GB of input CPU 3117 -> 3035 s, shuffle 31.13 -> 17.74 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 9.33 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 705 -> 344 MB; with hot keys, at 1 GB of input CPU 747 -> 844 s, shuffle 4.29 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 2.10 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 336 -> 344 MB.

@@ -45,7 +45,10 @@ def change_by_cause(figures: DataFrame, counts: Sequence[str]) -> DataFrame:
         "leaving": F.when(~continues, F.col("total_crimes")),
     }
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in steps]
-    states = figures.withColumns(steps).groupBy("state_key", "year").agg(*sums)
+    # Ranges keep a state's districts side by side, so their steps are summed before the next
+    # shuffle. A large state still spans many tasks.
+    by_state = figures.repartitionByRange(*DISTRICT)
+    states = by_state.withColumns(steps).groupBy("state_key", "year").agg(*sums)
 
     causes = [*counts, "entered", "left"]
     year_by_year = Window.partitionBy("state_key").orderBy("year")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.catalog import all_jobs
 from blotter.operators import components, edit_distance
-from blotter.operators.causes import figures_by_offence
+from blotter.operators.causes import change_by_cause, figures_by_offence
 from blotter.operators.deliveries import facts_and_receipts, header_layouts, rejected_lines
 from blotter.operators.ordering import scan_in_order
 from blotter.operators.partitioning import salted_join, split_crowded
@@ -46,6 +46,21 @@ def largest_partition_share(df):
     return max(sizes) / sum(sizes)
 
 
+def rows_shuffled(df):
+    """The rows that each shuffle of the executed plan gives to each reader, last shuffle first."""
+
+    def walk(node):
+        if node.nodeName() == "ShuffleQueryStage":
+            yield int(node.getRuntimeStatistics().rowCount().get())
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -122,6 +137,19 @@ def test_offence_counts_are_shuffled_as_plain_rows(spark, medium_dir, executed_p
     assert "Aggregate" not in before_shuffle
 
 
+def test_the_steps_of_a_state_are_summed_before_they_are_shuffled(spark, spread_out):
+    figures = spark.range(4_000).selectExpr(
+        "id % 200 AS state_key",
+        "id % 2000 AS district_key",
+        "id DIV 2000 AS year",
+        "double(id) AS total_crimes",
+        "id AS theft",
+    )
+    *sums, plain = rows_shuffled(change_by_cause(figures, ["theft"]))
+    assert plain == 4_000
+    assert max(sums) < 1.1 * figures.select("state_key", "year").distinct().count()
+
+
 def test_delivered_files_are_scanned_once(spark, small_dir, executed_plan):
     layouts = header_layouts(read_table(spark, small_dir, "extract_files"))
     schemas = JOBS["infer_file_schemas"](spark, small_dir)
