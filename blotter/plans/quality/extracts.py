repeated_district_years: shuffle the rows once, not twice

Symptom: repeated_district_years wrote and read 179 MB of shuffle for 0.05 GB of extracts and 17,852 result rows.
Evidence: The distinct count shuffled 2.53 million rows by figure and total (87 MB), then nearly all of them again by figure (91 MB), before any single filing was dropped.
Fix: Shuffle the plain rows once by figure; one sort then drops single filings and sums up the repeats. Partitions with a hot key keep the aggregate that combines in each task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 386 s, shuffle 1.93 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.43 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 1262 -> 1003 s, shuffle 11.59 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.59 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 604 -> 201 MB; with hot keys, at 1 GB of input CPU 351 -> 369 s, shuffle 1.80 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.43 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import sql_columns
@@ -16,6 +16,7 @@ from blotter.operators.facts import (
     typed_rows,
     with_clean_names,
 )
+from blotter.operators.partitioning import split_crowded
 from blotter.plans.inputs import OFFENCE_TYPES, load_keyed_rows
 from blotter.sources.tables import DISTRICT_EXTRACTS, OFFENCES, read_table
 
@@ -49,15 +50,34 @@ def fact_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_district_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district-years filed more than once: whether the copies agree, and how much they add."""
     counted = f"CASE WHEN {IS_DISTRICT} AND year IS NOT NULL THEN total_ipc_crimes END AS total"
-    summary = sql_columns(
-        "count(total) AS fact_rows",
-        "count(DISTINCT total) AS distinct_totals",
-        "min(total) AS min_total",
-        "max(total) AS max_total",
-        "sum(total) - max(total) AS excess",
-    )
     totals = load_keyed_rows(spark, data_dir).selectExpr(*FIGURE, counted)
-    return totals.groupBy(*FIGURE).agg(*summary).where("fact_rows > 1")
+    ordinary, crowded = split_crowded(totals, FIGURE)
+
+    # One sort drops the figures that were filed once, and puts equal totals side by side. The rest
+    # are summed up in the same order, which takes no memory beyond that of the sort.
+    copies = Window.partitionBy(*FIGURE).orderBy(F.asc_nulls_first("total"))
+    neighbours = {"previous": F.lag("total").over(copies), "next": F.lead("total").over(copies)}
+    per_figure = f"OVER (PARTITION BY {', '.join(FIGURE)})"
+    repeats = (
+        ordinary.withColumns(neighbours)
+        .where("previous IS NOT NULL OR next IS NOT NULL")
+        .select("*", *_copies_summary("count_if(total IS DISTINCT FROM previous)", per_figure))
+        .where("next IS NULL")
+        .drop("total", *neighbours)
+    )
+    combined = crowded.groupBy(*FIGURE).agg(*_copies_summary("count(DISTINCT total)"))
+    return union_extracts([repeats, combined.where("fact_rows > 1")])
+
+
+def _copies_summary(distinct_count: str, over: str = "") -> list[Column]:
+    """The aggregates of a figure's totals, for a group or ``over`` a window."""
+    return sql_columns(
+        f"count(total) {over} AS fact_rows",
+        f"{distinct_count} {over} AS distinct_totals",
+        f"min(total) {over} AS min_total",
+        f"max(total) {over} AS max_total",
+        f"sum(total) {over} - max(total) {over} AS excess",
+    )
 
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,6 +150,13 @@ def test_the_steps_of_a_state_are_summed_before_they_are_shuffled(spark, spread_
     assert max(sums) < 1.1 * figures.select("state_key", "year").distinct().count()
 
 
+def test_repeats_are_found_in_one_shuffle_of_plain_rows(spark, medium_dir, executed_plan):
+    plan = executed_plan(JOBS["repeated_district_years"](spark, medium_dir))
+    assert plan.count("+- Exchange") == 1
+    assert plan.count("Sort [") == 1
+    assert "Aggregate" not in plan
+
+
 def test_delivered_files_are_scanned_once(spark, small_dir, executed_plan):
     layouts = header_layouts(read_table(spark, small_dir, "extract_files"))
     schemas = JOBS["infer_file_schemas"](spark, small_dir)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from blotter.plans.quality.extracts import repeated_district_years
 from blotter.plans.series.states import explain_state_change
 from blotter.sources.tables import OFFENCES
 from tests.support import assert_same_rows, defined, write_tables
@@ -65,3 +66,10 @@ def test_state_changes_and_stored_counts_whatever_is_hot(spark, repeats_dir, spr
         ("GAP", 2005, 0.0, 0, 0, 0, 0, 0.0),
     ]
     assert_same_rows(stored.where("state_key = 'A'").select(*figure, *counts), expected)
+
+
+def test_repeated_district_years_whatever_is_hot(spark, repeats_dir, spread_out):
+    repeats = repeated_district_years(spark, repeats_dir).collect()
+    assert_same_rows(repeats, defined(repeats_dir, "repeated_district_years"), tolerance=0)
+    figures = {(row.district_key, row.year) for row in repeats}
+    assert figures == {("TIED", 2001), ("TIED", 2002), ("GAP", 2005), ("STRAY", 1999)}
