totals_rollup: gather the district series by state

Symptom: totals_rollup wrote 97 MB and read 154 MB of shuffle for 0.05 GB of extracts.
Evidence: The district level and the coarser levels each read and folded the same 58 MB, and a state's districts lay in different tasks, which left 1,259,317 partial state-year sums (28 MB).
Fix: Fold once, rebalance the folded series by state, and take every level from them. Adaptive execution splits a large state over several tasks.
Effect: at 1 GB of input CPU 411 -> 285 s, shuffle 1.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1428 -> 1130 s, shuffle 7.48 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 419 -> 430 s, shuffle 1.01 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -51,9 +51,13 @@ class YearlySeries:
         slots = self.folded.selectExpr("*", "posexplode(totals) AS (slot, total_crimes)")
         return slots.selectExpr("*", f"{self.years[0]} + slot AS year")
 
-    def rows(self) -> DataFrame:
-        """The keys, ``year`` and ``total_crimes`` of every year that has a total."""
-        return drop_missing(self.slots(), "total_crimes").select(*self.keys, "year", "total_crimes")
+    def rows(self, also: Sequence[str] = ()) -> DataFrame:
+        """The keys, ``year`` and ``total_crimes`` of every year that has a total.
+
+        ``also`` adds other columns of the series.
+        """
+        reported = drop_missing(self.slots(), "total_crimes")
+        return reported.select(*self.keys, "year", "total_crimes", *also)
 
     def totals(self, keys: Sequence[str] | None = None) -> DataFrame:
         """The ``total_crimes`` over all years, per series or per coarser ``keys``."""
@@ -70,6 +74,10 @@ class YearlySeries:
         merged = self.folded.groupBy(*keys).agg(F.expr(f"array({slots}) AS totals"))
         return YearlySeries(merged, keys, self.years)
 
+    def gathered_by(self, keys: Sequence[str]) -> YearlySeries:
+        """The same series, those that share ``keys`` in one task, or in several if too many."""
+        return replace(self, folded=self.folded.hint("rebalance", *keys))
+
     def materialized(self) -> YearlySeries:
         """The same series computed once, for a job that reads them several times."""
         return replace(self, folded=materialize(self.folded))

@@ -64,23 +64,30 @@ def top_districts_per_state(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crimes, figures and districts at every reporting level, from the district to the whole."""
-    series = load_districts(spark, data_dir)
-    sums = sql_columns("sum(total_crimes) AS total_crimes", "count(total_crimes) AS figures")
-    districts = series.rows().groupBy(*DISTRICT).agg(*sums).selectExpr("*", "1L AS districts")
+    # With a state's districts in the same task, their figures add up before the last shuffle.
+    series = load_districts(spark, data_dir).gathered_by(["state_key"])
 
     # A district has one figure in a year, and one first figure overall. Counting those gives the
     # districts of every level by plain sums, without a distinct count.
     first_slot = F.expr("array_position(transform(totals, total -> total IS NULL), false) - 1")
-    state_years = (
-        series.with_column("first_slot", first_slot)
-        .slots()
-        .where("total_crimes IS NOT NULL")
-        .groupBy("state_key", "year")
-        .agg(*sums, F.expr("count_if(slot = first_slot) AS firsts"))
+    dated = series.with_column("first_year", series.years[0] + first_slot)
+    figures = dated.rows(also=["first_year", "totals"])
+
+    # Both parts use the same rows and columns of the series, so they share its shuffle.
+    districts = figures.where("year = first_year").selectExpr(
+        *DISTRICT,
+        "aggregate(array_compact(totals), 0D, (so_far, total) -> so_far + total) AS total_crimes",
+        "bigint(size(array_compact(totals))) AS figures",
+        "1L AS districts",
+    )
+    sums = sql_columns(
+        "sum(total_crimes) AS total_crimes",
+        "count(total_crimes) AS figures",
+        "count(district_key) FILTER (WHERE year = first_year) AS firsts",
     )
     coarser = (
-        state_years.cube("state_key", "year")
-        .agg(*(F.sum(name).alias(name) for name in ("total_crimes", "figures", "firsts")))
+        figures.cube("state_key", "year")
+        .agg(*sums)
         .where("figures > 0")
         .selectExpr("*", "nvl2(year, figures, firsts) AS districts")
     )

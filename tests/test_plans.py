@@ -14,7 +14,7 @@ from blotter.operators.partitioning import salted_join, split_crowded
 from blotter.operators.returns import large_revisions
 from blotter.plans.inputs import load_districts, load_keyed_rows, load_panel
 from blotter.sources.tables import OFFENCES, read_table
-from tests.support import settings
+from tests.support import settings, write_tables
 
 JOBS = all_jobs()
 
@@ -157,6 +157,29 @@ def test_repeats_are_found_in_one_shuffle_of_plain_rows(spark, medium_dir, execu
     assert "Aggregate" not in plan
 
 
+def test_the_rollup_sums_a_state_before_it_is_shuffled(spark, medium_dir, spread_out):
+    rollup = JOBS["totals_rollup"](spark, medium_dir)
+    (folding,) = rows_shuffled(load_districts(spark, medium_dir).folded)
+    after_folding = [rows for rows in rows_shuffled(rollup) if rows != folding]
+    assert max(after_folding) < 1.1 * rollup.where("level <> 'district'").count()
+
+
+def test_the_rollup_folds_the_series_once(spark, small_dir, executed_plan):
+    plan = executed_plan(JOBS["totals_rollup"](spark, small_dir))
+    assert plan.count("functions=[max(usable") == 1
+
+
+def test_the_rollup_sums_a_hot_state_in_many_tasks(spark, tmp_path, spread_out, executed_plan):
+    rows = (
+        {"state_ut": "Hot", "district": str(n), "year": 2013, "total_ipc_crimes": n}
+        for n in range(2_000)
+    )
+    data_dir = write_tables(tmp_path, district_crimes_2013=rows)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        plan = executed_plan(JOBS["totals_rollup"](spark, data_dir))
+    assert plan.count("AQEShuffleRead skewed") == 2
+
+
 def test_delivered_files_are_scanned_once(spark, small_dir, executed_plan):
     layouts = header_layouts(read_table(spark, small_dir, "extract_files"))
     schemas = JOBS["infer_file_schemas"](spark, small_dir)

@@ -3,9 +3,9 @@
 import pytest
 
 from blotter.plans.quality.extracts import repeated_district_years
-from blotter.plans.series.states import explain_state_change
+from blotter.plans.series.states import explain_state_change, totals_rollup
 from blotter.sources.tables import OFFENCES
-from tests.support import assert_same_rows, defined, write_tables
+from tests.support import assert_same_rows, defined, settings, write_tables
 
 
 def filed(state, district, year, total, **counts):
@@ -73,3 +73,9 @@ def test_repeated_district_years_whatever_is_hot(spark, repeats_dir, spread_out)
     assert_same_rows(repeats, defined(repeats_dir, "repeated_district_years"), tolerance=0)
     figures = {(row.district_key, row.year) for row in repeats}
     assert figures == {("TIED", 2001), ("TIED", 2002), ("GAP", 2005), ("STRAY", 1999)}
+
+
+def test_totals_rollup_whatever_is_hot(spark, repeats_dir, spread_out):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        rollup = totals_rollup(spark, repeats_dir).collect()
+    assert_same_rows(rollup, defined(repeats_dir, "totals_rollup"), tolerance=0)
